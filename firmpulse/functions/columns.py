@@ -1,4 +1,6 @@
-"""Lets expressions take a column or its name, as Spark's own functions do."""
+"""Turning names and Python values into columns."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +10,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def array_literal(values: list, element_type: str) -> Column:
+    """A constant array. ``lit`` would build a long one element by element, and cannot type an empty one."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

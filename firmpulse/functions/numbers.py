@@ -45,6 +45,12 @@ def format_price(price: ColumnOrName) -> Column:
     return swap_decimal_mark(as_column(price).cast("decimal(38,2)").cast("string"))
 
 
+def clamp(value: ColumnOrName, limit: float) -> Column:
+    """The value kept between ``-limit`` and ``limit``. Null stays null."""
+    value = as_column(value)
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+
 def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """Divide two decimals as doubles, such that equal ratios give the very same double.
 

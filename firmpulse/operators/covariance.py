@@ -1,0 +1,35 @@
+"""The covariance matrix of sparse rows, in one pass."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def covariance(rows: DataFrame, width: int) -> np.ndarray:
+    """The ``width`` by ``width`` covariance of rows given as arrays of ``indices`` and ``values``.
+
+    Each task sums the products of its own rows, so what is shuffled and returned depends only on ``width``.
+    """
+
+    def summed_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        products = np.zeros((width + 1, width + 1))
+        for batch in batches:
+            # A last column of ones makes the same product deliver the sums and the count.
+            dense = np.zeros((len(batch), width + 1))
+            dense[:, width] = 1
+            row_nos = np.repeat(np.arange(len(batch)), batch["indices"].map(len))
+            dense[row_nos, np.concatenate(batch["indices"].to_numpy())] = np.concatenate(batch["values"].to_numpy())
+            products += dense.T @ dense
+        yield pd.DataFrame({"index": range(width + 1), "products": list(products)})
+
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("products")))).alias("products")
+    partial_sums = rows.select("indices", "values").mapInPandas(summed_products, "index int, products array<double>")
+    products = np.stack(partial_sums.groupBy("index").agg(total).toArrow().sort_by("index")["products"].to_numpy())
+    moments = products / max(1.0, products[width, width])
+    means = moments[width, :width]
+    return moments[:width, :width] - np.outer(means, means)

@@ -9,7 +9,6 @@ finely and tried again. Once segments are single characters, texts that share a
 are close to each other.
 """
 
-import json
 from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate, combinations, product
@@ -17,6 +16,7 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmpulse.functions.columns import array_literal
 from firmpulse.operators.joins import join_stored
 from firmpulse.operators.partitions import spread
 from firmpulse.sources.scratch import materialize
@@ -64,9 +64,9 @@ def _damage_patterns(segments: int, n_damaged: int, max_growth: int) -> Iterator
 
 
 def _signatures(texts: DataFrame, segments: int, n_damaged: int, max_growth: int) -> DataFrame:
-    patterns = F.from_json(
-        F.lit(json.dumps(list(_damage_patterns(segments, n_damaged, max_growth)))),
-        "array<struct<starts: array<int>, ends: array<int>, shifts: array<int>>>",
+    patterns = array_literal(
+        list(_damage_patterns(segments, n_damaged, max_growth)),
+        "struct<starts: array<int>, ends: array<int>, shifts: array<int>>",
     )
     undamaged_length = F.length("text") - F.col("shifts")[n_damaged]
 

@@ -1 +1,60 @@
 """The models over a folder of tables."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmpulse.plans.models import article_labels, disambiguation, events, moves, symbol_matches, topics, trading
+from firmpulse.plans.prices.bars import priced_bars
+from firmpulse.sources.tables import Tables
+
+
+def impute_sentiment(spark: SparkSession, data_dir: str, test_from: date = article_labels.TEST_FROM) -> DataFrame:
+    """Fill in the sentiment of the articles that come without one, from their text."""
+    return article_labels.predict_sentiment(Tables(spark, data_dir)["articles"], test_from)
+
+
+def classify_articles(spark: SparkSession, data_dir: str, test_from: date = article_labels.TEST_FROM) -> DataFrame:
+    """Predict each article's main category from its text, so that uncategorised news can be routed too."""
+    return article_labels.predict_category(Tables(spark, data_dir)["articles"], test_from)
+
+
+def learn_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each search candidate is the company's stock, learned from the hand-kept symbols."""
+    tables = Tables(spark, data_dir)
+    return symbol_matches.match_probabilities(tables["symbol_responses"], tables["tracked_symbols"])
+
+
+def forecast_volume(spark: SparkSession, data_dir: str, test_from: date = trading.FORECAST_FROM) -> DataFrame:
+    """Each symbol's volume one bar ahead, as the baseline against which unusual trading shows."""
+    return trading.volume_forecasts(priced_bars(Tables(spark, data_dir)["daily_bars"]), test_from)
+
+
+def segment_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the symbols into five segments of similar risk and liquidity."""
+    return trading.segments(priced_bars(Tables(spark, data_dir)["daily_bars"]))
+
+
+def predict_moves_from_news(spark: SparkSession, data_dir: str, test_from: date = moves.MOVES_TEST_FROM) -> DataFrame:
+    """The probability that a company's stock rises on the next trading day, from its news and prices."""
+    tables = Tables(spark, data_dir)
+    bars = priced_bars(tables["daily_bars"])
+    return moves.rise_probabilities(tables["company_aliases"], tables["articles"], tables["tracked_symbols"], bars, test_from)
+
+
+def discover_news_topics(spark: SparkSession, data_dir: str, n_topics: int = 12) -> DataFrame:
+    """The themes of the company news, and each company's mix of them by month."""
+    tables = Tables(spark, data_dir)
+    return topics.monthly_topic_mix(tables["company_aliases"], tables["articles"], n_topics)
+
+
+def group_articles_into_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the articles that report the same company event, across sources and languages."""
+    tables = Tables(spark, data_dir)
+    return events.company_events(tables["company_aliases"], tables["articles"])
+
+
+def disambiguate_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which company, if any, an article means by a name that is shared or may be an ordinary word."""
+    tables = Tables(spark, data_dir)
+    return disambiguation.resolve_doubts(tables["company_aliases"], tables["articles"])

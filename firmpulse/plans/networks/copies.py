@@ -9,6 +9,13 @@ from firmpulse.plans.news.corpus import each_article
 from firmpulse.sources.scratch import materialize
 
 
+def copy_roots(stored: DataFrame) -> DataFrame:
+    """The ``root`` and ``n_hops`` of each copy, given a stored table with each article once."""
+    ids = stored.select(F.col("article_id").alias("parent"))
+    claims = stored.select(F.col("article_id").alias("node"), F.col("original_article_id").alias("parent")).dropna()
+    return trace_roots(join_stored(claims, ids, ["parent"])).withColumnRenamed("node", "article_id")
+
+
 def trace_originals(articles: DataFrame) -> DataFrame:
     """Each article with the root of its chain of copies and the size of that root's family.
 
@@ -16,9 +23,7 @@ def trace_originals(articles: DataFrame) -> DataFrame:
     article that is not in the corpus, and ``cycle``, with no root, if the chain never ends.
     """
     known = materialize(each_article(articles, "original_article_id", "source_uri"))
-    ids = known.select(F.col("article_id").alias("parent"))
-    claims = known.select(F.col("article_id").alias("node"), F.col("original_article_id").alias("parent")).dropna()
-    copies = trace_roots(join_stored(claims, ids, ["parent"])).withColumnRenamed("node", "article_id")
+    copies = copy_roots(known)
 
     n_copies = copies.groupBy(F.col("root").alias("article_id")).count()
     roots = materialize(

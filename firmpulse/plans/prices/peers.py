@@ -1 +1,43 @@
-"""Placeholder."""
+"""The symbols whose prices move most alike, such as second listings and sector peers."""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmpulse.functions.numbers import clamp
+from firmpulse.operators.neighbours import nearest_neighbours
+from firmpulse.sources.scratch import materialize
+
+# Returns are limited to this size, so that one unit error cannot decide a correlation.
+RETURN_LIMIT = 0.2
+
+
+def return_profiles(returns: DataFrame, min_returns: int) -> DataFrame:
+    """Each symbol's returns on all trading days, 0 where it has none, centred and of length 1.
+
+    The cosine of two such vectors is the Pearson correlation of the two series. Symbols with too
+    few returns or a constant series are left out.
+    """
+    move = F.struct(F.unix_date("trade_date").alias("day"), clamp("daily_return", RETURN_LIMIT).alias("size"))
+    series = materialize(returns.groupBy("symbol").agg(F.collect_list(move).alias("moves")))
+    calendar = np.array(sorted(day for (day,) in series.select(F.explode("moves.day")).distinct().collect()))
+
+    @F.pandas_udf("array<double>")
+    def profile(days: pd.Series, sizes: pd.Series) -> pd.Series:
+        matrix = np.zeros((len(days), len(calendar)))
+        rows = np.repeat(np.arange(len(days)), days.map(len))
+        matrix[rows, np.searchsorted(calendar, np.concatenate(days.to_numpy()))] = np.concatenate(sizes.to_numpy())
+        matrix -= matrix.mean(axis=1, keepdims=True)
+        return pd.Series(list(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
+
+    lowest, highest = F.array_min("moves.size"), F.array_max("moves.size")
+    varies = (lowest < highest) | ((highest != 0) & (F.size("moves") < len(calendar)))
+    taking_part = series.where((F.size("moves") >= min_returns) & varies)
+    return taking_part.select(F.col("symbol").alias("item"), profile("moves.day", "moves.size").alias("vector"))
+
+
+def closest_peers(returns: DataFrame, n_peers: int = 5, min_returns: int = 60) -> DataFrame:
+    """Each symbol's peers by correlation of returns, found without comparing all pairs."""
+    found = nearest_neighbours(return_profiles(returns, min_returns), n_peers)
+    return found.select("item", "rank_no", "neighbour", "similarity").toDF("symbol", "rank_no", "peer_symbol", "correlation")
