@@ -40,11 +40,14 @@ def percent_encode(text: ColumnOrName) -> Column:
     return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
 
 
-def words(text: ColumnOrName, min_length: int = 1) -> Column:
-    """The lower-cased runs of letters and digits, in order. Null text gives null."""
+def _lowered(text: ColumnOrName) -> Column:
     # Lower-casing the dotted capital I adds a combining mark, which would split the word.
-    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
-    return F.regexp_extract_all(lowered, F.lit(rf"[\p{{L}}\p{{N}}]{{{min_length},}}"), 0)
+    return F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+
+
+def words(text: ColumnOrName) -> Column:
+    """The lower-cased runs of letters and digits, in order. Null text gives null."""
+    return F.array_remove(F.split(_lowered(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def phrase(text: ColumnOrName) -> Column:
@@ -54,4 +57,5 @@ def phrase(text: ColumnOrName) -> Column:
 
 def terms(*texts: ColumnOrName) -> Column:
     """The distinct words of the texts that are long enough to carry meaning."""
-    return F.array_distinct(words(F.concat_ws(" ", *texts), MIN_TERM_LENGTH))
+    long_word = F.lit(rf"[\p{{L}}\p{{N}}]{{{MIN_TERM_LENGTH},}}")
+    return F.array_distinct(F.regexp_extract_all(_lowered(F.concat_ws(" ", *texts)), long_word, 0))

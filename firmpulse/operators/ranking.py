@@ -12,11 +12,16 @@ from firmpulse.operators.ordering import in_order
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``order`` columns, nulls and all.
 
-    This is an aggregation, so every task sends on just one row per key.
+    Rows that tie must be copies. This is an aggregation, so every task sends on just one row per
+    key, and a column that is not used afterwards is not even read.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(rows.columns)
+    rank = F.struct(*order)
+    winning = (
+        (F.max(rank)[name] if name in order else F.max_by(name, rank)).alias(name)
+        for name in rows.columns
+        if name not in keys
+    )
+    return rows.groupBy(*keys).agg(*winning).select(rows.columns)
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:

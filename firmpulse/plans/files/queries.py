@@ -25,16 +25,16 @@ def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def serve_quotes_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the stored quote files back into typed rows and deliver them as JSON records."""
-    rows = with_json_record(records(_lines(spark, data_dir, "quote_file_lines"), QUOTES_FILE).drop("file_name"))
+    rows = records(_lines(spark, data_dir, "quote_file_lines"), QUOTES_FILE).drop("file_name")
     publish_json_lines(rows, output_path(spark, output_dir, "stock_quotes_json"))
-    return rows
+    return with_json_record(rows)
 
 
 def serve_news_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the stored news files back and deliver every row as a JSON record."""
-    rows = with_json_record(records(_lines(spark, data_dir, "news_file_lines"), NEWS_FILE).drop("file_name"))
+    rows = records(_lines(spark, data_dir, "news_file_lines"), NEWS_FILE).drop("file_name")
     publish_json_lines(rows, output_path(spark, output_dir, "company_news_json"))
-    return rows
+    return with_json_record(rows)
 
 
 def lake_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

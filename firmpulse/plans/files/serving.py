@@ -10,17 +10,19 @@ from firmpulse.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
 
 def with_json_record(rows: DataFrame) -> DataFrame:
     """Add ``record``: the row as one JSON object, in which missing values appear as ``null``."""
-    return rows.withColumn("record", F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}))
+    return rows.withColumn("record", F.to_json(F.struct(*rows.columns), _KEEP_NULLS))
 
 
 def publish_json_lines(rows: DataFrame, path: str) -> str:
-    """Publish the ``record`` column as JSON Lines, or report that there is nothing to serve."""
+    """Publish the rows as JSON Lines, or report that there is nothing to serve."""
     if rows.isEmpty():
         log.warning("Not found: no records for %s", path)
         return NOT_FOUND
     with VersionedFolder(rows.sparkSession, path).commit("records") as version:
-        rows.select("record").write.text(version)
+        rows.write.options(**_KEEP_NULLS).json(version)
     return PUBLISHED

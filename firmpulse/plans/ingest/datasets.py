@@ -15,7 +15,7 @@ from firmpulse.plans.ingest.news import news_columns, read_articles
 from firmpulse.plans.ingest.quotes import quote_columns, read_series
 from firmpulse.plans.ingest.responses import flatten, latest_responses, request_keys, status_per_key
 from firmpulse.plans.ingest.symbols import read_matches, symbol_columns
-from firmpulse.sources.csv_files import ALIAS_LIST, COMPANY_LIST, NEWS_FILE, QUOTES_FILE, SYMBOLS_FILE, CsvLayout
+from firmpulse.sources.csv_files import NEWS_FILE, QUOTES_FILE, SYMBOLS_FILE, CsvLayout
 from firmpulse.sources.scratch import materialize
 
 
@@ -30,7 +30,6 @@ class Outcome(NamedTuple):
 class Dataset:
     name: str
     list_table: str
-    list_layout: CsvLayout
     key: str
     response_table: str
     read: Callable[[DataFrame], DataFrame]
@@ -67,7 +66,6 @@ class Dataset:
 SYMBOLS = Dataset(
     name="symbols",
     list_table="companies",
-    list_layout=COMPANY_LIST,
     key="company_name",
     response_table="symbol_responses",
     read=read_matches,
@@ -78,7 +76,6 @@ SYMBOLS = Dataset(
 QUOTES = Dataset(
     name="quotes",
     list_table="tracked_symbols",
-    list_layout=SYMBOLS_FILE,
     key="stock_symbol",
     response_table="quote_responses",
     read=read_series,
@@ -89,7 +86,6 @@ QUOTES = Dataset(
 NEWS = Dataset(
     name="news",
     list_table="company_aliases",
-    list_layout=ALIAS_LIST,
     key="company_name",
     response_table="news_responses",
     read=read_articles,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmpulse.plans.ingest import audit, backlog, quotes, requests, symbols
 from firmpulse.plans.ingest.datasets import NEWS, QUOTES, SYMBOLS
-from firmpulse.plans.ingest.refresh import RefreshRun, stored_inputs
+from firmpulse.plans.ingest.refresh import RefreshRun
 from firmpulse.plans.news.search import DEFAULT_AS_OF, DEFAULT_SEARCH, NewsSearch
 from firmpulse.sources.scratch import output_path, scratch_path
 from firmpulse.sources.stored_tables import AppendTable
@@ -47,7 +47,7 @@ def quotes_from_company_names(spark: SparkSession, data_dir: str, output_dir: st
 
 def refresh_all_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the symbols, quotes and news files, and tell how many keys and rows each has."""
-    return RefreshRun(spark, output_dir or scratch_path(spark)).refresh_all(stored_inputs(Tables(spark, data_dir)))
+    return RefreshRun(spark, output_dir or scratch_path(spark)).refresh_all(Tables(spark, data_dir))
 
 
 def symbol_requests(spark: SparkSession, data_dir: str, endpoint: str = requests.QUOTE_ENDPOINT) -> DataFrame:

@@ -1,7 +1,7 @@
 """Publishing datasets as snapshots, such that neither an outage nor a stop destroys good data."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from uuid import uuid4
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmpulse.functions.numbers import whole_number
 from firmpulse.plans.ingest.datasets import DATASETS, Dataset
 from firmpulse.plans.ingest.responses import FAILED, MALFORMED
-from firmpulse.sources.csv_files import CsvLayout, read_csv
+from firmpulse.sources.csv_files import CsvLayout
 from firmpulse.sources.snapshots import NOT_FOUND, PUBLISHED, Snapshot
 from firmpulse.sources.tables import Tables
 
@@ -20,20 +20,6 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = CsvLayout(",", ("request_key", "status", "n_rows"), parsers={"n_rows": whole_number})
 
-# Gives a dataset's list and its responses.
-Inputs = Callable[[Dataset], tuple[DataFrame, DataFrame]]
-
-
-def stored_inputs(tables: Tables, list_files: Mapping[str, str] | None = None) -> Inputs:
-    """Take the inputs from the tables, except the lists that ``list_files`` gives as CSV by dataset."""
-
-    def inputs(dataset: Dataset) -> tuple[DataFrame, DataFrame]:
-        list_file = (list_files or {}).get(dataset.name)
-        entries = read_csv(tables.spark, list_file, dataset.list_layout) if list_file else tables[dataset.list_table]
-        return entries, tables[dataset.response_table]
-
-    return inputs
-
 
 @dataclass(frozen=True)
 class RefreshRun:
@@ -48,9 +34,11 @@ class RefreshRun:
     run_id: str = field(default_factory=lambda: uuid4().hex)
     file_names: Mapping[str, str] = field(default_factory=dict)
 
+    def file_name(self, dataset: Dataset) -> str:
+        return self.file_names.get(dataset.name, dataset.file_name)
+
     def snapshot(self, dataset: Dataset) -> Snapshot:
-        file_name = self.file_names.get(dataset.name, dataset.file_name)
-        return Snapshot(self.spark, f"{self.folder}/{file_name}", dataset.file_layout)
+        return Snapshot(self.spark, f"{self.folder}/{self.file_name(dataset)}", dataset.file_layout)
 
     def report(self, dataset: Dataset) -> Snapshot:
         return Snapshot(self.spark, f"{self.snapshot(dataset).path}_report", REPORT_FILE)
@@ -84,13 +72,13 @@ class RefreshRun:
         )
         return self.report(dataset).read(self.run_id).agg(*totals)
 
-    def refresh_all(self, inputs: Inputs, datasets: Iterable[Dataset] = DATASETS.values()) -> DataFrame:
+    def refresh_all(self, tables: Tables, datasets: Iterable[Dataset] = DATASETS.values()) -> DataFrame:
         """Refresh the datasets that this run has not published yet, and summarise them all."""
         summaries = []
         for dataset in datasets:
             if self.snapshot(dataset).was_published_by(self.run_id):
                 log.info("%s was already published by run %s", dataset.name, self.run_id)
             else:
-                self.refresh(dataset, *inputs(dataset))
+                self.refresh(dataset, tables[dataset.list_table], tables[dataset.response_table])
             summaries.append(self.summary(dataset).drop("n_faulty"))
         return reduce(DataFrame.unionByName, summaries)

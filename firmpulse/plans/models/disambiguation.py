@@ -24,8 +24,8 @@ NOBODY_ODDS = 0.1
 # How much likelier a company becomes if the same article also names it by a sure phrase.
 CONFIRMATION_FACTOR = 20.0
 
-# A company's profile is blended with the corpus as if it had this many average cues more.
-SMOOTHING_CUES = 2000
+# A company's profile is blended with the corpus as if it had this many average articles more.
+SMOOTHING_ARTICLES = 20
 
 _TYPO_TOLERANT_LENGTH = 8
 _DOUBT = ["article_id", "phrase"]
@@ -70,13 +70,14 @@ def _context_evidence(candidates: DataFrame, sure: DataFrame, articles: DataFram
     corpus = materialize(texts.select("article_id", all_cues.alias("cues")))
     cue = F.explode("cues").alias("cue")
     in_corpus = materialize(corpus.select(cue).groupBy("cue").agg(F.count("*").alias("n_corpus")))
-    n_all = in_corpus.agg(F.sum("n_corpus")).first()[0] or 0
+    n_all = in_corpus.agg(F.sum("n_corpus")).first()[0] or 1
+    n_blended = SMOOTHING_ARTICLES * n_all / max(1, corpus.count())
 
     concerned = lookup_join(sure, candidates.select("company_name").distinct(), ["company_name"])
     counts = concerned.join(corpus, "article_id").select("company_name", cue).groupBy("company_name", "cue").count()
-    gain = F.log1p(F.col("count") / F.col("n_corpus") * (n_all / SMOOTHING_CUES))
+    gain = F.log1p(F.col("count") / F.col("n_corpus") * (n_all / n_blended))
     profiles = materialize(join_stored(counts, in_corpus, ["cue"]).withColumn("gain", gain))
-    costs = profiles.groupBy("company_name").agg(F.log1p(F.sum("count") / SMOOTHING_CUES).alias("cost"))
+    costs = profiles.groupBy("company_name").agg(F.log1p(F.sum("count") / n_blended).alias("cost"))
 
     context = candidates.join(corpus, "article_id").withColumn("cues", F.array_except("cues", F.split("phrase", " ")))
     gains = (

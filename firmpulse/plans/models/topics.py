@@ -2,7 +2,7 @@
 
 All of a company's articles of one day are taken as one text, since that is where reports of the same
 matter meet across languages. Spark reduces these texts to the covariance of a bounded vocabulary.
-Its main directions, rotated until each rests on few terms (varimax), are the themes.
+Terms that point the same way among its main directions form a theme (spectral clustering).
 """
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from firmpulse.functions.columns import array_literal
 from firmpulse.functions.text import or_empty, terms
 from firmpulse.operators.covariance import covariance
+from firmpulse.operators.joins import lookup_join
 from firmpulse.plans.news.corpus import each_article
 from firmpulse.plans.news.coverage import dated_mentions
 from firmpulse.plans.news.keywords import name_terms
@@ -25,7 +26,9 @@ TERMS_IN_LABEL = 12
 
 # A day with more articles says more, up to this many. Beyond that, one famous company would set all themes.
 _FULL_DAY = 16
-_ROTATION_STEPS = 50
+_CLUSTERING_STEPS = 30
+# A term belongs to its nearest theme if it is at least this typical of it, against the most typical.
+_MIN_LOADING = 0.25
 
 
 def _commonest(values: DataFrame, limit: int, at_least: int = 1) -> list[str]:
@@ -39,7 +42,8 @@ def _company_days(found: DataFrame, texts: DataFrame, vocabulary: list[str], lan
     Long articles count no more than short ones. A story's weight is shared among its copies and
     among the companies it names.
     """
-    numbered_terms = texts.sparkSession.range(1).select(F.posexplode(array_literal(vocabulary, "string")).alias("index", "term"))
+    numbered = F.posexplode(array_literal(vocabulary, "string")).alias("index", "term")
+    numbered_terms = texts.sparkSession.range(1).select(numbered)
     language_index = len(vocabulary) + F.array_position(array_literal(languages, "string"), F.col("lang")).cast("int")
     indexed = (
         texts.select("article_id", language_index.alias("language_index"), F.explode("terms").alias("term"))
@@ -60,8 +64,8 @@ def _company_days(found: DataFrame, texts: DataFrame, vocabulary: list[str], lan
     )
 
 
-def _themes(spread: np.ndarray, n_terms: int, n_topics: int) -> list[np.ndarray]:
-    """The term numbers of each theme, its most typical first, given the covariance of terms and languages."""
+def _term_positions(spread: np.ndarray, n_terms: int, n_dimensions: int) -> np.ndarray:
+    """Each term's place among the main directions of what the covariance holds beyond language."""
     between, of_languages = spread[:n_terms, n_terms:], spread[n_terms:, n_terms:]
     beyond_language = spread[:n_terms, :n_terms] - between @ np.linalg.pinv(of_languages) @ between.T
     # Halfway between covariance and correlation, neither common nor rare terms prevail.
@@ -69,19 +73,41 @@ def _themes(spread: np.ndarray, n_terms: int, n_topics: int) -> list[np.ndarray]
     affinity = beyond_language / np.outer(scale, scale)
     np.fill_diagonal(affinity, 0)
 
-    directions = np.linalg.eigh(affinity).eigenvectors[:, -n_topics:]
-    loadings = directions
-    for _ in range(_ROTATION_STEPS):
-        left, _, right = np.linalg.svd(directions.T @ (loadings**3 - loadings * (loadings**2).mean(axis=0)))
-        loadings = directions @ left @ right
-    loadings = loadings * np.sign((loadings**3).sum(axis=0))
+    strengths, directions = np.linalg.eigh(affinity)
+    return directions[:, -n_dimensions:] * np.sqrt(strengths[-n_dimensions:].clip(min=0))
 
-    # A term belongs to the theme it loads on most, if it loads more than it would in an even spread.
-    belongs = (loadings == loadings.max(axis=1, keepdims=True)) & (loadings > n_terms**-0.5)
-    themes = [np.argsort(-loading * own)[: own.sum()] for loading, own in zip(loadings.T, belongs.T, strict=True)]
+
+def _themes(positions: np.ndarray, n_topics: int) -> list[np.ndarray]:
+    """The term numbers of each theme, its most typical first, by spherical k-means."""
+
+    def unit(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True).clip(min=1e-12)
+
+    # Each theme starts from the term that the earlier ones explain least.
+    centres = np.zeros((n_topics, positions.shape[1]))
+    for number in range(n_topics):
+        unexplained = (positions**2).sum(axis=1) - (positions @ centres.T).max(axis=1) ** 2
+        centres[number] = unit(positions[unexplained.argmax()])
+    for _ in range(_CLUSTERING_STEPS):
+        loadings = positions @ centres.T
+        loadings *= np.eye(n_topics)[loadings.argmax(axis=1)]
+        centres = unit((loadings**2).T @ positions)
+
+    themes = [np.argsort(-loading)[: (loading > _MIN_LOADING * loading.max()).sum()] for loading in loadings.T]
     return sorted((theme for theme in themes if theme.size), key=min)
 
 
+def _learn_themes(days: DataFrame, n_terms: int, n_languages: int, n_topics: int) -> list[np.ndarray]:
+    weight = F.pow(F.least("n_articles", F.lit(_FULL_DAY)), 0.75) / F.col("n_articles")
+    rows = days.select(
+        F.col("entries.index").alias("indices"),
+        F.transform("entries.value", lambda value: value * weight).alias("values"),
+    )
+    # One more column stands for all the rarer languages together.
+    spread = covariance(rows, width=n_terms + n_languages + 1)
+    return _themes(_term_positions(spread, n_terms, n_topics), n_topics)
+
+
 def monthly_topic_mix(aliases: DataFrame, articles: DataFrame, n_topics: int) -> DataFrame:
     """Each company's month with the ``topic_share`` of every theme in it. The shares sum to 1.
 
@@ -97,10 +123,7 @@ def monthly_topic_mix(aliases: DataFrame, articles: DataFrame, n_topics: int) ->
     languages = _commonest(texts.select("lang"), MAX_LANGUAGES)
     found = dated_mentions(aliases, articles.withColumn("story", F.xxhash64(F.coalesce(*TEXT_FIELDS))), "story")
     days = materialize(_company_days(materialize(found), texts, vocabulary, languages))
-
-    weight = F.pow(F.least("n_articles", F.lit(_FULL_DAY)), 0.75) / F.col("n_articles")
-    rows = days.select(F.col("entries.index").alias("indices"), F.transform("entries.value", lambda value: value * weight).alias("values"))
-    themes = _themes(covariance(rows, len(vocabulary) + len(languages) + 1), len(vocabulary), n_topics) if vocabulary else []
+    themes = _learn_themes(days, len(vocabulary), len(languages), n_topics) if vocabulary else []
 
     topic_of = {int(index): topic_no for topic_no, theme in enumerate(themes) for index in theme}
     topic_no = F.get(array_literal([topic_of.get(index) for index in range(len(vocabulary))], "int"), "index")

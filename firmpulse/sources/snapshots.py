@@ -3,8 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmpulse.sources.csv_files import CsvLayout, read_cells, write_csv
+from firmpulse.sources.line_files import publish_files
 from firmpulse.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -53,3 +55,9 @@ class Snapshot:
 
     def read(self, run_id: str | None = None) -> DataFrame:
         return self.read_cells(run_id).select(self.layout.values())
+
+    def export(self, folder: str, file_name: str) -> None:
+        """Publish the newest version as one named file, for readers that cannot take a folder of parts."""
+        name = F.lit(file_name).alias("file_name")
+        header = self._spark.range(1).select(name, F.lit(self.layout.header).alias("line_text"))
+        publish_files(header, self.read_cells().select(name, self.layout.line().alias("line_text")), folder)

@@ -5,10 +5,12 @@ that share an id are exact copies. Nothing else is assumed: any other value may
 row may repeat. Timestamps are UTC without a zone.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmpulse.sources.csv_files import ALIAS_LIST, BLACKLIST, COMPANY_LIST, SYMBOLS_FILE, read_csv
 from firmpulse.sources.filesystem import Location
 
 RESPONSE_SCHEMA = (
@@ -47,6 +49,13 @@ SCHEMAS = {
     "news_file_lines": _LINE_SCHEMA,
 }
 
+LIST_LAYOUTS = {
+    "companies": COMPANY_LIST,
+    "company_aliases": ALIAS_LIST,
+    "source_blacklist": BLACKLIST,
+    "tracked_symbols": SYMBOLS_FILE,
+}
+
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
@@ -55,11 +64,25 @@ class Tables:
     """The tables in one folder: ``Tables(spark, folder)["articles"]``."""
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
+    overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
+        if self.folder is None:
+            raise KeyError(f"No input was given for {name}, and no folder of tables to take it from")
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def with_table(self, name: str, rows: DataFrame) -> "Tables":
+        """The same tables, with one of them taken from elsewhere."""
+        return replace(self, overrides={**self.overrides, name: rows})
+
+    def with_list_file(self, name: str, path: str) -> "Tables":
+        """The same tables, with one of the hand-kept lists read from its CSV file."""
+        rows = read_csv(self.spark, path, LIST_LAYOUTS[name])
+        return self.with_table(name, rows.toDF(*map(str.lower, rows.columns)))
+
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream: first those that are there, then those that arrive.
 

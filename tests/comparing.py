@@ -49,3 +49,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     columns, rows = run_sql(sql, data_dir)
     assert result.columns == columns
     assert_same_rows(result, rows)
+
+
+def edit_distance(left: str, right: str) -> int:
+    costs = list(range(len(right) + 1))
+    for row, left_letter in enumerate(left, 1):
+        previous, costs = costs, [row]
+        for column, right_letter in enumerate(right):
+            costs.append(min(costs[-1] + 1, previous[column + 1] + 1, previous[column] + (left_letter != right_letter)))
+    return costs[-1]
