@@ -50,7 +50,8 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 
 def _search(args: argparse.Namespace) -> news_search.NewsSearch:
-    return news_search.NewsSearch(args.as_of, args.days, tuple(args.languages), tuple(args.types), page_size=args.page_size)
+    languages, content_types = tuple(args.languages), tuple(args.types)
+    return news_search.NewsSearch(args.as_of, args.days, languages, content_types, page_size=args.page_size)
 
 
 def list_jobs(_args: argparse.Namespace) -> None:

@@ -41,7 +41,8 @@ def quote_cell(cell: ColumnOrName, delimiter: str) -> Column:
     """A cell as written: quoted only if it holds the delimiter, a quote or a line break."""
     text = or_empty(cell)
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(rf'[{re.escape(delimiter)}"\r\n]'), quoted).otherwise(text)
+    needs_quotes = text.contains(delimiter) | text.contains('"') | text.contains("\n") | text.contains("\r")
+    return F.when(needs_quotes, quoted).otherwise(text)
 
 
 def join_cells(cells: ColumnOrName, delimiter: str) -> Column:

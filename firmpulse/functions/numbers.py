@@ -51,17 +51,18 @@ def clamp(value: ColumnOrName, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
+def in_smallest_units(value: ColumnOrName) -> Column:
+    """A decimal as a whole number of millionths. Doubles add and compare those exactly, and fast."""
+    return F.rint(as_column(value).cast("double") * 10**PRICE_PLACES)
+
+
 def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """Divide two decimals as doubles, such that equal ratios give the very same double.
 
-    Both sides are scaled to whole numbers first. Otherwise 1.1 / 1.0 and 3.3 / 3.0 would differ
-    in the last bit, and ties would be broken by noise. Division by zero gives null.
+    Taken as they are, 1.1 / 1.0 and 3.3 / 3.0 would differ in the last bit, and ties would be
+    broken by noise. Division by zero gives null.
     """
-
-    def scaled(value: ColumnOrName) -> Column:
-        return F.rint(as_column(value).cast("double") * 10**PRICE_PLACES)
-
-    return F.try_divide(scaled(numerator), scaled(denominator))
+    return F.try_divide(in_smallest_units(numerator), in_smallest_units(denominator))
 
 
 def exact_mean(value: ColumnOrName) -> Column:

@@ -56,4 +56,5 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return join_stored(rows, lookup, [column], "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    led = join_stored(rows, lookup, [column], "left", costly=True)
+    return led.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -1,43 +1,76 @@
-"""How often two items occur in the same group."""
+"""How often two items occur in the same group: the product of a sparse matrix with itself.
 
-from pyspark.sql import Column, DataFrame
+An item meets at most one block of partners per task, and every task adds up its own counts before
+they are shuffled. Three things keep a huge group from costing the square of its size in one place:
+
+* Items too rare to reach the wanted count are removed first.
+* A group larger than a block is cut into blocks, which go to different tasks.
+* Where two shared groups are wanted, an item takes no partners from its largest such group, since a
+  pair must also meet elsewhere. That group is then only looked up for the pairs found (prefix filtering).
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmpulse.operators.joins import join_stored, lookup_join
+from firmpulse.operators.joins import join_stored
 from firmpulse.sources.scratch import materialize
 
 BLOCK_SIZE = 256
 
 
-def cooccurrences(members: DataFrame, *measures: Column, min_count: int = 1, block_size: int = BLOCK_SIZE) -> DataFrame:
+def cooccurrences(members: DataFrame, min_count: int = 1, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_count`` groups.
 
-    ``members`` has one row per ``group`` and ``item``. ``n_both`` counts the shared groups,
-    ``n_either`` the groups with at least one of the two, and ``measures`` aggregate the other
-    columns over the shared groups.
-
-    This is the product of a sparse matrix with itself. Items too rare to qualify are removed first,
-    a large group is cut into blocks that go to different tasks, and every task adds up its own
-    counts before they are shuffled.
+    ``members`` has one row per ``group`` and ``item``. ``n_both`` counts the shared groups and
+    ``n_either`` the groups with at least one of the two. Any further column describes the group, and
+    is returned as its greatest value over the shared groups.
     """
+    marks = [name for name in members.columns if name not in ("group", "item")]
     members = materialize(members)
-    totals = materialize(members.groupBy("item").count().where(F.col("count") >= min_count))
-    frequent = join_stored(members, totals.select("item"), ["item"]) if min_count > 1 else members
-
-    n_blocks = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    blocked = lookup_join(frequent, n_blocks.where(F.col("n_blocks") > 1), ["group"], "left").fillna({"n_blocks": 1})
-    in_every_block = blocked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    in_one_block = blocked.select(
-        "group", F.pmod(F.xxhash64("item"), "n_blocks").alias("block"), F.col("item").alias("item_b")
-    )
-    pairs = (
-        in_every_block.withColumnRenamed("item", "item_a")
-        .join(in_one_block, ["group", "block"])
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    large = materialize(sizes.where(F.col("n_blocks") > 1))
+    holds_back = min_count > 1 and not large.isEmpty()
+
+    sized = join_stored(members, large, ["group"], "left")
+    largest = F.max_by("group", F.when(F.lit(holds_back) & F.isnotnull("n_blocks"), F.struct("n_blocks", "group")))
+    items = sized.groupBy("item").agg(F.count("*").alias("n"), largest.alias("held_back"))
+    items = materialize(items.where(F.col("n") >= min_count))
+    if min_count > 1:
+        sized = join_stored(sized, items, ["item"]).where(~F.col("held_back").eqNullSafe(F.col("group")))
+
+    pairs = _count_blockwise(sized.fillna({"n_blocks": 1}), marks).where(F.col("n_both") + int(holds_back) >= min_count)
+    for side in "ab":
+        about_side = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        pairs = join_stored(pairs, about_side, [f"item_{side}"], costly=True)
+    if holds_back:
+        pairs = _add_held_back(pairs, materialize(join_stored(members, large, ["group"])), marks)
+
+    n_either = (F.col("n_a") + F.col("n_b") - F.col("n_both")).alias("n_either")
+    return pairs.where(F.col("n_both") >= min_count).select("item_a", "item_b", "n_both", n_either, *marks)
+
+
+def _count_blockwise(members: DataFrame, marks: list[str]) -> DataFrame:
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    own_block = F.pmod(F.xxhash64("item"), "n_blocks")
+    return (
+        members.select("group", every_block.alias("block"), F.col("item").alias("item_a"), *marks)
+        .join(members.select("group", own_block.alias("block"), F.col("item").alias("item_b")), ["group", "block"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("n_both"), *measures)
-        .where(F.col("n_both") >= min_count)
+        .agg(F.count("*").alias("n_both"), *(F.max(name).alias(name) for name in marks))
     )
-    for side in "ab":
-        pairs = join_stored(pairs, totals.toDF(f"item_{side}", f"n_{side}"), [f"item_{side}"])
-    return pairs.withColumn("n_either", F.col("n_a") + F.col("n_b") - F.col("n_both")).drop("n_a", "n_b")
+
+
+def _add_held_back(pairs: DataFrame, large_members: DataFrame, marks: list[str]) -> DataFrame:
+    """Count the group that one item of a pair has held back, if the other item is in it too."""
+    membership = F.struct("group", *marks).alias("shared")
+    # If both have held back the same group, it counts once.
+    for group, other in ((F.col("held_back_a"), "item_b"), (F.nullif("held_back_b", "held_back_a"), "item_a")):
+        lookup = large_members.select("group", F.col("item").alias(other), membership)
+        pairs = (
+            join_stored(pairs.withColumn("group", group), lookup, ["group", other], "left", costly=True)
+            .withColumn("n_both", F.col("n_both") + F.isnotnull("shared").cast("int"))
+            .withColumns({name: F.greatest(name, f"shared.{name}") for name in marks})
+            .drop("shared")
+        )
+    return pairs

@@ -43,7 +43,8 @@ def close_texts(left: DataFrame, right: DataFrame, max_distance: int, crowded_ab
         candidates.append(sparse_probes.join(sparse_entries.hint("merge"), "signature"))
         if crowded.isEmpty():
             break
-        left, right = (join_stored(side, crowded, ["signature"]).select("text").distinct() for side in (probes, entries))
+        left = join_stored(probes, crowded, ["signature"]).select("text").distinct()
+        right = join_stored(entries, crowded, ["signature"]).select("text").distinct()
         segments *= 2
 
     pairs = reduce(DataFrame.unionByName, candidates).select("left_text", F.col("text").alias("right_text")).distinct()
@@ -70,8 +71,11 @@ def _signatures(texts: DataFrame, segments: int, n_damaged: int, max_growth: int
     )
     undamaged_length = F.length("text") - F.col("shifts")[n_damaged]
 
+    def offset_of(segment: Column) -> Column:
+        return (segment * undamaged_length / segments).cast("int")
+
     def stretch(number: int) -> Column:
-        start, end = ((F.col(border)[number] * undamaged_length / segments).cast("int") for border in ("starts", "ends"))
+        start, end = offset_of(F.col("starts")[number]), offset_of(F.col("ends")[number])
         return F.substring("text", start + F.col("shifts")[number] + 1, end - start)
 
     signature = F.xxhash64(undamaged_length, "ends", *map(stretch, range(n_damaged + 1)))

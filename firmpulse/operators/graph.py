@@ -41,7 +41,7 @@ class Graph:
         """
         if fits_broadcast(self.nodes):
             return lambda state: edges.join(F.broadcast(state), "node")
-        return SaltedRows(edges, ["node"]).join
+        return SaltedRows(edges, ["node"], for_many_joins=True).join
 
     def page_rank(self, steps: int, damping: float = 0.85) -> DataFrame:
         """Each node's ``n_links`` and its ``rank`` after exactly ``steps`` steps. Ranks sum to 1."""

@@ -6,6 +6,8 @@ that follows an aggregation on the same key, and it cannot see that a small inpu
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,44 +22,68 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return files_fit(stored, byte_setting(stored.sparkSession, "spark.sql.autoBroadcastJoinThreshold"))
 
 
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that would fill more than one shuffle partition, with the number of ``_salts`` each needs.
+
+    There cannot be more such keys than partitions, so the result may always be broadcast.
+    """
+    counts = rows.groupBy(*keys).count()
+    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    return counts.select(*keys, F.ceil(F.col("count") / fair_share).alias("_salts")).where(F.col("_salts") > 1)
+
+
 class SaltedRows:
-    """Rows whose frequent keys are split in proportion to their share, ready for any number of joins.
+    """Rows whose frequent keys are split in proportion to their share.
 
-    A key is frequent if it would fill more than one shuffle partition, so there are fewer such keys
-    than partitions, and only their partners on the other side have to be repeated.
+    ``for_many_joins`` stores the salted rows, so that a loop does not salt them again and again.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], for_many_joins: bool = False):
         self._on = list(on)
-        # Row numbers split even exact copies. They are stored, so a retried task sees the same ones.
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        fair_share = max(1.0, numbered.count() / shuffle_partitions(rows.sparkSession))
-        salts = numbered.groupBy(self._on).agg(F.ceil(F.count("*") / fair_share).alias("_salts"))
-        self._frequent = F.broadcast(materialize(salts.where(F.col("_salts") > 1)))
-        # Null keys match nothing, but an outer join would still send them all to one task.
-        unmatched = F.exists(F.array(*map(F.isnull, self._on)), lambda is_null: is_null)
-        salt = F.when(unmatched, F.col("_row")).otherwise(F.pmod(F.xxhash64("_row"), "_salts"))
-        self._rows = self._with_salts(numbered).withColumn("_salt", salt).drop("_row", "_salts")
-
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._frequent, self._on, "left").fillna({"_salts": 1})
+        frequent = materialize(frequent_keys(rows, on))
+        self._frequent = None if frequent.isEmpty() else F.broadcast(frequent)
+        if self._frequent is not None:
+            rows = materialize(self._salted(rows)) if for_many_joins else self._salted(rows)
+        self._rows = rows
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        repeated = self._with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
+        if self._frequent is None:
+            return self._rows.join(lookup.hint("merge"), self._on, how)
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+        repeated = lookup.join(self._frequent, self._on, "left").withColumn("_salt", every_salt).drop("_salts")
         return self._rows.join(repeated.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
 
-
-def join_stored(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a stored table or a selection from it. ``how`` is an inner or a left join."""
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        # Null keys match nothing, but an outer join would still send them all to one task.
+        has_null_key = reduce(or_, map(F.isnull, self._on))
+        n_salts = F.when(has_null_key, shuffle_partitions(rows.sparkSession)).otherwise(F.col("_salts"))
+        # Row numbers split even exact copies. Sorting first makes a retried task number them the same.
+        return (
+            rows.join(self._frequent, self._on, "left")
+            .sortWithinPartitions(F.when(n_salts.isNotNull(), F.xxhash64(*rows.columns)))
+            .withColumn("_row", F.monotonically_increasing_id())
+            .withColumn("_salt", F.coalesce(F.pmod(F.xxhash64("_row"), n_salts), F.lit(0)))
+            .drop("_row", "_salts")
+        )
+
+
+def join_stored(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
+    """Join ``rows`` to a stored table or a selection from it. ``how`` is an inner or a left join.
+
+    Salting reads ``rows`` twice, first to count the keys. ``costly`` rows are stored for that.
+    """
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(on), how)
     if rows.isStreaming:
         # A stream cannot be counted beforehand; the size of its batches bounds the imbalance.
         return rows.join(stored, list(on), how)
-    return SaltedRows(rows, on).join(stored, how)
+    return SaltedRows(materialize(rows) if costly else rows, on).join(stored, how)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Compute and measure ``lookup``, then join ``rows`` to it as :func:`join_stored` does."""
-    return join_stored(rows, materialize(lookup), on, how)
+    return join_stored(rows, materialize(lookup), on, how, costly)

@@ -41,7 +41,8 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName],
         F.lag("last").over(in_turn).alias("_previous"),
         F.lead("first").over(in_turn).alias("_following"),
     ).where(F.col("_total") > F.col("_rows"))
-    return sliced.join(F.broadcast(borders), _PIECE, "left")
+    has_borders = len(stored.inputFiles()) > 1
+    return sliced.join(F.broadcast(borders if has_borders else borders.limit(0)), _PIECE, "left")
 
 
 def _position() -> Column:

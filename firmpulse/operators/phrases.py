@@ -66,4 +66,4 @@ class PhraseIndex:
             .where(F.col("word_no") + F.col("_length") <= F.size("_words"))
             .select(*keep, "field", "word_no", F.concat_ws(" ", stretch).alias("phrase"))
         )
-        return join_stored(candidates, self.entries, ["phrase"])
+        return join_stored(candidates, self.entries, ["phrase"], costly=True)

@@ -38,9 +38,10 @@ def ids_for_news(news: DataFrame, companies: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("company_id")).alias("company_ids"))
         .where(is_usable("news_name"))
     )
-    status = F.when(F.isnull("company_ids"), "unmatched").when(F.size("company_ids") == 1, "matched").otherwise("ambiguous")
+    n_ids = F.size("company_ids")
     return (
         names.agg(F.count("*").alias("n_records"))
         .join(ids, "news_name", "left")
-        .select("news_name", "n_records", F.coalesce("company_ids", F.array()).alias("company_ids"), status.alias("status"))
+        .withColumn("company_ids", F.coalesce("company_ids", F.array()))
+        .withColumn("status", F.when(n_ids == 0, "unmatched").when(n_ids == 1, "matched").otherwise("ambiguous"))
     )

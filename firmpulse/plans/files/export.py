@@ -12,4 +12,4 @@ from firmpulse.plans.ingest.quotes import quote_columns
 def history_as_quotes(tracked: DataFrame, bars: DataFrame) -> DataFrame:
     """Every tracked row with every bar of its symbol, so companies that share one each get it all."""
     listings = spread(tracked.where(is_usable("stock_symbol"))).withColumn("symbol", F.col("stock_symbol"))
-    return lookup_join(listings, bars.select("symbol", "trade_date", "price", "volume"), ["symbol"]).select(quote_columns())
+    return lookup_join(listings, bars, ["symbol"]).select(quote_columns())

@@ -19,8 +19,9 @@ def copy_to_lake(lines: DataFrame, lake: str, source_delimiter: str = ";", lake_
     headers = materialize(file_headers(lines, source_delimiter))
     widths = headers.select("file_name", F.size("header").alias("width"))
     cells = fit_cells(split_cells("line_text", source_delimiter), "width")
+    records = join_stored(data_lines(lines), widths, ["file_name"])
     publish_files(
         headers.select("file_name", join_cells("header", lake_delimiter).alias("line_text")),
-        join_stored(data_lines(lines), widths, ["file_name"]).withColumn("line_text", join_cells(cells, lake_delimiter)),
+        records.select("file_name", join_cells(cells, lake_delimiter).alias("line_text")),
         lake,
     )

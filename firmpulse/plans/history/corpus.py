@@ -20,14 +20,14 @@ class Corpus:
 
     def add_articles(self, load: Load) -> None:
         """Add the articles that are new. Only the ids of the days in the load are read to tell."""
-        days = {day for (day,) in load.rows.select("pub_date").distinct().collect()}
-        has_date = F.isnotnull("pub_date")
-        if days - {None}:
-            new = self.dated.without_stored(load.rows.where(has_date).dropDuplicates(["article_id"]), list(days - {None}))
+        days = [day for (day,) in load.rows.select("pub_date").distinct().collect()]
+        articles, has_date = load.rows.dropDuplicates(["article_id", "pub_date"]), F.isnotnull("pub_date")
+        if known_days := [day for day in days if day is not None]:
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            self.dated.append(new.hint("rebalance", "pub_date"))
+            new = self.dated.without_stored(articles.where(has_date), known_days).hint("rebalance", "pub_date")
+            self.dated.append(new)
         if None in days:
-            self.undated.append(self.undated.without_stored(load.rows.where(~has_date).dropDuplicates(["article_id"])))
+            self.undated.append(self.undated.without_stored(articles.where(~has_date)))
 
     def daily_totals(self) -> DataFrame:
         """For each stored day, its size, its sources and how many of its articles came late."""

@@ -49,9 +49,8 @@ def search_results(responses: DataFrame, min_score: float) -> DataFrame:
     """The ``symbols`` found by each response that has a list of matches. An outage thus ends nothing."""
     counting = F.filter("content", lambda match: match["symbol"].isNotNull() & (match["score"] > min_score))
     usable = parse_matches(distinct_responses(responses)).where(F.isnotnull("content"))
-    return usable.select(
-        F.col("request_key").alias("company_name"), *RESPONSE_ORDER, F.array_distinct(counting["symbol"]).alias("symbols")
-    )
+    symbols = F.array_distinct(counting["symbol"]).alias("symbols")
+    return usable.select(F.col("request_key").alias("company_name"), *RESPONSE_ORDER, symbols)
 
 
 def validity_periods(results: DataFrame) -> DataFrame:

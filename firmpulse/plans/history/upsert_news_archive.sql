@@ -1,6 +1,7 @@
 -- uses: search_results
 WITH sightings AS (
-    SELECT request_key AS company_name, entry ->> '$.url' AS url, response_id, fetched_at, arg_min(entry, place) AS article
+    SELECT request_key AS company_name, entry ->> '$.url' AS url, response_id, fetched_at,
+           arg_min(entry, place) AS article
     FROM search_results
     WHERE url <> ''
     GROUP BY company_name, url, response_id, fetched_at

@@ -5,4 +5,5 @@ FROM (
     UNION ALL
     SELECT symbol, trade_date, abs(adj_close), volume, fetched_at, 'history', bar_id FROM daily_bars
 )
-QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY fetched_at DESC, origin = 'response' DESC, id DESC) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY symbol, trade_date ORDER BY fetched_at DESC, origin = 'response' DESC, id DESC) = 1

@@ -16,7 +16,7 @@ def company_symbols(tracked: DataFrame) -> DataFrame:
 
 def per_symbol(news: DataFrame, tracked: DataFrame) -> DataFrame:
     """Each row about a company once for every symbol of that company."""
-    return lookup_join(news, company_symbols(tracked), ["company_name"])
+    return lookup_join(news, company_symbols(tracked), ["company_name"], costly=True)
 
 
 def surrounding_bars(days: DataFrame, bars: DataFrame, shown: Column) -> DataFrame:
@@ -26,11 +26,11 @@ def surrounding_bars(days: DataFrame, bars: DataFrame, shown: Column) -> DataFra
     a symbol brings at most two rows per calendar day. ``shown`` is what to take from a bar.
     """
     wanted = days.select("symbol", "pub_date").distinct().withColumn("is_bar", F.lit(False))
-    known = bars.select("symbol", F.col("trade_date").alias("pub_date"), F.lit(True).alias("is_bar"), shown.alias("bar"))
+    known = bars.select("symbol", F.col("trade_date").alias("pub_date"), shown.alias("bar"))
     so_far = Window.partitionBy("symbol").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nearest = F.last("bar", ignorenulls=True)
     return (
-        wanted.unionByName(known, allowMissingColumns=True)
+        wanted.unionByName(known.withColumn("is_bar", F.lit(True)), allowMissingColumns=True)
         .withColumn("before", nearest.over(so_far.orderBy("pub_date", "is_bar")))
         .withColumn("after", nearest.over(so_far.orderBy(F.desc("pub_date"), F.desc("is_bar"))))
         .where(~F.col("is_bar"))

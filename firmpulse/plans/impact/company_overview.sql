@@ -9,7 +9,8 @@ quotes AS (
     QUALIFY row_number() OVER (PARTITION BY company_name ORDER BY trade_date DESC, symbol) = 1
 ),
 news AS (
-    SELECT company_name, count(*) AS n_found, avg(sentiment::DOUBLE) AS mean_sentiment, first(title ORDER BY place) AS latest_title
+    SELECT company_name, count(*) AS n_found, avg(sentiment::DOUBLE) AS mean_sentiment,
+           first(title ORDER BY place) AS latest_title
     FROM recent_mentions
     GROUP BY company_name
 )

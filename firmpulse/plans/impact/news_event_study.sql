@@ -11,7 +11,8 @@ abnormal AS (
     FROM priced_bars
     WHERE daily_return IS NOT NULL
 )
-SELECT side, (abnormal.bar_no - anchor.bar_no)::INTEGER AS bar_offset, count(*) AS n_events, avg(excess) AS mean_abnormal_return
+SELECT side, (abnormal.bar_no - anchor.bar_no)::INTEGER AS bar_offset, count(*) AS n_events,
+       avg(excess) AS mean_abnormal_return
 FROM clear_days
 ASOF JOIN priced_bars AS anchor ON clear_days.symbol = anchor.symbol AND pub_date <= anchor.trade_date
 JOIN abnormal ON abnormal.symbol = anchor.symbol AND abs(abnormal.bar_no - anchor.bar_no) <= 5

@@ -48,7 +48,9 @@ def event_study(
 def tone_return_correlation(tone: DataFrame, tracked: DataFrame, bars: DataFrame, min_days: int = 10) -> DataFrame:
     """Per company and symbol, how a day's mean sentiment goes with the return of that bar and the next."""
     scored = tone.where(F.col("n_scored") > 0).select(
-        "company_name", F.col("pub_date").alias("trade_date"), exact_ratio("sentiment_sum", "n_scored").alias("sentiment")
+        "company_name", F.col("pub_date").alias("trade_date"), exact_ratio(
+            "sentiment_sum", "n_scored"
+        ).alias("sentiment")
     )
     this_and_next = F.array("daily_return", F.lead("daily_return").over(by_day()))
     returns = with_returns(bars).select("symbol", "trade_date", this_and_next.alias("returns"))

@@ -13,7 +13,7 @@ from firmpulse.operators.joins import join_stored
 from firmpulse.operators.partitions import spread
 from firmpulse.plans.ingest.news import news_columns, read_articles
 from firmpulse.plans.ingest.quotes import quote_columns, read_series
-from firmpulse.plans.ingest.responses import flatten, latest_responses, request_keys, status_per_key
+from firmpulse.plans.ingest.responses import flatten, latest_responses, request_keys
 from firmpulse.plans.ingest.symbols import read_matches, symbol_columns
 from firmpulse.sources.csv_files import NEWS_FILE, QUOTES_FILE, SYMBOLS_FILE, CsvLayout
 from firmpulse.sources.scratch import materialize
@@ -41,26 +41,23 @@ class Dataset:
         """The dataset read differently: ``min_score`` for symbols, ``strict`` for quotes."""
         return replace(self, read=partial(self.read, **options))
 
-    def _latest_readings(self, keys: DataFrame, responses: DataFrame) -> DataFrame:
-        return self.read(latest_responses(responses).join(keys, "request_key", "left_semi"))
+    def _readings(self, entries: DataFrame, responses: DataFrame) -> DataFrame:
+        """Each key's latest response, read. A key without one has no payload and so counts as failed."""
+        # Both sides are already partitioned by key; a broadcast would move the parsing to fewer tasks.
+        newest = latest_responses(responses).hint("merge")
+        return self.read(request_keys(entries, self.key).join(newest, "request_key", "left"))
 
     def status(self, entries: DataFrame, responses: DataFrame) -> DataFrame:
         """How the latest request for each key of the list went, and how much it returned."""
-        keys = request_keys(entries, self.key)
-        return status_per_key(keys, self._latest_readings(keys, responses)).select("request_key", "status", "n_rows")
+        return self._readings(entries, responses).select("request_key", "status", "n_rows")
 
     def build(self, entries: DataFrame, responses: DataFrame) -> Outcome:
         """Give every row of the list all rows of its key's response, which is parsed only once."""
-        keys = request_keys(entries, self.key)
-        n_rows = F.coalesce(F.array_size("rows"), F.lit(0)).alias("n_rows")
-        readings = materialize(self._latest_readings(keys, responses).select("request_key", "status", n_rows, "rows"))
-
+        n_rows = (F.col("n_entries") * F.coalesce(F.array_size("rows"), F.lit(0))).alias("n_rows")
+        readings = materialize(self._readings(entries, responses).select("request_key", "status", n_rows, "rows"))
         wanted = spread(entries.where(is_usable(self.key))).withColumn("request_key", F.col(self.key))
         rows = flatten(join_stored(wanted, readings.select("request_key", "rows"), ["request_key"]))
-        report = status_per_key(keys, readings).select(
-            "request_key", "status", (F.col("n_entries") * F.col("n_rows")).alias("n_rows")
-        )
-        return Outcome(rows.select(self.columns()), report)
+        return Outcome(rows.select(self.columns()), readings.drop("rows"))
 
 
 SYMBOLS = Dataset(

@@ -1,7 +1,8 @@
 -- How the latest request for each listed key went.
 -- uses: listed_keys, search_matches, series_days, search_results
 WITH totals AS (
-    SELECT 'symbols' AS kind, response_id, count(*) FILTER (NOT is_cut AND number > 0.299) AS n, bool_or(is_cut) AS was_cut
+    SELECT 'symbols' AS kind, response_id, count(*) FILTER (NOT is_cut AND number > 0.299) AS n,
+           bool_or(is_cut) AS was_cut
     FROM search_matches GROUP BY response_id
     UNION ALL
     SELECT 'quotes', response_id, count(*) FILTER (NOT is_cut), bool_or(is_cut) FROM series_days GROUP BY response_id

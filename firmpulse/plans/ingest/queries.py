@@ -23,7 +23,9 @@ def resolve_symbols(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run.refresh(SYMBOLS, tables["companies"], tables["symbol_responses"])
 
 
-def refresh_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def refresh_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Publish the quotes file: adjusted price and volume of each tracked stock on each day."""
     tables = Tables(spark, data_dir)
     run = RefreshRun(spark, output_dir or scratch_path(spark))

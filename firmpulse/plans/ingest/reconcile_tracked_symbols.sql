@@ -7,6 +7,7 @@ WITH found AS (
     GROUP BY request_key, symbol
 )
 SELECT company_name, symbol,
-       CASE WHEN found.symbol IS NULL THEN 'unconfirmed' WHEN kept.symbol IS NULL THEN 'proposed' ELSE 'confirmed' END AS status,
+       CASE WHEN found.symbol IS NULL THEN 'unconfirmed' WHEN kept.symbol IS NULL THEN 'proposed'
+           ELSE 'confirmed' END AS status,
        best_score AS score, coalesce(is_first, false) AS is_best
 FROM company_symbols AS kept FULL JOIN found USING (company_name, symbol)

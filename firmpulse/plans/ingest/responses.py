@@ -114,8 +114,3 @@ def flatten(readings: DataFrame) -> DataFrame:
     # The outer form keeps the optimizer from computing the array again just to test its size.
     exploded = readings.withColumn("_row", F.explode_outer("rows")).where(F.isnotnull("_row"))
     return exploded.select("*", "_row.*").drop("_row", "rows")
-
-
-def status_per_key(keys: DataFrame, readings: DataFrame) -> DataFrame:
-    """The keys with their reading. A key without a response has failed."""
-    return keys.join(readings, "request_key", "left").fillna({"status": FAILED, "n_rows": 0})

@@ -24,6 +24,7 @@ scored AS (
     FROM fields
 )
 SELECT *,
-       bool_or(CASE WHEN number IS NULL THEN score_text IS DISTINCT FROM 'NaN' ELSE number > 0.299 AND NOT is_complete END)
+       bool_or(CASE WHEN number IS NULL THEN score_text IS DISTINCT FROM 'NaN' ELSE number > 0.299
+           AND NOT is_complete END)
            OVER (PARTITION BY response_id ORDER BY match_no) AS is_cut
 FROM scored

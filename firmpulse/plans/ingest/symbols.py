@@ -95,7 +95,8 @@ def reconcile(tracked: DataFrame, responses: DataFrame, min_score: float = MIN_S
     pair = ["company_name", "symbol"]
     kept = tracked.select("company_name", F.col("stock_symbol").alias("symbol")).where(is_usable(*pair)).distinct()
     matches = latest_matches(responses).withColumnRenamed("request_key", "company_name")
-    found = matches.where(is_usable(*pair) & (F.col("score") > min_score)).groupBy(pair).agg(F.max("score").alias("score"))
+    counting = matches.where(is_usable(*pair) & (F.col("score") > min_score))
+    found = counting.groupBy(pair).agg(F.max("score").alias("score"))
     # A company's pairs all come from one response, so its window is small.
     by_score = Window.partitionBy("company_name").orderBy(F.desc("score"), "symbol")
     found = found.withColumn("is_best", F.row_number().over(by_score) == 1)

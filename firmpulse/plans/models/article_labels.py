@@ -66,7 +66,8 @@ def predict_sentiment(articles: DataFrame, test_from: date = TEST_FROM) -> DataF
     else:
         scored = examples.withColumn("prediction", F.lit(mean or 0.0))
     predicted = clamp("prediction", 1.0).alias("predicted")
-    return scored.select("article_id", "data_split", predicted, F.coalesce("target", predicted).alias("sentiment_filled"))
+    filled = F.coalesce("target", predicted).alias("sentiment_filled")
+    return scored.select("article_id", "data_split", predicted, filled)
 
 
 def predict_category(articles: DataFrame, test_from: date = TEST_FROM) -> DataFrame:

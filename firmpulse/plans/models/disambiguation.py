@@ -53,7 +53,8 @@ def _with_prior(candidates: DataFrame, sure: DataFrame) -> DataFrame:
     """Add the candidate's ``odds``, which grow with the share of the phrase's uses that confirm it."""
     confirmations = sure.withColumn("is_confirmed", F.lit(True))
     checked = materialize(candidates.join(confirmations, ["article_id", "company_name"], "left").fillna(False))
-    record = checked.groupBy("phrase", "company_name").agg(F.avg(F.col("is_confirmed").cast("int")).alias("confirmed_share"))
+    confirmed_share = F.count_if("is_confirmed") / F.count("*")
+    record = checked.groupBy("phrase", "company_name").agg(confirmed_share.alias("confirmed_share"))
     odds = F.when(F.col("is_own_name"), OWN_NAME_ODDS).otherwise(NICKNAME_ODDS) + F.col("confirmed_share")
     factor = F.when(F.col("is_confirmed"), CONFIRMATION_FACTOR).otherwise(1.0)
     return lookup_join(checked, record, ["phrase", "company_name"]).withColumn("odds", odds * factor)
@@ -76,7 +77,7 @@ def _context_evidence(candidates: DataFrame, sure: DataFrame, articles: DataFram
     concerned = lookup_join(sure, candidates.select("company_name").distinct(), ["company_name"])
     counts = concerned.join(corpus, "article_id").select("company_name", cue).groupBy("company_name", "cue").count()
     gain = F.log1p(F.col("count") / F.col("n_corpus") * (n_all / n_blended))
-    profiles = materialize(join_stored(counts, in_corpus, ["cue"]).withColumn("gain", gain))
+    profiles = materialize(join_stored(counts, in_corpus, ["cue"], costly=True).withColumn("gain", gain))
     costs = profiles.groupBy("company_name").agg(F.log1p(F.sum("count") / n_blended).alias("cost"))
 
     context = candidates.join(corpus, "article_id").withColumn("cues", F.array_except("cues", F.split("phrase", " ")))
@@ -87,7 +88,8 @@ def _context_evidence(candidates: DataFrame, sure: DataFrame, articles: DataFram
     )
     # The words of a text are far from independent, so their evidence grows only with the square root.
     evidence = (F.col("gain") - F.col("cost") * F.col("n_cues")) / F.sqrt("n_cues")
-    return lookup_join(gains, costs, ["company_name"]).fillna(0).select(*_DOUBT, "company_name", evidence.alias("evidence"))
+    weighed = lookup_join(gains.fillna({"gain": 0}), costs, ["company_name"], costly=True)
+    return weighed.select(*_DOUBT, "company_name", evidence.alias("evidence"))
 
 
 def resolve_doubts(aliases: DataFrame, articles: DataFrame) -> DataFrame:

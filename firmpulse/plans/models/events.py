@@ -26,10 +26,12 @@ _THREAD = ["company_name", "subject"]
 
 def _stories(articles: DataFrame) -> DataFrame:
     """Each article with the ``story_id``, subject, time and event flag of its original."""
-    subjects = predict_category(articles, date.max).select("article_id", F.coalesce("category", "predicted").alias("subject"))
+    subject = F.coalesce("category", "predicted").alias("subject")
+    subjects = predict_category(articles, test_from=date.max).select("article_id", subject)
     told_at = F.coalesce("published_at", F.col("pub_date").cast("timestamp_ntz"), "ingested_at").alias("told_at")
-    facts = materialize(each_article(articles, told_at, "has_event", "original_article_id").join(subjects, "article_id"))
-    copies = materialize(copy_roots(facts).where(F.isnotnull("root")).select("article_id", F.col("root").alias("story_id")))
+    facts = each_article(articles, told_at, "has_event", "original_article_id")
+    facts = materialize(facts.join(subjects, "article_id"))
+    copies = copy_roots(facts).where(F.isnotnull("root")).select("article_id", F.col("root").alias("story_id"))
 
     stories = facts.drop("original_article_id").withColumnRenamed("article_id", "story_id")
     originals = stories.withColumn("article_id", F.col("story_id")).join(copies, "article_id", "left_anti")
@@ -51,7 +53,8 @@ def _peak_days(reports: DataFrame) -> DataFrame:
     def after(name: str) -> Column:
         return F.when(F.lead("first_at").over(by_day) <= F.col("last_at") + pause, F.lead(name).over(by_day))
 
-    is_outdone = F.coalesce((before("n_reports") >= F.col("n_reports")) | (after("n_reports") > F.col("n_reports")), F.lit(False))
+    n_reports = F.col("n_reports")
+    is_outdone = F.coalesce((before("n_reports") >= n_reports) | (after("n_reports") > n_reports), F.lit(False))
     return (
         reports.groupBy(*_THREAD, "day")
         .agg(F.count("*").alias("n_reports"), F.min("told_at").alias("first_at"), F.max("told_at").alias("last_at"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Row
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 _PENALTY = 1e-3
 
 
-def _fit(estimator: LinearRegression | GeneralizedLinearRegression, examples: DataFrame, features: Sequence[str]) -> Column:
+def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Column:
     """The fitted linear term as a plain expression, so that applying it needs no vectors."""
     model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))
     products = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, features, strict=True))

@@ -82,12 +82,13 @@ def rise_probabilities(
         "recent_tone": _cautious_tone(F.sum("sentiment_sum").over(recent), F.sum("n_scored").over(recent)),
         "attention": F.log1p("n_articles"),
     }
+    split = F.when(F.isnull("rose"), OTHER).when(F.col("next_date") < test_from, TRAIN).otherwise(TEST)
     examples = materialize(
         days.join(_news_per_bar(tone, prices), _BAR, "left")
         .fillna(0)
         .withColumns({**news_features, "n_recent_articles": F.sum("n_articles").over(recent)})
         .where(F.col("n_recent_articles") > 0)
-        .withColumn("data_split", F.when(F.isnull("rose"), OTHER).when(F.col("next_date") < test_from, TRAIN).otherwise(TEST))
+        .withColumn("data_split", split)
     )
     training = examples.where(F.col("data_split") == TRAIN)
     probability = fit_probability(training, [*news_features, *_PRICE_FEATURES], "rose")

@@ -38,8 +38,8 @@ def segment_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_moves_from_news(spark: SparkSession, data_dir: str, test_from: date = moves.MOVES_TEST_FROM) -> DataFrame:
     """The probability that a company's stock rises on the next trading day, from its news and prices."""
     tables = Tables(spark, data_dir)
-    bars = priced_bars(tables["daily_bars"])
-    return moves.rise_probabilities(tables["company_aliases"], tables["articles"], tables["tracked_symbols"], bars, test_from)
+    tracked, bars = tables["tracked_symbols"], priced_bars(tables["daily_bars"])
+    return moves.rise_probabilities(tables["company_aliases"], tables["articles"], tracked, bars, test_from)
 
 
 def discover_news_topics(spark: SparkSession, data_dir: str, n_topics: int = 12) -> DataFrame:

@@ -39,17 +39,18 @@ def match_probabilities(responses: DataFrame, tracked: DataFrame, n_folds: int =
     a high or low probability is a real second opinion even for a company that is already tracked.
     """
     pair = ["company_name", "symbol"]
-    matches = latest_matches(responses).withColumnRenamed("request_key", "company_name").dropna(subset=["symbol", "score"])
-    kept = tracked.select("company_name", F.col("stock_symbol").alias("symbol"), F.lit(True).alias("is_kept")).distinct()
+    matches = latest_matches(responses).withColumnRenamed("request_key", "company_name")
+    kept = tracked.select("company_name", "stock_symbol", F.lit(True)).toDF(*pair, "is_kept").distinct()
     reviewed = tracked.select("company_name", F.lit(False).alias("if_not_kept")).distinct()
     features = _features()
     candidates = materialize(
-        latest(matches, pair, ["score", "match_no"])
+        latest(matches.dropna(subset=["symbol", "score"]), pair, ["score", "match_no"])
         .withColumns(features)
         .join(reviewed, "company_name", "left")
         .join(kept, pair, "left")
         .withColumn("is_tracked", F.coalesce("is_kept", "if_not_kept"))
         .withColumn("fold", F.pmod(F.hash("company_name"), F.lit(n_folds)))
     )
-    by_fold = [fit_probability(candidates.where(F.col("fold") != fold), list(features), "is_tracked") for fold in range(n_folds)]
+    other_folds = (candidates.where(F.col("fold") != fold) for fold in range(n_folds))
+    by_fold = [fit_probability(others, list(features), "is_tracked") for others in other_folds]
     return candidates.select(*pair, "score", "is_tracked", F.get(F.array(by_fold), "fold").alias("probability"))

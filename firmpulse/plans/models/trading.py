@@ -46,8 +46,9 @@ def volume_forecasts(bars: DataFrame, forecast_from: date = FORECAST_FROM, n_ear
         .drop("price", "daily_return", "bar_no")
     )
     is_past = F.col("trade_date") < forecast_from
-    forecast = F.exp(F.col("level") + fit_least_squares(history.where(is_past), list(features), "excess"))
-    return history.where(~is_past).select("symbol", "trade_date", "volume", "previous_volume", forecast.alias("forecast"))
+    expected_excess = fit_least_squares(history.where(is_past), list(features), "excess")
+    forecast = F.exp(F.col("level") + expected_excess).alias("forecast")
+    return history.where(~is_past).select("symbol", "trade_date", "volume", "previous_volume", forecast)
 
 
 def segments(bars: DataFrame, n_segments: int = 5, min_returns: int = 60, seed: int = 0) -> DataFrame:
@@ -72,7 +73,9 @@ def segments(bars: DataFrame, n_segments: int = 5, min_returns: int = 60, seed:
     if not any(deviation for _, deviation in moments):
         return symbols.withColumn("segment", F.lit(0))
 
-    standardised = [(measure - mean) / (deviation or 1) for measure, (mean, deviation) in zip(measures, moments, strict=True)]
+    standardised = [
+        (measure - mean) / (deviation or 1) for measure, (mean, deviation) in zip(measures, moments, strict=True)
+    ]
     points = symbols.withColumn("features", array_to_vector(F.array(standardised)))
     model = KMeans(k=n_segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -9,7 +9,8 @@ WITH RECURSIVE raw AS (
 ),
 traits AS (
     SELECT company_name, kind,
-           CASE WHEN kind = 'name' THEN trim(lower(regexp_replace(written, '[^\pL\pN]+', ' ', 'g'))) ELSE written END AS trait
+           CASE WHEN kind = 'name' THEN trim(lower(regexp_replace(written, '[^\pL\pN]+', ' ', 'g')))
+               ELSE written END AS trait
     FROM raw
     WHERE company_name NOT IN ('', 'N/A') AND written <> 'N/A' AND trait <> ''
 ),

@@ -5,7 +5,8 @@ WITH RECURSIVE links AS (
     FROM joint_counts
 ),
 steps AS (
-    SELECT 0 AS step, company_a AS company_name, count(*) AS n_links, uniform AS influence FROM links GROUP BY company_a, uniform
+    SELECT 0 AS step, company_a AS company_name, count(*) AS n_links, uniform AS influence
+    FROM links GROUP BY company_a, uniform
     UNION ALL
     SELECT step + 1, company_b, count(*), 0.15 * uniform + 0.85 * sum(influence * share)
     FROM steps JOIN links ON company_a = company_name

@@ -3,7 +3,7 @@
 All functions take the mentions: one row per ``company_name`` and ``article_id``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.functions.numbers import exact_mean
@@ -16,9 +16,9 @@ from firmpulse.sources.scratch import materialize
 MIN_JOINT_ARTICLES = 2
 
 
-def _joint_counts(found: DataFrame, min_articles: int, *measures: Column) -> DataFrame:
+def _joint_counts(found: DataFrame, min_articles: int) -> DataFrame:
     members = found.withColumnsRenamed({"article_id": "group", "company_name": "item"})
-    return cooccurrences(members, *measures, min_count=min_articles)
+    return cooccurrences(members, min_articles)
 
 
 def _graph(counts: DataFrame) -> Graph:
@@ -27,12 +27,12 @@ def _graph(counts: DataFrame) -> Graph:
 
 def pairs(found: DataFrame, min_articles: int = MIN_JOINT_ARTICLES) -> DataFrame:
     """The pairs named together repeatedly; ``overlap`` is the joint share of the articles on either."""
-    return _joint_counts(found, min_articles, F.max("pub_date").alias("last_date")).select(
+    return _joint_counts(found, min_articles).select(
         F.col("item_a").alias("company_a"),
         F.col("item_b").alias("company_b"),
         "n_both",
         (F.col("n_both") / F.col("n_either")).alias("overlap"),
-        "last_date",
+        F.col("pub_date").alias("last_date"),
     )
 
 

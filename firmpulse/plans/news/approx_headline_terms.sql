@@ -1,6 +1,7 @@
 -- uses: distinct_articles
 WITH titles AS (
-    SELECT lang, date_trunc('week', pub_date)::DATE AS week_start, count(*) OVER (PARTITION BY lang, week_start) AS n_titles,
+    SELECT lang, date_trunc('week', pub_date)::DATE AS week_start,
+           count(*) OVER (PARTITION BY lang, week_start) AS n_titles,
            list_distinct(regexp_extract_all(lower(title), '[\pL\pN]{4,}')) AS terms
     FROM distinct_articles
     WHERE pub_date IS NOT NULL AND title IS NOT NULL AND lang IN ('eng', 'deu')

@@ -11,11 +11,13 @@ own_words AS (
 ),
 scored AS (
     SELECT company_name, term, count(*) AS n_articles, count(*) * weight AS score
-    FROM company_mentions JOIN terms USING (article_id) JOIN rarity USING (term) ANTI JOIN own_words USING (company_name, term)
+    FROM company_mentions JOIN terms USING (article_id) JOIN rarity USING (term)
+    ANTI JOIN own_words USING (company_name, term)
     GROUP BY company_name, term, weight
     HAVING count(*) >= 2
 )
-SELECT company_name, row_number() OVER (PARTITION BY company_name ORDER BY round(score, 9) DESC, term)::INTEGER AS rank_no,
+SELECT company_name,
+       row_number() OVER (PARTITION BY company_name ORDER BY round(score, 9) DESC, term)::INTEGER AS rank_no,
        term, n_articles, score
 FROM scored
 QUALIFY rank_no <= 10

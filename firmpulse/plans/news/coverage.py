@@ -80,7 +80,8 @@ def bursts(
         .where(F.col("n_articles") >= min_articles)
         .where(F.col("n_articles") * days > F.col("n_before") * factor)
         .where(F.datediff("pub_date", corpus_start) >= days)
-        .select("company_name", "pub_date", "n_articles", (F.col("n_before") / days).alias("baseline"), "lead_article_id")
+        .withColumn("baseline", F.col("n_before") / days)
+        .select("company_name", "pub_date", "n_articles", "baseline", "lead_article_id")
     )
 
 

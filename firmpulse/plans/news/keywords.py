@@ -38,9 +38,8 @@ def distinctive_terms(
         .where(F.col("n_articles") >= min_articles)
         .join(name_terms(aliases), ["company_name", "term"], "left_anti")
     )
-    scored = lookup_join(in_coverage, in_corpus.where(F.col("n_corpus") >= min_articles), ["term"]).withColumn(
-        "score", F.col("n_articles") * F.log(corpus.count() / F.col("n_corpus"))
-    )
+    scored = lookup_join(in_coverage, in_corpus.where(F.col("n_corpus") >= min_articles), ["term"], costly=True)
+    scored = scored.withColumn("score", F.col("n_articles") * F.log(corpus.count() / F.col("n_corpus")))
     # Rounding lets scores that are equal but for floating-point noise tie.
     ranked = top_k(scored, ["company_name"], [F.round("score", 9).desc(), "term"], per_company)
     return ranked.select("company_name", "rank_no", "term", "n_articles", "score")
@@ -61,6 +60,6 @@ def headline_terms(articles: DataFrame, min_percent: int = 2, languages: tuple[s
         .groupBy(*week, "term")
         .agg(F.count("*").alias("n_estimated"))
     )
+    is_frequent = F.col("n_estimated") * 100 >= F.col("n_titles") * min_percent
     # The totals have one row per week and wanted language, however large the corpus.
-    frequent = counts.join(F.broadcast(totals), week).where(F.col("n_estimated") * 100 >= F.col("n_titles") * min_percent)
-    return frequent.select(*week, "term", "n_titles", "n_estimated")
+    return counts.join(F.broadcast(totals), week).where(is_frequent).select(*week, "term", "n_titles", "n_estimated")

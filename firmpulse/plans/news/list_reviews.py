@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from firmpulse.functions.dates import seconds_between
 from firmpulse.functions.numbers import exact_mean
 from firmpulse.operators.ordering import exact_median
+from firmpulse.operators.phrases import PhraseIndex
 from firmpulse.plans.news.corpus import SOURCE_COUNTRY, SOURCE_TITLE, each_article
-from firmpulse.plans.news.mentions import TEXT_FIELDS, name_index
+from firmpulse.plans.news.mentions import TEXT_FIELDS, company_phrases
 from firmpulse.plans.news.search import NewsSearch, blocked_sources
 
 
 def alias_yield(aliases: DataFrame, articles: DataFrame) -> DataFrame:
     """For each search phrase, how many companies share it and how many articles it finds."""
-    index = name_index(aliases)
-    owners = index.entries.groupBy("phrase").agg(
-        F.count("*").alias("n_companies"), F.min("company_name").alias("first_company")
-    )
+    owners = F.count("*").alias("n_companies"), F.min("company_name").alias("first_company")
+    index = PhraseIndex(company_phrases(aliases).groupBy("phrase").agg(*owners))
     finds = (
         index.find(articles, TEXT_FIELDS, ["article_id"])
         .groupBy("phrase", "article_id")
@@ -24,7 +23,7 @@ def alias_yield(aliases: DataFrame, articles: DataFrame) -> DataFrame:
         .groupBy("phrase")
         .agg(F.count("*").alias("n_articles"), F.count_if("in_title").alias("n_titles"))
     )
-    return owners.join(finds, "phrase", "left").fillna(0)
+    return index.entries.join(finds, "phrase", "left").fillna(0)
 
 
 def blacklist_effect(blacklist: DataFrame, articles: DataFrame, search: NewsSearch) -> DataFrame:

@@ -13,7 +13,8 @@ totals AS (
     WHERE regexp_full_match(member, '-?\d+(\.0+)?')
     GROUP BY article_id
 )
-SELECT company_name, row_number() OVER (PARTITION BY company_name ORDER BY total_shares DESC, article_id)::INTEGER AS rank_no,
+SELECT company_name,
+       row_number() OVER (PARTITION BY company_name ORDER BY total_shares DESC, article_id)::INTEGER AS rank_no,
        article_id, title, total_shares, top_network
 FROM mentioning_articles JOIN totals USING (article_id)
 WHERE total_shares > 0

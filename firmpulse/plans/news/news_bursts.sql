@@ -2,7 +2,8 @@
 WITH days AS (
     SELECT company_name, pub_date, count(*) AS n_articles,
            first(article_id ORDER BY wgt DESC NULLS LAST, article_id) AS lead_article_id,
-           sum(count(*)) OVER (PARTITION BY company_name ORDER BY pub_date RANGE INTERVAL 30 DAYS PRECEDING) - count(*) AS n_before
+           sum(count(*)) OVER (PARTITION BY company_name
+               ORDER BY pub_date RANGE INTERVAL 30 DAYS PRECEDING) - count(*) AS n_before
     FROM mentioning_articles
     WHERE pub_date IS NOT NULL
     GROUP BY company_name, pub_date

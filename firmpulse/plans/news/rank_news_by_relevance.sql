@@ -7,7 +7,8 @@ WITH texts AS (
 ),
 hits AS (
     SELECT company_name, article_id, pub_date,
-           list_unique(flatten(list([i FOR i IN range(len(title)) IF title[i + 1:i + len(name)] = name]))) AS title_hits,
+           list_unique(flatten(list([i FOR i IN range(len(title)) IF title[i + 1:i + len(name)] = name])))
+               AS title_hits,
            list_unique(flatten(list([i FOR i IN range(len(body)) IF body[i + 1:i + len(name)] = name]))) AS body_hits
     FROM texts
     GROUP BY company_name, article_id, pub_date

@@ -27,7 +27,7 @@ def with_share_totals(articles: DataFrame) -> DataFrame:
 
 def most_shared(aliases: DataFrame, articles: DataFrame, per_company: int = 10) -> DataFrame:
     """Each company's articles with the most shares over all networks."""
-    shown = ["title", "total_shares", "top_network"]
-    found = mentions(aliases, with_share_totals(articles).where(F.col("total_shares") > 0), shown)
-    ranked = top_k(found, ["company_name"], [F.desc("total_shares"), "article_id"], per_company)
-    return ranked.select("company_name", "rank_no", "article_id", *shown)
+    found = mentions(aliases, articles.where(F.col("shares").contains(":")), ["title", "shares"])
+    shared = with_share_totals(found).where(F.col("total_shares") > 0)
+    ranked = top_k(shared, ["company_name"], [F.desc("total_shares"), "article_id"], per_company)
+    return ranked.select("company_name", "rank_no", "article_id", "title", "total_shares", "top_network")

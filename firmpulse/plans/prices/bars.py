@@ -20,7 +20,8 @@ def by_day() -> WindowSpec:
 
 def bar_versions(daily_bars: DataFrame) -> DataFrame:
     """The delivered rows with their ``price``: the adjusted close, whose sign is a provider error."""
-    return daily_bars.select("bar_id", "symbol", "trade_date", "fetched_at", F.abs("adj_close").alias("price"), "volume")
+    price = F.abs("adj_close").alias("price")
+    return daily_bars.select("bar_id", "symbol", "trade_date", "fetched_at", price, "volume")
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:

@@ -10,4 +10,5 @@ WITH months AS (
 )
 SELECT months.*, months.last_price / earlier.last_price - 1 AS month_return
 FROM months
-LEFT JOIN months AS earlier ON earlier.symbol = months.symbol AND earlier.month_start + INTERVAL 1 MONTH = months.month_start
+LEFT JOIN months AS earlier
+    ON earlier.symbol = months.symbol AND earlier.month_start + INTERVAL 1 MONTH = months.month_start

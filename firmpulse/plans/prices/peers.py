@@ -40,4 +40,5 @@ def return_profiles(returns: DataFrame, min_returns: int) -> DataFrame:
 def closest_peers(returns: DataFrame, n_peers: int = 5, min_returns: int = 60) -> DataFrame:
     """Each symbol's peers by correlation of returns, found without comparing all pairs."""
     found = nearest_neighbours(return_profiles(returns, min_returns), n_peers)
-    return found.select("item", "rank_no", "neighbour", "similarity").toDF("symbol", "rank_no", "peer_symbol", "correlation")
+    named = found.withColumnsRenamed({"item": "symbol", "neighbour": "peer_symbol", "similarity": "correlation"})
+    return named.select("symbol", "rank_no", "peer_symbol", "correlation")

@@ -1,11 +1,12 @@
 """Signs of bad data in the price history: restated days, outliers and gaps."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmpulse.functions.numbers import PRICE_TYPE
+from firmpulse.functions.numbers import PRICE_PLACES, PRICE_TYPE, in_smallest_units
 from firmpulse.operators.joins import lookup_join
 from firmpulse.operators.ordering import in_order
+from firmpulse.operators.partitions import evaluate_once
 from firmpulse.plans.prices.bars import by_day
 from firmpulse.sources.scratch import materialize
 
@@ -44,36 +45,35 @@ def outliers(bars: DataFrame, n_earlier: int = 20, factor: int = 5) -> DataFrame
     The medians are those of the ``n_earlier`` bars before, so that one bad bar cannot hide another.
     """
     earlier = by_day().rowsBetween(-n_earlier, -1)
-
-    def median(ordered: str) -> Column:
-        size = F.size(ordered)
-        low, high = (F.get(ordered, F.shiftright(index, 1)).cast("decimal(30,7)") for index in (size - 1, size))
-        return (low + high) / 2
-
-    price, volume = F.col("price"), F.col("volume")
+    price, volume = in_smallest_units("price"), F.col("volume")
+    judged = bars.select(
+        "*",
+        F.collect_list(price).over(earlier).alias("prices"),
+        F.collect_list(F.when(volume > 0, volume)).over(earlier).alias("volumes"),
+    ).where(F.size("prices") == n_earlier)
+    usual_price, usual_volume = F.col("usual.price"), F.col("usual.volume")
     return (
-        bars.withColumns(
-            {
-                "prices": F.sort_array(F.collect_list(price).over(earlier)),
-                "volumes": F.sort_array(F.collect_list(F.when(volume > 0, volume)).over(earlier)),
-            }
-        )
-        .withColumns({"median_price": median("prices"), "median_volume": median("volumes")})
-        .where(F.size("prices") == n_earlier)
+        evaluate_once(judged, "usual", F.struct(_median("prices").alias("price"), _median("volumes").alias("volume")))
         .select(
             "symbol",
             "trade_date",
-            price.cast("double"),
+            F.col("price").cast("double"),
             volume,
-            F.col("median_price").cast("double"),
-            F.col("median_volume").cast("double"),
-            ((price > F.col("median_price") * factor) | (price * factor < F.col("median_price"))).alias("price_outlier"),
-            F.coalesce(volume > F.col("median_volume") * factor, F.lit(False)).alias("volume_spike"),
+            (usual_price / 10**PRICE_PLACES).alias("median_price"),
+            usual_volume.alias("median_volume"),
+            ((price > usual_price * factor) | (price * factor < usual_price)).alias("price_outlier"),
+            F.coalesce(volume > usual_volume * factor, F.lit(False)).alias("volume_spike"),
         )
         .where(F.col("price_outlier") | F.col("volume_spike"))
     )
 
 
+def _median(values: str) -> Column:
+    ordered, size = F.sort_array(values), F.size(values)
+    low, high = (F.get(ordered, F.shiftright(index, 1)).cast("double") for index in (size - 1, size))
+    return (low + high) / 2
+
+
 def gaps(bars: DataFrame) -> DataFrame:
     """The runs of trading days that a symbol lacks after its first bar.
 
@@ -81,16 +81,15 @@ def gaps(bars: DataFrame) -> DataFrame:
     between the numbers of two successive bars, so the missing days never have to be listed.
     """
     bars = materialize(bars.select("symbol", "trade_date", "price"))
-    in_time = Window.orderBy("trade_date")
-    to_the_end = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One row per date, whatever the number of symbols, so one task may sort it and all may hold it.
-    calendar = bars.select("trade_date").distinct().select(
+    all_days = bars.agg(F.sort_array(F.collect_set("trade_date")).alias("days"))
+    # One row per date, whatever the number of symbols, so every task may hold it.
+    calendar = all_days.select("days", F.posexplode("days").alias("day_no", "trade_date")).select(
         "trade_date",
-        F.row_number().over(in_time).alias("day_no"),
-        F.lag("trade_date").over(in_time).alias("day_before"),
-        F.lead("trade_date").over(in_time).alias("day_after"),
-        F.count("*").over(to_the_end).alias("n_trading_days"),
-        F.max("trade_date").over(to_the_end).alias("last_day"),
+        "day_no",
+        F.get("days", F.col("day_no") - 1).alias("day_before"),
+        F.get("days", F.col("day_no") + 1).alias("day_after"),
+        F.size("days").cast("bigint").alias("n_trading_days"),
+        F.element_at("days", -1).alias("last_day"),
     )
     next_day_no = F.lead("day_no").over(by_day())
     return (
@@ -99,7 +98,7 @@ def gaps(bars: DataFrame) -> DataFrame:
             "symbol",
             F.col("day_after").alias("gap_start"),
             F.coalesce(F.lead("day_before").over(by_day()), "last_day").alias("gap_end"),
-            (F.coalesce(next_day_no - 1, "n_trading_days") - F.col("day_no")).alias("n_days"),
+            (F.coalesce(next_day_no, "n_trading_days") - F.col("day_no") - 1).alias("n_days"),
             F.col("price").cast("double").alias("last_price"),
             next_day_no.isNull().alias("is_open"),
         )

@@ -4,4 +4,5 @@ SELECT bar_id, symbol, trade_date, fetched_at,
        lead(bar_id) OVER versions IS NULL AS is_current
 FROM (SELECT DISTINCT * FROM daily_bars)
 WINDOW versions AS (PARTITION BY symbol, trade_date ORDER BY fetched_at, bar_id)
-QUALIFY row_number() OVER versions > 1 AND (old_price IS DISTINCT FROM new_price OR old_volume IS DISTINCT FROM new_volume)
+QUALIFY row_number() OVER versions > 1
+    AND (old_price IS DISTINCT FROM new_price OR old_volume IS DISTINCT FROM new_volume)

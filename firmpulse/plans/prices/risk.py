@@ -46,6 +46,5 @@ def worst_drawdowns(bars: DataFrame) -> DataFrame:
     def if_fallen(day: str) -> Column:
         return F.when(worst["share_of_peak"] < 1, worst[day]).alias(day)
 
-    return falls.groupBy("symbol").agg(
-        (1 - worst["share_of_peak"]).alias("max_drawdown"), *map(if_fallen, ("peak_date", "trough_date", "recovery_date"))
-    )
+    dates = map(if_fallen, ("peak_date", "trough_date", "recovery_date"))
+    return falls.groupBy("symbol").agg((1 - worst["share_of_peak"]).alias("max_drawdown"), *dates)

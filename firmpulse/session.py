@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Payloads and texts compress well and are costly per byte, so even small shuffles deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # Loops, loads and batches run the same plans again and again; they should be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams remember every id they have seen, which is more than belongs on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

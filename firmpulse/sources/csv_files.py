@@ -95,13 +95,15 @@ _DIALECT = {
 }
 
 
-def read_cells(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+def read_cells(spark: SparkSession, path: str, layout: CsvLayout, exact_header: bool = False) -> DataFrame:
     """The layout's columns, found by name, as raw text. Cells may hold line breaks.
 
     All files must have the same header; :mod:`firmpulse.sources.line_files` reads mixed ones.
+    ``exact_header`` insists on the layout's own header, which saves a first look at the files.
     """
     reader = spark.read.options(**_DIALECT, sep=layout.delimiter, multiLine=True, enforceSchema=False)
-    return reader.csv(path).select(*layout.columns)
+    schema = ", ".join(f"`{name}` string" for name in layout.columns) if exact_header else None
+    return reader.csv(path, schema=schema).select(*layout.columns)
 
 
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:

@@ -23,6 +23,8 @@ Transport = Callable[[dict[str, Any]], str | bytes | None]
 
 log = logging.getLogger(__name__)
 
+_RESPONSES_IN_MEMORY = 200
+
 # HTTP clients like to quote the failed address, credentials and all, in their error text.
 _CREDENTIAL = re.compile(
     r"""((?:api[_-]?key|token|secret|password)["']?\s*[=:]\s*["']?|bearer\s+|://(?=[^\s/@]+@))[^\s&"'@]+""",
@@ -46,8 +48,9 @@ def fetch(requests: DataFrame, transport: Transport, concurrency: int) -> DataFr
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            answers = [(row["kind"], row["request_key"], *ask(row)) for row in batch.to_dict("records")]
-            yield pd.DataFrame(answers)
+            for start in range(0, len(batch), _RESPONSES_IN_MEMORY):
+                rows = batch.iloc[start : start + _RESPONSES_IN_MEMORY].to_dict("records")
+                yield pd.DataFrame([(row["kind"], row["request_key"], *ask(row)) for row in rows])
 
     responses = requests.repartition(concurrency, "kind", "request_key").mapInPandas(
         ask_all, "kind string, request_key string, fetched_at timestamp_ntz, payload string, fetch_error string"

@@ -54,16 +54,17 @@ def publish_files(headers: DataFrame, records: DataFrame, folder: str) -> None:
     by as many tasks as there are. Only the last step, which streams a file's parts behind its
     header and moves the result into place, runs as one task per file.
     """
-    refused = headers.where(~F.col("file_name").rlike(_PLAIN_FILE_NAME)).first()
-    if refused:
-        raise ValueError(f"Not a plain file name: {refused.file_name!r}")
+    refused_name = F.min(F.when(~F.col("file_name").rlike(_PLAIN_FILE_NAME), F.col("file_name")))
+    n_files, refused = headers.agg(F.count("*"), refused_name).first()
+    if refused is not None:
+        raise ValueError(f"Not a plain file name: {refused!r}")
 
     spark, target = headers.sparkSession, Location(headers.sparkSession, folder)
     file_key = F.sha1("file_name").alias("file_key")
     with TemporaryFolder(target, "_staging") as staging:
         records.select(file_key, "line_text").write.partitionBy("file_key").text(f"{staging.path}/parts")
-        files = headers.select("file_name", "line_text", file_key)
-        files = files.repartition(spark.sparkContext.defaultParallelism, "file_key")
+        n_tasks = max(1, min(n_files, spark.sparkContext.defaultParallelism))
+        files = headers.select("file_name", "line_text", file_key).repartition(n_tasks)
         published = files.mapInPandas(_assembler(staging.uri, target.uri), "file_name string")
         published.write.format("noop").mode("append").save()
 

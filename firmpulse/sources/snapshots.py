@@ -51,7 +51,7 @@ class Snapshot:
         return self._versions.path_of(version)
 
     def read_cells(self, run_id: str | None = None) -> DataFrame:
-        return read_cells(self._spark, self.current_path(run_id), self.layout)
+        return read_cells(self._spark, self.current_path(run_id), self.layout, exact_header=True)
 
     def read(self, run_id: str | None = None) -> DataFrame:
         return self.read_cells(run_id).select(self.layout.values())

@@ -88,10 +88,9 @@ class Tables:
 
         A backlog is worked off in batches sized to the cluster, so a stop loses little work.
         """
-        path = f"{self.folder}/{name}.parquet"
+        cores, path = self.spark.sparkContext.defaultParallelism, f"{self.folder}/{name}.parquet"
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         if Location(self.spark, path).is_file():
-            # The file source takes a folder or a pattern, but not the name of a single file.
-            path = f"{self.folder}/{{{name}.parquet}}"
-        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+            # The source takes a single file only as a pattern, and might leave it all to one core.
+            return reader.parquet(f"{self.folder}/{{{name}.parquet}}").repartition(cores)
         return reader.parquet(path)

@@ -79,7 +79,8 @@ def mention_windows(articles: DataFrame, aliases: DataFrame, folder: str, max_di
     windows = MergeTable(
         articles.sparkSession,
         f"{folder}/windows",
-        "company_name string, window_start timestamp_ntz, n_articles bigint, n_scored bigint, sentiment_sum decimal(18,3)",
+        """company_name string, window_start timestamp_ntz,
+           n_articles bigint, n_scored bigint, sentiment_sum decimal(18,3)""",
         add_up,
     )
     writers = {

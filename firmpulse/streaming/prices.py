@@ -4,7 +4,7 @@ A batch first goes into a stored table of the newest bars. Then only the results
 changed are worked out again from that table, and the difference is written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmpulse.functions.numbers import exact_ratio
@@ -13,13 +13,14 @@ from firmpulse.plans.impact.alignment import per_symbol
 from firmpulse.plans.news.mentions import name_hits
 from firmpulse.plans.prices.bars import bar_versions, by_day, newest_versions
 from firmpulse.sources.scratch import materialize
-from firmpulse.sources.stored_tables import KeyedTable, MergeTable
+from firmpulse.sources.stored_tables import KeyedTable, MergeTable, Step
 from firmpulse.streaming.job import StreamJob, table_sink
 
 ALERT_PERCENT = 5
 BAD_SENTIMENT = -0.5
 FOLLOWING_DAYS = 3
 
+_USUAL_GAP_DAYS = 10
 _DAY = ["symbol", "trade_date"]
 
 
@@ -32,8 +33,7 @@ def large_moves(bars: DataFrame, percent: int) -> DataFrame:
     """The bars whose price differs from the previous bar's by at least ``percent``, compared exactly."""
     price, previous = F.col("price"), F.col("previous_price")
     return (
-        bars.where(price > 0)
-        .withColumn("previous_date", F.lag("trade_date").over(by_day()))
+        bars.withColumn("previous_date", F.lag("trade_date").over(by_day()))
         .withColumn("previous_price", F.lag(price).over(by_day()))
         .where(F.abs(price - previous) * 100 >= previous * percent)
         .select(
@@ -58,14 +58,28 @@ def price_alerts(daily_bars: DataFrame, folder: str, percent: int = ALERT_PERCEN
 
     def update(batch: DataFrame, load_id: str) -> None:
         bars.merge(batch, load_id)
-        symbols = materialize(batch.select("symbol").distinct())
+        changes = materialize(batch.groupBy("symbol").agg(F.min("trade_date").alias("since")))
+        affected = _picking(changes, F.col("trade_date") >= F.col("since"))
+        alerts.replace(affected(large_moves(_bars_to_compare(bars, changes), percent)), affected, load_id)
 
-        def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(symbols, "symbol", "left_semi")
+    versions = bar_versions(daily_bars).drop("volume")
+    return StreamJob(folder, {"alerts": table_sink(versions, alerts, update)}, alerts.read)
 
-        alerts.replace(large_moves(bars.read(touched), percent), touched, load_id)
 
-    return StreamJob(folder, {"alerts": table_sink(bar_versions(daily_bars).drop("volume"), alerts, update)}, alerts.read)
+def _picking(symbols: DataFrame, condition: Column) -> Step:
+    """A step that keeps those rows of the given symbols for which the condition holds."""
+    return lambda rows: rows.join(symbols, "symbol").where(condition).select(rows.columns)
+
+
+def _bars_to_compare(bars: MergeTable, changes: DataFrame) -> DataFrame:
+    """Each changed symbol's priced bars ``since`` its first change, and at least the one before.
+
+    That one nearly always lies within a few days. Only for the other symbols is the whole history merged.
+    """
+    age = F.datediff("since", "trade_date")
+    recent = materialize(bars.read(_picking(changes, age <= _USUAL_GAP_DAYS)).where(F.col("price") > 0))
+    lacking_previous = materialize(changes.join(_picking(changes, age > 0)(recent), "symbol", "left_anti"))
+    return recent.union(bars.read(_picking(lacking_previous, age > _USUAL_GAP_DAYS)).where(F.col("price") > 0))
 
 
 def bad_news_quotes(
@@ -89,9 +103,12 @@ def bad_news_quotes(
     versions = bar_versions(daily_bars).drop("volume")
 
     bars = _newest_bars(spark, folder)
-    watch_schema = "company_name string, article_id bigint, symbol string, trade_date date, pub_date date, sentiment double"
+    watch_schema = """
+        company_name string, article_id bigint, symbol string, trade_date date, pub_date date, sentiment double"""
     watches = MergeTable(spark, f"{folder}/watched_days", watch_schema, DataFrame.distinct)
-    pairs = KeyedTable(spark, f"{folder}/pairs", f"{watch_schema}, price double", key=["company_name", "article_id", *_DAY])
+    pairs = KeyedTable(
+        spark, f"{folder}/pairs", f"{watch_schema}, price double", key=["company_name", "article_id", *_DAY]
+    )
 
     def update(batch: DataFrame, load_id: str) -> None:
         arrived = materialize(batch)

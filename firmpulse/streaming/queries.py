@@ -53,7 +53,9 @@ def stream_mention_windows(
 ) -> DataFrame:
     """Count each company's mentions and sentiment in sliding 24-hour windows."""
     tables, folder = Tables(spark, data_dir), output_path(spark, output_dir, "mention_windows")
-    return articles.mention_windows(tables.stream("articles"), tables["company_aliases"], folder, max_disorder).catch_up()
+    return articles.mention_windows(
+        tables.stream("articles"), tables["company_aliases"], folder, max_disorder
+    ).catch_up()
 
 
 def stream_news_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

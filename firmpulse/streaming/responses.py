@@ -62,7 +62,8 @@ def current_quotes(responses: DataFrame, folder: str) -> StreamJob:
     quotes = MergeTable(
         spark,
         f"{folder}/quotes",
-        f"symbol string, trade_date date, price {PRICE_TYPE}, volume bigint, response_id bigint, fetched_at timestamp_ntz",
+        f"""symbol string, trade_date date, price {PRICE_TYPE}, volume bigint,
+            response_id bigint, fetched_at timestamp_ntz""",
         partial(latest, keys=["symbol", "trade_date"], order=RESPONSE_ORDER),
     )
 
@@ -73,7 +74,8 @@ def current_quotes(responses: DataFrame, folder: str) -> StreamJob:
         quarantine.merge(readings.where(is_faulty).drop("rows"), load_id)
         quotes.merge(fetched_bars(readings), load_id)
 
-    return StreamJob(folder, {"quotes": table_sink(responses, quotes, upsert)}, lambda: quotes.read().drop("fetched_at"))
+    writer = table_sink(responses, quotes, upsert)
+    return StreamJob(folder, {"quotes": writer}, lambda: quotes.read().drop("fetched_at"))
 
 
 def fetch_health(responses_by_kind: Mapping[str, DataFrame], folder: str) -> StreamJob:
@@ -88,7 +90,7 @@ def fetch_health(responses_by_kind: Mapping[str, DataFrame], folder: str) -> Str
             (F.col("is_object") & F.isnull("content")).alias("is_refused"),
         )
 
-    n_useless = F.col("n_failed") + F.col("n_refused")
+    useless_share = (F.col("n_failed") + F.col("n_refused")) / F.col("n_responses")
     hours = (
         reduce(DataFrame.unionByName, map(outcomes, responses_by_kind))
         .dropDuplicates(["kind", "response_id"])
@@ -98,9 +100,7 @@ def fetch_health(responses_by_kind: Mapping[str, DataFrame], folder: str) -> Str
             F.count_if("is_failed").alias("n_failed"),
             F.count_if("is_refused").alias("n_refused"),
         )
-        .withColumn(
-            "is_outage", (F.col("n_responses") >= OUTAGE_MIN_RESPONSES) & (n_useless > F.col("n_responses") * OUTAGE_SHARE)
-        )
+        .withColumn("is_outage", (F.col("n_responses") >= OUTAGE_MIN_RESPONSES) & (useless_share > OUTAGE_SHARE))
     )
     table = KeyedTable(hours.sparkSession, f"{folder}/hours", hours.schema.toDDL(), key=["kind", "hour_start"])
     return StreamJob(folder, {"hours": table_sink(hours, table, table.upsert)}, table.read)

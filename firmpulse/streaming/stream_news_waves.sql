@@ -1,6 +1,7 @@
 -- uses: mentioning_articles
 WITH pauses AS (
-    SELECT *, published_at > lag(published_at) OVER (PARTITION BY company_name ORDER BY published_at) + INTERVAL 12 HOURS AS is_new
+    SELECT *, published_at > lag(published_at)
+        OVER (PARTITION BY company_name ORDER BY published_at) + INTERVAL 12 HOURS AS is_new
     FROM mentioning_articles
     WHERE published_at IS NOT NULL
 )

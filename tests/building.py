@@ -61,7 +61,9 @@ def matches(*entries: object) -> dict:
 
 def series(*days: tuple[str, str | None, str | None]) -> str:
     """A daily series as text, so that a day can be given twice."""
-    entries = (f'"{day}": {json.dumps({"5. adjusted close": price, "6. volume": volume})}' for day, price, volume in days)
+    entries = (
+        f'"{day}": {json.dumps({"5. adjusted close": price, "6. volume": volume})}' for day, price, volume in days
+    )
     return '{"Time Series (Daily)": {' + ", ".join(entries) + "}}"
 
 
@@ -73,7 +75,14 @@ def article(article_id: int, title: str | None, at: datetime | None = NOON, **co
     defaults = {"lang": "eng", "data_type": "news", "source_uri": "daily.example", "ingested_at": at or NOON}
     if isinstance(columns.get("sentiment"), str):
         columns["sentiment"] = Decimal(columns["sentiment"])
-    return {"article_id": article_id, "title": title, "pub_date": at and at.date(), "published_at": at, **defaults, **columns}
+    return {
+        "article_id": article_id,
+        "title": title,
+        "pub_date": at and at.date(),
+        "published_at": at,
+        **defaults,
+        **columns,
+    }
 
 
 def day(number: int) -> date:

@@ -61,7 +61,9 @@ def write_odd_tables(folder: Path) -> str:
         )
 
     def text() -> str | None:
-        pieces = [*NAMES, "acme", "Acmes", "BÖRDE", "Borde", "zeta – works", "profit rises", "strike ends", "a,b;c\r\nd"]
+        pieces = [
+            *NAMES, "acme", "Acmes", "BÖRDE", "Borde", "zeta – works", "profit rises", "strike ends", "a,b;c\r\nd"
+        ]
         return pick([None, *[" ".join(some(lambda: pick(pieces), 3))] * 8])
 
     def result() -> object:
@@ -79,7 +81,9 @@ def write_odd_tables(folder: Path) -> str:
         return pick([None, {}, *[dict(chance.sample(sorted(fields.items()), 8))] * 10])
 
     def corpus_article(number: int) -> dict:
-        at = pick([None, *[NOON + timedelta(days=pick([-60, -22, -21, -1, 0, 0, 0, 1, 9, 10]), hours=pick([-12, 0, 6]))] * 12])
+        at = pick(
+            [None, *[NOON + timedelta(days=pick([-60, -22, -21, -1, 0, 0, 0, 1, 9, 10]), hours=pick([-12, 0, 6]))] * 12]
+        )
         country = pick([None, {"country": {"label": {"eng": pick(["Eskaria", "", None])}}}])
         return article(
             number - 20,
@@ -110,12 +114,21 @@ def write_odd_tables(folder: Path) -> str:
     volumes = [100, 100, 501, 0, -1, None, 5_000_000_000]
     return write_tables(
         folder,
-        companies=repeated([(pick(["001", "002", f"X{number}", *NO_NAMES]), pick(NAMES + NO_NAMES)) for number in range(20)]),
+        companies=repeated(
+            [(pick(["001", "002", f"X{number}", *NO_NAMES]), pick(NAMES + NO_NAMES)) for number in range(20)]
+        ),
         company_aliases=repeated([(name, pick(alternatives), pick(alternatives)) for name in NAMES + NO_NAMES]),
         source_blacklist=[(" spam.example\t",), ("spam.example",), ("Daily.Example",), (" ",), (None,)],
         tracked_symbols=repeated(
             [
-                (pick(["001", None]), pick(NAMES + NO_NAMES), "Stock", symbol, pick(["North", "West", "N/A"]), pick(["EUR", "USD", None]))
+                (
+                    pick(["001", None]),
+                    pick(NAMES + NO_NAMES),
+                    "Stock",
+                    symbol,
+                    pick(["North", "West", "N/A"]),
+                    pick(["EUR", "USD", None]),
+                )
                 for symbol in [*SYMBOLS, "FLAT", "GONE", None, ""] * 3
             ]
         ),
@@ -124,20 +137,45 @@ def write_odd_tables(folder: Path) -> str:
         news_responses=responses(NAMES[:-1], lambda: results(*some(result, 5))),
         articles=repeated([corpus_article(number) for number in range(240)]),
         daily_bars=repeated(
-            [bar(pick(["HOT", *SYMBOLS]), chance.randint(-110, 12), pick(prices), pick(volumes), pick([0, 1])) for _ in range(1500)]
+            [
+                bar(pick(["HOT", *SYMBOLS]), chance.randint(-110, 12), pick(prices), pick(volumes), pick([0, 1]))
+                for _ in range(1500)
+            ]
             + [bar("FLAT", number, 3.3) for number in range(-80, -5)]
         ),
         extract_lines=[
-            *lines("a b+100%.csv", 'Company_ID;"x;y";Company_Name', "007;;nan", "", " ", '1;"a""b";"c;d";surplus', "2", r'a\;5" disk;N/A'),
+            *lines(
+                "a b+100%.csv",
+                'Company_ID;"x;y";Company_Name',
+                "007;;nan",
+                "",
+                " ",
+                '1;"a""b";"c;d";surplus',
+                "2",
+                r'a\;5" disk;N/A',
+            ),
             *lines("one.csv", "Company_Name", "a,b", ";", "Company_Name"),
             *lines("bare.csv", "Unit;Plant"),
         ],
         quote_file_lines=[
-            *lines("usual.csv", QUOTES_FILE.header, '"A;B";007;NA;2022-06-30;12,50;3;nan;', "A;1;X;2022-02-30;12.50;1,5", ""),
+            *lines(
+                "usual.csv",
+                QUOTES_FILE.header,
+                '"A;B";007;NA;2022-06-30;12,50;3;nan;',
+                "A;1;X;2022-02-30;12.50;1,5",
+                "",
+            ),
             *lines("turned.csv", "Volume;Stock_price;Company_Name", "5000000000;-0,1; padded ;surplus", "nan;NA"),
         ],
         news_file_lines=[
-            *lines("usual.csv", NEWS_FILE.header, 'Acme Inc.,"a\rb",None,nan,,,,,,"{""a"":1}"', "Zeta Works", "nan", "Other"),
+            *lines(
+                "usual.csv",
+                NEWS_FILE.header,
+                'Acme Inc.,"a\rb",None,nan,,,,,,"{""a"":1}"',
+                "Zeta Works",
+                "nan",
+                "Other",
+            ),
             *lines("turned.csv", "Title,Company_Name", 'x,"Börde ""Nord"" AG"', "x,N/A", "x"),
         ],
     )

@@ -14,7 +14,9 @@ from tests.building import article, write_tables
 def workplace(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     (tmp_path / "companies.csv").write_text("Company_Name;Company_ID\nAcme & Co;007\nN/A;008\n")
-    (tmp_path / "aliases.csv").write_text("Company_Name,Alternative_Company_Name_1,Alternative_Company_Name_2\nAcme & Co,Acme,nan\n")
+    (tmp_path / "aliases.csv").write_text(
+        "Company_Name,Alternative_Company_Name_1,Alternative_Company_Name_2\nAcme & Co,Acme,nan\n"
+    )
     (tmp_path / "blacklist.csv").write_text("Source_URI\n spam.example\n")
 
 
@@ -27,7 +29,9 @@ def _stand_in_provider():
     def answer(request):
         if request["kind"] == "symbols":
             assert "keywords=Acme%20%26%20Co" in request["url"]
-            fields = {"1. symbol": "ACM", "2. name": "Acme", "4. region": "North", "8. currency": "EUR", "9. matchScore": "1"}
+            fields = {
+                "1. symbol": "ACM", "2. name": "Acme", "4. region": "North", "8. currency": "EUR", "9. matchScore": "1"
+            }
             return json.dumps({"bestMatches": [fields]})
         if request["kind"] == "quotes":
             return json.dumps({"Time Series (Daily)": {"2024-01-02": {"5. adjusted close": "-12.5", "6. volume": "3"}}})
@@ -53,14 +57,19 @@ def test_from_company_names_to_served_quotes(tmp_path):
     ):
         assert firmpulse(command, tmp_path) == 0
 
-    assert (tmp_path / "store/stock_quotes.csv").read_text().endswith("\nAcme & Co;007;ACM;2024-01-02;12,50;3;North;EUR\n")
+    assert (tmp_path / "store/stock_quotes.csv").read_text().endswith(
+        "\nAcme & Co;007;ACM;2024-01-02;12,50;3;North;EUR\n"
+    )
     assert "\nAcme & Co,Acme or Acme & Co,," in (tmp_path / "store/company_news.csv").read_text()
     (record,) = (json.loads(line) for file in tmp_path.glob("json/*/part-*") for line in file.read_text().splitlines())
     assert (record["Company_ID"], record["Date"], record["Stock_price"]) == ("007", "2024-01-02", 12.5)
 
 
 def test_search_takes_its_lists_and_settings_from_the_command_line(tmp_path):
-    write_tables(tmp_path, articles=[article(1, "Acme wins", lang="fra"), article(2, "Acme spam", lang="fra", source_uri="spam.example")])
+    write_tables(
+        tmp_path,
+        articles=[article(1, "Acme wins", lang="fra"), article(2, "Acme spam", lang="fra", source_uri="spam.example")],
+    )
     search = "search --data ./ --aliases ./aliases.csv --blacklist ./blacklist.csv --store ./store --as-of 2024-02-05"
     assert firmpulse(f"{search} --languages fra", tmp_path) == 0
     assert firmpulse(f"{search} --languages fra --days 3", tmp_path) == 1
@@ -71,7 +80,9 @@ def test_search_takes_its_lists_and_settings_from_the_command_line(tmp_path):
 def test_lake_copy_changes_only_the_delimiter(tmp_path):
     (tmp_path / "goals.csv").write_text('Plant;Goal\n"North; East";1,5\n')
     assert firmpulse("lake-copy ./goals.csv ./lake", tmp_path) == 0
-    assert {file.name: file.read_text() for file in (tmp_path / "lake").iterdir()} == {"goals.csv": 'Plant,Goal\nNorth; East,"1,5"\n'}
+    assert {
+        file.name: file.read_text() for file in (tmp_path / "lake").iterdir()
+    } == {"goals.csv": 'Plant,Goal\nNorth; East,"1,5"\n'}
 
 
 def test_every_job_is_listed_and_can_store_its_result(spark, data_dir, tmp_path, capsys):

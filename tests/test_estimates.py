@@ -34,7 +34,9 @@ def test_names_are_matched_despite_case_and_typing_errors(spark):
 
 def test_quantiles_lie_close_to_their_place(spark, data_dir):
     returns = sql_frame("regional_returns", data_dir)
-    groups = returns.groupby(["stock_region", returns["trade_date"].map(lambda day: day.replace(day=1))])["daily_return"]
+    groups = returns.groupby(
+        ["stock_region", returns["trade_date"].map(lambda day: day.replace(day=1))]
+    )["daily_return"]
     estimates = prices.approx_return_quantiles(spark, data_dir).collect()
     assert len(estimates) == groups.ngroups
     for region, month, n_returns, *quantiles in estimates:
@@ -59,6 +61,8 @@ def test_price_peers_are_the_most_correlated_symbols(spark, data_dir):
 
 def test_short_and_constant_series_have_no_peers(spark, tmp_path):
     shapes = {"A": (70, 1), "B": (70, -1), "FLAT": (70, 0), "SHORT": (60, 1)}
-    bars = [bar(symbol, day, 100 + swing * (day % 2)) for symbol, (days, swing) in shapes.items() for day in range(days)]
+    bars = [
+        bar(symbol, day, 100 + swing * (day % 2)) for symbol, (days, swing) in shapes.items() for day in range(days)
+    ]
     peers = prices.approx_price_peers(spark, write_tables(tmp_path, daily_bars=bars))
     assert_same_rows(peers, [("A", 1, "B", -1.0), ("B", 1, "A", -1.0)])

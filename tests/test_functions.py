@@ -32,10 +32,16 @@ def evaluate(spark, expression, values, data_type="string"):
         (text.percent_encode, {"A & B": "A%20%26%20B", "a+b~*.-_": "a%2Bb%7E*.-_", "ü": "%C3%BC"}),
         (text.phrase, {" Müller-WERKE, S.A. ": "müller werke s a", "İZMİR 3M": "izmir 3m", "--": "", None: None}),
         (text.terms, {"Über uns: über 2024, ÜBER!": ["über", "2024"], "𝒜𝒜𝒜": [], None: []}),
-        (numbers.plain_decimal, {"-1.50": Decimal("-1.5"), "1e3": None, " 1": None, "1\n": None, "NaN": None, "": None}),
+        (
+            numbers.plain_decimal,
+            {"-1.50": Decimal("-1.5"), "1e3": None, " 1": None, "1\n": None, "NaN": None, "": None},
+        ),
         (numbers.whole_number, {"12.0": 12, "-3": -3, "5000000000": 5 * 10**9, "12.7": None, "9" * 30: None}),
         (numbers.finite_number, {".5": 0.5, "1e-3": 0.001, "Infinity": None, "0,5": None}),
-        (dates.iso_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-2-1": None, "2024-02-01 10": None}),
+        (
+            dates.iso_date,
+            {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-2-1": None, "2024-02-01 10": None},
+        ),
         (delimited.cell_value, {"nan": None, None: "", "NA": "NA", "N/A": "N/A", " nan": " nan"}),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -46,7 +52,9 @@ def test_text_expressions(spark, expression, expected):
 
 def test_prices_are_written_half_up_with_a_decimal_comma(spark):
     prices = [Decimal("2.675"), Decimal("0.125"), Decimal("1234567"), Decimal(0), None]
-    assert evaluate(spark, numbers.format_price, prices, "decimal(24,6)") == ["2,68", "0,13", "1234567,00", "0,00", None]
+    assert evaluate(
+        spark, numbers.format_price, prices, "decimal(24,6)"
+    ) == ["2,68", "0,13", "1234567,00", "0,00", None]
 
 
 def test_equal_ratios_are_the_same_double(spark):

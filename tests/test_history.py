@@ -18,7 +18,9 @@ def at(day_no):
 
 def daily_loads(spark, *payloads):
     """One load per payload, on successive days, with the day's number as the response id."""
-    rows = [response("Acme", payload, response_id=number, fetched_at=at(number)) for number, payload in enumerate(payloads)]
+    rows = [
+        response("Acme", payload, response_id=number, fetched_at=at(number)) for number, payload in enumerate(payloads)
+    ]
     return list(split_into_loads(table(spark, "quote_responses", rows + rows[:1]), "fetched_at"))
 
 
@@ -47,7 +49,9 @@ def test_the_newest_version_wins_whichever_load_comes_last(spark, tmp_path):
 
 def test_the_archive_counts_no_response_twice(spark, tmp_path):
     first, second = daily_loads(
-        spark, results({"url": "a", "title": "Old"}), results({"url": "a", "title": "New"}, {"url": "a", "title": "Again"})
+        spark, results({"url": "a", "title": "Old"}), results(
+            {"url": "a", "title": "New"}, {"url": "a", "title": "Again"}
+        )
     )
     archive = NewsArchive(spark, str(tmp_path))
     archive.add_responses(second)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from firmpulse.plans.ingest.datasets import NEWS, QUOTES, SYMBOLS
+from firmpulse.plans.ingest.datasets import NEWS, QUOTES
 from firmpulse.plans.ingest.refresh import RefreshRun
 from firmpulse.plans.ingest.requests import series_requests
 from firmpulse.plans.ingest.symbols import read_matches
@@ -33,7 +33,9 @@ def test_a_search_response_is_trusted_up_to_its_first_defect(spark):
         "cut off": ('{"bestMatches": [', "failed", None),
     }
     readings = read_matches(table(spark, "symbol_responses", [response(key, case[0]) for key, case in cases.items()]))
-    assert_same_rows(readings.select("request_key", "status", "rows.symbol"), [(key, *case[1:]) for key, case in cases.items()])
+    assert_same_rows(
+        readings.select("request_key", "status", "rows.symbol"), [(key, *case[1:]) for key, case in cases.items()]
+    )
 
 
 def test_a_repeated_day_keeps_its_first_place_and_its_last_value(spark):
@@ -45,7 +47,9 @@ def test_a_repeated_day_keeps_its_first_place_and_its_last_value(spark):
         ("2024-01-02", "5", "5"),
         ("2024-01-05", "-12.346", "12.0"),
     )
-    rows, report = QUOTES.build(table(spark, "tracked_symbols", TRACKED * 2), table(spark, "quote_responses", [response("ACM", payload)]))
+    rows, report = QUOTES.build(
+        table(spark, "tracked_symbols", TRACKED * 2), table(spark, "quote_responses", [response("ACM", payload)])
+    )
     expected = [(date(2024, 1, 5), Decimal("12.346"), 12), (date(2024, 1, 4), None, None)]
     assert_same_rows(rows.select("Date", "Stock_price", "Volume"), expected * 2)
     assert_same_rows(report, [("ACM", "malformed", 4)])
@@ -54,7 +58,9 @@ def test_a_repeated_day_keeps_its_first_place_and_its_last_value(spark):
 def test_news_numbers_appear_as_written_and_objects_as_compact_json(spark):
     payload = """{"articles": {"results": [{"title": "Up,\\nagain; \\"wgt\\": 1", "sentiment": 0.00010, "wgt": 1e3,
         "shares": {"z": 3, "a": 1}, "source": {"ranking": {"importanceRank": 120}, "location": "unknown"}}]}}"""
-    rows, _ = NEWS.build(table(spark, "company_aliases", [("A, Inc",)]), table(spark, "news_responses", [response("A, Inc", payload)]))
+    rows, _ = NEWS.build(
+        table(spark, "company_aliases", [("A, Inc",)]), table(spark, "news_responses", [response("A, Inc", payload)])
+    )
     filled = {name: value for name, value in rows.first().asDict().items() if value != ""}
     assert filled == {
         "Company_Name": "A Inc",
@@ -70,10 +76,14 @@ def test_strict_mode_fails_before_anything_is_written(spark, tmp_path):
     run, tracked = RefreshRun(spark, str(tmp_path)), table(spark, "tracked_symbols", TRACKED)
     strict = QUOTES.with_options(strict=True)
     with pytest.raises(PySparkException, match="Unreadable number '1,5' in the series of ACM"):
-        run.refresh(strict, tracked, table(spark, "quote_responses", [response("ACM", series(("2024-01-02", "1,5", "1")))]))
+        run.refresh(
+            strict, tracked, table(spark, "quote_responses", [response("ACM", series(("2024-01-02", "1,5", "1")))])
+        )
     assert not list(tmp_path.iterdir())
 
-    harmless = [response("ACM", series(("2024-01-02", "", "1"))), response("UNTRACKED", series(("2024-01-02", "x", "1")))]
+    harmless = [
+        response("ACM", series(("2024-01-02", "", "1"))), response("UNTRACKED", series(("2024-01-02", "x", "1")))
+    ]
     assert run.refresh(strict, tracked, table(spark, "quote_responses", harmless)).count() == 1
 
 

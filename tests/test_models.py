@@ -47,7 +47,9 @@ def test_sentiment_beats_the_mean_without_seeing_the_test_labels(tables):
     assert frame["article_id"].is_unique and frame["predicted"].between(-1, 1).all()
 
     altered = changed_where(tables["articles"], F.col("pub_date") >= TEST_FROM, "sentiment", F.lit(Decimal(-1)))
-    assert_same_rows(predict_sentiment(altered).select("article_id", "predicted"), result.select("article_id", "predicted"))
+    assert_same_rows(
+        predict_sentiment(altered).select("article_id", "predicted"), result.select("article_id", "predicted")
+    )
 
 
 def test_categories_beat_the_commonest_without_seeing_the_test_labels(tables):
@@ -66,23 +68,32 @@ def test_categories_beat_the_commonest_without_seeing_the_test_labels(tables):
 def test_match_probability_beats_the_score_without_seeing_the_company(tables):
     result = match_probabilities(tables["symbol_responses"], tables["tracked_symbols"])
     known = result.toPandas().dropna(subset="is_tracked")
-    assert misordered_share(known["is_tracked"], known["probability"]) < misordered_share(known["is_tracked"], known["score"]) / 2
+    assert misordered_share(
+        known["is_tracked"], known["probability"]
+    ) < misordered_share(known["is_tracked"], known["score"]) / 2
 
     is_company = F.col("company_name") == known.loc[known["is_tracked"].astype(bool), "company_name"].min()
-    altered = match_probabilities(tables["symbol_responses"], changed_where(tables["tracked_symbols"], is_company, "stock_symbol", "?"))
+    altered = match_probabilities(
+        tables["symbol_responses"], changed_where(tables["tracked_symbols"], is_company, "stock_symbol", "?")
+    )
     assert_same_rows(altered.where(is_company).drop("is_tracked"), result.where(is_company).drop("is_tracked"))
 
 
 def test_volume_forecast_beats_the_last_volume_without_seeing_its_day(tables):
     result = volume_forecasts(priced_bars(tables["daily_bars"]))
     frame = result.toPandas()
-    error, naive_error = (np.log(frame[guess] / frame["volume"]).abs().mean() for guess in ("forecast", "previous_volume"))
+    error, naive_error = (
+        np.log(frame[guess] / frame["volume"]).abs().mean() for guess in ("forecast", "previous_volume")
+    )
     assert error < 0.9 * naive_error
 
     today = date(2024, 1, 17)
     altered = changed_where(tables["daily_bars"], F.col("trade_date") >= today, "volume", F.col("volume") * 9)
     assert_same_rows(
-        *(rows.where(F.col("trade_date") <= today).drop("volume") for rows in (volume_forecasts(priced_bars(altered)), result))
+        *(
+            rows.where(F.col("trade_date") <= today).drop("volume")
+            for rows in (volume_forecasts(priced_bars(altered)), result)
+        )
     )
 
 
@@ -145,9 +156,14 @@ def test_planted_themes_are_found_across_languages(spark, tmp_path):
 def test_events_join_languages_and_copies_but_not_subjects_or_weeks(spark, tmp_path):
     def report(article_id, title, hours, category=None, **columns):
         categories = [category] if category else None
-        return article(article_id, title, NOON + timedelta(hours=hours), categories=categories, **{"has_event": True, **columns})
+        return article(
+            article_id, title, NOON + timedelta(hours=hours), categories=categories, **{"has_event": True, **columns}
+        )
 
-    lessons = [report(100 + n, *(("strike Streik", -900, "labor") if n % 2 else ("merger Fusion", -900, "deals"))) for n in range(40)]
+    lessons = [
+        report(100 + n, *(("strike Streik", -900, "labor") if n % 2 else ("merger Fusion", -900, "deals")))
+        for n in range(40)
+    ]
     articles = [
         report(1, "Strike at Acme", 8, "labor"),
         report(2, "Streik bei Acme", 10, lang="deu"),
@@ -163,7 +179,11 @@ def test_events_join_languages_and_copies_but_not_subjects_or_weeks(spark, tmp_p
 
 
 def test_context_decides_between_companies_and_the_ordinary_word(spark, tmp_path):
-    known = ["Delta Air adds flights, pilots and airports", "Delta Steel fires furnaces, mills and coils", "Birds nest in river marshes"]
+    known = [
+        "Delta Air adds flights, pilots and airports",
+        "Delta Steel fires furnaces, mills and coils",
+        "Birds nest in river marshes",
+    ]
     doubtful = {
         1: ("Delta needs pilots for flights to airports", "Delta Air"),
         2: ("Delta closes mills and furnaces for coils", "Delta Steel"),
@@ -171,7 +191,9 @@ def test_context_decides_between_companies_and_the_ordinary_word(spark, tmp_path
     }
     articles = [article(100 + number, known[number % 3]) for number in range(300)]
     articles += [article(article_id, title) for article_id, (title, _) in doubtful.items()]
-    folder = write_tables(tmp_path, company_aliases=[("Delta Air", "Delta"), ("Delta Steel", "DELTA")], articles=articles)
+    folder = write_tables(
+        tmp_path, company_aliases=[("Delta Air", "Delta"), ("Delta Steel", "DELTA")], articles=articles
+    )
     meant = {row.article_id: row.company_name for row in queries.disambiguate_mentions(spark, folder).collect()}
     assert [meant[article_id] for article_id in doubtful] == [company for _, company in doubtful.values()]
     assert (meant[100], meant[101]) == ("Delta Air", "Delta Steel")
@@ -179,5 +201,7 @@ def test_context_decides_between_companies_and_the_ordinary_word(spark, tmp_path
 
 @pytest.mark.parametrize("name", MODELS)
 def test_a_model_copes_with_having_nothing_to_learn_from(spark, tmp_path, name):
-    folder = write_tables(tmp_path, company_aliases=[("Acme",)], articles=[article(1, None, at=None)], daily_bars=[bar("A", 0, 1)])
+    folder = write_tables(
+        tmp_path, company_aliases=[("Acme",)], articles=[article(1, None, at=None)], daily_bars=[bar("A", 0, 1)]
+    )
     assert all_queries()[name](spark, folder).count() == (name in ("impute_sentiment", "classify_articles"))

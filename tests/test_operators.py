@@ -98,7 +98,9 @@ def test_top_k(skewed, k):
 
 
 def test_latest_row_wins_whole(spark):
-    rows = table(spark, "key string, at int, row_id int, value int", [("a", 1, 9, 5), ("a", 2, 1, 6), ("a", 2, 2, None)])
+    rows = table(
+        spark, "key string, at int, row_id int, value int", [("a", 1, 9, 5), ("a", 2, 1, 6), ("a", 2, 2, None)]
+    )
     assert_same_rows(latest(rows, ["key"], ["at", "row_id"]), [("a", 2, 2, None)])
 
 
@@ -115,7 +117,9 @@ def test_phrases_are_found_at_every_place(spark, chance):
         for phrase in phrases
         if tuple(words[place : place + len(phrase)]) == phrase
     ]
-    documents = table(spark, "id int, body string", [(n, "(" + ", ".join(words).upper()) for n, words in enumerate(texts)])
+    documents = table(
+        spark, "id int, body string", [(n, "(" + ", ".join(words).upper()) for n, words in enumerate(texts)]
+    )
     index = PhraseIndex(table(spark, "phrase string", [(" ".join(phrase),) for phrase in phrases]))
     assert_same_rows(index.find(documents, ["body"], ["id"]).select("id", "word_no", "phrase"), expected)
 
@@ -128,7 +132,9 @@ def test_close_texts_misses_no_pair(spark, chance, max_distance, crowded_above):
             name = name[:place] + chance.choice(["", "a", "𝒜"]) + name[place + chance.randint(0, 1) :]
         return name
 
-    right = {"".join(chance.choices("abü", k=chance.randint(0, 4))) + chance.choice(["", " holding ag"]) for _ in range(120)}
+    right = {
+        "".join(chance.choices("abü", k=chance.randint(0, 4))) + chance.choice(["", " holding ag"]) for _ in range(120)
+    }
     left = {mistyped(name) for name in sorted(right)}
     expected = [(a, b, distance) for a in left for b in right if (distance := edit_distance(a, b)) <= max_distance]
     tables = (table(spark, "text string", [(name,) for name in names]) for names in (left, right))
@@ -137,10 +143,14 @@ def test_close_texts_misses_no_pair(spark, chance, max_distance, crowded_above):
 
 @pytest.mark.parametrize("min_count", [1, 2, 3])
 def test_cooccurrences_with_a_group_of_many_blocks(spark, chance, min_count):
-    groups = [set(range(40)), set(range(10, 35)), *(set(chance.sample(range(50), chance.randint(1, 6))) for _ in range(60))]
+    groups = [
+        set(range(40)), set(range(10, 35)), *(set(chance.sample(range(50), chance.randint(1, 6))) for _ in range(60))
+    ]
     counts = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
     expected = [
-        (a, b, count, sum(a in group or b in group for group in groups)) for (a, b), count in counts.items() if count >= min_count
+        (
+            a, b, count, sum(a in group or b in group for group in groups)
+        ) for (a, b), count in counts.items() if count >= min_count
     ]
     members = table(spark, "group int, item int", [(n, item) for n, group in enumerate(groups) for item in group])
     found = cooccurrences(members, min_count=min_count, block_size=7)
@@ -185,7 +195,9 @@ def test_page_rank_equals_the_matrix_iteration(hub_links, hub_graph):
 
 
 def test_nearest_seed_prefers_the_smaller_one_at_equal_distance(spark, hub_graph):
-    reached = {row.node: row[1:] for row in hub_graph.nearest_seed(table(spark, "node int", [(5,), (31,), (99,)])).collect()}
+    reached = {
+        row.node: row[1:] for row in hub_graph.nearest_seed(table(spark, "node int", [(5,), (31,), (99,)])).collect()
+    }
     assert (reached[29], reached[30], reached[99]) == ((5, 2), (31, 1), (99, 0))
     assert set(reached) == {*range(32), 99}
 

@@ -125,7 +125,9 @@ def test_keyed_table_writes_only_the_difference(spark, tmp_path):
     schema = "key int, value string"
     keyed = KeyedTable(spark, str(tmp_path), schema, ["key"])
     keyed.upsert(table(spark, schema, [(1, "same"), (2, "old"), (3, "gone"), (9, "outside")]), "first")
-    keyed.replace(table(spark, schema, [(1, "same"), (2, None), (4, "new")]), lambda rows: rows.where("key < 9"), "second")
+    keyed.replace(
+        table(spark, schema, [(1, "same"), (2, None), (4, "new")]), lambda rows: rows.where("key < 9"), "second"
+    )
 
     expected = [(1, "same"), (2, None), (4, "new"), (9, "outside")]
     assert_same_rows(keyed.read(), expected)

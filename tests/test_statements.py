@@ -24,7 +24,9 @@ def test_job_matches_its_statement(spark, tables, name):
     assert_matches_sql(QUERIES[name](spark, tables), statement(name), tables)
 
 
-@pytest.mark.parametrize(("name", "stated"), [("serve_quotes_json", "stored_quotes"), ("serve_news_json", "stored_news")])
+@pytest.mark.parametrize(
+    ("name", "stated"), [("serve_quotes_json", "stored_quotes"), ("serve_news_json", "stored_news")]
+)
 def test_served_records_hold_the_stored_rows(spark, tables, name, stated):
     served = QUERIES[name](spark, tables)
     assert_matches_sql(served.drop("record"), statement(stated), tables)
@@ -43,7 +45,9 @@ def test_news_requests_carry_their_terms_in_the_body(spark, tables):
         assert query["keyword"]["$or"] == request.keywords
         assert query["ignoreSourceUri"]["$or"] == request.ignored_sources
         assert (query["dateStart"], query["dateEnd"], body["articlesCount"]) == ("2024-01-11", "2024-02-10", 100)
-        assert {name for name, value in body.items() if value is False} == {"includeArticleConcepts", "includeConceptLabel"}
+        assert {
+            name for name, value in body.items() if value is False
+        } == {"includeArticleConcepts", "includeConceptLabel"}
 
 
 def test_article_feed_announces_one_real_delivery_of_each_pair(spark, tables):

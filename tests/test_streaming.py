@@ -51,7 +51,11 @@ def test_an_announced_article_is_never_changed_or_repeated(spark, tmp_path):
     folders = write_tables(tmp_path, news_responses=[first]), f"{tmp_path}/output"
     queries.stream_new_articles(spark, *folders)
     forget_last_commit(tmp_path / "output")
-    deliver(tmp_path, "news_responses", [response(name, results({"url": "a", "title": "Again"})) for name in ("Acme", "Zeta")])
+    deliver(
+        tmp_path,
+        "news_responses",
+        [response(name, results({"url": "a", "title": "Again"})) for name in ("Acme", "Zeta")],
+    )
     announced = queries.stream_new_articles(spark, *folders)
     assert_same_rows(announced.select("company_name", "title"), [("Acme", "First"), ("Zeta", "Again")])
 
@@ -68,7 +72,9 @@ def test_failed_and_malformed_series_go_to_the_quarantine(spark, tmp_path):
 def test_a_restated_bar_withdraws_the_alerts_it_caused(spark, tmp_path):
     bars = [bar("ACM", number, price) for number, price in enumerate([100, 10_000, 100, 105])]
     folders = write_tables(tmp_path, daily_bars=bars), f"{tmp_path}/output"
-    assert_same_rows(queries.stream_price_alerts(spark, *folders).select("trade_date"), [(day(1),), (day(2),), (day(3),)])
+    assert_same_rows(
+        queries.stream_price_alerts(spark, *folders).select("trade_date"), [(day(1),), (day(2),), (day(3),)]
+    )
     deliver(tmp_path, "daily_bars", [bar("ACM", 1, 101, version=1)])
     assert_same_rows(queries.stream_price_alerts(spark, *folders).select("trade_date"), [(day(3),)])
 
