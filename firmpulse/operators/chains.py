@@ -1,5 +1,7 @@
 """Following parent links to their end, in a number of passes logarithmic in the longest chain."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +16,27 @@ def trace_roots(links: DataFrame) -> DataFrame:
     into a cycle. In each pass a node jumps as far again as the node it has reached, so all chains of
     up to twice the length are finished. A pass that finishes none proves the rest to be cycles.
     """
-    paths = materialize(
-        links.select("node", F.col("parent").alias("reached"), F.lit(1).cast("bigint").alias("n_hops"))
-        .withColumn("is_open", F.lit(True))
-    )
-    n_open, n_open_before = paths.count(), None
+    first_hops = links.select("node", "parent", F.lit(1).cast("bigint"), F.lit(True))
+    unfinished = materialize(first_hops.toDF("node", "reached", "n_hops", "is_open"))
+    finished: list[DataFrame] = []
+    n_open, n_open_before = unfinished.count(), None
     while n_open not in (0, n_open_before):
-        onward = paths.select(F.col("node").alias("reached"), F.struct("reached", "n_hops", "is_open").alias("next"))
-        jumped = join_stored(paths.where("is_open"), onward, ["reached"], "left").select(
-            "node",
-            F.coalesce("next.reached", "reached").alias("reached"),
-            (F.col("n_hops") + F.coalesce("next.n_hops", F.lit(0))).alias("n_hops"),
-            F.coalesce("next.is_open", F.lit(False)).alias("is_open"),
-        )
-        paths = materialize(paths.where(~F.col("is_open")).unionByName(jumped))
-        n_open, n_open_before = paths.where("is_open").count(), n_open
+        jumped = materialize(_jump(unfinished, reduce(DataFrame.union, finished, unfinished)))
+        unfinished = jumped.where("is_open")
+        finished.append(jumped.where(~F.col("is_open")))
+        n_open, n_open_before = unfinished.count(), n_open
 
     ended = ~F.col("is_open")
-    return paths.select(
+    return reduce(DataFrame.union, finished, unfinished).select(
         "node", F.when(ended, F.col("reached")).alias("root"), F.when(ended, F.col("n_hops")).alias("n_hops")
     )
+
+
+def _jump(unfinished: DataFrame, all_paths: DataFrame) -> DataFrame:
+    onward = all_paths.select(F.col("node").alias("reached"), F.struct("reached", "n_hops", "is_open").alias("next"))
+    return join_stored(unfinished, onward, ["reached"], "left").select(
+        "node",
+        F.coalesce("next.reached", "reached").alias("reached"),
+        (F.col("n_hops") + F.coalesce("next.n_hops", F.lit(0))).alias("n_hops"),
+        F.coalesce("next.is_open", F.lit(False)).alias("is_open"),
+    )

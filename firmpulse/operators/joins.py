@@ -16,6 +16,9 @@ from firmpulse.operators.partitions import byte_setting, shuffle_partitions
 from firmpulse.sources.filesystem import files_fit
 from firmpulse.sources.scratch import materialize
 
+# Salts are hashed to partitions, so smaller pieces even out better.
+_SALTS_PER_PARTITION = 4
+
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """True if a stored table, or a selection from it, is within the session's broadcast limit."""
@@ -29,7 +32,8 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     counts = rows.groupBy(*keys).count()
     fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    return counts.select(*keys, F.ceil(F.col("count") / fair_share).alias("_salts")).where(F.col("_salts") > 1)
+    n_salts = F.ceil(F.col("count") / fair_share * _SALTS_PER_PARTITION).alias("_salts")
+    return counts.select(*keys, n_salts).where(F.col("_salts") > _SALTS_PER_PARTITION)
 
 
 class SaltedRows:
@@ -48,9 +52,10 @@ class SaltedRows:
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         if self._frequent is None:
-            return self._rows.join(lookup.hint("merge"), self._on, how)
+            return self._rows.join(lookup, self._on, how)
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
         repeated = lookup.join(self._frequent, self._on, "left").withColumn("_salt", every_salt).drop("_salts")
+        # Were the rows broadcast, all salts of a key would meet in one task again.
         return self._rows.join(repeated.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame) -> DataFrame:
@@ -76,9 +81,6 @@ def join_stored(
     """
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(on), how)
-    if rows.isStreaming:
-        # A stream cannot be counted beforehand; the size of its batches bounds the imbalance.
-        return rows.join(stored, list(on), how)
     return SaltedRows(materialize(rows) if costly else rows, on).join(stored, how)
 
 

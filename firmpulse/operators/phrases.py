@@ -47,8 +47,16 @@ class PhraseIndex:
         """One row per entry and place where its phrase stands in one of the text ``fields``.
 
         A row holds the ``keep`` columns of the document, the ``field``, the ``word_no`` at which the
-        phrase begins, and the columns of the entry. ``documents`` may be a stream.
+        phrase begins, and the columns of the entry.
         """
+        return self.look_up(self.candidates(documents, fields, keep))
+
+    def look_up(self, candidates: DataFrame) -> DataFrame:
+        """The second half of :meth:`find`: each candidate with the entries that have its phrase."""
+        return join_stored(candidates, self.entries, ["phrase"], costly=True)
+
+    def candidates(self, documents: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        """The first half of :meth:`find`: the stretches of words that may be a phrase. Also for streams."""
         texts = F.array(*(F.struct(F.lit(name).alias("field"), F.col(name).alias("_text")) for name in fields))
         # The outer form keeps the optimizer from splitting the text again just to test for no words.
         places = (
@@ -59,11 +67,10 @@ class PhraseIndex:
         )
         word = F.col("_word")
         stretch = F.slice("_words", F.col("word_no") + 1, F.col("_length"))
-        candidates = (
+        return (
             places.join(F.broadcast(self._first_word_filter()), _bucket(word) == F.col("_bucket"))
             .where(F.bit_get("_signature", _signature_bit(word)) == 1)
             .withColumn("_length", F.explode("_lengths"))
             .where(F.col("word_no") + F.col("_length") <= F.size("_words"))
             .select(*keep, "field", "word_no", F.concat_ws(" ", stretch).alias("phrase"))
         )
-        return join_stored(candidates, self.entries, ["phrase"], costly=True)

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmpulse.functions.numbers import exact_ratio
 from firmpulse.operators.joins import join_stored
 from firmpulse.operators.ordering import in_order
 from firmpulse.operators.partitions import spread
-from firmpulse.plans.ingest.quotes import DAILY_SERIES
-from firmpulse.plans.ingest.responses import RESPONSE_ORDER, parse_payloads, request_keys
+from firmpulse.plans.ingest.quotes import DAILY_SERIES, fetched_bars, read_series
+from firmpulse.plans.ingest.responses import RESPONSE_ORDER, latest_responses, parse_payloads, request_keys
 from firmpulse.sources.scratch import materialize
 
 REQUESTS_PER_MINUTE = 5
@@ -48,3 +49,21 @@ def refetch_queue(
     )
     queue = in_order(backlog, [], ["last_good_at", "symbol"]).withColumnRenamed("position", "queue_no")
     return queue.withColumn("minute_no", F.floor((F.col("queue_no") - 1) / per_minute))
+
+
+def history_agreement(responses: DataFrame, bars: DataFrame) -> DataFrame:
+    """How each symbol's latest series compares with its stored bars on the days that both price.
+
+    After a dividend or a split the provider rescales all earlier adjusted prices. A compact series
+    then no longer fits the older history, and merging it would fake a jump where the two meet. So
+    if most shared days have changed, the symbol needs its full series again.
+    """
+    fetched = fetched_bars(read_series(latest_responses(responses))).where(F.col("price") > 0)
+    overlap = fetched.select("symbol", "trade_date", F.col("price").alias("new")).join(bars, ["symbol", "trade_date"])
+    n_days, n_changed = F.count("*"), F.count_if(F.col("new") != F.col("price"))
+    return overlap.groupBy("symbol").agg(
+        n_days.alias("n_days"),
+        n_changed.alias("n_changed"),
+        F.median(exact_ratio("new", "price")).alias("median_factor"),
+        (n_changed * 2 > n_days).alias("needs_full_reload"),
+    )

@@ -11,6 +11,7 @@ from firmpulse.plans.ingest import audit, backlog, quotes, requests, symbols
 from firmpulse.plans.ingest.datasets import NEWS, QUOTES, SYMBOLS
 from firmpulse.plans.ingest.refresh import RefreshRun
 from firmpulse.plans.news.search import DEFAULT_AS_OF, DEFAULT_SEARCH, NewsSearch
+from firmpulse.plans.prices.bars import priced_bars
 from firmpulse.sources.scratch import output_path, scratch_path
 from firmpulse.sources.stored_tables import AppendTable
 from firmpulse.sources.tables import Tables
@@ -118,6 +119,12 @@ def quote_refetch_backlog(spark: SparkSession, data_dir: str, as_of: date = DEFA
     return backlog.refetch_queue(tables["tracked_symbols"], tables["quote_responses"], as_of)
 
 
+def rebased_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which symbols need their full series again, because the provider has rescaled their prices."""
+    tables = Tables(spark, data_dir)
+    return backlog.history_agreement(tables["quote_responses"], priced_bars(tables["daily_bars"]))
+
+
 def audit_provider_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the provider's articles ignore the language, dates, blacklist or company asked for."""
     tables = Tables(spark, data_dir)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmpulse.functions.dates import seconds_between
+from firmpulse.functions.numbers import exact_mean
 from firmpulse.operators.chains import trace_roots
-from firmpulse.operators.joins import join_stored
+from firmpulse.operators.joins import join_stored, lookup_join
 from firmpulse.plans.news.corpus import each_article
 from firmpulse.sources.scratch import materialize
 
@@ -45,3 +47,26 @@ def trace_originals(articles: DataFrame) -> DataFrame:
         F.col("n_hops").cast("int"),
         "family_size",
     )
+
+
+def copy_flows(articles: DataFrame) -> DataFrame:
+    """For each source and each other source that it copies directly: how often, and how long after.
+
+    ``copied_share`` sets those copies against everything the copying source has published.
+    """
+    sourced = articles.where(F.isnotnull("source_uri"))
+    known = materialize(each_article(sourced, "original_article_id", "source_uri", "published_at"))
+    originals = known.select("article_id", "source_uri", "published_at")
+    originals = originals.toDF("original_article_id", "original_source_uri", "original_at")
+    flows = (
+        join_stored(known.where(F.isnotnull("original_article_id")), originals, ["original_article_id"])
+        .where(F.col("source_uri") != F.col("original_source_uri"))
+        .groupBy("source_uri", "original_source_uri")
+        .agg(
+            F.count("*").alias("n_copies"),
+            exact_mean(seconds_between("original_at", "published_at")).alias("mean_lag_seconds"),
+        )
+    )
+    totals = known.groupBy("source_uri").count()
+    shared_out = lookup_join(flows, totals, ["source_uri"], costly=True)
+    return shared_out.withColumn("copied_share", F.col("n_copies") / F.col("count")).drop("count")

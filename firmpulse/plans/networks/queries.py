@@ -29,6 +29,11 @@ def original_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.trace_originals(Tables(spark, data_dir)["articles"])
 
 
+def source_copy_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source copies from which, how much and how fast, to find mere scrapers for the blacklist."""
+    return copies.copy_flows(Tables(spark, data_dir)["articles"])
+
+
 def co_mention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of companies that appear in the news together, and how strongly."""
     return joint_mentions.pairs(_mentions(spark, data_dir, "pub_date"))

@@ -40,8 +40,7 @@ def name_hits(aliases: DataFrame, articles: DataFrame, keep: Sequence[str] = ())
 def mentions(aliases: DataFrame, articles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per company and mentioning article, with the article's ``keep`` columns.
 
-    Copies of an article fall together here, so the corpus itself never has to be shuffled. On a
-    stream, each mention is passed on once, when it is first seen.
+    Copies of an article fall together here, so the corpus itself never has to be shuffled.
     """
     return name_hits(aliases, articles, keep).select("company_name", "article_id", *keep).distinct()
 

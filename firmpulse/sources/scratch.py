@@ -58,12 +58,12 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or scratch_path(spark)}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table without lineage.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a table without lineage, in their own or another ``session``.
 
     Unlike ``checkpoint()``, a Parquet table lets readers skip columns and tells the planner its
     true size instead of an estimate that multiplies with every join of a loop.
     """
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)

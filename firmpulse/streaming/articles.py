@@ -4,12 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from firmpulse.functions.dates import floor_to_hours, hours, seconds_between
 from firmpulse.functions.numbers import exact_ratio
-from firmpulse.plans.news.mentions import mentions, name_hits
+from firmpulse.plans.news.mentions import TEXT_FIELDS, name_index
 from firmpulse.plans.news.search import NewsSearch, eligible_articles, first_pages
-from firmpulse.sources.stored_tables import MergeTable
+from firmpulse.sources.stored_tables import MergeTable, Step
+from firmpulse.streaming.deliveries import first_deliveries
 from firmpulse.streaming.job import StreamJob, file_sink, table_sink
 
 WINDOW_HOURS = 24
@@ -25,22 +27,39 @@ def latest_pages(
 
     An article that has dropped off a page can never return, so the pages are all there is to remember.
     """
-
-    def keep_pages(found: DataFrame) -> DataFrame:
-        return first_pages(found.drop("rank_no").distinct(), search.page_size)
-
-    shown = ["pub_date", "title", "published_at"]
-    hits = name_hits(aliases, eligible_articles(articles, blacklist, search), shown)
+    index, shown = name_index(aliases), ["article_id", "pub_date", "title", "published_at"]
     pages = MergeTable(
         articles.sparkSession,
         f"{folder}/pages",
         "company_name string, rank_no int, article_id bigint, pub_date date, title string, published_at timestamp_ntz",
-        keep_pages,
+        lambda found: first_pages(found.select("company_name", *shown).distinct(), search.page_size),
     )
-    writer = table_sink(hits.select("company_name", "article_id", *shown), pages, pages.merge)
+
+    def update(batch: DataFrame, load_id: str) -> None:
+        pages.merge(index.look_up(batch), load_id)
+
+    candidates = index.candidates(eligible_articles(articles, blacklist, search), TEXT_FIELDS, shown)
+    writer = table_sink(candidates, pages, update)
     return StreamJob(folder, {"pages": writer}, lambda: pages.read().drop("published_at"))
 
 
+def _counting_sink(
+    articles: DataFrame, aliases: DataFrame, table: MergeTable, as_rows: Step, max_disorder: str | None = None
+) -> DataStreamWriter:
+    """Merge every mention into ``table`` exactly once, in the form that ``as_rows`` gives it."""
+    index, kept = name_index(aliases), ["article_id", "published_at", "ingested_at", "sentiment"]
+
+    def update(batch: DataFrame, load_id: str) -> None:
+        table.merge(as_rows(index.look_up(batch).select("company_name", *kept).distinct()), load_id)
+
+    candidates = index.candidates(articles, TEXT_FIELDS, kept).select("phrase", *kept)
+    return table_sink(first_deliveries(candidates, ["article_id", "phrase"], _horizon(max_disorder)), table, update)
+
+
+def _horizon(max_disorder: str | None) -> tuple[str, str] | None:
+    return ("ingested_at", max_disorder) if max_disorder else None
+
+
 def mention_windows(articles: DataFrame, aliases: DataFrame, folder: str, max_disorder: str | None = None) -> StreamJob:
     """Count each company's mentions and sentiment in sliding windows of publication time.
 
@@ -50,68 +69,63 @@ def mention_windows(articles: DataFrame, aliases: DataFrame, folder: str, max_di
     Copies are recognised by their id. If files come in order of ``ingested_at``, give or take
     ``max_disorder`` (such as ``"2 days"``), ids are forgotten after that time; otherwise never.
     """
-
-    def first_deliveries(rows: DataFrame, *key: str) -> DataFrame:
-        if max_disorder is None:
-            return rows.dropDuplicates([*key])
-        arriving = rows.withColumn("arrival", F.col("ingested_at").cast("timestamp"))
-        return arriving.withWatermark("arrival", max_disorder).dropDuplicates([*key, "arrival"]).drop("arrival")
-
-    is_on_time = F.coalesce(seconds_between("published_at", "ingested_at") <= MAX_DELAY_HOURS * 3600, F.lit(False))
-    hits = name_hits(aliases, articles.where(is_on_time), ["published_at", "ingested_at", "sentiment"])
-    slides_back = F.explode(F.lit(list(range(0, WINDOW_HOURS, SLIDE_HOURS))))
-    in_windows = (
-        first_deliveries(hits.drop("phrase", "field", "word_no"), "company_name", "article_id")
-        .withColumn("hours_back", slides_back)
-        .select(
-            "company_name",
-            (floor_to_hours("published_at", SLIDE_HOURS) - hours("hours_back")).alias("window_start"),
-            F.lit(1).alias("n_articles"),
-            F.isnotnull("sentiment").cast("int").alias("n_scored"),
-            F.col("sentiment").alias("sentiment_sum"),
-        )
-    )
-
-    def add_up(sums: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in ("n_articles", "n_scored", "sentiment_sum"))
-        return sums.groupBy("company_name", "window_start").agg(*totals)
-
     windows = MergeTable(
         articles.sparkSession,
         f"{folder}/windows",
         """company_name string, window_start timestamp_ntz,
            n_articles bigint, n_scored bigint, sentiment_sum decimal(18,3)""",
-        add_up,
+        _add_up_windows,
     )
+    is_on_time = F.coalesce(seconds_between("published_at", "ingested_at") <= MAX_DELAY_HOURS * 3600, F.lit(False))
+    set_aside = first_deliveries(articles.where(~is_on_time), ["article_id"], _horizon(max_disorder))
     writers = {
-        "windows": table_sink(in_windows, windows, windows.merge),
-        "set_aside": file_sink(first_deliveries(articles.where(~is_on_time), "article_id"), f"{folder}/set_aside"),
+        "windows": _counting_sink(articles.where(is_on_time), aliases, windows, _in_each_window, max_disorder),
+        "set_aside": file_sink(set_aside, f"{folder}/set_aside"),
     }
     mean = exact_ratio("sentiment_sum", "n_scored").alias("mean_sentiment")
     return StreamJob(folder, writers, lambda: windows.read().select("company_name", "window_start", "n_articles", mean))
 
 
+def _in_each_window(found: DataFrame) -> DataFrame:
+    slides_back = F.explode(F.lit(list(range(0, WINDOW_HOURS, SLIDE_HOURS))))
+    return found.withColumn("hours_back", slides_back).select(
+        "company_name",
+        (floor_to_hours("published_at", SLIDE_HOURS) - hours("hours_back")).alias("window_start"),
+        F.lit(1).alias("n_articles"),
+        F.isnotnull("sentiment").cast("int").alias("n_scored"),
+        F.col("sentiment").alias("sentiment_sum"),
+    )
+
+
+def _add_up_windows(sums: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("n_articles", "n_scored", "sentiment_sum"))
+    return sums.groupBy("company_name", "window_start").agg(*totals)
+
+
 def news_waves(articles: DataFrame, aliases: DataFrame, folder: str, quiet_hours: int = QUIET_HOURS) -> StreamJob:
     """Group each company's mentions into waves that end after more than ``quiet_hours`` without one.
 
     Every mention starts as a wave of its own, and waves that come close enough merge. So a late
     article can still join two old waves, which a session window would have closed by then.
     """
-    found = mentions(aliases, articles.where(F.isnotnull("published_at")), ["published_at", "sentiment"])
-    single_waves = found.select(
-        "company_name",
-        F.col("published_at").alias("first_at"),
-        F.col("published_at").alias("last_at"),
-        F.lit(1).alias("n_articles"),
-        F.col("sentiment").cast("double").alias("min_sentiment"),
-    )
     waves = MergeTable(
         articles.sparkSession,
         f"{folder}/waves",
         "company_name string, first_at timestamp_ntz, last_at timestamp_ntz, n_articles bigint, min_sentiment double",
         partial(merge_waves, quiet_hours=quiet_hours),
     )
-    return StreamJob(folder, {"waves": table_sink(single_waves, waves, waves.merge)}, waves.read)
+    writer = _counting_sink(articles.where(F.isnotnull("published_at")), aliases, waves, _as_single_waves)
+    return StreamJob(folder, {"waves": writer}, waves.read)
+
+
+def _as_single_waves(found: DataFrame) -> DataFrame:
+    return found.select(
+        "company_name",
+        F.col("published_at").alias("first_at"),
+        F.col("published_at").alias("last_at"),
+        F.lit(1).alias("n_articles"),
+        F.col("sentiment").cast("double").alias("min_sentiment"),
+    )
 
 
 def merge_waves(waves: DataFrame, quiet_hours: int) -> DataFrame:

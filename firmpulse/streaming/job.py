@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from firmpulse.sources.scratch import scratch_block
+from firmpulse.sources.scratch import materialize, scratch_block
 from firmpulse.sources.stored_tables import MergeTable
 
 # Takes a batch and an id for it that stays the same when the batch is replayed after a stop.
@@ -45,26 +45,20 @@ def file_sink(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def appending_job(stream: DataFrame, folder: str) -> StreamJob:
-    """A job whose rows are final once written."""
-    path = f"{folder}/rows"
-    reader = stream.sparkSession.read.schema(stream.schema)
-    return StreamJob(folder, {"rows": file_sink(stream, path)}, lambda: reader.parquet(path))
-
-
 def table_sink(stream: DataFrame, table: MergeTable, step: BatchStep) -> DataStreamWriter:
     """Run ``step`` on every batch that has not reached ``table`` yet.
 
-    The step must commit to ``table`` last, and whatever it does before must bear repeating.
+    The step works in the session that defined the stream, where adaptive execution is not switched off.
+    It must commit to ``table`` last, and whatever it does before must bear repeating.
     """
 
     def once(batch: DataFrame, batch_id: int) -> None:
         load_id = f"batch-{batch_id}"
-        if table.has_load(load_id):
-            # The state of the stream is saved only as the batch is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            with scratch_block(batch.sparkSession):
-                step(batch, load_id)
+        with scratch_block(stream.sparkSession):
+            # A stream saves its state only as the batch is read, so that happens exactly once, even
+            # for a batch that is then skipped or of which the step needs only a part.
+            stored = materialize(batch, stream.sparkSession)
+            if not table.has_load(load_id):
+                step(stored, load_id)
 
     return stream.writeStream.outputMode("update").foreachBatch(once)

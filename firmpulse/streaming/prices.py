@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmpulse.functions.numbers import exact_ratio
 from firmpulse.operators.joins import join_stored, lookup_join
 from firmpulse.plans.impact.alignment import per_symbol
-from firmpulse.plans.news.mentions import name_hits
+from firmpulse.plans.news.mentions import TEXT_FIELDS, name_index
 from firmpulse.plans.prices.bars import bar_versions, by_day, newest_versions
 from firmpulse.sources.scratch import materialize
 from firmpulse.sources.stored_tables import KeyedTable, MergeTable, Step
@@ -22,6 +22,8 @@ FOLLOWING_DAYS = 3
 
 _USUAL_GAP_DAYS = 10
 _DAY = ["symbol", "trade_date"]
+_WATCH_SCHEMA = """
+    company_name string, article_id bigint, symbol string, trade_date date, pub_date date, sentiment double"""
 
 
 def _newest_bars(spark: SparkSession, folder: str) -> MergeTable:
@@ -90,37 +92,37 @@ def bad_news_quotes(
     Both streams feed one job, so either side may come first. A join of the raw streams would pair
     each mention with every version of a bar; here it meets only the newest, on the days in the batch.
     """
-    spark = articles.sparkSession
+    spark, index = articles.sparkSession, name_index(aliases)
     bad = articles.where((F.col("sentiment") <= BAD_SENTIMENT) & F.isnotnull("pub_date"))
-    watched_days = per_symbol(name_hits(aliases, bad, ["pub_date", "sentiment"]), tracked).select(
-        "company_name",
-        "article_id",
-        "symbol",
-        F.explode(F.sequence("pub_date", F.date_add("pub_date", FOLLOWING_DAYS))).alias("trade_date"),
-        "pub_date",
-        F.col("sentiment").cast("double"),
-    )
+    candidates = index.candidates(bad, TEXT_FIELDS, ["article_id", "pub_date", "sentiment"])
     versions = bar_versions(daily_bars).drop("volume")
 
     bars = _newest_bars(spark, folder)
-    watch_schema = """
-        company_name string, article_id bigint, symbol string, trade_date date, pub_date date, sentiment double"""
-    watches = MergeTable(spark, f"{folder}/watched_days", watch_schema, DataFrame.distinct)
+    watches = MergeTable(spark, f"{folder}/watched_days", _WATCH_SCHEMA, DataFrame.distinct)
     pairs = KeyedTable(
-        spark, f"{folder}/pairs", f"{watch_schema}, price double", key=["company_name", "article_id", *_DAY]
+        spark, f"{folder}/pairs", f"{_WATCH_SCHEMA}, price double", ["company_name", "article_id", *_DAY]
     )
 
     def update(batch: DataFrame, load_id: str) -> None:
-        arrived = materialize(batch)
-        bars.merge(arrived.where(F.isnotnull("bar_id")).select(versions.columns), load_id)
-        watches.merge(arrived.where(F.isnull("bar_id")).select(watched_days.columns), load_id)
-        days = materialize(arrived.select(_DAY).distinct())
+        new_bars = batch.where(F.isnotnull("bar_id")).select(versions.columns)
+        hits = index.look_up(batch.where(F.isnull("bar_id")).select(candidates.columns))
+        new_watches = materialize(_watched_days(hits, tracked))
+        bars.merge(new_bars, load_id)
+        watches.merge(new_watches, load_id)
+        days = materialize(new_bars.select(_DAY).union(new_watches.select(_DAY)).distinct())
 
         def touched(rows: DataFrame) -> DataFrame:
             return join_stored(rows, days, _DAY)
 
         prices = bars.read(touched).where(F.col("price") > 0).select(*_DAY, F.col("price").cast("double"))
-        pairs.replace(lookup_join(watches.read(touched), prices, _DAY), touched, load_id)
+        pairs.replace(lookup_join(watches.read(touched), prices, _DAY, costly=True), touched, load_id)
 
-    both = watched_days.unionByName(versions, allowMissingColumns=True)
+    both = candidates.unionByName(versions, allowMissingColumns=True)
     return StreamJob(folder, {"pairs": table_sink(both, pairs, update)}, pairs.read)
+
+
+def _watched_days(hits: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Each mention with each of its symbols on each day whose bar it waits for."""
+    found = hits.select("company_name", "article_id", "pub_date", F.col("sentiment").cast("double")).distinct()
+    days = F.explode(F.sequence("pub_date", F.date_add("pub_date", FOLLOWING_DAYS)))
+    return per_symbol(found, tracked).withColumn("trade_date", days)

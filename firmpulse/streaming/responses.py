@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 from firmpulse.functions.dates import floor_to_hours
 from firmpulse.functions.numbers import PRICE_TYPE
 from firmpulse.functions.text import is_usable
-from firmpulse.operators.joins import lookup_join
+from firmpulse.operators.joins import join_stored
 from firmpulse.operators.ranking import latest
 from firmpulse.plans.ingest.news import ARTICLE_SEARCH, delivered_articles
 from firmpulse.plans.ingest.quotes import DAILY_SERIES, fetched_bars, read_series
 from firmpulse.plans.ingest.responses import FAILED, MALFORMED, RESPONSE_ORDER, flatten, parse_payloads
 from firmpulse.plans.ingest.symbols import SYMBOL_SEARCH, read_matches, symbol_columns
 from firmpulse.plans.news.search import without_blocked
+from firmpulse.sources.csv_files import SYMBOLS_FILE
 from firmpulse.sources.scratch import materialize
 from firmpulse.sources.stored_tables import KeyedTable, MergeTable
 from firmpulse.sources.tables import RESPONSE_SCHEMA
-from firmpulse.streaming.job import StreamJob, appending_job, table_sink
+from firmpulse.streaming.deliveries import first_deliveries
+from firmpulse.streaming.job import StreamJob, file_sink, table_sink
 
 PAYLOAD_LAYOUTS = {"symbols": SYMBOL_SEARCH, "quotes": DAILY_SERIES, "news": ARTICLE_SEARCH}
 
@@ -34,17 +36,26 @@ OUTAGE_SHARE = 0.25
 
 def symbol_feed(responses: DataFrame, companies: DataFrame, folder: str) -> StreamJob:
     """Append every accepted match of every response, once for each company row with that name."""
-    matches = flatten(read_matches(responses)).dropDuplicates(["response_id", "match_no"])
     wanted = companies.where(is_usable("company_name")).withColumn("request_key", F.col("company_name"))
-    rows = lookup_join(matches, wanted, ["request_key"]).select("response_id", "match_no", *symbol_columns())
-    return appending_job(rows, folder)
+    wanted = materialize(wanted)
+    schema = "response_id bigint, match_no int, " + ", ".join(f"{name} string" for name in SYMBOLS_FILE.columns)
+    feed = MergeTable(responses.sparkSession, f"{folder}/matches", schema, combine=lambda rows: rows)
+
+    def append(batch: DataFrame, load_id: str) -> None:
+        rows = join_stored(batch, wanted, ["request_key"], costly=True)
+        feed.merge(rows.select("response_id", "match_no", *symbol_columns()), load_id)
+
+    matches = first_deliveries(flatten(read_matches(responses)), ["response_id", "match_no"])
+    return StreamJob(folder, {"matches": table_sink(matches, feed, append)}, feed.read)
 
 
 def article_feed(responses: DataFrame, blacklist: DataFrame, folder: str) -> StreamJob:
     """Append each company's article the first time a wanted source's url is delivered for it."""
     delivered = delivered_articles(responses).where(F.col("url") != "").withColumn("source_uri", F.col("source.uri"))
     announcements = without_blocked(delivered, blacklist).select("company_name", "url", "response_id", "title")
-    return appending_job(announcements.dropDuplicates(["company_name", "url"]), folder)
+    writer = file_sink(first_deliveries(announcements, ["company_name", "url"]), f"{folder}/articles")
+    reader = responses.sparkSession.read.schema(announcements.schema)
+    return StreamJob(folder, {"articles": writer}, lambda: reader.parquet(f"{folder}/articles"))
 
 
 def quote_quarantine(spark: SparkSession, folder: str) -> MergeTable:
@@ -66,15 +77,14 @@ def current_quotes(responses: DataFrame, folder: str) -> StreamJob:
             response_id bigint, fetched_at timestamp_ntz""",
         partial(latest, keys=["symbol", "trade_date"], order=RESPONSE_ORDER),
     )
+    is_faulty = F.col("status").isin(FAILED, MALFORMED)
 
-    def upsert(batch: DataFrame, load_id: str) -> None:
-        is_faulty = F.col("status").isin(FAILED, MALFORMED)
-        parsed = read_series(batch.withColumn("raw", F.col("payload")))
-        readings = materialize(parsed.withColumn("payload", F.when(is_faulty, F.col("raw"))).drop("raw"))
+    def upsert(readings: DataFrame, load_id: str) -> None:
         quarantine.merge(readings.where(is_faulty).drop("rows"), load_id)
         quotes.merge(fetched_bars(readings), load_id)
 
-    writer = table_sink(responses, quotes, upsert)
+    parsed = read_series(responses.withColumn("raw", F.col("payload")))
+    writer = table_sink(parsed.withColumn("payload", F.when(is_faulty, F.col("raw"))).drop("raw"), quotes, upsert)
     return StreamJob(folder, {"quotes": writer}, lambda: quotes.read().drop("fetched_at"))
 
 
@@ -92,8 +102,7 @@ def fetch_health(responses_by_kind: Mapping[str, DataFrame], folder: str) -> Str
 
     useless_share = (F.col("n_failed") + F.col("n_refused")) / F.col("n_responses")
     hours = (
-        reduce(DataFrame.unionByName, map(outcomes, responses_by_kind))
-        .dropDuplicates(["kind", "response_id"])
+        first_deliveries(reduce(DataFrame.unionByName, map(outcomes, responses_by_kind)), ["kind", "response_id"])
         .groupBy("kind", "hour_start")
         .agg(
             F.count("*").alias("n_responses"),
