@@ -9,7 +9,6 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from firmpulse.plans.files.records import records
 from firmpulse.plans.files.serving import publish_json_lines
 from firmpulse.plans.ingest import requests
 from firmpulse.plans.ingest.datasets import DATASETS, NEWS, QUOTES
-from firmpulse.plans.ingest.refresh import RefreshRun
+from firmpulse.plans.ingest.refresh import RefreshRun, new_run_id
 from firmpulse.plans.news import search as news_search
 from firmpulse.session import build_session
 from firmpulse.sources.fetch import ResponseStore
@@ -44,8 +43,7 @@ _LIST_OPTIONS = {
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     tables = Tables(spark, args.data)
     for option, table in _LIST_OPTIONS.items():
-        if path := getattr(args, option):
-            tables = tables.with_list_file(table, path)
+        tables = tables.with_list_file(table, getattr(args, option))
     return tables
 
 
@@ -103,7 +101,7 @@ def refresh(args: argparse.Namespace) -> str | None:
         for dataset in datasets:
             tables = tables.with_table(dataset.response_table, ResponseStore(spark, args.responses).read(dataset.name))
 
-    refresh_run = RefreshRun(spark, args.store, args.run_id or uuid4().hex, dict(args.file_name))
+    refresh_run = RefreshRun(spark, args.store, args.run_id or new_run_id(), dict(args.file_name))
     summary = refresh_run.refresh_all(tables, datasets).collect()
     for totals in summary:
         print(*(f"{name}={value}" for name, value in totals.asDict().items()))
@@ -137,8 +135,9 @@ def serve(args: argparse.Namespace) -> str:
 
 
 def lake_copy(args: argparse.Namespace) -> None:
-    """Copy semicolon files of any layout to the lake, each as one comma file of the same name."""
-    copy_to_lake(read_lines(build_session(), args.source), args.lake)
+    """Copy semicolon files of any layout to the lake, each as one named comma file."""
+    lines = read_lines(build_session(), args.source)
+    copy_to_lake(lines.replace(dict(args.rename), subset="file_name"), args.lake)
 
 
 def _input_options() -> argparse.ArgumentParser:
@@ -209,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("lake-copy", lake_copy)
     options.add_argument("source", help="CSV file or folder of files")
     options.add_argument("lake", help="folder to publish them in")
+    options.add_argument("--rename", nargs=2, action="append", default=[], metavar=("NAME", "NAME_IN_LAKE"))
     return parser
 
 

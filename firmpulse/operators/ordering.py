@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmpulse.functions.columns import ColumnOrName
+from firmpulse.sources.filesystem import input_files
 from firmpulse.sources.scratch import materialize
 
 _PIECE = ["_group", "_slice"]
@@ -41,7 +42,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName],
         F.lag("last").over(in_turn).alias("_previous"),
         F.lead("first").over(in_turn).alias("_following"),
     ).where(F.col("_total") > F.col("_rows"))
-    has_borders = len(stored.inputFiles()) > 1
+    has_borders = len(input_files(stored)) > 1
     return sliced.join(F.broadcast(borders if has_borders else borders.limit(0)), _PIECE, "left")
 
 

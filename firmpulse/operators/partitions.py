@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmpulse.sources.filesystem import files_fit
+from firmpulse.sources.filesystem import files_fit, input_files
 
 
 def byte_setting(spark: SparkSession, name: str) -> int:
@@ -25,7 +25,7 @@ def spread(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     one_wave = cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores and files_fit(rows, one_wave) else rows
+    return rows.repartition(cores) if len(input_files(rows)) < cores and files_fit(rows, one_wave) else rows
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

@@ -1,7 +1,7 @@
-"""The file jobs over a folder of tables that hold the files line by line.
+"""The file jobs over a folder of tables.
 
-The command line runs the same jobs on the files themselves. Jobs that write take an
-``output_dir``; without one they write to scratch space.
+Each reads the CSV files under ``files`` or, without that, the table that holds them line by line.
+Jobs that write take an ``output_dir``; without one they write to scratch space.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,39 +19,43 @@ from firmpulse.sources.snapshots import Snapshot
 from firmpulse.sources.tables import Tables
 
 
-def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return from_numbered_lines(Tables(spark, data_dir)[table])
+def _lines(spark: SparkSession, data_dir: str, table: str, files: str | None) -> DataFrame:
+    return read_lines(spark, files) if files else from_numbered_lines(Tables(spark, data_dir)[table])
 
 
-def serve_quotes_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def serve_quotes_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Read the stored quote files back into typed rows and deliver them as JSON records."""
-    rows = records(_lines(spark, data_dir, "quote_file_lines"), QUOTES_FILE).drop("file_name")
+    rows = records(_lines(spark, data_dir, "quote_file_lines", files), QUOTES_FILE).drop("file_name")
     publish_json_lines(rows, output_path(spark, output_dir, "stock_quotes_json"))
     return with_json_record(rows)
 
 
-def serve_news_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def serve_news_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Read the stored news files back and deliver every row as a JSON record."""
-    rows = records(_lines(spark, data_dir, "news_file_lines"), NEWS_FILE).drop("file_name")
+    rows = records(_lines(spark, data_dir, "news_file_lines", files), NEWS_FILE).drop("file_name")
     publish_json_lines(rows, output_path(spark, output_dir, "company_news_json"))
     return with_json_record(rows)
 
 
-def lake_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None) -> DataFrame:
     """Copy each semicolon extract to the lake as one named comma file, and read the lake back."""
     lake = output_path(spark, output_dir, "lake")
-    copy_to_lake(_lines(spark, data_dir, "extract_lines"), lake)
+    copy_to_lake(_lines(spark, data_dir, "extract_lines", files), lake)
     return read_lines(spark, lake)
 
 
-def read_company_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_company_lists(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """The companies in those extracts that list any, whatever their other columns."""
-    return listed_companies(_lines(spark, data_dir, "extract_lines"))
+    return listed_companies(_lines(spark, data_dir, "extract_lines", files))
 
 
-def link_news_to_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_news_to_company_ids(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Give stored news its company ids back, although it carries only a scrubbed name."""
-    news = records(_lines(spark, data_dir, "news_file_lines"), NEWS_FILE)
+    news = records(_lines(spark, data_dir, "news_file_lines", files), NEWS_FILE)
     return ids_for_news(news, Tables(spark, data_dir)["companies"])
 
 

@@ -1,15 +1,17 @@
 """The ingestion jobs over a folder of tables.
 
-Jobs that write take an ``output_dir``; without one they write to scratch space.
+Jobs that write take an ``output_dir``; without one they write to scratch space. An argument ending in
+``_csv`` names a hand-kept file to use instead of that list's table.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmpulse.plans.ingest import audit, backlog, quotes, requests, symbols
-from firmpulse.plans.ingest.datasets import NEWS, QUOTES, SYMBOLS
-from firmpulse.plans.ingest.refresh import RefreshRun
+from firmpulse.plans.ingest.datasets import DATASETS, NEWS, QUOTES, SYMBOLS
+from firmpulse.plans.ingest.refresh import RefreshRun, new_run_id
 from firmpulse.plans.news.search import DEFAULT_AS_OF, DEFAULT_SEARCH, NewsSearch
 from firmpulse.plans.prices.bars import priced_bars
 from firmpulse.sources.scratch import output_path, scratch_path
@@ -17,25 +19,33 @@ from firmpulse.sources.stored_tables import AppendTable
 from firmpulse.sources.tables import Tables
 
 
-def resolve_symbols(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resolve_symbols(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies_csv: str | None = None
+) -> DataFrame:
     """Publish the symbols file: every stock that the search matched well enough to a company."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_list_file("companies", companies_csv)
     run = RefreshRun(spark, output_dir or scratch_path(spark))
     return run.refresh(SYMBOLS, tables["companies"], tables["symbol_responses"])
 
 
 def refresh_quotes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    symbols_csv: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish the quotes file: adjusted price and volume of each tracked stock on each day."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_list_file("tracked_symbols", symbols_csv)
     run = RefreshRun(spark, output_dir or scratch_path(spark))
     return run.refresh(QUOTES.with_options(strict=strict), tables["tracked_symbols"], tables["quote_responses"])
 
 
-def refresh_news(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_news(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, aliases_csv: str | None = None
+) -> DataFrame:
     """Publish the news file: the articles that the provider found for each company."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_list_file("company_aliases", aliases_csv)
     run = RefreshRun(spark, output_dir or scratch_path(spark))
     return run.refresh(NEWS, tables["company_aliases"], tables["news_responses"])
 
@@ -48,9 +58,20 @@ def quotes_from_company_names(spark: SparkSession, data_dir: str, output_dir: st
     return run.refresh(QUOTES, resolved, tables["quote_responses"])
 
 
-def refresh_all_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the symbols, quotes and news files, and tell how many keys and rows each has."""
-    return RefreshRun(spark, output_dir or scratch_path(spark)).refresh_all(Tables(spark, data_dir))
+def refresh_all_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    datasets: Sequence[str] = tuple(DATASETS),
+    file_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Publish the symbols, quotes and news files, and tell how many keys and rows each has.
+
+    Called again with the same ``run_id``, it skips the datasets that this run has already published.
+    """
+    run = RefreshRun(spark, output_dir or scratch_path(spark), run_id or new_run_id(), file_names or {})
+    return run.refresh_all(Tables(spark, data_dir), [DATASETS[name] for name in datasets])
 
 
 def symbol_requests(spark: SparkSession, data_dir: str, endpoint: str = requests.QUOTE_ENDPOINT) -> DataFrame:

@@ -21,6 +21,10 @@ log = logging.getLogger(__name__)
 REPORT_FILE = CsvLayout(",", ("request_key", "status", "n_rows"), parsers={"n_rows": whole_number})
 
 
+def new_run_id() -> str:
+    return uuid4().hex
+
+
 @dataclass(frozen=True)
 class RefreshRun:
     """One refresh of the snapshots in ``folder``. Using a ``run_id`` again continues that run.
@@ -31,7 +35,7 @@ class RefreshRun:
 
     spark: SparkSession
     folder: str
-    run_id: str = field(default_factory=lambda: uuid4().hex)
+    run_id: str = field(default_factory=new_run_id)
     file_names: Mapping[str, str] = field(default_factory=dict)
 
     def file_name(self, dataset: Dataset) -> str:

@@ -11,6 +11,8 @@ WITH yields AS (
 )
 SELECT kind AS dataset,
        CASE WHEN count(n) = 0 THEN 'not_found' ELSE 'published' END AS status,
-       count(*) AS n_keys, count(n) AS n_keys_with_rows, coalesce(sum(n), 0)::BIGINT AS n_rows
-FROM listed_keys LEFT JOIN yields USING (kind, request_key)
+       count(request_key) AS n_keys, count(n) AS n_keys_with_rows, coalesce(sum(n), 0)::BIGINT AS n_rows
+FROM (VALUES ('symbols'), ('quotes'), ('news')) AS datasets (kind)
+LEFT JOIN listed_keys USING (kind)
+LEFT JOIN yields USING (kind, request_key)
 GROUP BY kind

@@ -31,9 +31,15 @@ _CLUSTERING_STEPS = 30
 _MIN_LOADING = 0.25
 
 
-def _commonest(values: DataFrame, limit: int, at_least: int = 1) -> list[str]:
-    counts = values.groupBy(values.columns).count().where(F.col("count") >= at_least)
-    return [value for value, _ in counts.orderBy(F.desc("count"), *values.columns).take(limit)]
+def _commonest(counts: DataFrame, limit: int) -> list[str]:
+    return [value for value, _ in counts.orderBy(F.desc("count"), counts.columns[0]).take(limit)]
+
+
+def _vocabulary(texts: DataFrame, aliases: DataFrame) -> list[str]:
+    """The terms that most often make headlines. That leaves out the stock phrases of the bodies."""
+    counts = texts.select(F.explode("headline").alias("term")).groupBy("term").count()
+    no_names = counts.where(F.col("count") >= MIN_HEADLINES).join(name_terms(aliases), "term", "left_anti")
+    return _commonest(no_names, MAX_TERMS)
 
 
 def _company_days(found: DataFrame, texts: DataFrame, vocabulary: list[str], languages: list[str]) -> DataFrame:
@@ -109,18 +115,14 @@ def _learn_themes(days: DataFrame, n_terms: int, n_languages: int, n_topics: int
 
 
 def monthly_topic_mix(aliases: DataFrame, articles: DataFrame, n_topics: int) -> DataFrame:
-    """Each company's month with the ``topic_share`` of every theme in it. The shares sum to 1.
-
-    Only terms that make headlines are considered, which leaves out the stock phrases of the bodies.
-    """
+    """Each company's month with the ``topic_share`` of every theme in it. The shares sum to 1."""
     texts = materialize(
         each_article(articles, *TEXT_FIELDS, F.lower(or_empty("lang")).alias("lang")).select(
             "article_id", "lang", terms("title").alias("headline"), terms(*TEXT_FIELDS).alias("terms")
         )
     )
-    headline_terms = texts.select(F.explode("headline").alias("term")).join(name_terms(aliases), "term", "left_anti")
-    vocabulary = _commonest(headline_terms, MAX_TERMS, MIN_HEADLINES)
-    languages = _commonest(texts.select("lang"), MAX_LANGUAGES)
+    vocabulary = _vocabulary(texts, aliases)
+    languages = _commonest(texts.groupBy("lang").count(), MAX_LANGUAGES)
     found = dated_mentions(aliases, articles.withColumn("story", F.xxhash64(F.coalesce(*TEXT_FIELDS))), "story")
     days = materialize(_company_days(materialize(found), texts, vocabulary, languages))
     themes = _learn_themes(days, len(vocabulary), len(languages), n_topics) if vocabulary else []

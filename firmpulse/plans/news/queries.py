@@ -29,10 +29,19 @@ def _eligible(tables: Tables, search: NewsSearch) -> DataFrame:
 
 
 def search_company_news(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: NewsSearch = DEFAULT_SEARCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    search: NewsSearch = DEFAULT_SEARCH,
+    aliases_csv: str | None = None,
+    blacklist_csv: str | None = None,
 ) -> DataFrame:
-    """Publish the news file from the corpus: each company's newest articles from wanted sources."""
-    tables = Tables(spark, data_dir)
+    """Publish the news file from the corpus: each company's newest articles from wanted sources.
+
+    The two lists come from their CSV files where these are given. An empty result is logged as not found.
+    """
+    tables = Tables(spark, data_dir).with_list_file("company_aliases", aliases_csv)
+    tables = tables.with_list_file("source_blacklist", blacklist_csv)
     rows = materialize(news_file_rows(tables["company_aliases"], _eligible(tables, search), search.page_size))
     Snapshot(spark, output_path(spark, output_dir, "company_news"), NEWS_FILE).publish(rows)
     return rows

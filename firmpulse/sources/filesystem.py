@@ -3,6 +3,7 @@
 They go through Hadoop, so a path can be anything Spark can read: local, HDFS or an object store.
 """
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -69,12 +70,16 @@ class TemporaryFolder(Location):
         self._fs.delete(self._path, True)
 
 
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """Like ``rows.inputFiles()``, but without copying what may be a million names into Python."""
+    return rows._jdf.inputFiles()
+
+
 def files_fit(rows: DataFrame, limit: int) -> bool:
     """True if ``rows`` is read from files that take no more than ``limit`` bytes together."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    total = 0
+    files, total = input_files(rows), 0
     for uri in files:
-        total += Location(spark, unquote(uri)).size()
+        total += Location(rows.sparkSession, unquote(uri)).size()
         if total > limit:
             return False
-    return bool(files)
+    return len(files) > 0

@@ -6,7 +6,8 @@ shared among many tasks.
 
 import re
 import shutil
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 import pandas as pd
@@ -69,7 +70,7 @@ def publish_files(headers: DataFrame, records: DataFrame, folder: str) -> None:
         published.write.format("noop").mode("append").save()
 
 
-def _assembler(staging_uri: str, target_uri: str):
+def _assembler(staging_uri: str, target_uri: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The task that joins staged parts. It is a closure, so executors need not import this module."""
     staging_uri, target_uri = (re.sub("^s3a:", "s3:", uri) for uri in (staging_uri, target_uri))
 
@@ -79,7 +80,8 @@ def _assembler(staging_uri: str, target_uri: str):
         for batch in batches:
             for file in batch.itertuples():
                 parts = pyarrow.fs.FileSelector(f"{staging}/parts/file_key={file.file_key}", allow_not_found=True)
-                draft = f"{staging}/draft-{uuid4().hex}"
+                # With the same ending, the draft is compressed if the file's name says so.
+                draft = f"{staging}/draft-{uuid4().hex}{PurePosixPath(file.file_name).suffix}"
                 with storage.open_output_stream(draft) as output:
                     output.write(f"{file.line_text}\n".encode())
                     for part in sorted(storage.get_file_info(parts), key=lambda info: info.path):

@@ -5,6 +5,7 @@
 * :class:`KeyedTable` takes upserts and deletions.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,9 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that :meth:`without_stored` has let through."""
-        writer = rows.select(self._schema.names).write
+        # Under the default attempt id, the commit would also adopt the finished tasks of a killed job.
+        attempt = secrets.randbits(30) + 1
+        writer = rows.select(self._schema.names).write.option("mapreduce.job.application.attempt.id", attempt)
         writer.parquet(self._location.path, mode="append", partitionBy=self._partition)
 
 

@@ -78,8 +78,10 @@ class Tables:
         """The same tables, with one of them taken from elsewhere."""
         return replace(self, overrides={**self.overrides, name: rows})
 
-    def with_list_file(self, name: str, path: str) -> "Tables":
-        """The same tables, with one of the hand-kept lists read from its CSV file."""
+    def with_list_file(self, name: str, path: str | None) -> "Tables":
+        """The same tables, with one of the hand-kept lists read from its CSV file, if there is one."""
+        if path is None:
+            return self
         rows = read_csv(self.spark, path, LIST_LAYOUTS[name])
         return self.with_table(name, rows.toDF(*map(str.lower, rows.columns)))
 

@@ -109,13 +109,15 @@ def bad_news_quotes(
         new_watches = materialize(_watched_days(hits, tracked))
         bars.merge(new_bars, load_id)
         watches.merge(new_watches, load_id)
-        days = materialize(new_bars.select(_DAY).union(new_watches.select(_DAY)).distinct())
+        changed_days = new_bars.select(_DAY).union(new_watches.select(_DAY)).distinct()
+        waiting = materialize(watches.read(lambda rows: lookup_join(rows, changed_days, _DAY)))
+        days = materialize(waiting.select(_DAY).distinct())
 
         def touched(rows: DataFrame) -> DataFrame:
             return join_stored(rows, days, _DAY)
 
         prices = bars.read(touched).where(F.col("price") > 0).select(*_DAY, F.col("price").cast("double"))
-        pairs.replace(lookup_join(watches.read(touched), prices, _DAY, costly=True), touched, load_id)
+        pairs.replace(lookup_join(waiting, prices, _DAY), touched, load_id)
 
     both = candidates.unionByName(versions, allowMissingColumns=True)
     return StreamJob(folder, {"pairs": table_sink(both, pairs, update)}, pairs.read)

@@ -1,7 +1,7 @@
 """Streams of provider responses.
 
-A response counts however late it comes, so these jobs set no watermark. What they remember is one
-key per row of their output, in the state store.
+A response counts however late it comes, so these jobs set no watermark. Those that must recognise a
+repeated delivery keep its key in the state store.
 """
 
 from collections.abc import Mapping
@@ -42,7 +42,7 @@ def symbol_feed(responses: DataFrame, companies: DataFrame, folder: str) -> Stre
     feed = MergeTable(responses.sparkSession, f"{folder}/matches", schema, combine=lambda rows: rows)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        rows = join_stored(batch, wanted, ["request_key"], costly=True)
+        rows = join_stored(batch, wanted, ["request_key"])
         feed.merge(rows.select("response_id", "match_no", *symbol_columns()), load_id)
 
     matches = first_deliveries(flatten(read_matches(responses)), ["response_id", "match_no"])

@@ -1,5 +1,6 @@
 """The command line, from hand-kept CSV files to published files."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -85,6 +86,12 @@ def test_lake_copy_changes_only_the_delimiter(tmp_path):
     } == {"goals.csv": 'Plant,Goal\nNorth; East,"1,5"\n'}
 
 
+def test_a_dated_extract_can_be_published_under_a_fixed_name(tmp_path):
+    (tmp_path / "goals_2024.csv").write_text("Plant;Goal\nNorth;1\n")
+    firmpulse("lake-copy ./goals_2024.csv ./lake --rename goals_2024.csv goals.csv.gz", tmp_path)
+    assert gzip.decompress((tmp_path / "lake/goals.csv.gz").read_bytes()) == b"Plant,Goal\nNorth,1\n"
+
+
 def test_every_job_is_listed_and_can_store_its_result(spark, data_dir, tmp_path, capsys):
     firmpulse("list", tmp_path)
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -15,7 +15,7 @@ from firmpulse.sources.fetch import ResponseStore, fetch
 from firmpulse.sources.line_files import publish_files, read_lines
 from firmpulse.sources.scratch import materialize, scratch_block, shared_folder
 from firmpulse.sources.snapshots import NOT_FOUND, Snapshot, SnapshotNotFound
-from firmpulse.sources.stored_tables import KeyedTable, MergeTable
+from firmpulse.sources.stored_tables import AppendTable, KeyedTable, MergeTable
 from tests.building import table
 from tests.comparing import assert_same_rows
 
@@ -105,6 +105,14 @@ def test_a_file_name_cannot_lead_out_of_the_folder(spark, tmp_path, name):
     assert not list(tmp_path.iterdir())
 
 
+def test_an_append_does_not_adopt_what_a_killed_one_left_behind(spark, tmp_path):
+    rows = spark.range(5)
+    rows.write.parquet(f"{tmp_path}/_temporary/0/task_202402010000_0001_m_000000")
+    stored = AppendTable(spark, str(tmp_path), "id bigint", key=["id"])
+    stored.append(stored.without_stored(rows))
+    assert_same_rows(stored.read(), rows)
+
+
 def test_merge_table_compacts_itself_and_keeps_its_receipts(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
