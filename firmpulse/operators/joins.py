@@ -16,13 +16,23 @@ from firmpulse.operators.partitions import byte_setting, shuffle_partitions
 from firmpulse.sources.filesystem import files_fit
 from firmpulse.sources.scratch import materialize
 
+# A broadcast table may take this many times the limit once it is unpacked.
+_MAX_UNPACKING = 8
+_TINY_FRACTION = 64
 # Salts are hashed to partitions, so smaller pieces even out better.
 _SALTS_PER_PARTITION = 4
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """True if a stored table, or a selection from it, is within the session's broadcast limit."""
-    return files_fit(stored, byte_setting(stored.sparkSession, "spark.sql.autoBroadcastJoinThreshold"))
+    """True if a stored table, or a selection from it, is within the session's broadcast limit.
+
+    Parquet can pack repetitive rows very tightly, so unless the files are tiny the rows are measured too.
+    """
+    limit = byte_setting(stored.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    if files_fit(stored, limit // _TINY_FRACTION):
+        return True
+    row_bytes = F.octet_length(F.struct(*stored.columns).cast("string")) + 8 * (len(stored.columns) + 1)
+    return files_fit(stored, limit) and (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= limit * _MAX_UNPACKING
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,11 +61,11 @@ class SaltedRows:
         self._rows = rows
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Always a shuffle: the lookup is too large to broadcast, and broadcasting the rows would undo the salts."""
         if self._frequent is None:
-            return self._rows.join(lookup, self._on, how)
+            return self._rows.join(lookup.hint("merge"), self._on, how)
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
         repeated = lookup.join(self._frequent, self._on, "left").withColumn("_salt", every_salt).drop("_salts")
-        # Were the rows broadcast, all salts of a key would meet in one task again.
         return self._rows.join(repeated.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from firmpulse.functions.text import phrase, terms
 from firmpulse.operators.joins import join_stored, lookup_join
 from firmpulse.operators.phrases import PhraseIndex
 from firmpulse.plans.news.corpus import each_article
+from firmpulse.plans.news.keywords import terms_in_corpus, terms_per_company
 from firmpulse.plans.news.mentions import TEXT_FIELDS, company_phrases
 from firmpulse.sources.scratch import materialize
 
@@ -60,36 +61,53 @@ def _with_prior(candidates: DataFrame, sure: DataFrame) -> DataFrame:
     return lookup_join(checked, record, ["phrase", "company_name"]).withColumn("odds", odds * factor)
 
 
-def _context_evidence(candidates: DataFrame, sure: DataFrame, articles: DataFrame) -> DataFrame:
-    """How much better a candidate's profile explains the article than the corpus does, as a log ratio.
+def _contexts(articles: DataFrame) -> DataFrame:
+    """Each article's ``terms``. Its day counts as one: a company that is in the news anyway is likelier."""
+    with_day = F.array_compact(F.array_append(terms(*TEXT_FIELDS), F.col("pub_date").cast("string")))
+    return each_article(articles, *TEXT_FIELDS, "pub_date").select("article_id", with_day.alias("terms"))
+
+
+def _profiles(sure: DataFrame, corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each company's use of terms against the corpus's, as a log ratio in two parts.
 
-    The cues are the article's terms, other than the phrase itself, and its day: a company that is
-    in the news anyway on that day is the likelier one.
+    Every term of an article has the company's ``cost``; a term of its own coverage also has a ``gain``.
     """
-    texts = each_article(articles, *TEXT_FIELDS, "pub_date")
-    all_cues = F.array_compact(F.array_append(terms(*TEXT_FIELDS), F.col("pub_date").cast("string")))
-    corpus = materialize(texts.select("article_id", all_cues.alias("cues")))
-    cue = F.explode("cues").alias("cue")
-    in_corpus = materialize(corpus.select(cue).groupBy("cue").agg(F.count("*").alias("n_corpus")))
+    in_corpus = materialize(terms_in_corpus(corpus))
     n_all = in_corpus.agg(F.sum("n_corpus")).first()[0] or 1
     n_blended = SMOOTHING_ARTICLES * n_all / max(1, corpus.count())
 
-    concerned = lookup_join(sure, candidates.select("company_name").distinct(), ["company_name"])
-    counts = concerned.join(corpus, "article_id").select("company_name", cue).groupBy("company_name", "cue").count()
-    gain = F.log1p(F.col("count") / F.col("n_corpus") * (n_all / n_blended))
-    profiles = materialize(join_stored(counts, in_corpus, ["cue"], costly=True).withColumn("gain", gain))
-    costs = profiles.groupBy("company_name").agg(F.log1p(F.sum("count") / n_blended).alias("cost"))
+    counts = join_stored(terms_per_company(sure, corpus), in_corpus, ["term"], costly=True)
+    gain = F.log1p(F.col("n_articles") / F.col("n_corpus") * (n_all / n_blended))
+    gains = materialize(counts.withColumn("gain", gain))
+    return gains, gains.groupBy("company_name").agg(F.log1p(F.sum("n_articles") / n_blended).alias("cost"))
 
-    context = candidates.join(corpus, "article_id").withColumn("cues", F.array_except("cues", F.split("phrase", " ")))
-    gains = (
-        join_stored(context.select(*_DOUBT, "company_name", cue), profiles, ["company_name", "cue"], "left")
+
+def _context_evidence(candidates: DataFrame, sure: DataFrame, articles: DataFrame) -> DataFrame:
+    """How much better a candidate's profile explains the words around the phrase than the corpus does.
+
+    An article's terms are looked up once per phrase, however many companies share that phrase.
+    """
+    corpus = materialize(_contexts(articles))
+    owners = materialize(candidates.select("company_name", "phrase").distinct())
+    concerned = lookup_join(sure, owners.select("company_name").distinct(), ["company_name"], costly=True)
+    gains, costs = _profiles(concerned, corpus)
+
+    other_terms = F.array_except("terms", F.split("phrase", " ")).alias("terms")
+    doubts = materialize(candidates.select(_DOUBT).distinct().join(corpus, "article_id").select(*_DOUBT, other_terms))
+    gains_by_phrase = join_stored(gains.select("company_name", "term", "gain"), owners, ["company_name"])
+    totals = (
+        lookup_join(doubts.select(*_DOUBT, F.explode("terms").alias("term")), gains_by_phrase, ["phrase", "term"])
         .groupBy(*_DOUBT, "company_name")
-        .agg(F.sum("gain").alias("gain"), F.count("*").alias("n_cues"))
+        .agg(F.sum("gain").alias("gain"))
     )
     # The words of a text are far from independent, so their evidence grows only with the square root.
-    evidence = (F.col("gain") - F.col("cost") * F.col("n_cues")) / F.sqrt("n_cues")
-    weighed = lookup_join(gains.fillna({"gain": 0}), costs, ["company_name"], costly=True)
-    return weighed.select(*_DOUBT, "company_name", evidence.alias("evidence"))
+    log_ratio = F.coalesce("gain", F.lit(0.0)) - F.col("cost") * F.col("n_terms")
+    return (
+        lookup_join(candidates, costs, ["company_name"])
+        .join(doubts.select(*_DOUBT, F.size("terms").alias("n_terms")), _DOUBT)
+        .join(totals, [*_DOUBT, "company_name"], "left")
+        .select(*_DOUBT, "company_name", F.try_divide(log_ratio, F.sqrt("n_terms")).alias("evidence"))
+    )
 
 
 def resolve_doubts(aliases: DataFrame, articles: DataFrame) -> DataFrame:

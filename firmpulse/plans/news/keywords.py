@@ -12,9 +12,9 @@ from firmpulse.plans.news.search import LANGUAGES
 from firmpulse.sources.scratch import materialize
 
 
-def article_terms(articles: DataFrame, *keep: str) -> DataFrame:
+def article_terms(articles: DataFrame) -> DataFrame:
     """Each article once, with the ``terms`` of its title and body."""
-    return each_article(articles, *TEXT_FIELDS, *keep).select("article_id", *keep, terms(*TEXT_FIELDS).alias("terms"))
+    return each_article(articles, *TEXT_FIELDS).select("article_id", terms(*TEXT_FIELDS).alias("terms"))
 
 
 def name_terms(aliases: DataFrame) -> DataFrame:
@@ -22,19 +22,25 @@ def name_terms(aliases: DataFrame) -> DataFrame:
     return company_names(aliases).select("company_name", F.explode(terms("name")).alias("term")).distinct()
 
 
+def terms_in_corpus(corpus: DataFrame) -> DataFrame:
+    """In how many articles each ``term`` occurs, as ``n_corpus``."""
+    return corpus.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_corpus"))
+
+
+def terms_per_company(found: DataFrame, corpus: DataFrame) -> DataFrame:
+    """In how many of a company's articles each ``term`` occurs, as ``n_articles``."""
+    exploded = found.join(corpus, "article_id").select("company_name", F.explode("terms").alias("term"))
+    return exploded.groupBy("company_name", "term").agg(F.count("*").alias("n_articles"))
+
+
 def distinctive_terms(
     aliases: DataFrame, articles: DataFrame, per_company: int = 10, min_articles: int = 2
 ) -> DataFrame:
     """Each company's best terms by TF-IDF, counting articles, and leaving out its own names."""
     corpus = materialize(article_terms(articles))
-    term = F.explode("terms").alias("term")
-    in_corpus = corpus.select(term).groupBy("term").agg(F.count("*").alias("n_corpus"))
+    in_corpus = terms_in_corpus(corpus)
     in_coverage = (
-        mentions(aliases, articles)
-        .join(corpus, "article_id")
-        .select("company_name", term)
-        .groupBy("company_name", "term")
-        .agg(F.count("*").alias("n_articles"))
+        terms_per_company(mentions(aliases, articles), corpus)
         .where(F.col("n_articles") >= min_articles)
         .join(name_terms(aliases), ["company_name", "term"], "left_anti")
     )

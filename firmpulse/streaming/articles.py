@@ -52,8 +52,8 @@ def _counting_sink(
     def update(batch: DataFrame, load_id: str) -> None:
         table.merge(as_rows(index.look_up(batch).select("company_name", *kept).distinct()), load_id)
 
-    candidates = index.candidates(articles, TEXT_FIELDS, kept).select("phrase", *kept)
-    return table_sink(first_deliveries(candidates, ["article_id", "phrase"], _horizon(max_disorder)), table, update)
+    new_articles = first_deliveries(articles.select(*kept, *TEXT_FIELDS), ["article_id"], _horizon(max_disorder))
+    return table_sink(index.candidates(new_articles, TEXT_FIELDS, kept).select("phrase", *kept), table, update)
 
 
 def _horizon(max_disorder: str | None) -> tuple[str, str] | None:

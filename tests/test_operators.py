@@ -64,6 +64,12 @@ def test_only_stored_tables_within_the_limit_are_broadcast(spark):
     assert [fits_broadcast(rows) for rows in (small, large, spark.range(1))] == [True, False, False]
 
 
+def test_a_table_that_is_small_only_when_packed_is_not_broadcast(spark):
+    packed = materialize(spark.range(10_000).withColumn("note", F.lit("x" * 1000)).coalesce(1))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "128KB")
+    assert (fits_broadcast(packed), fits_broadcast(packed.drop("note"))) == (False, True)
+
+
 def test_positions_and_neighbours_equal_those_of_a_plain_window(skewed):
     order = [F.desc_nulls_last("value"), "row_id"]
     window, shown = Window.partitionBy("key").orderBy(*order), F.struct("value")
