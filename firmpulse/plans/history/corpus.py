@@ -10,18 +10,21 @@ from firmpulse.sources.tables import SCHEMAS
 # An article is late if it arrives more than this many days after its publication day.
 GRACE_DAYS = 1
 
+# Removing copies and removing what is stored go by the same columns, so that they share one shuffle.
+_KEY = ["article_id", "pub_date"]
+
 
 class Corpus:
     """Each article once: in ``dated`` under its publication day, or in ``undated`` if it has none."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.dated = AppendTable(spark, f"{path}/articles", SCHEMAS["articles"], ["article_id"], partition="pub_date")
+        self.dated = AppendTable(spark, f"{path}/articles", SCHEMAS["articles"], _KEY, partition="pub_date")
         self.undated = AppendTable(spark, f"{path}/undated_articles", SCHEMAS["articles"], ["article_id"])
 
     def add_articles(self, load: Load) -> None:
         """Add the articles that are new. Only the ids of the days in the load are read to tell."""
         days = [day for (day,) in load.rows.select("pub_date").distinct().collect()]
-        articles, has_date = load.rows.dropDuplicates(["article_id", "pub_date"]), F.isnotnull("pub_date")
+        articles, has_date = load.rows.dropDuplicates(_KEY), F.isnotnull("pub_date")
         if known_days := [day for day in days if day is not None]:
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
             new = self.dated.without_stored(articles.where(has_date), known_days).hint("rebalance", "pub_date")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.functions.numbers import correlation, exact_ratio
+from firmpulse.operators.joins import lookup_join
 from firmpulse.operators.ordering import exact_median
 from firmpulse.plans.impact.alignment import per_symbol, surrounding_bars
 from firmpulse.plans.prices.bars import by_day, with_returns
@@ -29,17 +30,17 @@ def event_study(
 
     numbered = with_returns(bars).withColumn("bar_no", F.row_number().over(by_day()))
     numbered = materialize(numbered.select("symbol", "trade_date", "bar_no", "daily_return"))
-    around_events = (
+    around_events = materialize(
         events.join(surrounding_bars(events, numbered, F.col("bar_no")), ["symbol", "pub_date"])
         .withColumn("bar_offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
         .withColumn("bar_no", F.col("after") + F.col("bar_offset"))
         .join(numbered.where(F.isnotnull("daily_return")), ["symbol", "bar_no"])
     )
-    # One row per trading day, whatever the number of symbols.
-    market = F.broadcast(materialize(exact_median(numbered, ["trade_date"], "daily_return", row_id="symbol")))
+    on_event_days = lookup_join(numbered, around_events.select("trade_date").distinct(), ["trade_date"])
+    market = exact_median(on_event_days, ["trade_date"], "daily_return", row_id="symbol")
     abnormal_total = F.sum((F.col("daily_return") - F.col("median")) * F.col("count"))
     return (
-        around_events.join(market, "trade_date")
+        lookup_join(around_events, market, ["trade_date"])
         .groupBy("side", "bar_offset")
         .agg(F.sum("count").alias("n_events"), (abnormal_total / F.sum("count")).alias("mean_abnormal_return"))
     )

@@ -76,6 +76,7 @@ def predict_category(articles: DataFrame, test_from: date = TEST_FROM) -> DataFr
     With nothing to learn from, both are null.
     """
     examples = _examples(articles, F.get("categories", 0), test_from)
+    # The categories are the provider's short, fixed list of subjects.
     sizes = dict(sorted(_training(examples).groupBy("target").count().collect()))
     if sizes:
         names = F.lit(list(sizes))

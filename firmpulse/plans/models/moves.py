@@ -71,10 +71,10 @@ def rise_probabilities(
     known_on = F.greatest("pub_date", F.col("ingested_at").cast("date"))
     known = articles.where(F.isnotnull("pub_date")).withColumn("pub_date", known_on)
     tone = materialize(per_symbol(daily_tone(aliases, known), tracked))
-    prices = materialize(_price_features(bars))
-
     since_first_news = F.coalesce(F.col("next_date") > tone.agg(F.min("pub_date")).scalar(), F.lit(True))
-    days = lookup_join(company_symbols(tracked), prices.where(since_first_news), ["symbol"])
+    prices = materialize(_price_features(bars).where(since_first_news))
+
+    days = lookup_join(company_symbols(tracked), prices, ["symbol"])
     recent = Window.partitionBy("company_name", "symbol").orderBy("trade_date").rowsBetween(1 - RECENT_BARS, 0)
     news_features = {
         "tone": _cautious_tone(F.col("sentiment_sum"), F.col("n_scored")),

@@ -48,6 +48,7 @@ def _company_days(found: DataFrame, texts: DataFrame, vocabulary: list[str], lan
     Long articles count no more than short ones. A story's weight is shared among its copies and
     among the companies it names.
     """
+    # The vocabulary has at most MAX_TERMS rows, so it can be broadcast.
     numbered = F.posexplode(array_literal(vocabulary, "string")).alias("index", "term")
     numbered_terms = texts.sparkSession.range(1).select(numbered)
     language_index = len(vocabulary) + F.array_position(array_literal(languages, "string"), F.col("lang")).cast("int")

@@ -21,6 +21,7 @@ def return_profiles(returns: DataFrame, min_returns: int) -> DataFrame:
     """
     move = F.struct(F.unix_date("trade_date").alias("day"), clamp("daily_return", RETURN_LIMIT).alias("size"))
     series = materialize(returns.groupBy("symbol").agg(F.collect_list(move).alias("moves")))
+    # One number per trading day, whatever the number of symbols.
     calendar = np.array(sorted(day for (day,) in series.select(F.explode("moves.day")).distinct().collect()))
 
     @F.pandas_udf("array<double>")
