@@ -7,9 +7,9 @@ that follows an aggregation on the same key, and it cannot see that a small inpu
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.operators.partitions import byte_setting, shuffle_partitions
@@ -46,6 +46,14 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.select(*keys, n_salts).where(F.col("_salts") > _SALTS_PER_PARTITION)
 
 
+def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return rows.join(lookup, list(on), how)
+    theirs = {name: f"_their_{name}" for name in on}
+    matching = reduce(and_, (F.col(ours) == F.col(their) for ours, their in theirs.items()), condition)
+    return rows.join(lookup.withColumnsRenamed(theirs), matching, how).drop(*theirs.values())
+
+
 class SaltedRows:
     """Rows whose frequent keys are split in proportion to their share.
 
@@ -60,13 +68,13 @@ class SaltedRows:
             rows = materialize(self._salted(rows)) if for_many_joins else self._salted(rows)
         self._rows = rows
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, lookup: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
         """Always a shuffle: the lookup is too large to broadcast, and broadcasting the rows would undo the salts."""
         if self._frequent is None:
-            return self._rows.join(lookup.hint("merge"), self._on, how)
+            return _join(self._rows, lookup.hint("merge"), self._on, how, condition)
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
         repeated = lookup.join(self._frequent, self._on, "left").withColumn("_salt", every_salt).drop("_salts")
-        return self._rows.join(repeated.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
+        return _join(self._rows, repeated.hint("merge"), [*self._on, "_salt"], how, condition).drop("_salt")
 
     def _salted(self, rows: DataFrame) -> DataFrame:
         # Null keys match nothing, but an outer join would still send them all to one task.
@@ -83,15 +91,21 @@ class SaltedRows:
 
 
 def join_stored(
-    rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+    rows: DataFrame,
+    stored: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a stored table or a selection from it. ``how`` is an inner or a left join.
+    """Join ``rows`` to a stored table or a selection from it, on equal keys and any further ``condition``.
 
-    Salting reads ``rows`` twice, first to count the keys. ``costly`` rows are stored for that.
+    ``how`` is an inner, left, semi or anti join. Salting reads ``rows`` twice, first to count the keys.
+    ``costly`` rows are stored for that.
     """
     if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), list(on), how)
-    return SaltedRows(materialize(rows) if costly else rows, on).join(stored, how)
+        return _join(rows, F.broadcast(stored), on, how, condition)
+    return SaltedRows(materialize(rows) if costly else rows, on).join(stored, how, condition)
 
 
 def lookup_join(

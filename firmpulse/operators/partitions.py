@@ -1,6 +1,8 @@
 """Deciding where, and how often, costly per-row work is done."""
 
+import os
 import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if len(input_files(rows)) < cores and files_fit(rows, one_wave) else rows
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """Like :func:`spread`, for rows that this library's own Python functions will work on.
+
+    Executors normally have the library installed. Run from a checkout, they are told where it lies.
+    """
+    environment = rows.sparkSession.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
+    environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))
+    return spread(rows)
+
+
 def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column such that the optimizer cannot copy its expression into later filters."""
     return rows.withColumn(name, F.explode(F.array(expression)))

@@ -5,7 +5,7 @@ removes it when it ends.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmpulse.sources.filesystem import Location, TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
@@ -64,6 +66,23 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     Unlike ``checkpoint()``, a Parquet table lets readers skip columns and tells the planner its
     true size instead of an estimate that multiplies with every join of a loop.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession), session or rows.sparkSession)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``steps``, and free the tables that they stored on the way."""
+    path = scratch_path(spark)
+    with scratch_block(spark):
+        return _store(steps(), path, spark)
+
+
+def _store(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    """Write a table. Its shuffle files go at once, instead of whenever the JVM collects its garbage."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+    return reader.read.schema(rows.schema).parquet(path)
