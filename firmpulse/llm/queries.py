@@ -1,11 +1,32 @@
 """The operators applied to a folder of tables, each as a function of ``(spark, data_dir)``."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmpulse.llm import decontamination, line_dedup, packing, simhash
+from firmpulse.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    line_dedup,
+    packing,
+    quality,
+    simhash,
+    url_filter,
+    vector_search,
+)
+from firmpulse.llm.url_filter import ALLOW, BLOCK, Rule
+from firmpulse.sources.filesystem import Location
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +38,13 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def known_abuse(docs: DataFrame, data_dir: str) -> list[str]:
+    """The abusive words that the folder's ``labels`` reveal in these documents; none if it has no such table."""
+    if not Location(docs.sparkSession, data_dir).exists("labels.parquet"):
+        return []
+    return quality.learn_abusive_words(docs, read_table(docs.sparkSession, data_dir, "labels"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, with a digest of which items they are."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
@@ -47,3 +75,35 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer_file())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, and its length in characters."""
+    texts = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them, so that the rest shows the accuracy."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    predicted = language_id.identify_languages(docs, language_id.fit_prototypes(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule. What no rule fits is allowed."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, whether it is abusive, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.score_quality(docs, quality.fit_quality_model(docs), abusive_words=known_abuse(docs, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 50, k: int = 5) -> DataFrame:
+    """For every fiftieth embedding by id, the five among all others with the greatest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", vector_search.quantized("embedding").alias("vector"))
+    return vector_search.search_top_k(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)

@@ -6,7 +6,7 @@ from functools import cached_property
 
 import numpy as np
 
-from firmpulse.llm.batches import bounds_of, enumerate_runs
+from firmpulse.llm.batches import bounds_of, enumerate_runs, run_starts
 
 SPACE = ord(" ")
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,6 +35,14 @@ def slot_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> (64 - bits)).view(np.int64)
 
 
+def count_within(groups: np.ndarray, values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a group and a value below ``2 ** bits``, in order, and how often each occurs."""
+    pairs = np.sort(groups << bits | values)
+    firsts = np.flatnonzero(run_starts(pairs))
+    distinct = pairs[firsts]
+    return distinct >> bits, distinct & 2**bits - 1, np.diff(firsts, append=len(pairs))
+
+
 class Words:
     """Word ``i`` is ``folded[starts[i]:ends[i]]``; text ``t`` holds the words ``bounds[t]`` to ``bounds[t + 1]``."""
 
