@@ -21,6 +21,8 @@ _MAX_UNPACKING = 8
 _TINY_FRACTION = 64
 # Salts are hashed to partitions, so smaller pieces even out better.
 _SALTS_PER_PARTITION = 4
+# A sieve has at most this many rows of two numbers, some 8 MB, and stays selective up to millions of keys.
+_SIEVE_ROWS = 2**18
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -35,6 +37,19 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return files_fit(stored, limit) and (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= limit * _MAX_UNPACKING
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key may be among the ``wanted``: all that are, and more the more keys there are.
+
+    A bitmap of fixed size does this without a shuffle, so a selective join need not move the other rows.
+    The key columns must have the same types on both sides.
+    """
+    row_no = F.pmod(F.xxhash64(*on), F.lit(_SIEVE_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*on), F.lit(64)))
+    sieve = wanted.groupBy(row_no.alias("_sieve_row")).agg(F.bit_or(bit).alias("_sieve_bits"))
+    passes = (row_no == F.col("_sieve_row")) & (bit.bitwiseAND(F.col("_sieve_bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill more than one shuffle partition, with the number of ``_salts`` each needs.
 
