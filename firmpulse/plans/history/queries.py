@@ -43,7 +43,6 @@ def upsert_news_archive(
     archive = NewsArchive(spark, output_path(spark, output_dir, "news_archive"))
     for load in split_into_loads(Tables(spark, data_dir)["news_responses"], "fetched_at", period):
         archive.add_responses(load)
-    archive.compact()
     return archive.read().drop("last_response_id")
 
 

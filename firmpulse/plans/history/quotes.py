@@ -11,11 +11,12 @@ from firmpulse.plans.history.loads import Load
 from firmpulse.plans.ingest.quotes import fetched_bars, read_series
 from firmpulse.plans.ingest.responses import distinct_responses
 from firmpulse.plans.prices.bars import bar_versions
-from firmpulse.sources.stored_tables import AppendTable, MergeTable
+from firmpulse.sources.scratch import materialize
+from firmpulse.sources.stored_tables import AppendTable, MergeTable, Step, by_month
 
 
-def _bars_of(load: Load) -> DataFrame:
-    return fetched_bars(read_series(distinct_responses(load.rows)))
+def _bars_of(responses: DataFrame) -> DataFrame:
+    return fetched_bars(read_series(distinct_responses(responses)))
 
 
 class QuoteLoads(AppendTable):
@@ -29,14 +30,15 @@ class QuoteLoads(AppendTable):
 
     def add_responses(self, load: Load) -> None:
         """Store the bars of one day's responses. Those already stored are not added again."""
-        self.append(self.without_stored(_bars_of(load), [load.start]).withColumn("load_date", F.lit(load.start)))
+        self.append(self.without_stored(_bars_of(load.rows), [load.start]).withColumn("load_date", F.lit(load.start)))
 
 
 class QuoteHistory(MergeTable):
     """The version of each symbol and day that was fetched last.
 
     At equal times a response beats the stored history, and then the greater id wins. So neither
-    the order of the loads nor merging one twice changes the table.
+    the order of the loads nor merging one twice changes the table. It is partitioned by month, and
+    remembers a checksum of each day's input, so that what it already holds is not merged again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,12 +46,21 @@ class QuoteHistory(MergeTable):
             symbol string, trade_date date, price {PRICE_TYPE}, volume bigint,
             fetched_at timestamp_ntz, origin string, origin_id bigint"""
         newest = partial(latest, keys=["symbol", "trade_date"], order=["fetched_at", "origin", "origin_id"])
-        super().__init__(spark, path, schema, newest)
+        receipts = "origin string, fetched_on date, n_rows bigint, checksum decimal(38,0)"
+        super().__init__(spark, path, schema, newest, receipts, partition=by_month("trade_date"))
 
     def add_bars(self, daily_bars: DataFrame) -> None:
-        versions = bar_versions(daily_bars).withColumnRenamed("bar_id", "origin_id")
-        self.merge(versions.withColumn("origin", F.lit("history")), "history")
+        self._merge_unseen(daily_bars, "history", "bar_id", bar_versions, "history")
 
     def add_responses(self, load: Load) -> None:
-        versions = _bars_of(load).withColumnRenamed("response_id", "origin_id")
-        self.merge(versions.withColumn("origin", F.lit("response")), load.start.isoformat())
+        self._merge_unseen(load.rows, "response", "response_id", _bars_of, load.start.isoformat())
+
+    def _merge_unseen(self, rows: DataFrame, origin: str, id_column: str, as_versions: Step, load_id: str) -> None:
+        fetched_on = F.col("fetched_at").cast("date")
+        days = rows.groupBy(F.lit(origin).alias("origin"), fetched_on.alias("fetched_on")).agg(
+            F.count("*").alias("n_rows"), F.sum(F.xxhash64(id_column).cast("decimal(28,0)")).alias("checksum")
+        )
+        unseen = materialize(days.join(self.receipts(), days.columns, "left_anti"))
+        if unseen_days := [row.fetched_on for row in unseen.collect()]:
+            versions = as_versions(rows.where(fetched_on.isin(unseen_days))).withColumnRenamed(id_column, "origin_id")
+            self.merge(versions.withColumn("origin", F.lit(origin)), load_id, unseen)

@@ -9,14 +9,15 @@ from firmpulse.plans.history.loads import Load
 from firmpulse.plans.ingest.responses import RESPONSE_ORDER, distinct_responses
 from firmpulse.plans.ingest.symbols import MIN_SCORE, parse_matches
 from firmpulse.sources.scratch import materialize
-from firmpulse.sources.stored_tables import AppendTable, KeyedTable
+from firmpulse.sources.stored_tables import AppendTable, KeyedTable, by_bucket, partitions_of
 
 
 class SymbolHistory:
     """The validity periods of all mappings, and the search results that they follow from.
 
     Keeping the results lets a late response take its place among them. The periods of the companies
-    in a load are then worked out afresh, and only those that changed are written.
+    in a load are then worked out afresh, and only those that changed are written. Both tables are
+    partitioned by company, and a load reads only the buckets of its own companies.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_score: float = MIN_SCORE):
@@ -24,8 +25,9 @@ class SymbolHistory:
         self._results = AppendTable(
             spark,
             f"{path}/search_results",
-            "company_name string, response_id bigint, fetched_at timestamp_ntz, symbols array<string>",
+            "company_name string, response_id bigint, fetched_at timestamp_ntz, symbols array<string>, bucket int",
             key=["response_id"],
+            partition="bucket",
         )
         self.periods = KeyedTable(
             spark,
@@ -33,16 +35,21 @@ class SymbolHistory:
             """company_name string, symbol string, first_response_id bigint,
                valid_from timestamp_ntz, valid_to timestamp_ntz, n_responses bigint""",
             key=["company_name", "symbol", "first_response_id"],
+            partition=by_bucket("company_name"),
         )
 
     def add_responses(self, load: Load) -> None:
-        self._results.append(self._results.without_stored(search_results(load.rows, self._min_score)))
-        companies = materialize(load.rows.select(F.col("request_key").alias("company_name")).distinct())
+        results = search_results(load.rows, self._min_score).withColumn("bucket", by_bucket("company_name"))
+        results = materialize(results)
+        buckets = partitions_of(results, F.col("bucket"))
+        self._results.append(self._results.without_stored(results, buckets))
+        companies = materialize(results.select("company_name").distinct())
 
         def of_this_load(rows: DataFrame) -> DataFrame:
             return join_stored(rows, companies, ["company_name"])
 
-        self.periods.replace(validity_periods(of_this_load(self._results.read())), of_this_load, load.start.isoformat())
+        periods = validity_periods(of_this_load(self._results.read(buckets)))
+        self.periods.replace(periods, of_this_load, load.start.isoformat(), buckets)
 
 
 def search_results(responses: DataFrame, min_score: float) -> DataFrame:

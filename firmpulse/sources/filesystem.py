@@ -4,6 +4,7 @@ They go through Hadoop, so a path can be anything Spark can read: local, HDFS or
 """
 
 from collections.abc import Sequence
+from contextlib import closing
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -36,6 +37,10 @@ class Location:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
+    def total_size(self) -> int:
+        """The bytes of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
@@ -49,6 +54,15 @@ class Location:
         """Create an empty file. Fails if the file is already there."""
         self._fs.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file. Fails if it is already there."""
+        with closing(self._fs.create(self._path, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder inside ``parent``: the only kind the library ever removes.

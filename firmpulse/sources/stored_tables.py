@@ -1,14 +1,17 @@
 """Parquet tables that grow load by load. Any load can be stopped and run again.
 
 * :class:`AppendTable` only gains rows.
+* :class:`LoadLog` keeps every load as it came.
 * :class:`MergeTable` combines the rows of all loads by a rule, such as "the newest wins".
 * :class:`KeyedTable` takes upserts and deletions.
 """
 
+import json
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +19,35 @@ from firmpulse.sources.filesystem import Location
 from firmpulse.sources.versions import Version, VersionedFolder
 
 Step = Callable[[DataFrame], DataFrame]
+# What one commit wrote to one partition: the name of its version, and its bytes.
+Run = tuple[str, int]
+# The runs of each partition, oldest first.
+Runs = dict[int, list[Run]]
+
+KEY_BUCKETS = 16
+
+_ROWS, _RECEIPTS = "rows", "receipts"
+_PARTITION = "partition_no"
+_MANIFEST = "_runs.json"
+
+
+def by_month(column: str) -> Column:
+    """A partition number for a date or timestamp, the same as :func:`month_no` gives."""
+    return F.coalesce(12 * F.year(column) + F.month(column), F.lit(0))
+
+
+def month_no(day: date) -> int:
+    return 12 * day.year + day.month
+
+
+def by_bucket(column: str) -> Column:
+    """A partition number for a key that has no date."""
+    return F.pmod(F.hash(column), F.lit(KEY_BUCKETS))
+
+
+def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
+    """The partitions that rows fall into. Their number is bounded by the calendar or by the buckets."""
+    return [number for (number,) in rows.select(partition).distinct().collect()]
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,17 +67,16 @@ class AppendTable:
         self._key = list(key)
         self._partition = partition
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
+        """All rows, or only those of the given partitions."""
         if not self._location.exists():
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._location.path).select(self._schema.names)
+        rows = self._spark.read.schema(self._schema).parquet(self._location.path).select(self._schema.names)
+        return rows if partitions is None else rows.where(F.col(self._partition).isin(*partitions))
 
     def without_stored(self, rows: DataFrame, partitions: Sequence | None = None) -> DataFrame:
         """The rows whose key is new. Only the given partitions are searched, and only for keys."""
-        stored = self.read()
-        if partitions is not None:
-            stored = stored.where(F.col(self._partition).isin(*partitions))
-        return rows.join(stored.select(self._key), self._key, "left_anti")
+        return rows.join(self.read(partitions).select(self._key), self._key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that :meth:`without_stored` has let through."""
@@ -55,19 +86,38 @@ class AppendTable:
         writer.parquet(self._location.path, mode="append", partitionBy=self._partition)
 
 
+class LoadLog:
+    """A table to which each load adds one committed folder. Nothing is ever rewritten."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._versions = VersionedFolder(spark, path)
+        self._schema = StructType.fromDDL(schema)
+
+    def has_load(self, load_id: str) -> bool:
+        return self._versions.newest(load_id) is not None
+
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        with self._versions.commit(load_id) as path:
+            _conformed(rows, self._schema).write.parquet(path)
+
+    def read(self) -> DataFrame:
+        return _scan(self._spark, list(map(self._versions.path_of, self._versions.newest_first())), self._schema)
+
+
 class MergeTable:
     """A table whose content is ``combine`` applied to the rows of all its loads.
 
     ``combine`` must give the same result however its input was grouped and combined before. Then a
-    load costs only its own size: it is committed beside the table instead of rewriting it. Readers
-    combine what is there, and every ``max_pending`` loads the table is rewritten in merged form.
+    load costs only its own size: it is committed beside the table, and readers combine what is there.
+    Rows that combine must have the same ``partition`` number. Reads can be limited to some partitions,
+    and a partition is compacted by itself once it has more than ``max_pending`` runs. A run is rewritten
+    only when the newer ones together are as large, so no row is rewritten more than logarithmically often.
 
     Where a rule counts rows, merging the same input twice would be wrong. Such a table declares a
     ``receipt_schema`` and commits, with each load, the ids of the inputs that it covers.
     """
 
-    _COMPACTED = "compacted"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -75,95 +125,135 @@ class MergeTable:
         schema: str,
         combine: Step,
         receipt_schema: str | None = None,
-        max_pending: int = 32,
+        max_pending: int = 16,
+        partition: Column | None = None,
     ):
         self._spark = spark
         self._versions = VersionedFolder(spark, path)
-        self._schemas = {"rows": StructType.fromDDL(schema)}
+        self._path = path
+        self._schemas = {_ROWS: StructType.fromDDL(schema)}
         if receipt_schema:
-            self._schemas["receipts"] = StructType.fromDDL(receipt_schema)
+            self._schemas[_RECEIPTS] = StructType.fromDDL(receipt_schema)
         self._combine = combine
         self._max_pending = max_pending
+        self._partition = F.lit(0) if partition is None else partition
 
     def has_load(self, load_id: str) -> bool:
         return self._versions.newest(load_id) is not None
 
     def merge(self, rows: DataFrame, load_id: str, receipts: DataFrame | None = None) -> None:
         """Add a load. It becomes visible whole or not at all."""
-        self._add(load_id, rows=self._combine(rows), receipts=receipts)
+        self._add(self._combine(rows), load_id, receipts)
 
-    def read(self, narrow: Step | None = None) -> DataFrame:
-        """The merged rows. ``narrow`` picks whole keys beforehand, so that the others cost no shuffle."""
-        live = self._live()
-        rows = self._scan(live, "rows")
-        rows = narrow(rows) if narrow else rows
-        return (self._combine(rows) if len(live) > 1 else rows).select(self._schemas["rows"].names)
+    def read(self, narrow: Step | None = None, partitions: Container[int] | None = None) -> DataFrame:
+        """The merged rows of all or some partitions. ``narrow`` picks whole keys, so that others cost no shuffle."""
+        runs = {no: its for no, its in self._manifest()[_ROWS].items() if partitions is None or no in partitions}
+        rows = narrow(self._scan(_ROWS, runs)) if narrow else self._scan(_ROWS, runs)
+        is_merged = all(len(its) == 1 for its in runs.values())
+        return (rows if is_merged else self._combine(rows)).select(self._schemas[_ROWS].names)
 
     def receipts(self) -> DataFrame:
-        return self._scan(self._live(), "receipts")
+        return self._scan(_RECEIPTS, self._manifest()[_RECEIPTS])
 
     def compact(self) -> None:
-        """Rewrite the table in merged form, after which reading it is a plain scan."""
-        live = self._live()
-        if len(live) > 1:
-            parts = {part: self._scan(live, part) for part in self._schemas}
-            self._commit(self._COMPACTED, **{**parts, "rows": self._combine(parts["rows"])})
-
-    def _add(self, load_id: str, **parts: DataFrame | None) -> None:
-        self._commit(load_id, **parts)
-        if len(self._live()) > self._max_pending:
-            self.compact()
-
-    def _commit(self, label: str, **parts: DataFrame | None) -> None:
+        """Merge the partitions that loads have added to, after which reading the table is a plain scan."""
+        self._rewrite(lambda part, _, runs: runs if part == _ROWS and len(runs) > 1 else [])
+
+    def retain(self, kept: Step, partitions: Container[int]) -> None:
+        """Rewrite the given partitions with only the merged rows that ``kept`` picks."""
+        self._rewrite(lambda part, number, runs: runs if part == _ROWS and number in partitions else [], kept)
+
+    def _add(self, rows: DataFrame, load_id: str, receipts: DataFrame | None = None) -> None:
+        self._commit(load_id, self._manifest(), {_ROWS: rows} | ({} if receipts is None else {_RECEIPTS: receipts}))
+        self._rewrite(lambda _, __, runs: _newest_tier(runs) if len(runs) > self._max_pending else [])
+
+    def _rewrite(self, choose: Callable[[str, int, list[Run]], list[Run]], kept: Step = lambda rows: rows) -> None:
+        """In each partition, replace the newest runs that ``choose`` picks by a single one."""
+        manifest, parts = self._manifest(), {}
+        for part, runs in manifest.items():
+            chosen = {number: choose(part, number, its) for number, its in runs.items()}
+            if any(chosen.values()):
+                rows = self._scan(part, chosen)
+                parts[part] = kept(self._combine(rows)) if part == _ROWS else rows
+                left = {number: its[: len(its) - len(chosen[number])] for number, its in runs.items()}
+                manifest[part] = {number: its for number, its in left.items() if its}
+        if parts:
+            self._commit("compacted", manifest, parts)
+
+    def _commit(self, label: str, manifest: dict[str, Runs], parts: dict[str, DataFrame]) -> None:
         with self._versions.commit(label) as path:
-            for part, schema in self._schemas.items():
-                columns = [F.col(column.name).cast(column.dataType) for column in schema]
-                parts[part].select(columns).write.parquet(f"{path}/{part}")
-
-    def _live(self) -> list[Version]:
-        """The last compacted version and the loads since."""
-        live = []
-        for version in self._versions.newest_first():
-            live.append(version)
-            if version.label == self._COMPACTED:
-                break
-        return live
-
-    def _scan(self, versions: list[Version], part: str) -> DataFrame:
-        if not versions:
-            return empty_table(self._spark, self._schemas[part])
-        paths = [f"{self._versions.path_of(version)}/{part}" for version in versions]
-        return self._spark.read.schema(self._schemas[part]).parquet(*paths)
+            version = Location(self._spark, path)
+            for part, rows in parts.items():
+                partition = self._partition if part == _ROWS else F.lit(0)
+                numbered = _conformed(rows, self._schemas[part]).withColumn(_PARTITION, partition)
+                numbered.write.partitionBy(_PARTITION).parquet(f"{path}/{part}")
+                for name in (version / part).children():
+                    if name.startswith(f"{_PARTITION}="):
+                        run = path.rpartition("/")[2], (version / f"{part}/{name}").total_size()
+                        manifest[part].setdefault(int(name.partition("=")[2]), []).append(run)
+            (version / _MANIFEST).write_text(json.dumps({part: list(runs.items()) for part, runs in manifest.items()}))
+
+    def _manifest(self) -> dict[str, Runs]:
+        """What the table consists of, as its newest commit has recorded it."""
+        newest = self._versions.newest()
+        file = newest and Location(self._spark, f"{self._versions.path_of(newest)}/{_MANIFEST}")
+        recorded = json.loads(file.read_text()) if file else {}
+        return {part: dict(recorded.get(part, ())) for part in self._schemas}
+
+    def _scan(self, part: str, runs: Runs) -> DataFrame:
+        paths = [f"{self._path}/{name}/{part}/{_PARTITION}={no}" for no, its in runs.items() for name, _ in its]
+        return _scan(self._spark, paths, self._schemas[part])
 
 
 class KeyedTable(MergeTable):
-    """A table with one row per key, in which the load committed last has the last word."""
+    """A table with one row per key, in which the load committed last has the last word.
+
+    Any ``partition`` number must follow from the key alone.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, _deleted boolean, _load bigint", self._last_change)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: Column | None = None
+    ):
+        with_changes = f"{schema}, _deleted boolean, _load bigint"
+        super().__init__(spark, path, with_changes, self._last_change, partition=partition)
         self._key = list(key)
 
     def _last_change(self, changes: DataFrame) -> DataFrame:
         others = F.struct(*(name for name in changes.columns if name not in self._key))
         return changes.groupBy(self._key).agg(F.max_by(others, "_load").alias("last")).select(*self._key, "last.*")
 
-    def read(self, narrow: Step | None = None) -> DataFrame:
-        return super().read(narrow).where(~F.col("_deleted")).drop("_deleted", "_load")
+    def read(self, narrow: Step | None = None, partitions: Container[int] | None = None) -> DataFrame:
+        return super().read(narrow, partitions).where(~F.col("_deleted")).drop("_deleted", "_load")
 
     def upsert(self, rows: DataFrame, load_id: str) -> None:
         """Insert or replace rows, which must be unique in the key."""
         self._apply(rows.withColumn("_deleted", F.lit(False)), load_id)
 
-    def replace(self, rows: DataFrame, scope: Step, load_id: str) -> None:
-        """Make ``rows`` the content of the part of the table that ``scope`` picks.
+    def replace(self, rows: DataFrame, scope: Step, load_id: str, partitions: Container[int] | None = None) -> None:
+        """Make ``rows`` the content of the part of the table that ``scope`` picks, which lies in ``partitions``.
 
         Only the difference is written: new and changed rows, and deletions for those that went.
         """
-        values = F.struct(*(name for name in self.read().columns if name not in self._key))
+        current = self.read(scope, partitions)
+        values = F.struct(*(name for name in current.columns if name not in self._key))
         wanted = rows.select(*self._key, values.alias("wanted"))
-        stored = self.read(scope).select(*self._key, values.alias("stored"))
+        stored = current.select(*self._key, values.alias("stored"))
         changes = wanted.join(stored, self._key, "full").where(~F.col("wanted").eqNullSafe(F.col("stored")))
         self._apply(changes.select(*self._key, "wanted.*", F.isnull("wanted").alias("_deleted")), load_id)
 
     def _apply(self, changes: DataFrame, load_id: str) -> None:
-        self._add(load_id, rows=changes.withColumn("_load", F.lit(self._versions.next_number())))
+        self._add(changes.withColumn("_load", F.lit(self._versions.next_number())), load_id)
+
+
+def _newest_tier(runs: list[Run]) -> list[Run]:
+    """The runs from the oldest that the newer ones together outweigh; at least the last two."""
+    sizes = [size for _, size in runs]
+    return runs[next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2) :]
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select([F.col(column.name).cast(column.dataType) for column in schema])
+
+
+def _scan(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)

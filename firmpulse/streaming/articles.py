@@ -10,7 +10,7 @@ from firmpulse.functions.dates import floor_to_hours, hours, seconds_between
 from firmpulse.functions.numbers import exact_ratio
 from firmpulse.plans.news.mentions import TEXT_FIELDS, name_index
 from firmpulse.plans.news.search import NewsSearch, eligible_articles, first_pages
-from firmpulse.sources.stored_tables import MergeTable, Step
+from firmpulse.sources.stored_tables import MergeTable, Step, by_month
 from firmpulse.streaming.deliveries import first_deliveries
 from firmpulse.streaming.job import StreamJob, file_sink, table_sink
 
@@ -75,6 +75,7 @@ def mention_windows(articles: DataFrame, aliases: DataFrame, folder: str, max_di
         """company_name string, window_start timestamp_ntz,
            n_articles bigint, n_scored bigint, sentiment_sum decimal(18,3)""",
         _add_up_windows,
+        partition=by_month("window_start"),
     )
     is_on_time = F.coalesce(seconds_between("published_at", "ingested_at") <= MAX_DELAY_HOURS * 3600, F.lit(False))
     set_aside = first_deliveries(articles.where(~is_on_time), ["article_id"], _horizon(max_disorder))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firmpulse.sources.scratch import materialize, scratch_block
-from firmpulse.sources.stored_tables import MergeTable
+from firmpulse.sources.stored_tables import LoadLog, MergeTable
 
 # Takes a batch and an id for it that stays the same when the batch is replayed after a stop.
 BatchStep = Callable[[DataFrame, str], None]
@@ -45,7 +45,7 @@ def file_sink(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def table_sink(stream: DataFrame, table: MergeTable, step: BatchStep) -> DataStreamWriter:
+def table_sink(stream: DataFrame, table: MergeTable | LoadLog, step: BatchStep) -> DataStreamWriter:
     """Run ``step`` on every batch that has not reached ``table`` yet.
 
     The step works in the session that defined the stream, where adaptive execution is not switched off.

@@ -1,9 +1,12 @@
 """Streams of price bars, in which any day may arrive late or be restated.
 
 A batch first goes into a stored table of the newest bars. Then only the results that it can have
-changed are worked out again from that table, and the difference is written.
+changed are worked out again from that table, and the difference is written. All tables are
+partitioned by the month of the trading day, and a batch reads only the months that it needs.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from firmpulse.plans.impact.alignment import per_symbol
 from firmpulse.plans.news.mentions import TEXT_FIELDS, name_index
 from firmpulse.plans.prices.bars import bar_versions, by_day, newest_versions
 from firmpulse.sources.scratch import materialize
-from firmpulse.sources.stored_tables import KeyedTable, MergeTable, Step
+from firmpulse.sources.stored_tables import KeyedTable, MergeTable, Step, by_month, month_no, partitions_of
 from firmpulse.streaming.job import StreamJob, table_sink
 
 ALERT_PERCENT = 5
@@ -28,7 +31,7 @@ _WATCH_SCHEMA = """
 
 def _newest_bars(spark: SparkSession, folder: str) -> MergeTable:
     schema = "symbol string, trade_date date, price decimal(18,4), fetched_at timestamp_ntz, bar_id bigint"
-    return MergeTable(spark, f"{folder}/bars", schema, newest_versions)
+    return MergeTable(spark, f"{folder}/bars", schema, newest_versions, partition=by_month("trade_date"))
 
 
 def large_moves(bars: DataFrame, percent: int) -> DataFrame:
@@ -56,13 +59,18 @@ def price_alerts(daily_bars: DataFrame, folder: str, percent: int = ALERT_PERCEN
         f"{folder}/alerts",
         "symbol string, trade_date date, price double, previous_date date, previous_price double, daily_return double",
         key=_DAY,
+        partition=by_month("trade_date"),
     )
+    first_days = MergeTable(daily_bars.sparkSession, f"{folder}/first_days", "symbol string, since date", _earliest)
 
     def update(batch: DataFrame, load_id: str) -> None:
         bars.merge(batch, load_id)
-        changes = materialize(batch.groupBy("symbol").agg(F.min("trade_date").alias("since")))
+        changes = materialize(_earliest(batch.withColumnRenamed("trade_date", "since")))
+        first_days.merge(changes, load_id)
+        since = changes.agg(F.min("since")).first()[0] or date.max
         affected = _picking(changes, F.col("trade_date") >= F.col("since"))
-        alerts.replace(affected(large_moves(_bars_to_compare(bars, changes), percent)), affected, load_id)
+        moves = large_moves(_bars_to_compare(bars, changes, since, first_days.read()), percent)
+        alerts.replace(affected(moves), affected, load_id, _months(since, 0, date.max))
 
     versions = bar_versions(daily_bars).drop("volume")
     return StreamJob(folder, {"alerts": table_sink(versions, alerts, update)}, alerts.read)
@@ -73,15 +81,31 @@ def _picking(symbols: DataFrame, condition: Column) -> Step:
     return lambda rows: rows.join(symbols, "symbol").where(condition).select(rows.columns)
 
 
-def _bars_to_compare(bars: MergeTable, changes: DataFrame) -> DataFrame:
-    """Each changed symbol's priced bars ``since`` its first change, and at least the one before.
+def _earliest(days: DataFrame) -> DataFrame:
+    return days.groupBy("symbol").agg(F.min("since").alias("since"))
+
+
+def _months(first: date, days_before: int, last: date) -> range:
+    return range(month_no(date.fromordinal(max(1, first.toordinal() - days_before))), month_no(last) + 1)
+
+
+def _bars_to_compare(bars: MergeTable, changes: DataFrame, since: date, first_days: DataFrame) -> DataFrame:
+    """Each changed symbol's priced bars from its first change on, and at least the one before.
 
-    That one nearly always lies within a few days. Only for the other symbols is the whole history merged.
+    That one nearly always lies within a few days. For the other symbols, unless they have no older
+    bars at all, the search goes back in growing steps.
     """
-    age = F.datediff("since", "trade_date")
-    recent = materialize(bars.read(_picking(changes, age <= _USUAL_GAP_DAYS)).where(F.col("price") > 0))
-    lacking_previous = materialize(changes.join(_picking(changes, age > 0)(recent), "symbol", "left_anti"))
-    return recent.union(bars.read(_picking(lacking_previous, age > _USUAL_GAP_DAYS)).where(F.col("price") > 0))
+    age, reach, is_priced = F.datediff("since", "trade_date"), _USUAL_GAP_DAYS, F.col("price") > 0
+    found = materialize(bars.read(_picking(changes, age <= reach), _months(since, reach, date.max)).where(is_priced))
+    lacking = changes.join(first_days.withColumnRenamed("since", "first_day"), "symbol")
+    while True:
+        lacking = lacking.where(F.datediff("since", "first_day") > reach)
+        lacking = materialize(lacking.join(_picking(changes, age > 0)(found), "symbol", "left_anti"))
+        first, last = lacking.agg(F.min("since"), F.max("since")).first()
+        if first is None:
+            return found
+        older = bars.read(_picking(lacking, age.between(reach + 1, 8 * reach)), _months(first, 8 * reach, last))
+        found, reach = found.union(materialize(older.where(is_priced))), 8 * reach
 
 
 def bad_news_quotes(
@@ -97,10 +121,10 @@ def bad_news_quotes(
     candidates = index.candidates(bad, TEXT_FIELDS, ["article_id", "pub_date", "sentiment"])
     versions = bar_versions(daily_bars).drop("volume")
 
-    bars = _newest_bars(spark, folder)
-    watches = MergeTable(spark, f"{folder}/watched_days", _WATCH_SCHEMA, DataFrame.distinct)
+    bars, month = _newest_bars(spark, folder), by_month("trade_date")
+    watches = MergeTable(spark, f"{folder}/watched_days", _WATCH_SCHEMA, DataFrame.distinct, partition=month)
     pairs = KeyedTable(
-        spark, f"{folder}/pairs", f"{_WATCH_SCHEMA}, price double", ["company_name", "article_id", *_DAY]
+        spark, f"{folder}/pairs", f"{_WATCH_SCHEMA}, price double", ["company_name", "article_id", *_DAY], month
     )
 
     def update(batch: DataFrame, load_id: str) -> None:
@@ -109,15 +133,16 @@ def bad_news_quotes(
         new_watches = materialize(_watched_days(hits, tracked))
         bars.merge(new_bars, load_id)
         watches.merge(new_watches, load_id)
-        changed_days = new_bars.select(_DAY).union(new_watches.select(_DAY)).distinct()
-        waiting = materialize(watches.read(lambda rows: lookup_join(rows, changed_days, _DAY)))
+        changed_days = materialize(new_bars.select(_DAY).union(new_watches.select(_DAY)).distinct())
+        months = partitions_of(changed_days, month)
+        waiting = materialize(watches.read(lambda rows: join_stored(rows, changed_days, _DAY), months))
         days = materialize(waiting.select(_DAY).distinct())
 
         def touched(rows: DataFrame) -> DataFrame:
             return join_stored(rows, days, _DAY)
 
-        prices = bars.read(touched).where(F.col("price") > 0).select(*_DAY, F.col("price").cast("double"))
-        pairs.replace(lookup_join(waiting, prices, _DAY), touched, load_id)
+        prices = bars.read(touched, months).where(F.col("price") > 0).select(*_DAY, F.col("price").cast("double"))
+        pairs.replace(lookup_join(waiting, prices, _DAY), touched, load_id, months)
 
     both = candidates.unionByName(versions, allowMissingColumns=True)
     return StreamJob(folder, {"pairs": table_sink(both, pairs, update)}, pairs.read)

@@ -22,7 +22,7 @@ from firmpulse.plans.ingest.symbols import SYMBOL_SEARCH, read_matches, symbol_c
 from firmpulse.plans.news.search import without_blocked
 from firmpulse.sources.csv_files import SYMBOLS_FILE
 from firmpulse.sources.scratch import materialize
-from firmpulse.sources.stored_tables import KeyedTable, MergeTable
+from firmpulse.sources.stored_tables import KeyedTable, LoadLog, MergeTable, by_month
 from firmpulse.sources.tables import RESPONSE_SCHEMA
 from firmpulse.streaming.deliveries import first_deliveries
 from firmpulse.streaming.job import StreamJob, file_sink, table_sink
@@ -39,11 +39,11 @@ def symbol_feed(responses: DataFrame, companies: DataFrame, folder: str) -> Stre
     wanted = companies.where(is_usable("company_name")).withColumn("request_key", F.col("company_name"))
     wanted = materialize(wanted)
     schema = "response_id bigint, match_no int, " + ", ".join(f"{name} string" for name in SYMBOLS_FILE.columns)
-    feed = MergeTable(responses.sparkSession, f"{folder}/matches", schema, combine=lambda rows: rows)
+    feed = LoadLog(responses.sparkSession, f"{folder}/matches", schema)
 
     def append(batch: DataFrame, load_id: str) -> None:
         rows = join_stored(batch, wanted, ["request_key"])
-        feed.merge(rows.select("response_id", "match_no", *symbol_columns()), load_id)
+        feed.append(rows.select("response_id", "match_no", *symbol_columns()), load_id)
 
     matches = first_deliveries(flatten(read_matches(responses)), ["response_id", "match_no"])
     return StreamJob(folder, {"matches": table_sink(matches, feed, append)}, feed.read)
@@ -76,6 +76,7 @@ def current_quotes(responses: DataFrame, folder: str) -> StreamJob:
         f"""symbol string, trade_date date, price {PRICE_TYPE}, volume bigint,
             response_id bigint, fetched_at timestamp_ntz""",
         partial(latest, keys=["symbol", "trade_date"], order=RESPONSE_ORDER),
+        partition=by_month("trade_date"),
     )
     is_faulty = F.col("status").isin(FAILED, MALFORMED)
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.sources.csv_files import COMPANY_LIST, QUOTES_FILE, read_csv
@@ -192,3 +193,11 @@ def test_credentials_in_an_error_are_not_stored(spark):
     error = fetch(table(spark, "kind string, request_key string", [("quotes", "A")]), transport, 1).first().fetch_error
     assert "hush" not in error
     assert "host.example/?symbol=A" in error
+
+
+def test_a_large_old_run_is_not_rewritten_for_small_loads(spark, tmp_path):
+    numbers = MergeTable(spark, str(tmp_path), "id bigint", DataFrame.distinct, max_pending=2)
+    for number, size in enumerate([50_000, 3, 4, 5]):
+        numbers.merge(spark.range(-number, size), f"load-{number}")
+    assert numbers.read().count() == 50_003
+    assert spark.read.parquet(f"{tmp_path}/*-compacted/rows/*").count() == 6 + 8

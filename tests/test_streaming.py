@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmpulse.catalog import all_queries
+from firmpulse.sources.stored_tables import month_no
 from firmpulse.statements import statement, statement_names
 from firmpulse.streaming import queries
 from firmpulse.streaming.responses import quote_quarantine
@@ -96,3 +97,35 @@ def test_windows_with_a_watermark_set_late_articles_aside_and_count_copies_once(
 
     assert_same_rows(windows, [("Acme", later(-hours), 2, None) for hours in (0, 6, 12, 18)])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/output/mention_windows/set_aside").select("article_id"), [(2,)])
+
+
+@pytest.mark.parametrize("name", ["stream_price_alerts", "stream_bad_news_with_quotes", "upsert_quote_history"])
+def test_one_more_day_neither_reads_nor_rewrites_the_earlier_months(spark, tmp_path, name):
+    year = [bar("ACM", number, 100 + 10 * (number % 2)) for number in range(-345, 20)]
+    lists = {"company_aliases": [("Acme",)], "tracked_symbols": [("1", "Acme", "Acme", "ACM")]}
+    news = [article(number, "Acme", later(24 * number), sentiment="-0.9") for number in (-200, 19)]
+    folders = write_tables(tmp_path, daily_bars=year, articles=news, **lists), f"{tmp_path}/output"
+    all_queries()[name](spark, *folders)
+
+    def earlier_months():
+        files = tmp_path.glob("output/**/rows/partition_no=2*/*.parquet")
+        return {file: file.read_bytes() for file in files if file.parent.name != f"partition_no={month_no(day(20))}"}
+
+    # The files are damaged on purpose, so that reading one would fail the job.
+    stored = earlier_months()
+    for file, content in stored.items():
+        file.write_bytes(bytes(len(content)))
+    deliver(tmp_path, "daily_bars", [bar("ACM", 20, 300), bar("NEW", 20, 1)])
+    result = all_queries()[name](spark, *folders)
+
+    assert len(stored) >= 11 and earlier_months().keys() == stored.keys()
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert_matches_sql(result, statement(name), tmp_path)
+
+
+def test_the_bar_before_a_long_halt_is_found(spark, tmp_path):
+    folders = write_tables(tmp_path, daily_bars=[bar("ACM", -300, 50), bar("ACM", -40, 0)]), f"{tmp_path}/output"
+    queries.stream_price_alerts(spark, *folders)
+    deliver(tmp_path, "daily_bars", [bar("ACM", 0, 100)])
+    assert_same_rows(queries.stream_price_alerts(spark, *folders), [("ACM", day(0), 100.0, day(-300), 50.0, 1.0)])
