@@ -8,7 +8,7 @@ WITH sightings AS (
 )
 SELECT company_name, url,
        min(fetched_at) OVER pair AS first_seen, fetched_at AS last_seen, count(*) OVER pair AS n_loads,
-       article ->> '$.title' AS title, try_cast(article ->> '$.sentiment' AS DOUBLE) AS sentiment,
+       article ->> '$.title' AS title, try_cast((article -> '$.sentiment')::VARCHAR AS DOUBLE) AS sentiment,
        article ->> '$.shares' AS shares
 FROM sightings
 WINDOW pair AS (PARTITION BY company_name, url)

@@ -27,7 +27,7 @@ def audit_results(
             F.col("company_name").alias("asked_for"),
             "result_no",
             *TEXT_FIELDS,
-            F.col("source.uri").alias("source_uri"),
+            "source_uri",
             F.col("lang").isin(*languages).alias("in_language"),
             age.between(0, days).alias("in_span"),
         )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.functions.columns import ColumnOrName
+from firmpulse.functions.json_text import as_written, was_number
 from firmpulse.functions.text import or_empty, scrub
 from firmpulse.plans.ingest.responses import PayloadLayout, as_reading, parse_payloads
 from firmpulse.sources.csv_files import NEWS_FILE
@@ -22,9 +23,10 @@ ARTICLE_SEARCH = PayloadLayout(
             title: string,
             ranking: struct<importanceRank: string>,
             location: struct<country: struct<label: struct<eng: string>>>>>""",
-    verbatim_numbers=("sentiment", "wgt", "importanceRank"),
+    marks_numbers=True,
 )
 
+_OWN_FIELDS = ("title", "lang", "url", "date", "time", "dateTime", "image", "sentiment", "shares", "wgt")
 _NAME_COLUMN, *_ARTICLE_COLUMNS = NEWS_FILE.columns
 
 
@@ -42,10 +44,9 @@ def read_articles(responses: DataFrame) -> DataFrame:
     """Readings whose rows are the cells of each article. Bodies are not kept."""
 
     def cells(article: Column) -> Column:
-        own = ("title", "lang", "url", "date", "time", "dateTime", "image", "sentiment", "shares", "wgt")
         source = article["source"]
         of_source = source["title"], source["ranking"]["importanceRank"], source["location"]["country"]["label"]["eng"]
-        return F.struct(*article_cells([*(article[name] for name in own), *of_source]))
+        return F.struct(*article_cells(map(as_written, [*(article[name] for name in _OWN_FIELDS), *of_source])))
 
     parsed = parse_payloads(responses, ARTICLE_SEARCH)
     return as_reading(parsed, F.transform("content", cells), F.array_size("content"), is_cut=F.lit(False))
@@ -57,4 +58,7 @@ def delivered_articles(responses: DataFrame) -> DataFrame:
     results = parse_payloads(responses, ARTICLE_SEARCH).select(
         *delivery, F.posexplode_outer("content").alias("result_no", "article")
     )
-    return results.where(F.isnotnull("result_no")).select("*", "article.*").drop("article")
+    shown = (*_OWN_FIELDS, "body", "source.uri")
+    fields = {name.replace(".", "_"): as_written(F.col(f"article.{name}")) for name in shown}
+    fields["sentiment_is_number"] = was_number(F.col("article.sentiment"))
+    return results.where(F.isnotnull("result_no")).withColumns(fields).drop("article")

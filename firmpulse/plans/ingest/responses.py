@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmpulse.functions.json_text import in_envelope, mark_numbers, open_envelope, whole_document
 from firmpulse.functions.text import is_usable
 from firmpulse.operators.partitions import evaluate_once
 from firmpulse.operators.ranking import latest
@@ -20,22 +21,19 @@ from firmpulse.operators.ranking import latest
 FAILED, MALFORMED, EMPTY, OK = "failed", "malformed", "empty", "ok"
 RESPONSE_ORDER = ("fetched_at", "response_id")
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-
 
 @dataclass(frozen=True)
 class PayloadLayout:
     """Where a payload keeps its entries and what one entry looks like.
 
-    The entries form an array or, if ``keyed``, an object. Spark rewrites a number that it reads as
-    text (``0.0001`` becomes ``1.0E-4``), unless its field is named in ``verbatim_numbers``.
+    The entries form an array or, if ``keyed``, an object. With ``marks_numbers``, their values must
+    go through :func:`firmpulse.functions.json_text.as_written`, and numbers then keep their spelling.
     """
 
     path: tuple[str, ...]
     entry: str
     keyed: bool = False
-    verbatim_numbers: tuple[str, ...] = ()
+    marks_numbers: bool = False
 
     def schema(self, entry: str) -> str:
         schema = f"map<string, {entry}>" if self.keyed else f"array<{entry}>"
@@ -63,10 +61,6 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def _unwrap(envelope: Column, document_schema: str) -> Column:
-    return F.from_json(envelope, f"document {document_schema}, closed boolean, unparsed string", _JSON_OPTIONS)
-
-
 def parse_payloads(responses: DataFrame, layout: PayloadLayout) -> DataFrame:
     """Replace the payload by ``is_object`` and ``content``: its entries in document order, or null.
 
@@ -74,25 +68,19 @@ def parse_payloads(responses: DataFrame, layout: PayloadLayout) -> DataFrame:
     entry, so that an entry of the wrong type empties only itself.
     """
     payload = F.when(F.isnull("fetch_error"), F.col("payload"))
-    if layout.verbatim_numbers:
-        field_name = "|".join(layout.verbatim_numbers)
-        payload = F.regexp_replace(payload, rf'("(?:{field_name})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
-    # Spark ignores whatever follows a complete value. Inside an envelope, that is an error.
-    envelope = F.concat(F.lit('{"document":'), payload, F.lit(',"closed":true}'))
-    parsed = evaluate_once(responses, "_parsed", _unwrap(envelope, layout.schema(layout.entry)))
-
-    def is_whole(unwrapped: Column) -> Column:
-        return unwrapped["closed"] & unwrapped["document"].isNotNull() & unwrapped["unparsed"].isNull()
-
-    misfit = F.col("_parsed.unparsed")
-    raw_entries = layout.entries(_unwrap(misfit, layout.schema("string"))["document"])
+    envelope = in_envelope(mark_numbers(payload) if layout.marks_numbers else payload)
+    parsed = evaluate_once(responses, "_parsed", open_envelope(envelope, layout.schema(layout.entry)))
+
+    opened, misfit = F.col("_parsed"), F.col("_parsed.unparsed")
+    raw_entries = layout.entries(open_envelope(misfit, layout.schema("string"))["members"]["document"])
     if layout.keyed:
         one_by_one = F.transform_values(raw_entries, lambda _, entry: F.from_json(entry, layout.entry))
     else:
         one_by_one = F.transform(raw_entries, lambda entry: F.from_json(entry, layout.entry))
 
-    is_object = F.coalesce(is_whole(F.col("_parsed")) | is_whole(_unwrap(misfit, "struct<_: string>")), F.lit(False))
-    content = F.when(misfit.isNull(), layout.entries(F.col("_parsed.document"))).otherwise(one_by_one)
+    as_any_object = open_envelope(misfit, "struct<_: string>")
+    is_object = whole_document(opened).isNotNull() | whole_document(as_any_object).isNotNull()
+    content = F.when(misfit.isNull(), layout.entries(opened["members"]["document"])).otherwise(one_by_one)
     content = F.when(F.col("is_object"), F.map_entries(content) if layout.keyed else content)
     return evaluate_once(parsed.withColumn("is_object", is_object), "content", content).drop("_parsed", "payload")
 

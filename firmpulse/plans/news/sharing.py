@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.functions.arrays import last_per_key
+from firmpulse.functions.json_text import in_envelope, open_envelope, whole_document
 from firmpulse.functions.numbers import whole_number
 from firmpulse.operators.partitions import evaluate_once
 from firmpulse.operators.ranking import top_k
@@ -18,8 +19,9 @@ def with_share_totals(articles: DataFrame) -> DataFrame:
         count = whole_number(F.to_json(member["value"]))
         return F.struct((-count).alias("negated"), member["key"].alias("network"))
 
-    members = F.map_entries(F.from_json("shares", "map<string, variant>", {"allowSingleQuotes": "false"}))
-    parsed = evaluate_once(articles, "_tallies", F.transform(members, tally))
+    opened = evaluate_once(articles, "_opened", open_envelope(in_envelope(F.col("shares")), "map<string, variant>"))
+    members = F.map_entries(whole_document(F.col("_opened")))
+    parsed = evaluate_once(opened, "_tallies", F.transform(members, tally)).drop("_opened")
     tallies = F.filter(last_per_key(F.col("_tallies"), "network"), lambda entry: entry["negated"].isNotNull())
     total = F.aggregate(tallies, F.lit(0).cast("bigint"), lambda so_far, entry: so_far - entry["negated"])
     return parsed.withColumns({"total_shares": total, "top_network": F.array_min(tallies)["network"]}).drop("_tallies")

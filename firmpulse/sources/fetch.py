@@ -27,8 +27,13 @@ _RESPONSES_IN_MEMORY = 200
 
 # HTTP clients like to quote the failed address, credentials and all, in their error text.
 _CREDENTIAL = re.compile(
-    r"""((?:api[_-]?key|token|secret|password)["']?\s*[=:]\s*["']?|bearer\s+|://(?=[^\s/@]+@))[^\s&"'@]+""",
-    re.IGNORECASE,
+    r"""(
+        (?:api[_-]?key|secret|password) ["']? \s* [=:] \s* ["']?
+        | (?: token= | -token:\s* | token["']\s*:\s* ) ["']?   # a parameter, header or member, not the plain word
+        | (?: bearer | authorization["']?:\s*["']?(?:token|basic) ) \s+
+        | ://(?=[^\s/@]+@)
+    )[^\s&"'@]+""",
+    re.IGNORECASE | re.VERBOSE,
 )
 
 

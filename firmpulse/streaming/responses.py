@@ -51,7 +51,7 @@ def symbol_feed(responses: DataFrame, companies: DataFrame, folder: str) -> Stre
 
 def article_feed(responses: DataFrame, blacklist: DataFrame, folder: str) -> StreamJob:
     """Append each company's article the first time a wanted source's url is delivered for it."""
-    delivered = delivered_articles(responses).where(F.col("url") != "").withColumn("source_uri", F.col("source.uri"))
+    delivered = delivered_articles(responses).where(F.col("url") != "")
     announcements = without_blocked(delivered, blacklist).select("company_name", "url", "response_id", "title")
     writer = file_sink(first_deliveries(announcements, ["company_name", "url"]), f"{folder}/articles")
     reader = responses.sparkSession.read.schema(announcements.schema)
