@@ -124,7 +124,7 @@ def serve(args: argparse.Namespace) -> str:
     """Deliver a published snapshot, or stored CSV files of its format, as JSON Lines."""
     spark, dataset = build_session(), DATASETS[args.dataset]
     if args.files:
-        rows = records(read_lines(spark, args.files), dataset.file_layout).drop("file_name")
+        rows = records(read_lines(spark, args.files, quoted_breaks=True), dataset.file_layout).drop("file_name")
     else:
         try:
             rows = Snapshot(spark, f"{args.store}/{dataset.file_name}", dataset.file_layout).read()

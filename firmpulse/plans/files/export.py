@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.functions.text import is_usable
-from firmpulse.operators.joins import lookup_join
-from firmpulse.operators.partitions import spread
+from firmpulse.operators.joins import SaltedRows, fits_broadcast
 from firmpulse.plans.ingest.quotes import quote_columns
+from firmpulse.sources.scratch import materialize
 
 
 def history_as_quotes(tracked: DataFrame, bars: DataFrame) -> DataFrame:
     """Every tracked row with every bar of its symbol, so companies that share one each get it all."""
-    listings = spread(tracked.where(is_usable("stock_symbol"))).withColumn("symbol", F.col("stock_symbol"))
-    return lookup_join(listings, bars, ["symbol"]).select(quote_columns())
+    listings = materialize(tracked.where(is_usable("stock_symbol")).withColumn("symbol", F.col("stock_symbol")))
+    if fits_broadcast(listings):
+        return bars.join(F.broadcast(listings), "symbol").select(quote_columns())
+    return SaltedRows(listings, ["symbol"]).join(bars).select(quote_columns())

@@ -15,5 +15,5 @@ split AS (
     FROM lines
     WHERE line_text <> '' OR line_no = 1
 )
-SELECT kind, file_name, line_no = 1 AS is_header, header, cells
+SELECT kind, file_name, line_no, line_no = 1 AS is_header, header, cells
 FROM split JOIN (SELECT kind, file_name, cells AS header FROM split WHERE line_no = 1) USING (kind, file_name)

@@ -6,22 +6,26 @@ from pyspark.sql import functions as F
 from firmpulse.functions.delimited import fit_cells, join_cells, split_cells
 from firmpulse.operators.joins import join_stored
 from firmpulse.plans.files.records import data_lines, file_headers
-from firmpulse.sources.line_files import publish_files
+from firmpulse.sources.line_files import UNREADABLE_NAME, publish_files, read_lines
 from firmpulse.sources.scratch import materialize
 
 
-def copy_to_lake(lines: DataFrame, lake: str, source_delimiter: str = ";", lake_delimiter: str = ",") -> None:
-    """Publish each file in ``lake`` under its own name.
+def copy_to_lake(lines: DataFrame, lake: str, source_delimiter: str = ";", lake_delimiter: str = ",") -> DataFrame:
+    """Publish each file in ``lake`` under its own name, and return the lines that the lake then holds.
 
     Cells are copied as they are, without inferring or trimming anything. Records are padded or cut
-    to the width of their header.
+    to the width of their header. The lines are read back, but for files that Spark's readers cannot open.
     """
     headers = materialize(file_headers(lines, source_delimiter))
     widths = headers.select("file_name", F.size("header").alias("width"))
     cells = fit_cells(split_cells("line_text", source_delimiter), "width")
     records = join_stored(data_lines(lines), widths, ["file_name"])
-    publish_files(
-        headers.select("file_name", join_cells("header", lake_delimiter).alias("line_text")),
-        records.select("file_name", join_cells(cells, lake_delimiter).alias("line_text")),
-        lake,
-    )
+    headers = headers.select("file_name", F.lit(True), join_cells("header", lake_delimiter).alias("line_text"))
+    records = records.select("file_name", F.lit(False), join_cells(cells, lake_delimiter).alias("line_text"))
+    refused = publish_files(headers, records, lake)
+
+    copied = read_lines(lines.sparkSession, lake).drop("line_no")
+    is_unreadable = F.col("file_name").rlike(UNREADABLE_NAME) & ~F.col("file_name").isin(refused)
+    if headers.where(is_unreadable).isEmpty():
+        return copied
+    return copied.union(headers.union(records).where(is_unreadable))

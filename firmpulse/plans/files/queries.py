@@ -20,7 +20,10 @@ from firmpulse.sources.tables import Tables
 
 
 def _lines(spark: SparkSession, data_dir: str, table: str, files: str | None) -> DataFrame:
-    return read_lines(spark, files) if files else from_numbered_lines(Tables(spark, data_dir)[table])
+    if files:
+        # Extracts have one record per line. Snapshots quote the line breaks in their cells.
+        return read_lines(spark, files, quoted_breaks=table != "extract_lines")
+    return from_numbered_lines(Tables(spark, data_dir)[table])
 
 
 def serve_quotes_json(
@@ -43,9 +46,7 @@ def serve_news_json(
 
 def lake_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None) -> DataFrame:
     """Copy each semicolon extract to the lake as one named comma file, and read the lake back."""
-    lake = output_path(spark, output_dir, "lake")
-    copy_to_lake(_lines(spark, data_dir, "extract_lines", files), lake)
-    return read_lines(spark, lake)
+    return copy_to_lake(_lines(spark, data_dir, "extract_lines", files), output_path(spark, output_dir, "lake"))
 
 
 def read_company_lists(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 A file without a header is skipped, as are empty lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return spread(lines.where(~F.col("is_header") & (F.col("line_text") != "")))
 
 
-def records(lines: DataFrame, layout: CsvLayout, complete_files_only: bool = False) -> DataFrame:
-    """``file_name`` and the layout's columns, wherever they stand. Absent cells count as empty."""
+def records(
+    lines: DataFrame, layout: CsvLayout, complete_files_only: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``file_name``, the lines' ``keep`` columns and the layout's, wherever they stand. Absent cells count as empty."""
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in layout.columns))
     files = file_headers(lines, layout.delimiter).select("file_name", places.alias("places"))
     if complete_files_only:
@@ -31,7 +35,7 @@ def records(lines: DataFrame, layout: CsvLayout, complete_files_only: bool = Fal
     rows = lookup_join(data_lines(lines), files, ["file_name"])
     rows = rows.withColumn("cells", split_cells("line_text", layout.delimiter))
     cells = (F.get("cells", F.col("places")[index]).alias(name) for index, name in enumerate(layout.columns))
-    return rows.select("file_name", *cells).select("file_name", *layout.values())
+    return rows.select("file_name", *keep, *cells).select("file_name", *keep, *layout.values())
 
 
 def incomplete_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:

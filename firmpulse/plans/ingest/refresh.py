@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmpulse.functions.numbers import whole_number
@@ -25,6 +25,18 @@ def new_run_id() -> str:
     return uuid4().hex
 
 
+def _totals(dataset: Dataset) -> list[Column]:
+    n_rows = F.coalesce(F.sum("n_rows"), F.lit(0))
+    return [
+        F.lit(dataset.name).alias("dataset"),
+        F.when(n_rows > 0, PUBLISHED).otherwise(NOT_FOUND).alias("status"),
+        F.count("*").alias("n_keys"),
+        F.count_if(F.col("n_rows") > 0).alias("n_keys_with_rows"),
+        n_rows.alias("n_rows"),
+        F.count_if(F.col("status").isin(FAILED, MALFORMED)).alias("n_faulty"),
+    ]
+
+
 @dataclass(frozen=True)
 class RefreshRun:
     """One refresh of the snapshots in ``folder``. Using a ``run_id`` again continues that run.
@@ -50,8 +62,9 @@ class RefreshRun:
     def refresh(self, dataset: Dataset, entries: DataFrame, responses: DataFrame) -> DataFrame:
         """Publish a dataset and return its rows. Without any, the previous snapshot stays."""
         rows, report = dataset.build(entries, responses)
-        self.report(dataset).overwrite(report, self.run_id)
-        totals = self.summary(dataset).first()
+        observed = Observation()
+        self.report(dataset).overwrite(report.observe(observed, *_totals(dataset)), self.run_id)
+        totals = Row(**observed.get)
         if totals.status == PUBLISHED:
             self.snapshot(dataset).overwrite(rows, self.run_id)
         is_clean = totals.status == PUBLISHED and totals.n_keys_with_rows == totals.n_keys and not totals.n_faulty
@@ -65,16 +78,7 @@ class RefreshRun:
 
     def summary(self, dataset: Dataset) -> DataFrame:
         """One row of totals from this run's report."""
-        n_rows = F.coalesce(F.sum("n_rows"), F.lit(0))
-        totals = (
-            F.lit(dataset.name).alias("dataset"),
-            F.when(n_rows > 0, PUBLISHED).otherwise(NOT_FOUND).alias("status"),
-            F.count("*").alias("n_keys"),
-            F.count_if(F.col("n_rows") > 0).alias("n_keys_with_rows"),
-            n_rows.alias("n_rows"),
-            F.count_if(F.col("status").isin(FAILED, MALFORMED)).alias("n_faulty"),
-        )
-        return self.report(dataset).read(self.run_id).agg(*totals)
+        return self.report(dataset).read(self.run_id).agg(*_totals(dataset))
 
     def refresh_all(self, tables: Tables, datasets: Iterable[Dataset] = DATASETS.values()) -> DataFrame:
         """Refresh the datasets that this run has not published yet, and summarise them all."""
@@ -82,6 +86,7 @@ class RefreshRun:
         for dataset in datasets:
             if self.snapshot(dataset).was_published_by(self.run_id):
                 log.info("%s was already published by run %s", dataset.name, self.run_id)
+                self.snapshot(dataset).expose()
             else:
                 self.refresh(dataset, tables[dataset.list_table], tables[dataset.response_table])
             summaries.append(self.summary(dataset).drop("n_faulty"))

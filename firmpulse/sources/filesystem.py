@@ -8,26 +8,26 @@ from contextlib import closing
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
 class Location:
     """A file or folder that all executors can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = _hadoop(spark, "Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    @property
-    def uri(self) -> str:
-        """The absolute, percent-encoded address, with its scheme."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
-
     def exists(self, child: str | None = None) -> bool:
         return self._fs.exists(self._path.suffix(f"/{child}") if child else self._path)
 
@@ -47,6 +47,43 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def child(self, name: str) -> "Location":
+        """Like ``/``, but safe for any name, also under a relative path."""
+        return Location(self.spark, f"{self._fs.makeQualified(self._path).toString()}/{name}")
+
+    @property
+    def can_concatenate(self) -> bool:
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def joined_parts(self) -> "Location":
+        """One file with what Spark's writers left anywhere in this folder. The store joins several, by path."""
+        listing, paths = self._fs.listFiles(self._path, True), []
+        while listing.hasNext():
+            paths.append(listing.next().getPath().toString())
+        parts = [Location(self.spark, path) for path in sorted(paths) if path.rpartition("/")[2].startswith("part-")]
+        if len(parts) == 1:
+            return parts[0]
+        # HDFS joins only files of one folder, onto one that exists.
+        sources = self.spark.sparkContext._gateway.new_array(_hadoop(self.spark, "Path"), len(parts))
+        for number, part in enumerate(parts):
+            part.move_to(beside := self / f"piece-{number}")
+            sources[number] = beside._path
+        (joined := self / "joined").touch()
+        self._fs.concat(joined._path, sources)
+        return joined
+
+    def move_to(self, target: "Location") -> None:
+        """Rename in one step. A file takes the place of an older one; a folder needs a free name."""
+        # Without this, a local file's checksum would follow it as a second, hidden file.
+        is_local = "getRawFileSystem" in dir(self._fs)
+        store = self._fs.getRawFileSystem() if is_local else self._fs
+        if (target.exists() and not is_local) or not store.rename(self._path, target._path):
+            rename = _hadoop(self.spark, "Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = _hadoop(self.spark, "FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(self._path, target._path, options)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -1,94 +1,134 @@
-"""Files with one record per line, as a table of ``file_name``, ``is_header`` and ``line_text``.
+"""Files of records, as a table of ``file_name``, ``is_header``, ``line_text`` and ``line_no``.
 
 In this form one job handles any number of files with different headers, and a large file is
-shared among many tasks.
+shared among many tasks. ``line_no`` grows along each file, but may leave gaps.
 """
 
-import re
-import shutil
-from collections.abc import Callable, Iterator
-from pathlib import PurePosixPath
-from uuid import uuid4
+import logging
+from collections.abc import Iterator
 
-import pandas as pd
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmpulse.sources.filesystem import Location, TemporaryFolder
+from firmpulse.sources.scratch import materialize
 
-LINES_SCHEMA = "file_name string, is_header boolean, line_text string"
+log = logging.getLogger(__name__)
 
-# Names that stay inside the target folder and that Hadoop readers do not take for hidden files.
-_PLAIN_FILE_NAME = r"^(?![._])[^/\\:\x00]+\z"
-_COPY_BUFFER_BYTES = 8 * 2**20
+# Spark's readers pass over hidden files, and cannot open one with a colon in its name.
+UNREADABLE_NAME = r"^[._]|:"
+
+_STAYS_IN_FOLDER = r"^(?!\.\.?\z)[^/\\\x00]+\z"
+_MAX_NAME_BYTES = 255
+_CODECS = {"gz": "gzip", "bz2": "bzip2"}
+_BLOCK = ["file_id", "block_start"]
 
 
 def from_numbered_lines(numbered: DataFrame) -> DataFrame:
     """Lines from a table that numbers them within each file, the header being line 1."""
-    return numbered.select("file_name", (F.col("line_no") == 1).alias("is_header"), "line_text")
+    return numbered.select("file_name", (F.col("line_no") == 1).alias("is_header"), "line_text", "line_no")
+
 
+def read_lines(spark: SparkSession, path: str, quoted_breaks: bool = False) -> DataFrame:
+    """Lines from the files under ``path``. A lone carriage return does not end a line.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines from the files under ``path``. A lone carriage return does not end a line."""
+    With ``quoted_breaks``, neither does a line feed between double quotes, unless the file leaves a quote open.
+    """
 
-    def mark_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        previous = None
+    def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, so_far = None, 0
         for batch in batches:
-            opened = batch.pop("opened_file")
-            batch["is_header"] = opened.notna() & (opened != opened.shift(fill_value=previous))
-            previous = opened.iloc[-1]
-            yield batch
-
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("opened_file"),
+            blocks = np.stack([batch[name].to_numpy() for name in _BLOCK], 1)
+            firsts = [0, *np.flatnonzero((blocks[1:] != blocks[:-1]).any(axis=1)) + 1]
+            for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+                rows, so_far = batch[first:end], so_far if np.array_equal(block, blocks[first]) else 0
+                counts = so_far + np.cumsum([np.ones(len(rows), np.int64), rows["is_odd"].to_numpy()], axis=1)
+                block, so_far = blocks[first], counts[:, -1:]
+                yield rows.append_column("n_lines", pa.array(counts[0])).append_column("n_odd", pa.array(counts[1]))
+
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    raw = spark.read.text(path, lineSep="\n").where(~F.col("_metadata.file_name").contains(":")).select(
+        name.alias("file_name"),
+        F.col("value").alias("line_text"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        (n_quotes % 2 if quoted_breaks else F.lit(0)).alias("is_odd"),
     )
-    return lines.mapInPandas(mark_headers, LINES_SCHEMA)
+    lines = raw.mapInArrow(count_along, f"{', '.join(map(' '.join, raw.dtypes))}, n_lines bigint, n_odd bigint")
+    lines = lines.withColumn("line_no", F.col("block_start") + F.col("n_lines"))
+    lines = _rejoined(lines, raw) if quoted_breaks else lines
+    return from_numbered_lines(lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", "")))
 
 
-def publish_files(headers: DataFrame, records: DataFrame, folder: str) -> None:
-    """Publish one named file in ``folder`` for each row of ``headers``, replacing an older one.
+def _rejoined(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """Join the lines from each with an odd number of quotes to the next such, also across the blocks of a file.
 
-    Both tables hold ``file_name`` and ``line_text``. The records are computed and staged as parts
-    by as many tasks as there are. Only the last step, which streams a file's parts behind its
-    header and moves the result into place, runs as one task per file.
+    A first pass counts those lines in every block, so the file need not be read by one task from its start.
     """
-    refused_name = F.min(F.when(~F.col("file_name").rlike(_PLAIN_FILE_NAME), F.col("file_name")))
-    n_files, refused = headers.agg(F.count("*"), refused_name).first()
-    if refused is not None:
-        raise ValueError(f"Not a plain file name: {refused!r}")
-
-    spark, target = headers.sparkSession, Location(headers.sparkSession, folder)
-    file_key = F.sha1("file_name").alias("file_key")
-    with TemporaryFolder(target, "_staging") as staging:
-        records.select(file_key, "line_text").write.partitionBy("file_key").text(f"{staging.path}/parts")
-        n_tasks = max(1, min(n_files, spark.sparkContext.defaultParallelism))
-        files = headers.select("file_name", "line_text", file_key).repartition(n_tasks)
-        published = files.mapInPandas(_assembler(staging.uri, target.uri), "file_name string")
-        published.write.format("noop").mode("append").save()
+    in_file, n_odd = Window.partitionBy("file_id"), F.sum("in_block")
+    blocks = raw.groupBy(_BLOCK).agg(F.sum("is_odd").alias("in_block"))
+    blocks = blocks.withColumns({"up_to": n_odd.over(in_file.orderBy("block_start")), "in_file": n_odd.over(in_file)})
+    blocks = materialize(blocks.where((F.col("in_file") > 0) & (F.col("in_file") % 2 == 0)))
+    if blocks.isEmpty():
+        return lines
+
+    n_so_far = F.col("up_to") - F.col("in_block") + F.col("n_odd")
+    record_no = F.when((F.col("is_odd") == 1) | (n_so_far % 2 == 1), F.ceil(n_so_far / 2))
+    # There is one row per block of the input, that is per task.
+    placed = lines.join(F.broadcast(blocks), _BLOCK, "left").withColumn("record_no", record_no)
+    placed = materialize(placed.select("file_id", "file_name", "record_no", "line_no", "line_text"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    records = placed.dropna(subset="record_no").groupBy("file_id", "file_name", "record_no").agg(F.min("line_no"), text)
+    return placed.where(F.isnull("record_no")).union(records)
+
+
+def publish_files(headers: DataFrame, records: DataFrame, folder: str) -> list[str]:
+    """Publish one named file in ``folder`` for each row of ``headers``, replacing an older one.
 
+    Both tables hold ``file_name`` and ``line_text``. A name that would leave the folder, or that the store cannot
+    hold, stops no other file; such names are logged and returned. Endings such as ``.gz`` compress the file.
 
-def _assembler(staging_uri: str, target_uri: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The task that joins staged parts. It is a closure, so executors need not import this module."""
-    staging_uri, target_uri = (re.sub("^s3a:", "s3:", uri) for uri in (staging_uri, target_uri))
+    All writing goes through Hadoop, with the cluster's credentials. Where the store can concatenate, any number
+    of tasks write a file's parts. Elsewhere they compute its records, and one task streams them into the file.
+    """
+    target, name, refused = Location(headers.sparkSession, folder), F.col("file_name"), []
+    by_ending = F.create_map(*(F.lit(value) for pair in _CODECS.items() for value in pair))
+    codec = F.coalesce(by_ending[F.regexp_extract(name, r"\.(\w+)\z", 1)], F.lit("none")).alias("codec")
+    is_allowed = name.rlike(_STAYS_IN_FOLDER) & (F.octet_length(name) <= _MAX_NAME_BYTES)
+    file_key = F.sha1(name).alias("file_key")
+    # Every file takes a call to the store from here anyway.
+    files = headers.select(name, file_key, codec, is_allowed.alias("is_allowed")).collect()
+    lines = headers.select(name, "line_text", F.lit(0).alias("section"))
+    lines = lines.union(records.select(name, "line_text", F.lit(1)))
 
-    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        storage, staging = pyarrow.fs.FileSystem.from_uri(staging_uri)
-        _, target = pyarrow.fs.FileSystem.from_uri(target_uri)
-        for batch in batches:
-            for file in batch.itertuples():
-                parts = pyarrow.fs.FileSelector(f"{staging}/parts/file_key={file.file_key}", allow_not_found=True)
-                # With the same ending, the draft is compressed if the file's name says so.
-                draft = f"{staging}/draft-{uuid4().hex}{PurePosixPath(file.file_name).suffix}"
-                with storage.open_output_stream(draft) as output:
-                    output.write(f"{file.line_text}\n".encode())
-                    for part in sorted(storage.get_file_info(parts), key=lambda info: info.path):
-                        if part.base_name.startswith("part-"):
-                            with storage.open_input_stream(part.path) as content:
-                                shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
-                storage.move(draft, f"{target}/{file.file_name}")
-            yield batch[["file_name"]]
-
-    return assemble
+    with TemporaryFolder(target, "_staging") as staging:
+        for compression in {file.codec for file in files}:
+            staged = lines.where(codec == compression).select(file_key, "section", "line_text")
+            if target.can_concatenate:
+                writer = staged.write.partitionBy("file_key", "section")
+            else:
+                gathered = staged.repartition("file_key").sortWithinPartitions("file_key", "section")
+                writer = gathered.drop("section").write.partitionBy("file_key").option("maxRecordsPerFile", 0)
+            writer.text(f"{staging.path}/{compression}", compression=compression)
+        for file in files:
+            parts = staging / f"{file.codec}/file_key={file.file_key}"
+            if not (file.is_allowed and _moved(parts.joined_parts(), target, file.file_name)):
+                log.warning("Not published: %s cannot hold a file named %r", folder, file.file_name)
+                refused.append(file.file_name)
+    return refused
+
+
+def _moved(file: Location, folder: Location, name: str) -> bool:
+    try:
+        file.move_to(folder.child(name))
+    except (IllegalArgumentException, Py4JJavaError) as error:
+        # Only a complaint about the name concerns this one file. Any other failure is the store's.
+        if not isinstance(error, IllegalArgumentException) and "InvalidPath" not in str(error):
+            raise
+        return False
+    return True

@@ -1,11 +1,13 @@
 """Snapshots: results that each run replaces as a whole."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmpulse.sources.csv_files import CsvLayout, read_cells, write_csv
+from firmpulse.sources.filesystem import Location
 from firmpulse.sources.line_files import publish_files
 from firmpulse.sources.versions import VersionedFolder
 
@@ -14,23 +16,48 @@ log = logging.getLogger(__name__)
 PUBLISHED = "published"
 NOT_FOUND = "not_found"
 
+_FILES = "files"
+# Tells which version the files in its folder are.
+_ORIGIN = "_VERSION"
+
 
 class SnapshotNotFound(LookupError):
     """Nothing has been published under this path."""
 
 
 class Snapshot:
-    """A folder of CSV files of which readers see the old or the new version, never a mixture."""
+    """A folder of CSV files of which readers see the old or the new version, never a mixture.
+
+    Any CSV reader finds the current version at ``path``. A new one is written and committed in the hidden
+    folder ``_versions`` beside it, and then the two change places, so the old one is kept.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: CsvLayout):
-        self.path = path
+        self.path = path.rstrip("/")
         self.layout = layout
         self._spark = spark
-        self._versions = VersionedFolder(spark, path)
+        parent, slash, name = self.path.rpartition("/")
+        self._archive = Location(spark, f"{parent}{slash}_versions/{name}")
+        self._versions = VersionedFolder(spark, self._archive.path)
 
     def overwrite(self, rows: DataFrame, run_id: str = "run") -> None:
         with self._versions.commit(run_id) as path:
-            write_csv(rows, path, self.layout)
+            write_csv(rows, f"{path}/{_FILES}", self.layout)
+            Location(self._spark, f"{path}/{_FILES}/{_ORIGIN}").write_text(path.rpartition("/")[2])
+        self.expose()
+
+    def expose(self) -> None:
+        """Move the newest version to ``path``, unless it is there. This completes an overwrite that was stopped."""
+        waiting, exposed = Location(self._spark, self.current_path()), Location(self._spark, self.path)
+        if waiting.path == exposed.path:
+            return
+        if exposed.exists(_ORIGIN):
+            exposed.move_to(self._archive / f"{(exposed / _ORIGIN).read_text()}/{_FILES}")
+        elif exposed.children():
+            raise FileExistsError(f"{self.path} holds something other than a snapshot")
+        elif exposed.exists():
+            exposed.move_to(self._archive / f"empty_{uuid4().hex}")
+        waiting.move_to(exposed)
 
     def publish(self, rows: DataFrame, run_id: str = "run") -> str:
         """Overwrite the snapshot unless there are no rows, and tell which of the two happened."""
@@ -48,7 +75,8 @@ class Snapshot:
         version = self._versions.newest(run_id)
         if version is None:
             raise SnapshotNotFound(self.path)
-        return self._versions.path_of(version)
+        files = self._archive / f"{version.name}/{_FILES}"
+        return files.path if files.exists() else self.path
 
     def read_cells(self, run_id: str | None = None) -> DataFrame:
         return read_cells(self._spark, self.current_path(run_id), self.layout, exact_header=True)
@@ -58,6 +86,12 @@ class Snapshot:
 
     def export(self, folder: str, file_name: str) -> None:
         """Publish the newest version as one named file, for readers that cannot take a folder of parts."""
-        name = F.lit(file_name).alias("file_name")
-        header = self._spark.range(1).select(name, F.lit(self.layout.header).alias("line_text"))
-        publish_files(header, self.read_cells().select(name, self.layout.line().alias("line_text")), folder)
+        publish_cells(self.read_cells(), self.layout, folder, file_name)
+
+
+def publish_cells(cells: DataFrame, layout: CsvLayout, folder: str, file_name: str) -> None:
+    """Publish a table of cells as one CSV file with a header, in place of any older one of that name."""
+    name = F.lit(file_name).alias("file_name")
+    header = cells.sparkSession.range(1).select(name, F.lit(layout.header).alias("line_text"))
+    if publish_files(header, cells.select(name, layout.line().alias("line_text")), folder):
+        raise ValueError(f"Not a plain file name: {file_name!r}")

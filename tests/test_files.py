@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 from firmpulse.plans.files import queries
+from tests.building import bar, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -42,3 +43,19 @@ def test_an_empty_snapshot_is_not_found(spark, data_dir, tmp_path, caplog):
     assert served.isEmpty()
     assert "Not found" in caplog.text
     assert not (tmp_path / "out").exists()
+
+
+def test_a_name_with_a_line_break_survives_export_and_serving(spark, tmp_path):
+    tracked = [("1", "Zeta\nWorks", "Zeta", "ZET")]
+    folder = write_tables(tmp_path, tracked_symbols=tracked, daily_bars=[bar("ZET", 0, "-2.675")])
+    for _ in range(2):
+        queries.export_full_history_csv(spark, folder, f"{tmp_path}/out")
+    served = queries.serve_quotes_json(spark, folder, files=f"{tmp_path}/out/full_history")
+    assert_same_rows(served.select("Company_Name", "Stock_price"), [("Zeta\nWorks", Decimal("2.68"))])
+
+
+def test_the_lake_copy_reports_oddly_named_files_too(spark, tmp_path):
+    names = ["plain.csv", "export 12:00.csv", "_draft.csv"]
+    lines = [(name, line_no, "a;b") for name in [*names, "../out.csv"] for line_no in (1, 2)]
+    copied = queries.lake_copy(spark, write_tables(tmp_path, extract_lines=lines))
+    assert_same_rows(copied, [(name, is_header, "a,b") for name in names for is_header in (True, False)])

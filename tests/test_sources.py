@@ -1,5 +1,6 @@
 """Files, snapshots, stored tables and fetching."""
 
+import gzip
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firmpulse.sources.csv_files import COMPANY_LIST, QUOTES_FILE, read_csv
 from firmpulse.sources.fetch import ResponseStore, fetch
+from firmpulse.sources.filesystem import Location
 from firmpulse.sources.line_files import publish_files, read_lines
 from firmpulse.sources.scratch import materialize, scratch_block, shared_folder
 from firmpulse.sources.snapshots import NOT_FOUND, Snapshot, SnapshotNotFound
@@ -78,7 +80,7 @@ def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
-    assert Counter(map(tuple, read_lines(session, str(tmp_path)).collect())) == {
+    assert Counter(map(tuple, read_lines(session, str(tmp_path)).drop("line_no").collect())) == {
         ("large.csv", True, "a;b"): 1,
         ("large.csv", False, "a;b"): 2999,
         ("large.csv", False, '"x\ry";z'): 1,
@@ -98,12 +100,56 @@ def test_published_files_replace_older_ones_and_leave_others_alone(spark, tmp_pa
     assert published == {"a.csv": "x\n" + "1\n" * 20, "b.csv": "y\n", "other.csv": "kept"}
 
 
-@pytest.mark.parametrize("name", ["../escape.csv", "/etc/escape.csv", "_hidden.csv", ""])
-def test_a_file_name_cannot_lead_out_of_the_folder(spark, tmp_path, name):
-    lines = table(spark, LINES, [(name, "x")])
-    with pytest.raises(ValueError, match="plain file name"):
-        publish_files(lines, lines, str(tmp_path))
-    assert not list(tmp_path.iterdir())
+def test_no_file_name_leads_out_of_the_folder_or_stops_the_others(spark, tmp_path, caplog):
+    refused = ["../escape.csv", f"{tmp_path}/escape.csv", "..", "", "x" * 300]
+    odd = ["export 12:00.csv", "_hidden.csv", ".profile", "100% [new]#1.csv"]
+    lines = table(spark, LINES, [(name, "x") for name in refused + odd])
+    assert sorted(publish_files(lines, lines, f"{tmp_path}/lake")) == sorted(refused)
+    published = {str(file.relative_to(tmp_path)): file.read_text() for file in tmp_path.rglob("*") if file.is_file()}
+    assert published == {f"lake/{name}": "x\nx\n" for name in odd}
+    assert "'../escape.csv'" in caplog.text
+
+
+@pytest.mark.parametrize("scheme", ["viewfs", "joining"])
+def test_files_are_published_to_stores_that_only_hadoop_knows(spark, tmp_path, scheme):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.store.link./lake", tmp_path.as_uri())
+    lake = "viewfs://store/lake" if scheme == "viewfs" else str(tmp_path)
+    joining = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    for name, value in joining.items() if scheme == "joining" else ():
+        settings.set(name, value)
+    try:
+        assert Location(spark, lake).can_concatenate == (scheme == "joining")
+        records = table(spark, LINES, [("a.csv", "1"), ("b.csv.gz", "2")] * 20).repartition(4)
+        publish_files(table(spark, LINES, [("a.csv", "x"), ("b.csv.gz", "y")]), records, lake)
+    finally:
+        for name in joining:
+            settings.unset(name)
+    assert (tmp_path / "a.csv").read_text() == "x\n" + "1\n" * 20
+    assert gzip.decompress((tmp_path / "b.csv.gz").read_bytes()) == b"y\n" + b"2\n" * 20
+
+
+def test_a_plain_reader_finds_just_the_newest_snapshot_at_its_path(spark, tmp_path, monkeypatch):
+    snapshot = Snapshot(spark, f"{tmp_path}/list", COMPANY_LIST)
+    for name in ("First", "Second"):
+        snapshot.overwrite(table(spark, "companies", [("1", name)]), name)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Snapshot, "expose", lambda _: None)
+        snapshot.overwrite(table(spark, "companies", [("1", "Third")]))
+    assert_same_rows(spark.read.csv(snapshot.path, sep=";", header=True), [("Second", "1")])
+    snapshot.expose()
+    assert_same_rows(spark.read.csv(snapshot.path, sep=";", header=True), [("Third", "1")])
+    assert_same_rows(snapshot.read("First"), [("First", "1")])
+
+
+def test_quoted_line_breaks_are_rejoined_across_the_blocks_of_a_file(spark, tmp_path):
+    records = ["a;b", *(f'"{n} ""x""{chr(10) * (n % 3)}\r\n{"y" * 40 * n}";"z\n"' for n in range(40)), "plain;end"]
+    (tmp_path / "good.csv").write_bytes("\r\n".join(records).encode())
+    (tmp_path / "open.csv").write_bytes(b'a;b\n5" disk;1\nnext;2\n')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    lines = read_lines(session, str(tmp_path), quoted_breaks=True).orderBy("file_name", "line_no").collect()
+    assert [line.line_text for line in lines] == [*records, "a;b", '5" disk;1', "next;2"]
 
 
 def test_an_append_does_not_adopt_what_a_killed_one_left_behind(spark, tmp_path):
@@ -201,3 +247,19 @@ def test_a_large_old_run_is_not_rewritten_for_small_loads(spark, tmp_path):
         numbers.merge(spark.range(-number, size), f"load-{number}")
     assert numbers.read().count() == 50_003
     assert spark.read.parquet(f"{tmp_path}/*-compacted/rows/*").count() == 6 + 8
+
+
+@pytest.mark.parametrize(
+    ("complaint", "stored"),
+    [
+        ("Unexpected token: < at 0", "Unexpected token: < at 0"),
+        # The credentials are made up for this test.
+        ('?my_token=a&x=1 {"token": "b"} X-Auth-Token: c', '?my_token=***&x=1 {"token": "***"} X-Auth-Token: ***'),
+    ],
+)
+def test_only_credentials_are_taken_out_of_an_error(spark, complaint, stored):
+    def transport(_request):
+        raise OSError(complaint)
+
+    requests = table(spark, "kind string, request_key string", [("quotes", "A")])
+    assert fetch(requests, transport, 1).first().fetch_error == stored
