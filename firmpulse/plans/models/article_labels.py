@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firmpulse.functions.numbers import clamp
 from firmpulse.functions.text import words
-from firmpulse.plans.models.vocabulary import telling_terms, with_counts
+from firmpulse.plans.models.vocabulary import hashed, telling_terms, with_counts
 from firmpulse.plans.news.corpus import each_article
 from firmpulse.plans.news.mentions import TEXT_FIELDS
 from firmpulse.sources.scratch import materialize
@@ -24,18 +24,14 @@ from firmpulse.sources.scratch import materialize
 TRAIN, TEST, OTHER = "train", "test", "other"
 TEST_FROM = date(2024, 2, 1)
 
-MAX_VOCABULARY = 2**16
-# Up to this many features, solving the normal equations in one pass beats iterating.
-_ONE_PASS_FEATURES = 1024
-
 
 def _examples(articles: DataFrame, target: Column, test_from: date) -> DataFrame:
-    """Each article's ``words`` with its ``target``, if known, and its ``data_split``."""
+    """Each article's hashed ``words`` with its ``target``, if known, and its ``data_split``."""
     split = (
         F.when(target.isNull() | F.isnull("pub_date"), OTHER).when(F.col("pub_date") < test_from, TRAIN).otherwise(TEST)
     )
     texts = each_article(articles, *TEXT_FIELDS, target.alias("target"), split.alias("data_split"))
-    return materialize(texts.withColumn("words", words(F.concat_ws(" ", *TEXT_FIELDS))).drop(*TEXT_FIELDS))
+    return materialize(texts.withColumn("words", hashed(words(F.concat_ws(" ", *TEXT_FIELDS)))).drop(*TEXT_FIELDS))
 
 
 def _training(examples: DataFrame) -> DataFrame:
@@ -56,12 +52,11 @@ def predict_sentiment(articles: DataFrame, test_from: date = TEST_FROM) -> DataF
     n_train, mean, deviation = _training(examples).agg(F.count("*"), F.avg("target"), F.stddev_pop("target")).first()
     shift = F.try_divide(F.abs(F.avg("target") - mean) * F.sqrt(F.count("*")), F.lit(deviation))
     tones = _training_terms(examples).groupBy("term").agg(F.count("*").alias("n_articles"), shift.alias("surprise"))
-    vocabulary = telling_terms(tones, MAX_VOCABULARY)
+    vocabulary = telling_terms(tones)
 
     if vocabulary:
         shares = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(with_counts(examples, vocabulary))
-        solver = "normal" if len(vocabulary) <= _ONE_PASS_FEATURES else "l-bfgs"
-        ridge = LinearRegression(labelCol="target", regParam=len(vocabulary) / n_train / 10, solver=solver, maxIter=30)
+        ridge = LinearRegression(labelCol="target", regParam=len(vocabulary) / n_train / 10, solver="l-bfgs")
         scored = ridge.fit(_training(shares)).transform(shares)
     else:
         scored = examples.withColumn("prediction", F.lit(mean or 0.0))
@@ -80,7 +75,7 @@ def predict_category(articles: DataFrame, test_from: date = TEST_FROM) -> DataFr
     sizes = dict(sorted(_training(examples).groupBy("target").count().collect()))
     if sizes:
         names = F.lit(list(sizes))
-        counted = with_counts(examples, telling_terms(_category_bias(examples, sizes), MAX_VOCABULARY))
+        counted = with_counts(examples, telling_terms(_category_bias(examples, sizes)))
         numbered = _training(counted).withColumn("label", F.array_position(names, F.col("target")) - 1)
         examples = NaiveBayes(featuresCol="counts").fit(numbered).transform(counted)
         predicted = F.get(names, F.col("prediction").cast("int"))

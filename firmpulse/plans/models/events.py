@@ -2,7 +2,8 @@
 
 Reports in different languages share few words, but they share the company, the subject and the
 time. The subject is the provider's main category or, where that is missing, the one predicted from
-the text. A copy goes with its original, whenever it appeared.
+the text. Such an occasion is then split into events by what its reports say. A copy goes with its
+original, whenever it appeared.
 """
 
 from datetime import date
@@ -11,16 +12,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmpulse.functions.dates import hours
+from firmpulse.operators.components import connected_components
 from firmpulse.operators.joins import join_stored, lookup_join
 from firmpulse.plans.models.article_labels import predict_category
+from firmpulse.plans.models.vocabulary import wording
 from firmpulse.plans.networks.copies import copy_roots
 from firmpulse.plans.news.corpus import each_article
-from firmpulse.plans.news.mentions import mentions
+from firmpulse.plans.news.mentions import name_hits
 from firmpulse.sources.scratch import materialize
 
 # Coverage on two successive days is one event only if it paused for no longer than this.
 MAX_PAUSE_HOURS = 18
 
+# A term ties reports together unless more than this share of all reports, and more than so many, have it.
+COMMON_SHARE, COMMON_REPORTS = 0.1, 30
+
 _THREAD = ["company_name", "subject"]
 
 
@@ -63,21 +69,51 @@ def _peak_days(reports: DataFrame) -> DataFrame:
     )
 
 
+def _same_matter(reports: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the stories, known as ``node``, of an ``occasion`` that tell of the same thing.
+
+    A story is linked to the first one that has a term of its text in the headline. Names and numbers do that
+    across languages too. Where a language shares no term with any other, nothing speaks against its first
+    story being a version of the occasion's first.
+    """
+    term = F.explode(F.array_union("headline", "body"))
+    usage = texts.select(term.alias("term")).groupBy("term").count()
+    common = usage.where(F.col("count") > max(COMMON_REPORTS, COMMON_SHARE * texts.count())).select("term")
+    story = F.struct("told_at", "story_id", "node", "lang").alias("story")
+    worded = materialize(reports.join(texts, "article_id").select("occasion", story, "headline", "body"))
+
+    uses = worded.withColumn("term", term).withColumn("leads", F.array_contains("headline", F.col("term")))
+    uses = uses.drop("headline", "body")
+    leaders = uses.where("leads").groupBy("occasion", "term").agg(F.min("story").alias("leader"))
+    links = lookup_join(uses, lookup_join(leaders, common, ["term"], "left_anti", costly=True), ["occasion", "term"])
+    links = materialize(links.select("occasion", "story", "leader").distinct())
+
+    across = links.where(F.col("story.lang") != F.col("leader.lang"))
+    bridged = across.select("occasion", F.explode(F.array("story.lang", "leader.lang")).alias("lang")).distinct()
+    firsts = worded.groupBy("occasion", F.col("story.lang").alias("lang")).agg(F.min("story").alias("story"))
+    firsts = firsts.withColumn("leader", F.min("story").over(Window.partitionBy("occasion")))
+    versions = firsts.join(bridged, ["occasion", "lang"], "left_anti").drop("lang")
+    return links.unionByName(versions).select("story.node", F.col("leader.node").alias("neighbour"))
+
+
 def company_events(aliases: DataFrame, articles: DataFrame) -> DataFrame:
     """Each mention with its event. Within a company, ``event_id`` is the id of the event's first story.
 
     A story that the provider flags as reporting no event stands alone with its copies.
     """
+    hits = materialize(name_hits(aliases, articles).select("company_name", "article_id", "phrase").distinct())
     day = F.when(~F.col("has_event").eqNullSafe(False), F.col("told_at").cast("date"))
-    reports = materialize(mentions(aliases, articles).join(_stories(articles), "article_id").withColumn("day", day))
+    reports = materialize(hits.drop("phrase").distinct().join(_stories(articles), "article_id").withColumn("day", day))
     peaks = _peak_days(reports.dropna(subset=["subject", "day"]))
 
-    occasion = F.struct("peak_day", "subject", F.when(F.isnull("peak_day"), F.col("story_id")).alias("lone_story"))
-    placed = lookup_join(reports, peaks, [*_THREAD, "day"], "left").withColumn("occasion", occasion)
-    events = placed.groupBy("company_name", "occasion").agg(
+    reports = reports.withColumn("node", F.xxhash64("company_name", "story_id"))
+    placed = lookup_join(reports, peaks, [*_THREAD, "day"]).withColumn("occasion", F.xxhash64(*_THREAD, "peak_day"))
+    matters = connected_components(_same_matter(placed, materialize(wording(hits, articles))))
+    matters = lookup_join(reports, matters, ["node"], "left").withColumn("matter", F.coalesce("component", "node"))
+    events = matters.groupBy("matter").agg(
         F.min(F.struct("told_at", "story_id"))["story_id"].alias("event_id"),
         F.min("told_at").alias("event_start"),
         F.count("*").alias("event_size"),
     )
-    grouped = lookup_join(placed, events, ["company_name", "occasion"])
+    grouped = lookup_join(matters, events, ["matter"])
     return grouped.select("company_name", "article_id", "event_id", "subject", "event_start", "event_size")

@@ -63,7 +63,7 @@ def _cautious_tone(total: Column, n_scored: Column) -> Column:
 def rise_probabilities(
     aliases: DataFrame, articles: DataFrame, tracked: DataFrame, bars: DataFrame, test_from: date = MOVES_TEST_FROM
 ) -> DataFrame:
-    """For each company, symbol and bar with news in the last few bars, the probability of a rise.
+    """For each company, symbol and bar since the news begins, the probability of a rise, with or without news.
 
     The model learns from moves completed before ``test_from``; later ones are the test. A symbol's
     newest bar has no outcome yet: its row is the actual forecast.
@@ -87,7 +87,6 @@ def rise_probabilities(
         days.join(_news_per_bar(tone, prices), _BAR, "left")
         .fillna(0)
         .withColumns({**news_features, "n_recent_articles": F.sum("n_articles").over(recent)})
-        .where(F.col("n_recent_articles") > 0)
         .withColumn("data_split", split)
     )
     training = examples.where(F.col("data_split") == TRAIN)

@@ -1,146 +1,108 @@
 """The themes of company news, found without labels from the terms that occur together.
 
 All of a company's articles of one day are taken as one text, since that is where reports of the same
-matter meet across languages. Spark reduces these texts to the covariance of a bounded vocabulary.
-Terms that point the same way among its main directions form a theme (spectral clustering).
+matter meet across languages. Every term of every title and body is placed by the terms that it occurs
+with, and MLlib clusters those that point the same way into themes (spectral clustering).
 """
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmpulse.functions.columns import array_literal
-from firmpulse.functions.text import or_empty, terms
-from firmpulse.operators.covariance import covariance
-from firmpulse.operators.joins import lookup_join
-from firmpulse.plans.news.corpus import each_article
-from firmpulse.plans.news.coverage import dated_mentions
-from firmpulse.plans.news.keywords import name_terms
-from firmpulse.plans.news.mentions import TEXT_FIELDS
+from firmpulse.operators.joins import join_stored, lookup_join
+from firmpulse.operators.ranking import top_k
+from firmpulse.operators.spectral import column_positions
+from firmpulse.plans.models.vocabulary import wording
+from firmpulse.plans.news.mentions import TEXT_FIELDS, name_hits
 from firmpulse.sources.scratch import materialize
 
-MAX_TERMS = 1024
-MAX_LANGUAGES = 32
-MIN_HEADLINES = 4
 TERMS_IN_LABEL = 12
+# Stands in for a theme in articles that say nothing but names, or nothing that any other article says.
+NO_THEME = -1
 
-# A day with more articles says more, up to this many. Beyond that, one famous company would set all themes.
-_FULL_DAY = 16
-_CLUSTERING_STEPS = 30
-# A term belongs to its nearest theme if it is at least this typical of it, against the most typical.
-_MIN_LOADING = 0.25
+# A term's counts are trusted in full only when it is in many more articles than this.
+_DOUBT_ARTICLES = 20
+# Between covariance (0) and correlation (0.5), neither common nor rare terms prevail.
+_RARITY_POWER = 0.4
 
 
-def _commonest(counts: DataFrame, limit: int) -> list[str]:
-    return [value for value, _ in counts.orderBy(F.desc("count"), counts.columns[0]).take(limit)]
+def _weighted_terms(texts: DataFrame) -> DataFrame:
+    """Each term with a positive ``weight``. Stock phrases, which keep to headlines or to bodies, get a small one."""
+    uses = texts.withColumn("term", F.explode(F.array_union("headline", "body")))
+    in_both = F.least(*(F.count_if(F.array_contains(part, F.col("term"))) for part in ("headline", "body")))
+    weight = F.sqrt((in_both + 0.5) / (F.count("*") + _DOUBT_ARTICLES)) / F.pow(F.count("*"), _RARITY_POWER)
+    return uses.groupBy("term").agg(weight.alias("weight"), F.count("*").alias("n_articles"))
 
 
-def _vocabulary(texts: DataFrame, aliases: DataFrame) -> list[str]:
-    """The terms that most often make headlines. That leaves out the stock phrases of the bodies."""
-    counts = texts.select(F.explode("headline").alias("term")).groupBy("term").count()
-    no_names = counts.where(F.col("count") >= MIN_HEADLINES).join(name_terms(aliases), "term", "left_anti")
-    return _commonest(no_names, MAX_TERMS)
+def _company_days(found: DataFrame, texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each company's day as a row of a sparse matrix, with the languages of that day as its stratum.
 
-
-def _company_days(found: DataFrame, texts: DataFrame, vocabulary: list[str], languages: list[str]) -> DataFrame:
-    """Each company's day as a sparse row: the weight of each term, then of all terms in each language.
-
-    Long articles count no more than short ones. A story's weight is shared among its copies and
-    among the companies it names.
+    Long articles count no more than short ones, and busy days by the root of their number of articles.
+    A story's weight is shared among its copies and among the companies it names.
     """
-    # The vocabulary has at most MAX_TERMS rows, so it can be broadcast.
-    numbered = F.posexplode(array_literal(vocabulary, "string")).alias("index", "term")
-    numbered_terms = texts.sparkSession.range(1).select(numbered)
-    language_index = len(vocabulary) + F.array_position(array_literal(languages, "string"), F.col("lang")).cast("int")
-    indexed = (
-        texts.select("article_id", language_index.alias("language_index"), F.explode("terms").alias("term"))
-        .join(F.broadcast(numbered_terms), "term")
-        .groupBy("article_id", "language_index")
-        .agg(F.collect_list("index").alias("indices"))
+    told = lookup_join(found, found.groupBy("story").agg(F.count("*").alias("n_sharing")), ["story"])
+    told = told.join(texts, "article_id").select(
+        F.xxhash64("company_name", "pub_date").alias("row"),
+        "lang",
+        "n_sharing",
+        F.array_union("headline", "body").alias("terms"),
     )
-    is_language, n_terms = F.col("index") >= len(vocabulary), F.size("indices")
-    weight = F.when(is_language, n_terms).otherwise(1) / F.sqrt(n_terms) / F.col("n_sharing")
-    return (
-        lookup_join(found, found.groupBy("story").agg(F.count("*").alias("n_sharing")), ["story"])
-        .join(indexed, "article_id")
-        .withColumn("index", F.explode(F.array_append("indices", F.col("language_index"))))
-        .groupBy("company_name", "pub_date", "index")
-        .agg(F.sum(weight).alias("value"), F.count_if(is_language).alias("n_articles"))
-        .groupBy("company_name", "pub_date")
-        .agg(F.collect_list(F.struct("index", "value")).alias("entries"), F.sum("n_articles").alias("n_articles"))
+    told = materialize(told)
+    days = told.groupBy("row").agg(F.count("*").alias("n_told"), F.hash(F.sort_array(F.collect_set("lang"))))
+    uses = lookup_join(told, days.toDF("row", "n_told", "stratum"), ["row"]).select(
+        "row",
+        "stratum",
+        (F.sqrt(F.size("terms") * F.col("n_told")) * F.col("n_sharing")).alias("divisor"),
+        F.explode("terms").alias("term"),
+    )
+    cells = uses.groupBy("row", "stratum", "term").agg(F.sum(1 / F.col("divisor")).alias("share"))
+    weighted = join_stored(cells, terms, ["term"], costly=True)
+    return weighted.select("row", "stratum", "term", F.col("share") * F.col("weight")).toDF(
+        "row", "stratum", "column", "value"
     )
 
 
-def _term_positions(spread: np.ndarray, n_terms: int, n_dimensions: int) -> np.ndarray:
-    """Each term's place among the main directions of what the covariance holds beyond language."""
-    between, of_languages = spread[:n_terms, n_terms:], spread[n_terms:, n_terms:]
-    beyond_language = spread[:n_terms, :n_terms] - between @ np.linalg.pinv(of_languages) @ between.T
-    # Halfway between covariance and correlation, neither common nor rare terms prevail.
-    scale = np.maximum(np.diag(spread)[:n_terms], 1e-12) ** 0.25
-    affinity = beyond_language / np.outer(scale, scale)
-    np.fill_diagonal(affinity, 0)
-
-    strengths, directions = np.linalg.eigh(affinity)
-    return directions[:, -n_dimensions:] * np.sqrt(strengths[-n_dimensions:].clip(min=0))
-
-
-def _themes(positions: np.ndarray, n_topics: int) -> list[np.ndarray]:
-    """The term numbers of each theme, its most typical first, by spherical k-means."""
-
-    def unit(vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True).clip(min=1e-12)
-
-    # Each theme starts from the term that the earlier ones explain least.
-    centres = np.zeros((n_topics, positions.shape[1]))
-    for number in range(n_topics):
-        unexplained = (positions**2).sum(axis=1) - (positions @ centres.T).max(axis=1) ** 2
-        centres[number] = unit(positions[unexplained.argmax()])
-    for _ in range(_CLUSTERING_STEPS):
-        loadings = positions @ centres.T
-        loadings *= np.eye(n_topics)[loadings.argmax(axis=1)]
-        centres = unit((loadings**2).T @ positions)
-
-    themes = [np.argsort(-loading)[: (loading > _MIN_LOADING * loading.max()).sum()] for loading in loadings.T]
-    return sorted((theme for theme in themes if theme.size), key=min)
-
-
-def _learn_themes(days: DataFrame, n_terms: int, n_languages: int, n_topics: int) -> list[np.ndarray]:
-    weight = F.pow(F.least("n_articles", F.lit(_FULL_DAY)), 0.75) / F.col("n_articles")
-    rows = days.select(
-        F.col("entries.index").alias("indices"),
-        F.transform("entries.value", lambda value: value * weight).alias("values"),
-    )
-    # One more column stands for all the rarer languages together.
-    spread = covariance(rows, width=n_terms + n_languages + 1)
-    return _themes(_term_positions(spread, n_terms, n_topics), n_topics)
+def _themes(positions: DataFrame, n_topics: int) -> DataFrame:
+    """The ``topic_no`` of each ``term`` that occurs with others at all, and the ``strength`` of that tie."""
+    strength = F.sqrt(F.aggregate("position", F.lit(0.0), lambda total, x: total + x * x))
+    placed = materialize(positions.select(F.col("column").alias("term"), "position", strength.alias("strength")))
+    direction = array_to_vector(F.transform("position", lambda x: x / F.col("strength")))
+    placed = placed.where(F.col("strength") > 0).withColumns({"features": direction, "pull": F.pow("strength", 2)})
+    if n_topics == 1 or placed.isEmpty():
+        return placed.select("term", F.lit(0).alias("topic_no"), "strength")
+    model = KMeans(k=n_topics, weightCol="pull", predictionCol="topic_no", seed=0).fit(placed)
+    return materialize(model.transform(placed).select("term", "topic_no", "strength"))
 
 
 def monthly_topic_mix(aliases: DataFrame, articles: DataFrame, n_topics: int) -> DataFrame:
-    """Each company's month with the ``topic_share`` of every theme in it. The shares sum to 1."""
-    texts = materialize(
-        each_article(articles, *TEXT_FIELDS, F.lower(or_empty("lang")).alias("lang")).select(
-            "article_id", "lang", terms("title").alias("headline"), terms(*TEXT_FIELDS).alias("terms")
-        )
-    )
-    vocabulary = _vocabulary(texts, aliases)
-    languages = _commonest(texts.groupBy("lang").count(), MAX_LANGUAGES)
-    found = dated_mentions(aliases, articles.withColumn("story", F.xxhash64(F.coalesce(*TEXT_FIELDS))), "story")
-    days = materialize(_company_days(materialize(found), texts, vocabulary, languages))
-    themes = _learn_themes(days, len(vocabulary), len(languages), n_topics) if vocabulary else []
-
-    topic_of = {int(index): topic_no for topic_no, theme in enumerate(themes) for index in theme}
-    topic_no = F.get(array_literal([topic_of.get(index) for index in range(len(vocabulary))], "int"), "index")
-    labels = [" ".join(vocabulary[index] for index in theme[:TERMS_IN_LABEL]) for theme in themes]
+    """Each company's month with news, and the ``topic_share`` of every theme in it. The shares sum to 1."""
+    dated = articles.where(F.isnotnull("pub_date")).withColumn("story", F.xxhash64(F.coalesce(*TEXT_FIELDS)))
+    hits = materialize(name_hits(aliases, dated, ["pub_date", "story"]).drop("field", "word_no").distinct())
+    found, texts = hits.drop("phrase").distinct(), materialize(wording(hits, dated))
+    terms = materialize(_weighted_terms(texts))
+    themes = _themes(column_positions(_company_days(found, texts, terms), n_topics), n_topics)
+
+    voices = themes.join(terms, "term").select("term", "topic_no", F.col("strength") / F.sqrt("n_articles"))
+    uses = texts.select("article_id", F.explode(F.array_union("headline", "body")).alias("term"))
+    said = lookup_join(uses, voices.toDF("term", "topic_no", "voice"), ["term"])
+    said = said.groupBy("article_id", "topic_no").agg(F.sum("voice").alias("voice"))
+    mixes = said.withColumn("share", F.col("voice") / F.sum("voice").over(Window.partitionBy("article_id")))
+
+    typical = top_k(themes, ["topic_no"], [F.desc("strength"), "term"], TERMS_IN_LABEL)
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"], " ")
     month = ["company_name", "month_start"]
     return (
-        days.select("company_name", F.trunc("pub_date", "month").alias("month_start"), F.inline("entries"))
-        .where(topic_no.isNotNull())
-        .groupBy(*month, topic_no.alias("topic_no"))
-        .agg(F.sum("value").alias("value"))
+        found.withColumn("month_start", F.trunc("pub_date", "month"))
+        .join(mixes, "article_id", "left")
+        .fillna({"topic_no": NO_THEME, "share": 1.0})
+        .groupBy(*month, "topic_no")
+        .agg(F.sum("share").alias("share"))
+        .join(F.broadcast(typical.groupBy("topic_no").agg(label.alias("label"))), "topic_no", "left")
         .select(
             *month,
             "topic_no",
-            F.get(array_literal(labels, "string"), "topic_no").alias("topic_terms"),
-            (F.col("value") / F.sum("value").over(Window.partitionBy(month))).alias("topic_share"),
+            F.coalesce("label", F.lit("")).alias("topic_terms"),
+            (F.col("share") / F.sum("share").over(Window.partitionBy(month))).alias("topic_share"),
         )
     )

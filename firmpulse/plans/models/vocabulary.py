@@ -1,18 +1,41 @@
-"""Choosing the words that a text model gets to see."""
+"""The words of articles, as the text models see them."""
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A term is kept if enough articles have it and its effect is this many standard errors from chance.
+from firmpulse.functions.text import or_empty, terms
+from firmpulse.operators.joins import sieved
+from firmpulse.plans.news.corpus import each_article
+
+# Words are hashed into so many features. That bounds a model's size without leaving any word out.
+N_FEATURES = 2**20
+
+# A feature counts if enough articles have it and its effect is this many standard errors from chance.
 MIN_ARTICLES = 4
 MIN_SURPRISE = 3.0
 
 
-def telling_terms(scored: DataFrame, limit: int) -> list[str]:
-    """Up to ``limit`` terms, the most telling first, from rows of ``term``, ``n_articles`` and ``surprise``."""
+def wording(hits: DataFrame, articles: DataFrame) -> DataFrame:
+    """The ``lang`` and the terms of the ``headline`` and ``body`` of each article that has name ``hits``.
+
+    The words of the names that the article itself mentions are left out. Elsewhere they are ordinary words.
+    """
+    names = hits.groupBy("article_id").agg(F.flatten(F.collect_set(F.split("phrase", " "))).alias("names"))
+    parts = F.lower(or_empty("lang")).alias("lang"), terms("title").alias("headline"), terms("body").alias("body")
+    texts = each_article(sieved(articles, hits, ["article_id"]), *parts).join(names, "article_id")
+    return texts.withColumns({part: F.array_except(part, "names") for part in ("headline", "body")}).drop("names")
+
+
+def hashed(words: Column) -> Column:
+    """Each word replaced by the name of its feature."""
+    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(N_FEATURES)).cast("string"))
+
+
+def telling_terms(scored: DataFrame) -> list[str]:
+    """All hashed terms that say something about a target, from rows of ``term``, ``n_articles`` and ``surprise``."""
     clear = scored.where((F.col("n_articles") >= MIN_ARTICLES) & (F.col("surprise") > MIN_SURPRISE))
-    return [term for (term,) in clear.orderBy(F.desc("surprise"), "term").select("term").take(limit)]
+    return sorted(term for (term,) in clear.select("term").collect())
 
 
 def with_counts(rows: DataFrame, vocabulary: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from firmpulse.catalog import all_queries
 from firmpulse.plans.models import queries
 from firmpulse.plans.models.article_labels import TEST_FROM, predict_category, predict_sentiment
 from firmpulse.plans.models.symbol_matches import match_probabilities
+from firmpulse.plans.models.topics import NO_THEME
 from firmpulse.plans.models.trading import volume_forecasts
 from firmpulse.plans.prices.bars import priced_bars
 from firmpulse.sources.tables import Tables
@@ -205,3 +206,40 @@ def test_a_model_copes_with_having_nothing_to_learn_from(spark, tmp_path, name):
         tmp_path, company_aliases=[("Acme",)], articles=[article(1, None, at=None)], daily_bars=[bar("A", 0, 1)]
     )
     assert all_queries()[name](spark, folder).count() == (name in ("impute_sentiment", "classify_articles"))
+
+
+def test_no_company_loses_its_themes_in_a_large_vocabulary(spark, tmp_path):
+    # Made-up articles: twelve companies with 128 terms each, and one about which nothing at all is said.
+    chance, articles = random.Random(1), [article(0, "Silent")]
+    for number in range(1, 1200):
+        own_terms = [f"term{number % 12}x{term}" for term in chance.sample(range(128), 30)]
+        at = NOON + timedelta(days=chance.randrange(28))
+        articles.append(article(number, f"firm{number % 12} {own_terms[0]}", at, body=" ".join(own_terms)))
+    names = ["Silent", *(f"firm{number}" for number in range(12))]
+    folder = write_tables(tmp_path, company_aliases=[(name,) for name in names], articles=articles)
+    mix = queries.discover_news_topics(spark, folder).toPandas()
+
+    assert mix.groupby("company_name")["topic_share"].sum().to_dict() == pytest.approx(dict.fromkeys(names, 1))
+    main = mix.loc[mix.groupby("company_name")["topic_share"].idxmax()].set_index("company_name")
+    assert main["topic_no"].is_unique and main.loc["Silent", "topic_no"] == NO_THEME
+
+
+def test_unrelated_stories_of_one_day_and_subject_are_different_events(spark, tmp_path):
+    titles = {
+        1: ("Acme buys a bakery chain in Lyon", "eng"),
+        2: ("Acme sells its mining unit in Chile", "eng"),
+        3: ("Acme trennt sich vom Bergbau in Chile", "deu"),
+        4: ("Bakery group goes to Acme", "eng"),
+    }
+    articles = [article(n, title, lang=lang, categories=["deals"]) for n, (title, lang) in titles.items()]
+    folder = write_tables(tmp_path, company_aliases=[("Acme",)], articles=articles)
+    events = queries.group_articles_into_events(spark, folder).select("article_id", "event_id")
+    assert_same_rows(events, [(1, 1), (2, 2), (3, 2), (4, 1)])
+
+
+def test_a_stock_without_news_still_gets_its_forecast(spark, tmp_path):
+    folder = write_tables(
+        tmp_path, tracked_symbols=[("1", "Acme", "Acme", "ACM")], daily_bars=[bar("ACM", n, 10 + n) for n in range(9)]
+    )
+    [forecast] = queries.predict_moves_from_news(spark, folder).where("data_split = 'other'").collect()
+    assert (forecast.trade_date, forecast.n_recent_articles) == (day(8), 0) and 0 < forecast.rise_probability < 1
