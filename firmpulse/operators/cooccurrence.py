@@ -1,8 +1,9 @@
 """How often two items occur in the same group: the product of a sparse matrix with itself.
 
 An item meets at most one block of partners per task, and every task adds up its own counts before
-they are shuffled. Three things keep a huge group from costing the square of its size in one place:
+they are shuffled. Four things keep a huge group from costing the square of its size in one place:
 
+* Groups with the very same items are paired once, and count for all of them.
 * Items too rare to reach the wanted count are removed first.
 * A group larger than a block is cut into blocks, which go to different tasks.
 * Where two shared groups are wanted, an item takes no partners from its largest such group, since a
@@ -12,7 +13,7 @@ they are shuffled. Three things keep a huge group from costing the square of its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmpulse.operators.joins import join_stored
+from firmpulse.operators.joins import join_stored, lookup_join
 from firmpulse.sources.scratch import materialize
 
 BLOCK_SIZE = 256
@@ -26,14 +27,15 @@ def cooccurrences(members: DataFrame, min_count: int = 1, block_size: int = BLOC
     is returned as its greatest value over the shared groups.
     """
     marks = [name for name in members.columns if name not in ("group", "item")]
-    members = materialize(members)
+    members = materialize(distinct_groups(materialize(members), marks))
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     large = materialize(sizes.where(F.col("n_blocks") > 1))
     holds_back = min_count > 1 and not large.isEmpty()
 
     sized = join_stored(members, large, ["group"], "left")
-    largest = F.max_by("group", F.when(F.lit(holds_back) & F.isnotnull("n_blocks"), F.struct("n_blocks", "group")))
-    items = sized.groupBy("item").agg(F.count("*").alias("n"), largest.alias("held_back"))
+    may_hold_back = F.lit(holds_back) & F.isnotnull("n_blocks") & (F.col("weight") == 1)
+    largest = F.max_by("group", F.when(may_hold_back, F.struct("n_blocks", "group")))
+    items = sized.groupBy("item").agg(F.sum("weight").alias("n"), largest.alias("held_back"))
     items = materialize(items.where(F.col("n") >= min_count))
     if min_count > 1:
         sized = join_stored(sized, items, ["item"]).where(~F.col("held_back").eqNullSafe(F.col("group")))
@@ -49,15 +51,24 @@ def cooccurrences(members: DataFrame, min_count: int = 1, block_size: int = BLOC
     return pairs.where(F.col("n_both") >= min_count).select("item_a", "item_b", "n_both", n_either, *marks)
 
 
+def distinct_groups(members: DataFrame, marks: list[str]) -> DataFrame:
+    """The members of one group for each set of items, with the number of such groups as their ``weight``."""
+    items = F.struct(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2))).alias("items")
+    greatest = [F.max(name).alias(name) for name in marks]
+    alike = members.groupBy("group").agg(items, *greatest).groupBy("items")
+    chosen = alike.agg(F.min("group").alias("group"), F.count("*").alias("weight"), *greatest).drop("items")
+    return lookup_join(members.select("group", "item"), chosen, ["group"])
+
+
 def _count_blockwise(members: DataFrame, marks: list[str]) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     own_block = F.pmod(F.xxhash64("item"), "n_blocks")
     return (
-        members.select("group", every_block.alias("block"), F.col("item").alias("item_a"), *marks)
+        members.select("group", every_block.alias("block"), F.col("item").alias("item_a"), "weight", *marks)
         .join(members.select("group", own_block.alias("block"), F.col("item").alias("item_b")), ["group", "block"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("n_both"), *(F.max(name).alias(name) for name in marks))
+        .agg(F.sum("weight").alias("n_both"), *(F.max(name).alias(name) for name in marks))
     )
 
 

@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.functions.text import words
-from firmpulse.operators.joins import join_stored
+from firmpulse.operators.joins import SaltedRows, fits_broadcast, sieved
 from firmpulse.operators.partitions import spread
 from firmpulse.sources.scratch import materialize
 
 # The filter never has more rows than this, whatever the number of phrases. With 64 signature bits
 # per row it stays selective up to tens of millions of first words; a collision only costs a lookup.
 FILTER_BUCKETS = 2**21
+MAX_FILTER_BYTES = 64 * 2**20
 
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(FILTER_BUCKETS))
+def _bucket(word: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(n_buckets))
 
 
 def _signature_bit(word: Column) -> Column:
@@ -32,13 +33,25 @@ def _signature_bit(word: Column) -> Column:
 class PhraseIndex:
     """Entries with a ``phrase`` column, as :func:`firmpulse.functions.text.phrase` writes it."""
 
-    def __init__(self, entries: DataFrame):
+    def __init__(self, entries: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES):
         self.entries = materialize(entries)
+        self._is_small = fits_broadcast(self.entries)
+        self._n_buckets = FILTER_BUCKETS
+        self._filter = self._first_word_filter() if self._is_small else self._stored_filter(max_filter_bytes)
+
+    def _stored_filter(self, max_bytes: int) -> DataFrame:
+        """The filter, built once and measured, with as many buckets as can be broadcast."""
+        while True:
+            stored = materialize(self._first_word_filter())
+            n_bytes = stored.agg(F.sum(56 + 4 * F.size("_lengths"))).first()[0] or 0
+            if n_bytes <= max_bytes or self._n_buckets == 1:
+                return stored
+            self._n_buckets = max(1, min(self._n_buckets // 2, max_bytes // 64))
 
     def _first_word_filter(self) -> DataFrame:
         first_word = F.substring_index("phrase", " ", 1)
         signature = F.call_function("shiftleft", F.lit(1).cast("bigint"), _signature_bit(first_word))
-        return self.entries.groupBy(_bucket(first_word).alias("_bucket")).agg(
+        return self.entries.groupBy(_bucket(first_word, self._n_buckets).alias("_bucket")).agg(
             F.bit_or(signature).alias("_signature"),
             F.collect_set(F.size(F.split("phrase", " "))).alias("_lengths"),
         )
@@ -53,7 +66,10 @@ class PhraseIndex:
 
     def look_up(self, candidates: DataFrame) -> DataFrame:
         """The second half of :meth:`find`: each candidate with the entries that have its phrase."""
-        return join_stored(candidates, self.entries, ["phrase"], costly=True)
+        if self._is_small:
+            return candidates.join(F.broadcast(self.entries), "phrase")
+        likely = materialize(sieved(candidates, self.entries, ["phrase"]))
+        return SaltedRows(likely, ["phrase"]).join(self.entries)
 
     def candidates(self, documents: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
         """The first half of :meth:`find`: the stretches of words that may be a phrase. Also for streams."""
@@ -68,7 +84,7 @@ class PhraseIndex:
         word = F.col("_word")
         stretch = F.slice("_words", F.col("word_no") + 1, F.col("_length"))
         return (
-            places.join(F.broadcast(self._first_word_filter()), _bucket(word) == F.col("_bucket"))
+            places.join(F.broadcast(self._filter), _bucket(word, self._n_buckets) == F.col("_bucket"))
             .where(F.bit_get("_signature", _signature_bit(word)) == 1)
             .withColumn("_length", F.explode("_lengths"))
             .where(F.col("word_no") + F.col("_length") <= F.size("_words"))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from firmpulse.functions.dates import clock_time, iso_instant
 from firmpulse.functions.text import strip_space
+from firmpulse.operators.joins import sieved
 from firmpulse.operators.ordering import in_order
 from firmpulse.operators.ranking import top_k
 from firmpulse.plans.ingest.news import article_cells, news_columns
 from firmpulse.plans.news.corpus import SOURCE_COUNTRY, SOURCE_RANK, SOURCE_TITLE, each_article
 from firmpulse.plans.news.mentions import TEXT_FIELDS, mentions, name_hits
+from firmpulse.sources.scratch import materialize
 
 # What a search asks for unless told otherwise.
 LOOK_BACK_DAYS = 30
@@ -68,11 +70,12 @@ class NewsSearch:
 
     def condition(self) -> Column:
         """The test for an article, made of comparisons that Parquet can apply while reading."""
-        condition = (
-            F.col("pub_date").between(self.first_day, self.as_of)
-            & F.col("lang").isin(*self.languages)
-            & F.col("data_type").isin(*self.content_types)
-        )
+        return F.col("pub_date").between(self.first_day, self.as_of) & self.on_any_day()
+
+    def on_any_day(self) -> Column:
+        """The same test for an article of any known day."""
+        condition = F.col("lang").isin(*self.languages) & F.col("data_type").isin(*self.content_types)
+        condition &= F.isnotnull("pub_date")
         for flag in ("is_duplicate", "has_duplicate", "has_event"):
             if getattr(self, flag) is not None:
                 condition &= F.col(flag) == getattr(self, flag)
@@ -112,6 +115,11 @@ def eligible_articles(articles: DataFrame, blacklist: DataFrame, search: NewsSea
     return without_blocked(articles.where(search.condition()), blacklist)
 
 
+def wanted_articles(articles: DataFrame, blacklist: DataFrame, search: NewsSearch) -> DataFrame:
+    """The articles that the search would consider if it covered all days."""
+    return without_blocked(articles.where(search.on_any_day()), blacklist)
+
+
 def select_articles(articles: DataFrame, blacklist: DataFrame, search: NewsSearch, fields: list[str]) -> DataFrame:
     """Each eligible article once, with the given :data:`FIELDS`, whichever companies it names."""
     return each_article(eligible_articles(articles, blacklist, search), *map(search.field, fields))
@@ -128,10 +136,11 @@ def news_file_rows(aliases: DataFrame, eligible: DataFrame, page_size: int) -> D
     Only ids and dates are ranked; the other fields are fetched for the articles that made a page.
     """
     pages = first_pages(mentions(aliases, eligible, ["pub_date", "published_at"]), page_size)
+    pages = materialize(pages.select("company_name", "article_id"))
     published = ["pub_date", clock_time("published_at"), iso_instant("published_at")]
     reception = ["image", "sentiment", "shares", "wgt"]
     cells = article_cells(["title", "lang", "url", *published, *reception, SOURCE_TITLE, SOURCE_RANK, SOURCE_COUNTRY])
-    shown = pages.select("company_name", "article_id").join(each_article(eligible, *cells), "article_id")
+    shown = pages.join(each_article(sieved(eligible, pages, ["article_id"]), *cells), "article_id")
     return shown.select(news_columns())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from firmpulse.functions.dates import floor_to_hours, hours, seconds_between
 from firmpulse.functions.numbers import exact_ratio
+from firmpulse.operators.joins import sieved
 from firmpulse.plans.news.mentions import TEXT_FIELDS, name_index
 from firmpulse.plans.news.search import NewsSearch, eligible_articles, first_pages
 from firmpulse.sources.stored_tables import MergeTable, Step, by_month
@@ -52,8 +53,9 @@ def _counting_sink(
     def update(batch: DataFrame, load_id: str) -> None:
         table.merge(as_rows(index.look_up(batch).select("company_name", *kept).distinct()), load_id)
 
-    new_articles = first_deliveries(articles.select(*kept, *TEXT_FIELDS), ["article_id"], _horizon(max_disorder))
-    return table_sink(index.candidates(new_articles, TEXT_FIELDS, kept).select("phrase", *kept), table, update)
+    # Matching comes first, so only narrow rows about likely names reach the state store, and no text does.
+    likely = sieved(index.candidates(articles, TEXT_FIELDS, kept).select("phrase", *kept), index.entries, ["phrase"])
+    return table_sink(first_deliveries(likely, ["article_id", "phrase"], _horizon(max_disorder)), table, update)
 
 
 def _horizon(max_disorder: str | None) -> tuple[str, str] | None:

@@ -5,7 +5,12 @@ import re
 import pytest
 
 from firmpulse.catalog import all_queries
+from firmpulse.plans.files.export import history_as_quotes
+from firmpulse.plans.news.search import news_file_rows
+from firmpulse.plans.prices.bars import current_bars
+from firmpulse.sources.tables import Tables
 from firmpulse.statements import statement
+from firmpulse.streaming import articles as article_streams
 from tests.comparing import assert_matches_sql
 
 
@@ -43,6 +48,27 @@ def test_versions_of_a_bar_are_reduced_before_the_shuffle(plan_of):
     assert "volume" not in plan
 
 
+def test_no_text_reaches_the_state_of_a_counting_stream(spark, data_dir, tmp_path, monkeypatch):
+    tables, remembered = Tables(spark, data_dir), []
+    monkeypatch.setattr(article_streams, "first_deliveries", lambda rows, *_: remembered.extend(rows.columns) or rows)
+    article_streams.news_waves(tables.stream("articles"), tables["company_aliases"], str(tmp_path))
+    assert remembered == ["phrase", "article_id", "published_at", "ingested_at", "sentiment"]
+
+
+def test_only_articles_on_a_page_have_their_cells_shuffled(spark, data_dir, capsys):
+    tables = Tables(spark, data_dir)
+    news_file_rows(tables["company_aliases"], tables["articles"], 100).explain()
+    below_the_shuffle = re.search(r"(?s)Exchange hashpartitioning\(article_id#\d+L, Title.*", capsys.readouterr().out)[0]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", below_the_shuffle)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_export_makes_no_copy_of_the_price_history(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    rows = history_as_quotes(tables["tracked_symbols"], current_bars(tables["daily_bars"]))
+    assert any("daily_bars" in file for file in rows.inputFiles())
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["refresh_quotes", "lake_copy", "news_pages", "symbol_beta", "stream_latest_news"])
 def test_results_are_the_same_when_nothing_is_broadcast(spark, data_dir, name):
