@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmpulse.functions.numbers import finite_number
+from firmpulse.functions.text import is_usable
+from firmpulse.operators.joins import lookup_join
 from firmpulse.plans.history.loads import Load
 from firmpulse.plans.ingest.news import delivered_articles
 from firmpulse.plans.ingest.responses import distinct_responses
-from firmpulse.sources.stored_tables import MergeTable
+from firmpulse.plans.news.search import blocked_sources
+from firmpulse.sources.scratch import materialize
+from firmpulse.sources.stored_tables import KeyedTable, MergeTable, by_bucket, partitions_of
 
 _ARTICLE = ["company_name", "url"]
+_SHOWN = [*_ARTICLE, "source_uri", "last_seen", "title"]
 
 
 class NewsArchive(MergeTable):
@@ -21,22 +26,49 @@ class NewsArchive(MergeTable):
     def __init__(self, spark: SparkSession, path: str):
         schema = """
             company_name string, url string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_loads bigint,
-            title string, sentiment double, shares string, last_response_id bigint"""
-        super().__init__(spark, path, schema, _combine_sightings, receipt_schema="response_id bigint")
+            title string, sentiment double, shares string, source_uri string, last_response_id bigint"""
+        self._bucket = by_bucket("company_name")
+        super().__init__(spark, path, schema, _combine_sightings, "response_id bigint", partition=self._bucket)
+        self.removals = KeyedTable(
+            spark,
+            f"{path}_removals",
+            "company_name string, url string, source_uri string, last_seen timestamp_ntz, title string, status string",
+            _ARTICLE,
+        )
 
     def add_responses(self, load: Load) -> None:
         unseen = distinct_responses(load.rows).join(self.receipts(), "response_id", "left_anti")
         self.merge(_sightings(unseen), load.start.isoformat(), receipts=unseen)
 
+    def prune(self, aliases: DataFrame, blacklist: DataFrame) -> None:
+        """Move the rows of unlisted companies and blacklisted sources to ``removals``, with that ``status``.
+
+        The log is written first, so a stop loses nothing. Only buckets that lose a row are rewritten.
+        """
+        listed = aliases.where(is_usable("company_name")).select("company_name", F.lit(True).alias("is_listed"))
+        blocked = blocked_sources(blacklist).withColumn("is_blocked", F.lit(True))
+        judged = lookup_join(self.read(), listed.distinct(), ["company_name"], "left", costly=True)
+        judged = lookup_join(judged, blocked.distinct(), ["source_uri"], "left", costly=True)
+        status = F.when(F.isnull("is_listed"), "untracked").when(F.col("is_blocked"), "blacklisted")
+        removed = materialize(judged.select(*_SHOWN, status.alias("status")).dropna(subset="status"))
+        if buckets := partitions_of(removed, self._bucket):
+            self.removals.upsert(removed, "pruned")
+            self.retain(lambda rows: rows.join(removed, _ARTICLE, "left_anti"), buckets)
+
+    def with_removed(self) -> DataFrame:
+        """Every article that the archive has ever held: ``kept``, or with the reason for which it went."""
+        kept = self.read().select(*_SHOWN, F.lit("kept").alias("status"))
+        return kept.unionByName(self.removals.read().join(kept, _ARTICLE, "left_anti"))
+
 
 def _sightings(responses: DataFrame) -> DataFrame:
     """What each response says about each url, going by the first result that has it."""
-    sentiment = finite_number("sentiment").alias("sentiment")
+    sentiment = F.when(F.col("sentiment_is_number"), finite_number("sentiment")).alias("sentiment")
     return (
         delivered_articles(responses)
         .where(F.col("url") != "")
         .groupBy(*_ARTICLE, "response_id", "fetched_at")
-        .agg(F.min_by(F.struct("title", sentiment, "shares"), "result_no").alias("first"))
+        .agg(F.min_by(F.struct("title", sentiment, "shares", "source_uri"), "result_no").alias("first"))
         .select(
             *_ARTICLE,
             F.col("fetched_at").alias("first_seen"),
@@ -49,7 +81,7 @@ def _sightings(responses: DataFrame) -> DataFrame:
 
 
 def _combine_sightings(sightings: DataFrame) -> DataFrame:
-    last = F.max(F.struct("last_seen", "last_response_id", "title", "sentiment", "shares"))
+    last = F.max(F.struct("last_seen", "last_response_id", "title", "sentiment", "shares", "source_uri"))
     return (
         sightings.groupBy(_ARTICLE)
         .agg(F.min("first_seen").alias("first_seen"), F.sum("n_loads").alias("n_loads"), last.alias("last"))

@@ -6,11 +6,13 @@ and returns what is stored. Running one again, also after a stop, changes nothin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmpulse.plans.history.backfill import Backfill
 from firmpulse.plans.history.corpus import Corpus
 from firmpulse.plans.history.loads import split_into_loads
 from firmpulse.plans.history.news import NewsArchive
 from firmpulse.plans.history.quotes import QuoteHistory, QuoteLoads
 from firmpulse.plans.history.symbols import SymbolHistory
+from firmpulse.sources.line_files import from_numbered_lines, read_lines
 from firmpulse.sources.scratch import output_path
 from firmpulse.sources.tables import Tables
 
@@ -40,10 +42,36 @@ def upsert_news_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "day"
 ) -> DataFrame:
     """Merge all news responses into an archive with one row per company and url."""
+    return _filled_archive(spark, data_dir, output_dir, period).read().drop("source_uri", "last_response_id")
+
+
+def _filled_archive(spark: SparkSession, data_dir: str, output_dir: str | None, period: str) -> NewsArchive:
     archive = NewsArchive(spark, output_path(spark, output_dir, "news_archive"))
     for load in split_into_loads(Tables(spark, data_dir)["news_responses"], "fetched_at", period):
         archive.add_responses(load)
-    return archive.read().drop("last_response_id")
+    return archive
+
+
+def prune_news_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "month"
+) -> DataFrame:
+    """Remove dropped companies and blacklisted sources from the news archive, and log what went and why."""
+    tables, archive = Tables(spark, data_dir), _filled_archive(spark, data_dir, output_dir, period)
+    archive.prune(tables["company_aliases"], tables["source_blacklist"])
+    return archive.with_removed()
+
+
+def backfill_quote_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Add the days that only old quote files have to the price history, and set unusable records aside."""
+    tables = Tables(spark, data_dir)
+    history = QuoteHistory(spark, output_path(spark, output_dir, "quote_history"))
+    history.add_bars(tables["daily_bars"])
+    backfill = Backfill(spark, output_path(spark, output_dir, "quote_backfill"), history)
+    lines = read_lines(spark, files, quoted_breaks=True) if files else from_numbered_lines(tables["quote_file_lines"])
+    backfill.add_files(lines)
+    return backfill.added_days()
 
 
 def symbol_mapping_history(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmpulse.plans.impact.alignment import articles_with_prices
+from firmpulse.plans.impact.hindsight import known_signals
 from firmpulse.plans.impact.overview import latest_quotes, overview, recent_news
 from firmpulse.plans.impact.reactions import event_study, tone_return_correlation
 from firmpulse.plans.news.coverage import daily_tone
-from firmpulse.plans.news.search import DEFAULT_SEARCH, NewsSearch, eligible_articles
+from firmpulse.plans.news.search import DEFAULT_SEARCH, NewsSearch, eligible_articles, wanted_articles
 from firmpulse.plans.prices.bars import priced_bars
 from firmpulse.sources.tables import Tables
 
@@ -38,3 +39,11 @@ def company_overview(spark: SparkSession, data_dir: str, search: NewsSearch = DE
     quotes = latest_quotes(tables["tracked_symbols"], priced_bars(tables["daily_bars"]), search.as_of)
     eligible = eligible_articles(tables["articles"], tables["source_blacklist"], search)
     return overview(tables["companies"], quotes, recent_news(tables["company_aliases"], eligible))
+
+
+def point_in_time_signals(spark: SparkSession, data_dir: str, search: NewsSearch = DEFAULT_SEARCH) -> DataFrame:
+    """What was known of each company's price and news on every past load day, for honest backtests."""
+    tables = Tables(spark, data_dir)
+    tracked, aliases = tables["tracked_symbols"], tables["company_aliases"]
+    wanted = wanted_articles(tables["articles"], tables["source_blacklist"], search)
+    return known_signals(tracked, tables["daily_bars"], aliases, wanted, search.days)

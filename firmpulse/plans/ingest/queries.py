@@ -8,13 +8,16 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmpulse.plans.ingest import audit, backlog, quotes, requests, symbols
 from firmpulse.plans.ingest.datasets import DATASETS, NEWS, QUOTES, SYMBOLS
+from firmpulse.plans.ingest.lake_files import LakeFiles
 from firmpulse.plans.ingest.refresh import RefreshRun, new_run_id
 from firmpulse.plans.news.search import DEFAULT_AS_OF, DEFAULT_SEARCH, NewsSearch
+from firmpulse.plans.prices.adjustments import rescaled_symbols
 from firmpulse.plans.prices.bars import priced_bars
-from firmpulse.sources.scratch import output_path, scratch_path
+from firmpulse.sources.scratch import materialize, output_path, scratch_path
 from firmpulse.sources.stored_tables import AppendTable
 from firmpulse.sources.tables import Tables
 
@@ -55,7 +58,7 @@ def quotes_from_company_names(spark: SparkSession, data_dir: str, output_dir: st
     tables = Tables(spark, data_dir)
     run = RefreshRun(spark, output_dir or scratch_path(spark))
     resolved = run.refresh(SYMBOLS, tables["companies"], tables["symbol_responses"])
-    return run.refresh(QUOTES, resolved, tables["quote_responses"])
+    return run.refresh(QUOTES, materialize(resolved), tables["quote_responses"])
 
 
 def refresh_all_snapshots(
@@ -74,6 +77,26 @@ def refresh_all_snapshots(
     return run.refresh_all(Tables(spark, data_dir), [DATASETS[name] for name in datasets])
 
 
+def publish_snapshot_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_names: Mapping[str, str] | None = None,
+    baseline_before: date | None = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Publish the three snapshots under fixed file names, and tell which records that adds or withdraws.
+
+    The files are first set to what the responses fetched before ``baseline_before`` give. Without that day,
+    the changes are those against whatever the files hold.
+    """
+    tables, lake = Tables(spark, data_dir), LakeFiles(spark, output_dir or scratch_path(spark), file_names or {})
+    if baseline_before:
+        names = (dataset.response_table for dataset in DATASETS.values())
+        is_earlier = F.col("fetched_at").cast("date") < baseline_before
+        lake.publish(Tables(spark, data_dir, {name: tables[name].where(is_earlier) for name in names}))
+    return lake.publish_changes(tables)
+
+
 def symbol_requests(spark: SparkSession, data_dir: str, endpoint: str = requests.QUOTE_ENDPOINT) -> DataFrame:
     """One symbol search per company name, with the name safely encoded."""
     return requests.symbol_searches(Tables(spark, data_dir)["companies"], endpoint)
@@ -143,7 +166,7 @@ def quote_refetch_backlog(spark: SparkSession, data_dir: str, as_of: date = DEFA
 def rebased_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols need their full series again, because the provider has rescaled their prices."""
     tables = Tables(spark, data_dir)
-    return backlog.history_agreement(tables["quote_responses"], priced_bars(tables["daily_bars"]))
+    return rescaled_symbols(tables["quote_responses"], priced_bars(tables["daily_bars"]))
 
 
 def audit_provider_news(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,7 @@
--- uses: series_days, priced_bars
-WITH overlap AS (
-    SELECT symbol, fetched.price::DOUBLE / stored.price::DOUBLE AS factor, fetched.price <> stored.price AS is_changed
-    FROM series_days AS fetched
-    JOIN priced_bars AS stored ON symbol = request_key AND stored.trade_date = fetched.trade_date
-    WHERE is_latest AND NOT is_cut AND fetched.price > 0
-)
-SELECT symbol, count(*) AS n_days, count(*) FILTER (is_changed) AS n_changed, median(factor) AS median_factor,
-       n_changed * 2 > n_days AS needs_full_reload
-FROM overlap
-GROUP BY symbol
+-- uses: shared_days
+SELECT symbol, count(*) AS n_days, count(*) FILTER (is_changed) AS n_changed, factor,
+       CASE WHEN factor IS NOT NULL
+           THEN count(*) FILTER (at_seam AND is_changed AND abs(ratio / factor - 1) <= 0.001) >= 3
+       END AS needs_full_reload
+FROM shared_days
+GROUP BY symbol, factor

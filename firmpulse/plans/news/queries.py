@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmpulse.plans.news import coverage, keywords, list_reviews, sharing
+from firmpulse.plans.news import coverage, keywords, list_reviews, pacing, sharing, short_names
 from firmpulse.plans.news.mentions import mention_places
 from firmpulse.plans.news.search import (
     DEFAULT_SEARCH,
@@ -17,6 +17,7 @@ from firmpulse.plans.news.search import (
     news_file_rows,
     result_counts,
     select_articles,
+    wanted_articles,
 )
 from firmpulse.sources.csv_files import NEWS_FILE
 from firmpulse.sources.scratch import materialize, output_path
@@ -150,3 +151,16 @@ def company_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_headline_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that dominate each week's headlines, per language."""
     return keywords.headline_terms(Tables(spark, data_dir)["articles"])
+
+
+def suggest_company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short forms of company names for the alias list, with the articles that the search misses without them."""
+    tables = Tables(spark, data_dir)
+    return short_names.alias_suggestions(tables["company_aliases"], tables["articles"])
+
+
+def news_refresh_intervals(spark: SparkSession, data_dir: str, search: NewsSearch = DEFAULT_SEARCH) -> DataFrame:
+    """How often each company's news must be fetched so that a full page never hides an article."""
+    tables = Tables(spark, data_dir)
+    wanted = wanted_articles(tables["articles"], tables["source_blacklist"], search)
+    return pacing.refresh_intervals(tables["company_aliases"], wanted, search)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmpulse.plans.prices import months, peers, quality, regions, risk, trends
+from firmpulse.plans.prices import adjustments, months, peers, quality, regions, risk, trends
 from firmpulse.plans.prices.bars import bar_versions, current_bars, daily_returns, latest_days, priced_bars
 from firmpulse.sources.tables import Tables
 
@@ -88,3 +88,8 @@ def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, the five others whose prices move most like its own."""
     return peers.closest_peers(daily_returns(_bars(spark, data_dir)))
+
+
+def splice_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's history and newest series on one price basis, so that a split or dividend fakes no jump."""
+    return adjustments.spliced_history(Tables(spark, data_dir)["quote_responses"], _bars(spark, data_dir))

@@ -1,11 +1,13 @@
 """From responses to snapshots. The payloads, including the broken ones, are made up for these tests."""
 
+import json
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
+from firmpulse.catalog import all_queries
 from firmpulse.plans.ingest.datasets import NEWS, QUOTES
 from firmpulse.plans.ingest.refresh import RefreshRun
 from firmpulse.plans.ingest.requests import series_requests
@@ -119,7 +121,7 @@ def test_a_restart_publishes_only_what_the_stopped_run_had_not(spark, tmp_path):
     restarted = RefreshRun(spark, str(store), "nightly", file_names={"news": "press"})
     expected = [("symbols", "published", 1, 1, 2), ("quotes", "not_found", 1, 0, 0), ("news", "published", 2, 1, 3)]
     assert_same_rows(restarted.refresh_all(tables), expected)
-    assert [version.name for version in (store / "stock_symbols").iterdir()] == ["000001-nightly"]
+    assert [version.name for version in (store / "_versions/stock_symbols").iterdir()] == ["000001-nightly"]
     assert (store / "press").is_dir()
     assert restarted.snapshot(NEWS).read().count() == 3
 
@@ -130,3 +132,48 @@ def test_endpoint_and_size_of_a_series_request_can_be_chosen(spark):
     assert url == "https://other.example/q?function=TIME_SERIES_DAILY_ADJUSTED&symbol=ACM&outputsize=full&datatype=json"
     with pytest.raises(ValueError, match="size"):
         series_requests(tracked, size="huge")
+
+
+def test_only_strictly_valid_json_counts(spark):
+    good = json.dumps(matches(match("A")))
+    broken = [f'{good},"x":1', f'{good},"x":{{}}', f"{good}}}}} junk", f"{good}{good}", f'{good[:-1]},"x":NaN}}']
+    responses = table(spark, "symbol_responses", [response(payload, payload) for payload in [f" {good} ", *broken]])
+    found = read_matches(responses).select("request_key", "status", "n_rows")
+    assert_same_rows(found, [(f" {good} ", "ok", 1), *((payload, "failed", 0) for payload in broken)])
+
+
+def test_numbers_keep_their_spelling_and_their_type(spark, tmp_path):
+    payload = r"""{"articles": {"results": [
+        {"url": "a", "title": "Say \"wgt\": 1, \\", "sentiment": 0.00010, "wgt": 1E3,
+         "shares": { "wgt":3, "fb": 1.50, "big": [12345678.0], "note": "7" }},
+        {"url": "b", "title": 2.50, "sentiment": "0.5"}]}}"""
+    folder = write_tables(tmp_path, company_aliases=[("Acme",)], news_responses=[response("Acme", payload)])
+    shares = '{"wgt":3,"fb":1.50,"big":[12345678.0],"note":"7"}'
+    assert_same_rows(
+        all_queries()["refresh_news"](spark, folder).select("Title", "Sentiment", "Article_Weight", "Shares"),
+        [('Say "wgt": 1 \\', "0.00010", "1E3", shares.replace(",", "")), ("2.50", "0.5", "", "")],
+    )
+    archive = all_queries()["upsert_news_archive"](spark, folder).select("url", "sentiment", "shares")
+    assert_same_rows(archive, [("a", 0.0001, shares), ("b", None, None)])
+
+
+def test_published_files_tell_their_changes_and_survive_an_outage(spark, tmp_path):
+    before, after = NOON, NOON + timedelta(days=9)
+    folder = write_tables(
+        tmp_path,
+        companies=[("1", "Zeta\nWorks")],
+        tracked_symbols=[("1", "Zeta\nWorks", "Zeta", "ZET")] * 2,
+        symbol_responses=[
+            response("Zeta\nWorks", matches(match("ZET")), fetched_at=before),
+            response("Zeta\nWorks", None, fetched_at=after),
+        ],
+        quote_responses=[
+            response("ZET", series(("2024-01-31", "1.005", "5"), ("2024-01-30", "3", "5")), fetched_at=before),
+            response("ZET", series(("2024-01-31", "2", "5"), ("2024-01-30", "3", "5")), fetched_at=after),
+        ],
+    )
+    changes = all_queries()["publish_snapshot_changes"](spark, folder, f"{tmp_path}/lake", {"symbols": "own.csv"})
+    record = '"Zeta\nWorks";1;ZET;2024-01-31;{};5;;'
+    assert_same_rows(changes, [("quotes", record.format("1,01"), 2, 0), ("quotes", record.format("2,00"), 0, 2)])
+    assert {file.name for file in (tmp_path / "lake").iterdir()} == {"own.csv", "stock_quotes.csv"}
+    assert (tmp_path / "lake/own.csv").read_text().endswith('Currency\n"Zeta\nWorks",1,Stock,ZET,North,EUR\n')

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -12,17 +13,18 @@ from pyspark.sql import functions as F
 
 from firmpulse.operators.chains import trace_roots
 from firmpulse.operators.components import connected_components
-from firmpulse.operators.cooccurrence import cooccurrences
-from firmpulse.operators.covariance import covariance
+from firmpulse.operators.cooccurrence import cooccurrences, distinct_groups
 from firmpulse.operators.edit_distance import close_texts
 from firmpulse.operators.graph import Graph
-from firmpulse.operators.joins import fits_broadcast, lookup_join
+from firmpulse.operators.joins import fits_broadcast, lookup_join, sieved
 from firmpulse.operators.neighbours import nearest_neighbours
 from firmpulse.operators.ordering import exact_median, in_order
 from firmpulse.operators.phrases import PhraseIndex
 from firmpulse.operators.ranking import latest, top_k
+from firmpulse.operators.spectral import column_positions
+from firmpulse.plans.news.pacing import never_shown
 from firmpulse.sources.scratch import materialize
-from tests.building import table
+from tests.building import NOON, table
 from tests.comparing import assert_same_rows, edit_distance
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -152,6 +154,7 @@ def test_cooccurrences_with_a_group_of_many_blocks(spark, chance, min_count):
     groups = [
         set(range(40)), set(range(10, 35)), *(set(chance.sample(range(50), chance.randint(1, 6))) for _ in range(60))
     ]
+    groups += [set(range(30, 48))] * 3 + groups[-5:]
     counts = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
     expected = [
         (
@@ -226,9 +229,40 @@ def test_neighbours_are_found_although_a_third_of_the_vectors_are_equal(spark):
     assert sum(row.neighbour == row.item + 200 for row in found if row.item < 200 and row.rank_no == 1) >= 195
 
 
-def test_covariance_of_sparse_rows(spark):
+@pytest.mark.parametrize("n_articles", [20, 600])
+def test_companies_that_always_come_together_are_paired_once(spark, n_articles):
+    members = spark.range(600 * n_articles).selectExpr("id div 600 AS group", "id % 600 AS item")
+    assert_same_rows(distinct_groups(members, []), [(0, item, n_articles) for item in range(600)])
+
+
+def test_a_sieve_keeps_every_wanted_key_and_few_others(spark):
+    wanted = spark.range(0, 100_000, 10)
+    passed = {key for (key,) in sieved(spark.range(100_000), wanted, ["id"]).collect()}
+    assert passed >= set(range(0, 100_000, 10)) and len(passed) < 10_200
+
+
+def test_a_phrase_filter_that_is_too_large_is_made_coarser(spark):
+    index = PhraseIndex(spark.range(500).selectExpr("concat('w', id, ' inc') AS phrase"), max_filter_bytes=1000)
+    found = index.find(table(spark, "text string", [("W7 Inc. and w500 inc, w499 inc",)]), ["text"], [])
+    assert index._filter.count() <= 1000 // 60
+    assert_same_rows(found.select("phrase"), [("w7 inc",), ("w499 inc",)])
+
+
+def test_positions_of_columns_give_the_leading_part_of_their_products(spark):
     generator = np.random.default_rng(0)
-    matrix = generator.normal(size=(50, 6)) * (generator.random((50, 6)) < 0.4)
-    sparse = [(np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in matrix]
-    found = covariance(table(spark, "indices array<int>, values array<double>", sparse), 6)
-    np.testing.assert_allclose(found, np.cov(matrix.T, bias=True), atol=1e-12)
+    matrix = generator.random((60, 6)) * 0.1 + np.kron(np.eye(3), np.ones((20, 2))) * (1 + generator.random((60, 1)))
+    mass = matrix.sum(axis=1, keepdims=True)
+    products = matrix.T @ (matrix - mass @ (mass.T @ matrix) / (mass.T @ mass)) - np.diag((matrix**2).sum(axis=0))
+    strengths, axes = np.linalg.eigh(products)
+
+    entries = [(row, 0, column, value) for (row, column), value in np.ndenumerate(matrix)]
+    found = column_positions(table(spark, "row int, stratum int, column int, value double", entries), 3, steps=2)
+    positions = np.array([position for _, position in sorted(found.collect())])
+    np.testing.assert_allclose(positions @ positions.T, axes * strengths.clip(0) @ axes.T, atol=1e-6)
+
+
+def test_hidden_articles_are_counted_alike_across_blocks(spark, chance):
+    rows = [("A", *(NOON + timedelta(hours=chance.randrange(12)) for _ in range(2))) for _ in range(150)]
+    n_hidden = sum(sum(at > row[1] and arrival <= row[2] for _, at, arrival in rows) >= 20 for row in rows)
+    found = table(spark, "company_name string, at timestamp_ntz, ingested_at timestamp_ntz", rows)
+    assert_same_rows(never_shown(found, 20, block_rows=7), [("A", n_hidden)])
