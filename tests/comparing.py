@@ -42,8 +42,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, may_be_empty: bool = False) -> None:
     columns, rows = run_sql(sql, data_dir)
+    assert rows or may_be_empty, "Two empty results prove nothing"
     assert result.columns == columns
     assert_same_rows(result, rows)
 

@@ -66,3 +66,11 @@ def test_short_and_constant_series_have_no_peers(spark, tmp_path):
     ]
     peers = prices.approx_price_peers(spark, write_tables(tmp_path, daily_bars=bars))
     assert_same_rows(peers, [("A", 1, "B", -1.0), ("B", 1, "A", -1.0)])
+
+
+def test_second_listings_are_found_among_more_symbols_than_are_compared_exactly(spark, tmp_path):
+    generator = np.random.default_rng(0)
+    returns = np.tile(generator.normal(0, 0.02, (350, 70)), (2, 1)) + generator.normal(0, 0.003, (700, 70))
+    bars = [bar(str(n), day, price) for (n, day), price in np.ndenumerate(100 * np.cumprod(1 + returns, axis=1))]
+    best = prices.approx_price_peers(spark, write_tables(tmp_path, daily_bars=bars)).where("rank_no = 1").collect()
+    assert sum(abs(int(symbol) - int(peer)) == 350 for symbol, _, peer, _ in best) >= 0.95 * 700

@@ -20,8 +20,8 @@ def tables(request, spark, data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in statement_names()])
-def test_job_matches_its_statement(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), statement(name), tables)
+def test_job_matches_its_statement(spark, data_dir, tables, name):
+    assert_matches_sql(QUERIES[name](spark, tables), statement(name), tables, may_be_empty=tables != data_dir)
 
 
 @pytest.mark.parametrize(
