@@ -102,9 +102,13 @@ def main_text(page: str, wrapper_json: str | None = None) -> str:
     article = [best] if best.label.endswith(".") else [part for part in siblings if part.label == best.label]
     slots = [slot for part in article for slot in _outside_furniture(part) if slot.label == TEXT]
     slots = [slot for slot in slots if on_site[slot].n_linked <= _MAX_LINK_SHARE * on_site[slot].n_chars]
-    template = _template_texts([on_site[slot] for slot in slots], on_site[best].n_pages)
-    blocks = {block for slot in slots for block in slot.blocks if (on_site[slot], block.digest) not in template}
-    return " ".join(block.text for block in sorted(blocks | _headline(best, on_site, blocks)))
+    # Without different pages to compare, nothing is template, and any headline outside the furniture will do.
+    is_varied = _is_varied([on_site[slot] for slot in slots])
+    n_usual = max(_MIN_TEMPLATE_PAGES, on_site[best].n_pages / 2)
+    template = {slot: on_site[slot].fixed for slot in slots if is_varied and on_site[slot].n_pages >= n_usual}
+    trusted = {*_descendants(best), *(() if is_varied else _outside_furniture(own))}
+    blocks = {block for slot in slots for block in slot.blocks if block.digest not in template.get(slot, ())}
+    return " ".join(block.text for block in sorted(blocks | _headline(trusted, on_site, blocks)))
 
 
 def _merge_groups(batches: Batches) -> Batches:
@@ -162,23 +166,23 @@ def _outside_furniture(part: Part) -> Iterator[Part]:
             yield from _outside_furniture(child)
 
 
-def _template_texts(slots: list[Part], n_pages: int) -> set[tuple[Part, str]]:
-    """The slots and hashes of the texts that the site repeats within its articles.
+def _descendants(part: Part) -> Iterator[Part]:
+    for child in part.parts:
+        yield child
+        yield from _descendants(child)
 
-    If those would be most of the article, the site's pages are copies of each other, and nothing is template.
-    """
-    usual = [slot for slot in slots if slot.n_pages >= max(_MIN_TEMPLATE_PAGES, n_pages / 2)]
-    if 2 * sum(slot.n_pages * sum(slot.fixed.values()) for slot in usual) > sum(slot.n_chars for slot in slots):
-        return set()
-    return {(slot, digest) for slot in usual for digest in slot.fixed}
+
+def _is_varied(slots: list[Part]) -> bool:
+    """False if most text in these slots is the same on all pages, as with a single page or copies of one."""
+    return 2 * sum(slot.n_pages * sum(slot.fixed.values()) for slot in slots) <= sum(slot.n_chars for slot in slots)
 
 
-def _headline(place: Part, on_site: dict[Part, Part], article: set[PlacedText]) -> set[PlacedText]:
-    """If the article has no ``h1``: the last before it that is in its own header, or changes unlike a site's name."""
+def _headline(trusted: set[Part], on_site: dict[Part, Part], article: set[PlacedText]) -> set[PlacedText]:
+    """If the article has no ``h1``: the last before it that is ``trusted`` or, unlike a site's name, changes."""
     slots = [slot for part in on_site if part.label.startswith("h1.") for slot in part.parts if slot.label == TEXT]
     if not article or any(block in article for slot in slots for block in slot.blocks):
         return set()
-    start, inside = min(article), dict(_counterparts(place, None))
+    start = min(article)
     before = [(block, slot) for slot in slots for block in slot.blocks if block < start]
-    headlines = [block for block, slot in before if slot in inside or block.digest not in on_site[slot].fixed]
+    headlines = [block for block, slot in before if slot in trusted or block.digest not in on_site[slot].fixed]
     return set(sorted(headlines)[-1:])

@@ -14,6 +14,8 @@ from firmpulse.llm.html_extraction import extract_main_text, infer_wrappers, mai
 from firmpulse.llm.wrappers import from_json, generalise, page_expression, pruned, to_json
 from tests.llm.corpora import in_any_order, prose, with_clashing_columns
 
+BITS_OF_MARKUP = "<p> </p> <div> </div> <h1> <h2> </h2> <li> <nav> < a b".split()
+
 
 def wrapper_of(pages):
     return reduce(generalise, map(page_expression, pages))
@@ -28,10 +30,10 @@ def anonymous_page(number):
     chance = random.Random(number)
     title, paragraphs = prose(chance, 5), [prose(chance, 8 if number == 0 else 70) for _ in range(1 + number % 5)]
     links = "".join(f'<li><a href="/{i}">{prose(chance, 9)}</a>' for i in range(12))
-    remarks = "".join(f"<div class=r><h4>{prose(chance, 1)}</h4><p>{prose(chance, 30)}</div>" for _ in range(number % 9))
+    remarks = "".join(f"<div class=r><h4>user{i}</h4><p>{prose(chance, 30)}</div>" for i in range(number % 9))
     page = f"""<div class=a><h1>Site name</h1></div><div class=b><p>{prose(random.Random("terms"), 400)}</div>
-        <div class=c><h1>{title}</h1><div class=d><p>{"<p>".join(paragraphs)}<p>Follow us for more.<ul>{links}</ul></div>
-        </div><div class=e>{remarks}</div><div class=f>{prose(chance, 25)}</div>"""
+        <div class=c><h1>{title}</h1><div class=d><p>{"<p>".join(paragraphs)}<p>Follow us for more.<ul>{links}</ul>
+        </div></div><div class=e>{remarks}</div><div class=f>{prose(chance, 25)}</div>"""
     return page, " ".join([title, *paragraphs])
 
 
@@ -58,15 +60,17 @@ def test_only_the_wrapper_finds_the_article_in_anonymous_markup(spark, as_if_lar
         (
             """<form><div class="page sidebar-left"><nav>menu</nav><article><header><h1>Title</h1><p>by X</header>
             <p>one<div class="ad-slot">buy</div><ul><li>two<li>three</ul><p hidden>no</p><form>mail</form>
-            <article><p>a reader writes</article></article><aside>more</aside><div id=comments><p>so</div></div></form>""",
+            <article><p>a reader writes</article></article><aside>more</aside>
+            <div id=comments><p>so</div></div></form>""",
             "Title one two three",
         ),
         ("<div class=t><p>first part</div><div class=ad>buy</div><div class=t><p>end</div>", "first part end"),
+        ("<header><h1>Site</h1></header><h1>Hi</h1><div><p>the story itself</div>", "Hi the story itself"),
         ("<nav>menu</nav><article></article><footer>imprint</footer>", ""),
         (f"{'<div>' * 5000}deep{'</div>' * 9000}", "deep"),
         (f"just text &#{'9' * 5000};", "just text �"),
     ],
-    ids=["inline", "scripts", "furniture", "split", "empty", "deep", "plain"],
+    ids=["inline", "scripts", "furniture", "split", "headline", "empty", "deep", "plain"],
 )
 def test_single_pages(page, text):
     assert main_text(page) == main_text(page, to_json(wrapper_of([page] * 6))) == text
@@ -78,7 +82,7 @@ def test_parts_beyond_a_pruned_wrapper_are_still_extracted():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <h2> </h2> <li> <nav> < a b".split())), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(BITS_OF_MARKUP)), min_size=1))
 def test_any_markup_can_be_aligned(token_lists):
     pages = [" ".join(some) for some in token_lists]
     wrapper = to_json(wrapper_of(pages))

@@ -66,7 +66,8 @@ def test_empty_tables(spark):
 
 
 def test_accuracy_on_held_out_documents(spark, data_dir):
-    found = queries.predicted_languages(spark, data_dir).join(queries.read_table(spark, data_dir, "documents"), "doc_id")
+    docs = queries.read_table(spark, data_dir, "documents")
+    found = queries.predicted_languages(spark, data_dir).join(docs, "doc_id")
     held_out = found.where("held_out").select("lang", "lang_pred").collect()
     assert len(held_out) > 250
     assert np.mean([lang == predicted for lang, predicted in held_out]) >= 0.98

@@ -50,7 +50,8 @@ def test_awkward_urls(spark):
 
 def test_wildcards_ties_and_many_rules(spark):
     rules = [Rule(BLOCK, f"site{number}.test") for number in range(2000)]
-    rules += [Rule(BLOCK, "*casino*"), Rule(ALLOW, "a.test", "/?"), Rule(BLOCK, "a.test", "/x"), Rule(ALLOW, "b", r"/\*")]
+    rules += [Rule(BLOCK, "*casino*"), Rule(ALLOW, "a.test", "/?"), Rule(BLOCK, "a.test", "/x")]
+    rules += [Rule(ALLOW, "b", r"/\*")]
     urls = ["x://w.site1999.test", "x://mycasino.test/", "x://a.test/casino", "x://a.test/x", "x://b/*", "x://b/c"]
     assert [row[2:] for row in judged(spark, urls, rules, otherwise=BLOCK)] == [
         ("site1999.test", BLOCK), ("*casino*", BLOCK), ("a.test/?", ALLOW), ("a.test/x", BLOCK), (r"b/\*", ALLOW),
