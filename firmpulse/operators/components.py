@@ -5,12 +5,13 @@ fixed share of its nodes each time, so long chains need few passes and the later
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.operators.joins import join_stored, lookup_join
-from firmpulse.sources.scratch import materialize
+from firmpulse.sources.scratch import materialize, materialize_steps
 
 
 def links_through(holders: DataFrame, trait: Sequence[str]) -> DataFrame:
@@ -24,23 +25,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its nodes.
     """
-    passes: list[DataFrame] = []
-    links = _simplified(links)
-    while not passes or not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(passes)))
-        passes.append(leaders)
-        links = _simplified(_relabel(_relabel(links, "node", leaders), "neighbour", leaders))
+    return _contracted(links, seed=0).select("node", F.col("leader").alias("component"))
 
-    components = passes.pop()
-    while passes:
-        components = materialize(_relabel(passes.pop(), "leader", components))
-    return components.select("node", F.col("leader").alias("component"))
+
+def _contracted(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's final ``leader``. The tables of a pass are freed as soon as its result is stored."""
+    spark = links.sparkSession
+
+    def between_leaders(simple: DataFrame, leaders: DataFrame) -> DataFrame:
+        return _simplified(_relabel(_relabel(simple, "node", leaders), "neighbour", leaders))
+
+    def this_pass() -> DataFrame:
+        simple = links if seed else materialize(_simplified(links))
+        leaders = materialize(_leaders(simple, seed))
+        remaining = materialize_steps(spark, partial(between_leaders, simple, leaders))
+        return leaders if remaining.isEmpty() else _relabel(leaders, "leader", _contracted(remaining, seed + 1))
+
+    return materialize_steps(spark, this_pass)
 
 
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link once, without loops."""
     ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
-    return materialize(links.where(F.col("node") != F.col("neighbour")).select(*ends).distinct())
+    return links.where(F.col("node") != F.col("neighbour")).select(*ends).distinct()
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

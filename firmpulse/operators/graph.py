@@ -5,13 +5,13 @@ even around a hub, and receiving is combined in every task before the shuffle.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmpulse.operators.joins import SaltedRows, fits_broadcast
-from firmpulse.sources.scratch import materialize
+from firmpulse.sources.scratch import materialize, materialize_steps
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -88,6 +88,10 @@ class Graph:
 
 
 def _iterate(state: DataFrame, step: Step, steps: int) -> DataFrame:
-    for done in range(steps):
-        state = step(materialize(state) if done and done % _STEPS_BETWEEN_CHECKPOINTS == 0 else state)
+    """Apply ``step`` so many times. The state is stored now and then, which frees the one stored before."""
+    done = max(0, steps - 1) // _STEPS_BETWEEN_CHECKPOINTS * _STEPS_BETWEEN_CHECKPOINTS
+    if done:
+        state = materialize_steps(state.sparkSession, partial(_iterate, state, step, done))
+    for _ in range(steps - done):
+        state = step(state)
     return state
