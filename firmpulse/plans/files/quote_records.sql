@@ -18,4 +18,6 @@ SELECT * REPLACE (
     try_cast(replace(regexp_extract(Stock_price, '^-?\d+(,\d+)?$'), ',', '.') AS DECIMAL(24, 6)) AS Stock_price,
     try_cast(regexp_extract(Volume, '^(-?\d+)(,0+)?$', 1) AS BIGINT) AS Volume
 )
-FROM (SELECT file_name, line_no, nullif(coalesce(COLUMNS(* EXCLUDE (file_name, line_no)), ''), 'nan') AS "\0" FROM named)
+FROM (
+    SELECT file_name, line_no, nullif(coalesce(COLUMNS(* EXCLUDE (file_name, line_no)), ''), 'nan') AS "\0" FROM named
+)

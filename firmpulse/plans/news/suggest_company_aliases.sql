@@ -11,7 +11,8 @@ free AS MATERIALIZED (
     FROM forms
     WHERE NOT EXISTS (
         SELECT 1 FROM company_phrases AS other
-        WHERE other.company_name <> forms.company_name AND contains(' ' || other.phrase || ' ', ' ' || forms.phrase || ' ')
+        WHERE other.company_name <> forms.company_name
+            AND contains(' ' || other.phrase || ' ', ' ' || forms.phrase || ' ')
     )
 ),
 spaced AS MATERIALIZED (

@@ -74,7 +74,7 @@ def test_search_takes_its_lists_and_settings_from_the_command_line(tmp_path):
     search = "search --data ./ --aliases ./aliases.csv --blacklist ./blacklist.csv --store ./store --as-of 2024-02-05"
     assert firmpulse(f"{search} --languages fra", tmp_path) == 0
     assert firmpulse(f"{search} --languages fra --days 3", tmp_path) == 1
-    published = "".join(file.read_text() for file in tmp_path.glob("store/company_news/*/part-*"))
+    published = "".join(file.read_text() for file in tmp_path.glob("store/company_news/part-*"))
     assert "Acme wins" in published and "Acme spam" not in published
 
 

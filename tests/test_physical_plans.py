@@ -58,8 +58,8 @@ def test_no_text_reaches_the_state_of_a_counting_stream(spark, data_dir, tmp_pat
 def test_only_articles_on_a_page_have_their_cells_shuffled(spark, data_dir, capsys):
     tables = Tables(spark, data_dir)
     news_file_rows(tables["company_aliases"], tables["articles"], 100).explain()
-    below_the_shuffle = re.search(r"(?s)Exchange hashpartitioning\(article_id#\d+L, Title.*", capsys.readouterr().out)[0]
-    assert re.search(r"BroadcastHashJoin .*LeftSemi", below_the_shuffle)
+    shuffled = re.search(r"(?s)Exchange hashpartitioning\([^)]*Title.*", capsys.readouterr().out)[0]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", shuffled)
 
 
 @pytest.mark.usefixtures("as_if_large")
