@@ -82,7 +82,7 @@ def deduplicate_lines(
 def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The documents with all their columns after :func:`deduplicate_lines`, but for those that lost every word."""
     cleaned = _cleaned(shielded(docs), min_similarity, NEIGHBOURS)
-    return restored(cleaned.where(F.col("kept").isNotNull() | (F.size("removed_lines") == 0)), docs)
+    return restored(cleaned.where(F.col("kept").isNotNull() | F.col("was_blank")), docs)
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,9 @@ def _cleaned(docs: DataFrame, min_similarity: float, neighbours: int) -> DataFra
     removed = F.filter(unkept, lambda number: ~F.get("lines", number).rlike(_WITHOUT_WORDS))
     remaining = F.transform(F.array_except(numbers, "removed_lines"), lambda number: F.get("lines", number))
     text = F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.array_join(remaining, "\n"))
-    return decided.withColumn("removed_lines", removed).withColumns({"text": text, "n_lines": F.size("lines")})
+    was_blank = F.coalesce(F.col("text").rlike(_WITHOUT_WORDS), F.lit(True))
+    decided = decided.withColumns({"removed_lines": removed, "was_blank": was_blank})
+    return decided.withColumns({"text": text, "n_lines": F.size("lines")})
 
 
 def _kept_lines(texts: DataFrame, threshold: _Threshold, neighbours: int) -> DataFrame:

@@ -70,6 +70,11 @@ def test_very_long_lines_and_very_many(spark):
     assert found == {1: [], 2: [1], 3: list(range(30_000, 40_000))}
 
 
+def test_a_copy_with_very_many_lines_goes_as_a_whole(spark):
+    many = "\n".join(f"line{number}" for number in range(60_000))
+    assert [row.doc_id for row in remove_repeated_lines(documents(spark, [(1, many), (2, many)])).collect()] == [1]
+
+
 def test_empty_table_and_impossible_threshold(spark):
     assert deduplicate_lines(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="above 0"):
