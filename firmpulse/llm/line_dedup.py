@@ -44,8 +44,7 @@ from firmpulse.llm.batches import (
 from firmpulse.llm.counting import count_slots
 from firmpulse.llm.documents import DOCUMENT_KEY, join_documents, keyed, restored, shielded, texts_of
 from firmpulse.llm.words import Words, slot_of
-from firmpulse.operators.joins import join_stored
-from firmpulse.operators.partitions import evaluate_once
+from firmpulse.operators.joins import join_stored, sieved
 from firmpulse.sources.scratch import materialize, materialize_steps
 
 MIN_SIMILARITY = 0.8
@@ -266,15 +265,15 @@ def _best_earlier(
 
 def _word_sets(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The hashed ``words`` of just these lines, read from the texts again, which is cheaper than storing all."""
-    wanted = materialize(lines.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("wanted")))
-    split = evaluate_once(join_documents(texts, wanted, "inner"), "lines", F.split("text", "\n"))
-    chosen = F.transform("wanted", lambda no: F.struct(no.alias("line_no"), F.get("lines", no).alias("line")))
+    wanted = materialize(lines.distinct())
+    each_line = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
+    likely = sieved(sieved(keyed(texts), wanted, DOCUMENT_KEY).select(*DOCUMENT_KEY, each_line), wanted, _LINE)
+    found = likely.dropDuplicates(_LINE).join(wanted.hint("merge"), _LINE)
 
     def hashed(some: pa.Array) -> pa.Array:
         words = Words(as_bytes(some))
         return as_lists(words.counts, words.hashes.view(np.int64))
 
-    found = split.select(*DOCUMENT_KEY, F.inline(chosen))
     return materialize(found.select(*_LINE, F.array_distinct(map_texts("line", hashed, "array<long>")).alias("words")))
 
 
@@ -299,7 +298,8 @@ def _matched_in_full(unsettled: DataFrame, entries: DataFrame, texts: DataFrame,
         & threshold.tolerates(differing, both_sizes)
         & (F.array(_earlier(_LINE)) < F.array(_LINE))
     )
-    rivals = materialize(join_stored(_as_earlier(entries), unsettled, ["token"], "left_semi", condition=is_plausible))
+    nearby = _as_earlier(sieved(entries, unsettled, ["token"]))
+    rivals = materialize(join_stored(nearby, unsettled, ["token"], "left_semi", condition=is_plausible))
     if rivals.isEmpty():
         return unsettled.select(_LINE).limit(0)
     words = _word_sets(unsettled.select(_LINE).union(rivals.select(_earlier(_LINE))), texts).hint("merge")
