@@ -62,17 +62,30 @@ def remove_contaminated_spans(
     return restored(scanned.withColumn("text", F.when(F.col("hits.n_hit") > 0, rest).otherwise(text)), docs)
 
 
-def _with_hits(docs: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int) -> DataFrame:
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The items in shards that were measured to exceed ``shard_bytes`` by their largest item at most."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
-    n_shards = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / shard_bytes)
-    if n_shards == 1:
-        return docs.withColumn("hits", _summary(_scan(items, window_words)))
+    size, n_shards = F.octet_length("text") + 8, 1
+    while True:
+        shard = F.pmod(F.xxhash64("item_id", "text"), n_shards)
+        sizes = items.groupBy(shard).agg((F.sum(size) - F.max(size)).alias("n_bytes"))
+        largest = sizes.agg(F.max("n_bytes")).first()[0] or 0
+        if largest <= shard_bytes:
+            return [items.where(shard == number) for number in range(n_shards)]
+        n_shards = math.ceil(n_shards * largest / shard_bytes)
+
+
+def _with_hits(docs: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int) -> DataFrame:
+    shards = _shards(benchmark, shard_bytes)
+    if len(shards) == 1:
+        return docs.withColumn("hits", _summary(_scan(shards[0], window_words)))
 
     found = []
-    for shard in range(n_shards):
-        scan = _scan(items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard), window_words)
+    for items in shards:
+        scan = _scan(items, window_words)
         scanned = evaluate_once(keyed(docs), "scan", scan).select(*DOCUMENT_KEY, "scan.*")
-        found.append(materialize((scanned.where(F.size("spans") > 0) if shard else scanned).distinct()))
+        # Clean documents are stored from the first scan only, for their number of words.
+        found.append(materialize((scanned.where(F.size("spans") > 0) if found else scanned).distinct()))
     merged = F.struct(
         F.max("n_words").alias("n_words"),
         F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"),

@@ -50,7 +50,7 @@ def test_hits_equal_brute_force_however_the_benchmark_is_split(spark, shard_byte
     assert in_any_order(found.drop("spans").collect()) == in_any_order(expected)
 
 
-@pytest.mark.parametrize("shard_bytes", [2**20, 40])
+@pytest.mark.parametrize("shard_bytes", [2**20, 10])
 def test_spans_are_cut_out_by_character(spark, shard_bytes):
     docs = documents(spark, [(1, f"Größe 😀: {QUESTION} Rhine delta. Stay; rhine DELTA"), (2, "clean"), (3, None)])
     items = benchmark(spark, [(1, QUESTION), (2, "Rhine delta"), (3, "sea rhine")])
