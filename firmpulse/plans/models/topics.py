@@ -7,9 +7,10 @@ with, and MLlib clusters those that point the same way into themes (spectral clu
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmpulse.functions.columns import ColumnOrName, array_literal
 from firmpulse.operators.joins import join_stored, lookup_join
 from firmpulse.operators.ranking import top_k
 from firmpulse.operators.spectral import column_positions
@@ -24,7 +25,7 @@ NO_THEME = -1
 # A term's counts are trusted in full only when it is in many more articles than this.
 _DOUBT_ARTICLES = 20
 # Between covariance (0) and correlation (0.5), neither common nor rare terms prevail.
-_RARITY_POWER = 0.4
+_RARITY_POWER = 0.3
 
 
 def _weighted_terms(texts: DataFrame) -> DataFrame:
@@ -57,22 +58,32 @@ def _company_days(found: DataFrame, texts: DataFrame, terms: DataFrame) -> DataF
         F.explode("terms").alias("term"),
     )
     cells = uses.groupBy("row", "stratum", "term").agg(F.sum(1 / F.col("divisor")).alias("share"))
-    weighted = join_stored(cells, terms, ["term"], costly=True)
-    return weighted.select("row", "stratum", "term", F.col("share") * F.col("weight")).toDF(
-        "row", "stratum", "column", "value"
-    )
+    weighted = join_stored(cells, terms, ["term"], costly=True).withColumn("value", F.col("share") * F.col("weight"))
+    return weighted.select("row", "stratum", F.col("term").alias("column"), "value")
+
+
+def _dot(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def _themes(positions: DataFrame, n_topics: int) -> DataFrame:
-    """The ``topic_no`` of each ``term`` that occurs with others at all, and the ``strength`` of that tie."""
-    strength = F.sqrt(F.aggregate("position", F.lit(0.0), lambda total, x: total + x * x))
-    placed = materialize(positions.select(F.col("column").alias("term"), "position", strength.alias("strength")))
-    direction = array_to_vector(F.transform("position", lambda x: x / F.col("strength")))
-    placed = placed.where(F.col("strength") > 0).withColumns({"features": direction, "pull": F.pow("strength", 2)})
+def _themes(positions: DataFrame, terms: DataFrame, n_topics: int) -> DataFrame:
+    """The ``topic_no`` of each ``term`` that occurs with others at all.
+
+    ``voice`` is how much one use of the term says, and ``typicality`` how well it stands for its theme.
+    """
+    placed = materialize(positions.withColumnRenamed("column", "term").join(terms, "term"))
+    strength, reach = F.col("strength"), F.sqrt("n_articles")
+    placed = placed.withColumn("strength", F.sqrt(_dot("position", "position"))).where(strength > 0)
+    direction = array_to_vector(F.transform("position", lambda x: x / strength))
+    placed = placed.withColumns({"features": direction, "pull": strength**2 * reach, "voice": strength / reach})
     if n_topics == 1 or placed.isEmpty():
-        return placed.select("term", F.lit(0).alias("topic_no"), "strength")
+        return placed.select("term", F.lit(0).alias("topic_no"), "voice", F.col("pull").alias("typicality"))
+
     model = KMeans(k=n_topics, weightCol="pull", predictionCol="topic_no", seed=0).fit(placed)
-    return materialize(model.transform(placed).select("term", "topic_no", "strength"))
+    centres = array_literal([centre.tolist() for centre in model.clusterCenters()], "array<double>")
+    closeness = F.greatest(_dot("position", F.get(centres, "topic_no")) / strength, F.lit(0.0))
+    typicality = (F.sqrt("pull") * closeness**4).alias("typicality")
+    return materialize(model.transform(placed).select("term", "topic_no", "voice", typicality))
 
 
 def monthly_topic_mix(aliases: DataFrame, articles: DataFrame, n_topics: int) -> DataFrame:
@@ -81,15 +92,14 @@ def monthly_topic_mix(aliases: DataFrame, articles: DataFrame, n_topics: int) ->
     hits = materialize(name_hits(aliases, dated, ["pub_date", "story"]).drop("field", "word_no").distinct())
     found, texts = hits.drop("phrase").distinct(), materialize(wording(hits, dated))
     terms = materialize(_weighted_terms(texts))
-    themes = _themes(column_positions(_company_days(found, texts, terms), n_topics), n_topics)
+    themes = _themes(column_positions(_company_days(found, texts, terms), n_topics), terms, n_topics)
 
-    voices = themes.join(terms, "term").select("term", "topic_no", F.col("strength") / F.sqrt("n_articles"))
     uses = texts.select("article_id", F.explode(F.array_union("headline", "body")).alias("term"))
-    said = lookup_join(uses, voices.toDF("term", "topic_no", "voice"), ["term"])
+    said = join_stored(uses, themes, ["term"])
     said = said.groupBy("article_id", "topic_no").agg(F.sum("voice").alias("voice"))
     mixes = said.withColumn("share", F.col("voice") / F.sum("voice").over(Window.partitionBy("article_id")))
 
-    typical = top_k(themes, ["topic_no"], [F.desc("strength"), "term"], TERMS_IN_LABEL)
+    typical = top_k(themes, ["topic_no"], [F.desc("typicality"), "term"], TERMS_IN_LABEL)
     label = F.array_join(F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"], " ")
     month = ["company_name", "month_start"]
     return (
