@@ -136,7 +136,7 @@ class MergeTable:
             self._schemas[_RECEIPTS] = StructType.fromDDL(receipt_schema)
         self._combine = combine
         self._max_pending = max_pending
-        self._partition = F.lit(0) if partition is None else partition
+        self._partition = partition
 
     def has_load(self, load_id: str) -> bool:
         return self._versions.newest(load_id) is not None
@@ -184,8 +184,7 @@ class MergeTable:
         with self._versions.commit(label) as path:
             version = Location(self._spark, path)
             for part, rows in parts.items():
-                partition = self._partition if part == _ROWS else F.lit(0)
-                numbered = _conformed(rows, self._schemas[part]).withColumn(_PARTITION, partition)
+                numbered = _numbered(_conformed(rows, self._schemas[part]), self._partition if part == _ROWS else None)
                 numbered.write.partitionBy(_PARTITION).parquet(f"{path}/{part}")
                 for name in (version / part).children():
                     if name.startswith(f"{_PARTITION}="):
@@ -255,5 +254,12 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select([F.col(column.name).cast(column.dataType) for column in schema])
 
 
+def _numbered(rows: DataFrame, partition: Column | None) -> DataFrame:
+    if partition is None:
+        return rows.withColumn(_PARTITION, F.lit(0))
+    # Otherwise every task would write a small file to every partition. Large partitions are still split.
+    return rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+
+
 def _scan(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
