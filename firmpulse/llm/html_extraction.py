@@ -2,12 +2,12 @@
 
 The wrapper knows what no single page can tell: which texts are part of the template, which slots hold links,
 and in which element the site puts its prose. A page is aligned with it, and gives the texts that fall into
-the prose slots of that element. Elements that declare themselves furniture never count.
+the prose slots of that element and of the article around it. Elements that declare themselves furniture never count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby, islice
+from itertools import dropwhile, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -40,6 +40,8 @@ _SHARE_PASSED_ON = 0.6
 _ARTICLE_BONUS = 2
 _FIXED_TEXT_WEIGHT = 0.1
 _MAX_LINK_SHARE = 0.5
+_MAX_AUTHOR_CHARS = 60
+_TITLE_TAGS = ("h1", "h2")
 # On fewer pages than this, a text that is the same on all may be so by chance.
 _MIN_TEMPLATE_PAGES = 4
 
@@ -70,9 +72,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for every row, also repeated ones and those without id.
 
-    The article includes its headline. Character references are decoded, white space becomes single spaces,
-    and the blocks are joined by a space. Null ``html``, or a page without an article, gives an empty text. Of
-    equally likely places the first holds the article. Where ``wrappers`` from an earlier :func:`infer_wrappers`
+    The article includes its headline and lead. Character references are decoded, white space becomes single
+    spaces, and the blocks are joined by a space. Null ``html``, or a page without an article, gives an empty text.
+    Of equally likely places the first holds the article. Where ``wrappers`` from an earlier :func:`infer_wrappers`
     do not cover a host or a part of a page, that is judged by itself.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
@@ -97,18 +99,72 @@ def main_text(page: str, wrapper_json: str | None = None) -> str:
     places = [part for part in places if part.tag not in _PROSE_TAGS]
     best = max(places, key=lambda part: scores[on_site[part]])
 
-    # An article may be broken up by an advert, and go on in a second element of the same kind.
-    siblings = next((part.parts for part in _outside_furniture(own) if best in part.parts), [best])
-    article = [best] if best.label.endswith(".") else [part for part in siblings if part.label == best.label]
-    slots = [slot for part in article for slot in _outside_furniture(part) if slot.label == TEXT]
-    slots = [slot for slot in slots if on_site[slot].n_linked <= _MAX_LINK_SHARE * on_site[slot].n_chars]
+    slots = _article_slots(_path_to(best, own), on_site)
     # Without different pages to compare, nothing is template, and any headline outside the furniture will do.
-    is_varied = _is_varied([on_site[slot] for slot in slots])
+    is_varied = _is_varied([on_site[slot] for slot in _prose_slots([best], on_site)])
     n_usual = max(_MIN_TEMPLATE_PAGES, on_site[best].n_pages / 2)
-    template = {slot: on_site[slot].fixed for slot in slots if is_varied and on_site[slot].n_pages >= n_usual}
+
+    def own_texts(some: set[Part]) -> set[PlacedText]:
+        template = {slot: on_site[slot].fixed for slot in some if is_varied and on_site[slot].n_pages >= n_usual}
+        return {block for slot in some for block in slot.blocks if block.digest not in template.get(slot, ())}
+
+    blocks = own_texts(slots)
     trusted = {*_descendants(best), *(() if is_varied else _outside_furniture(own))}
-    blocks = {block for slot in slots for block in slot.blocks if block.digest not in template.get(slot, ())}
-    return " ".join(block.text for block in sorted(blocks | _headline(trusted, on_site, blocks)))
+    if headline := _headline(trusted, on_site, blocks):
+        start = min(blocks)
+        blocks |= {headline, *(lead for lead in own_texts(_prose_slots([own], on_site)) if headline < lead < start)}
+    return " ".join(block.text for block in sorted(blocks))
+
+
+def _path_to(wanted: Part, part: Part) -> list[Part]:
+    """``wanted`` and its ancestors up to ``part``, or nothing if it does not lie in there."""
+    if part is wanted:
+        return [part]
+    return next(([*path, part] for child in part.parts if (path := _path_to(wanted, child))), [])
+
+
+def _article_slots(path: list[Part], on_site: dict[Part, Part]) -> set[Part]:
+    """The slots of the element with the most prose, which starts ``path``, and of the same article around it."""
+    core = path[0]
+    # An article may be broken up by an advert, and go on in a second element of the same name.
+    is_named = core.kind != core.tag or core.tag == "section"
+    parts = [sibling for sibling in path[1].parts if sibling.kind == core.kind] if is_named else [core]
+    article = next((part for part in path if part.tag == "article"), None)
+    parts += [article] if article else _under_same_heading(path, on_site)
+    comments = [part for part in _unnamed_comments(article or core, on_site) if part not in path]
+    return _prose_slots(parts, on_site) - _prose_slots(comments, on_site)
+
+
+def _under_same_heading(path: list[Part], on_site: dict[Part, Part]) -> list[Part]:
+    """If ``path[0]`` has no heading: the nearest one above it, what lies between, and the paragraphs beside it."""
+
+    def is_title(part: Part) -> bool:
+        known = on_site[part]
+        return part.tag in _TITLE_TAGS and (known.n_pages == 1 or not any(slot.fixed for slot in known.parts))
+
+    if not path[0].has_headline and not any(map(is_title, path[0].parts[:1])):
+        for inner, outer in pairwise(path[:-1]):
+            if opening := list(dropwhile(lambda part: not is_title(part), outer.parts[: outer.parts.index(inner)])):
+                return opening + [part for part in outer.parts if part.tag == "p"]
+    return []
+
+
+def _unnamed_comments(article: Part, on_site: dict[Part, Part]) -> Iterator[Part]:
+    """Repeated records that end an article, open with a name instead of a heading, and that some pages lack."""
+    last = article
+    while content := [part for part in last.parts if not part.is_furniture]:
+        last, known = content[-1], on_site[content[-1]]
+        if last.tag == "div" and known.repeated and len(known.parts) > 1 and known.n_pages < on_site[article].n_pages:
+            first = known.parts[0]
+            n_chars = sum(part.n_chars for part in (first, *_descendants(first)))
+            if first.tag not in (*_TITLE_TAGS, "h3", "figure") and 0 < n_chars <= _MAX_AUTHOR_CHARS * first.n_instances:
+                yield last
+
+
+def _prose_slots(parts: Iterable[Part], on_site: dict[Part, Part]) -> set[Part]:
+    """The slots in these parts that are no furniture, and that the site does not mostly fill with links."""
+    slots = (slot for part in parts for slot in _outside_furniture(part) if slot.label == TEXT)
+    return {slot for slot in slots if on_site[slot].n_linked <= _MAX_LINK_SHARE * on_site[slot].n_chars}
 
 
 def _merge_groups(batches: Batches) -> Batches:
@@ -177,12 +233,12 @@ def _is_varied(slots: list[Part]) -> bool:
     return 2 * sum(slot.n_pages * sum(slot.fixed.values()) for slot in slots) <= sum(slot.n_chars for slot in slots)
 
 
-def _headline(trusted: set[Part], on_site: dict[Part, Part], article: set[PlacedText]) -> set[PlacedText]:
+def _headline(trusted: set[Part], on_site: dict[Part, Part], article: set[PlacedText]) -> PlacedText | None:
     """If the article has no ``h1``: the last before it that is ``trusted`` or, unlike a site's name, changes."""
     slots = [slot for part in on_site if part.label.startswith("h1.") for slot in part.parts if slot.label == TEXT]
     if not article or any(block in article for slot in slots for block in slot.blocks):
-        return set()
+        return None
     start = min(article)
     before = [(block, slot) for slot in slots for block in slot.blocks if block < start]
     headlines = [block for block, slot in before if slot in trusted or block.digest not in on_site[slot].fixed]
-    return set(sorted(headlines)[-1:])
+    return max(headlines, default=None)

@@ -14,24 +14,35 @@ from typing import NamedTuple
 
 # Marks the label of an element that declares itself to be a menu, advert, comment or the like.
 FURNITURE = "!"
+# Ends the label of an element around an ``h1``, so that it is never taken for a repetition of its siblings.
+HEADLINE = "^"
 _MAX_DEPTH = 48
-
-_BLOCK_TAGS = frozenset(
-    """address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption
-    figure footer form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section select summary table
-    tbody td tfoot th thead tr ul""".split()
+_MAX_NAME_LENGTH = 40
+
+_HEADING_TAGS = ["h1", "h2", "h3", "h4", "h5", "h6"]
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select video".split())
+_BLOCK_TAGS = _FURNITURE_TAGS.union(
+    _HEADING_TAGS,
+    """address article blockquote caption center dd details div dl dt fieldset figcaption figure hgroup li main ol p
+    pre section summary table tbody td tfoot th thead tr ul""".split(),
 )
 _DIVIDING_TAGS = frozenset(["body", "head", "hr", "html"])
-_FURNITURE_TAGS = frozenset(["aside", "button", "dialog", "footer", "form", "header", "menu", "nav", "select"])
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disclaimer footer gdpr header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
+_INLINE_CONTAINERS = frozenset("a b em i ins label small span strong".split())
+
+# The words by which sites name what is not their article.
+_ADVERT_NAMES = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_COMMENT_NAMES = frozenset("comment comments replies reply".split())
+_FURNITURE_NAMES = _ADVERT_NAMES.union(
+    _COMMENT_NAMES,
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog disclaimer footer
+    gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup related share sharing
+    sidebar signup social subscribe toolbar widget""".split(),
 )
+# Names that start like this tell what an element has or is about, not what it is.
+_DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": ["td", "th"], "th": ["td", "th"]}
-_ENDED_BY |= {"tr": ["td", "th", "tr"], "p": ["h1", "h2", "h3", "h4", "h5", "h6"]}
+_ENDED_BY |= {"tr": ["td", "th", "tr"], "p": _HEADING_TAGS}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -43,6 +54,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\s(?:aria-label|class|hidden|id|role|style)\b", re.IGNORECASE)
+_WORD_OF_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_NUMBER = re.compile(r"&#\d{100,}")
 
 
@@ -53,22 +66,48 @@ class Block(NamedTuple):
     n_linked: int
 
 
+class _Attributes(NamedTuple):
+    """An element's first class or its id, without serial numbers; the words of all its names; whether it is hidden."""
+
+    name: str
+    words: frozenset[str]
+    is_hidden: bool
+
+
 @dataclass(slots=True)
 class Element:
     """Stands in the stream twice: where the element starts and where it ends."""
 
     tag: str
-    name: str
+    attributes: _Attributes
     is_furniture: bool
+    has_headline: bool = False
+    # The characters within it that are neither in a link nor in a headline.
+    n_prose: int = 0
 
     @property
     def label(self) -> str:
-        """The same for corresponding elements of a site's pages. Final once the element has ended."""
-        return f"{FURNITURE * self.is_furniture}{self.tag}.{self.name}"
+        """The same for corresponding elements of a site's pages."""
+        return f"{FURNITURE * self.is_furniture}{self.tag}.{self.attributes.name}{HEADLINE * self.has_headline}"
 
 
-def tokens(page: str) -> Iterator[Block | Element]:
+def tokens(page: str) -> list[Block | Element]:
     """The blocks and elements of a page in order. Elements nested absurdly deep only divide the text."""
+    stream, stack, n_prose = list(_balanced(page)), [], 0
+    for token in stream:
+        if type(token) is Block:
+            n_prose += 0 if stack and stack[-1][0].tag == "h1" else len(token.text) - token.n_linked
+        elif stack and token is stack[-1][0]:
+            token.n_prose = n_prose - stack.pop()[1]
+        else:
+            stack.append((token, n_prose))
+    for token in stream:
+        if type(token) is Element and token.is_furniture and _is_layout(token, n_prose):
+            token.is_furniture = False
+    return stream
+
+
+def _balanced(page: str) -> Iterator[Block | Element]:
     stack: list[Element] = []
     n_open: Counter[str] = Counter()
 
@@ -80,7 +119,7 @@ def tokens(page: str) -> Iterator[Block | Element]:
         if type(token) is Block:
             yield token
             continue
-        is_end, tag, attributes = token
+        is_end, tag, written = token
         if is_end:
             n_left = max(0, n_open[tag] - 1)
             while n_open[tag] > n_left:
@@ -88,54 +127,90 @@ def tokens(page: str) -> Iterator[Block | Element]:
             continue
         while stack and (stack[-1].tag == "p" or stack[-1].tag in _ENDED_BY.get(tag, ())):
             yield from pop()
-        name, is_furniture = _describe(attributes)
+        attributes = _read_attributes(tag, written)
+        is_declared = attributes.is_hidden or not attributes.words.isdisjoint(_FURNITURE_NAMES)
         is_comment = tag == "article" and n_open[tag] > 0
-        stack.append(Element(tag, name, is_furniture or is_comment or tag in _FURNITURE_TAGS))
+        stack.append(Element(tag, attributes, is_declared or is_comment or tag in _FURNITURE_TAGS))
         n_open[tag] += 1
         if len(stack) <= _MAX_DEPTH:
             if tag in ("main", "h1"):
-                _clear_frames(stack)
+                _mark_frames(stack)
             yield stack[-1]
     while stack:
         yield from pop()
 
 
-def _clear_frames(stack: list[Element]) -> None:
+def _mark_frames(stack: list[Element]) -> None:
     """What encloses the main part, or an article with a headline, is a frame, whatever its names suggest."""
     frames_content = False
     for element in reversed(stack):
+        element.has_headline |= stack[-1].tag == "h1" and element is not stack[-1]
         frames_content |= element.tag == "main" or (element.tag == "article" and not element.is_furniture)
         if element.tag == "form" or (frames_content and element.tag not in _FURNITURE_TAGS):
             element.is_furniture = False
 
 
+def _is_layout(element: Element, n_prose_of_page: int) -> bool:
+    """A name such as ``sidebar-left`` describes the layout if it stands around a headline and most of the prose."""
+    _, words, is_hidden = element.attributes
+    is_beyond_doubt = is_hidden or element.tag in _FURNITURE_TAGS or not words.isdisjoint(_COMMENT_NAMES)
+    return element.has_headline and 2 * element.n_prose > n_prose_of_page and not is_beyond_doubt
+
+
 def _blocks_and_tags(page: str) -> Iterator[Block | tuple[bool, str, str]]:
     pieces = _MARKUP.split(page) + [None, "", "hr", ""]
     texts, n_linked, in_link = [], 0, False
+    # A hidden or advertising inline element and those of its kind within it. They end with the block at the latest.
+    muted: list[str] = []
     for text, slash, tag, attributes in zip(pieces[0::5], pieces[2::5], pieces[3::5], pieces[4::5]):
-        if text:
+        if text and not muted:
             texts.append(html.unescape(_OVERLONG_NUMBER.sub("&#65533", text)) if "&" in text else text)
             n_linked += len(texts[-1].strip()) if in_link else 0
-        tag = tag and tag.lower()
-        if tag == "a":
-            in_link = not slash and "href" in attributes.lower()
-        elif tag == "br":
-            texts.append(" ")
-        elif tag in _BLOCK_TAGS or tag in _DIVIDING_TAGS:
+        if not tag:
+            continue
+        tag = tag.lower()
+        if tag in _BLOCK_TAGS or tag in _DIVIDING_TAGS or _is_custom_furniture(tag):
             if texts and (block := " ".join("".join(texts).split())):
                 yield Block(block, min(n_linked, len(block)))
                 in_link = False
-            texts, n_linked = [], 0
-            if tag in _BLOCK_TAGS:
+            texts, n_linked, muted = [], 0, []
+            if tag not in _DIVIDING_TAGS:
                 yield bool(slash), tag, attributes
+        elif tag == "br":
+            texts.append(" ")
+        elif tag in muted[-1:]:
+            muted[-1:] = [] if slash else [tag, tag]
+        elif attributes and tag in _INLINE_CONTAINERS and not (muted or slash) and _is_muted(tag, attributes):
+            muted = [tag]
+        elif tag == "a":
+            in_link = not slash and "href" in attributes.lower()
+
+
+def _is_custom_furniture(tag: str) -> bool:
+    """True for a site's own elements such as ``cookie-banner``."""
+    return "-" in tag and len(tag) <= _MAX_NAME_LENGTH and not _FURNITURE_NAMES.isdisjoint(tag.split("-"))
+
+
+def _is_muted(tag: str, written: str) -> bool:
+    """Only adverts count among inline names, since highlighted code has its ``comment`` spans too."""
+    if written.endswith("/") or not _TELLING_ATTRIBUTE.search(written):
+        return False
+    _, words, is_hidden = _read_attributes(tag, written)
+    return is_hidden or not words.isdisjoint(_ADVERT_NAMES)
 
 
 @lru_cache(maxsize=2**10)
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's first class or its id, without numbers, and whether it is hidden or named as furniture."""
-    values = {name.lower(): "".join(forms).lower() for name, *forms in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    words = (re.findall("[a-z]+", name) for name in names if not name.startswith(("has-", "with-", "no-", "tag-")))
-    is_named_so = not all(map(_FURNITURE_NAMES.isdisjoint, words))
-    return re.sub(r"[^a-z_-]", "", "".join(names[:1]))[:40], is_hidden or is_named_so
+def _read_attributes(tag: str, written: str) -> _Attributes:
+    values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(written)}
+    # The id of a heading is made from its own words, and to call it a header says nothing against it.
+    naming, harmless = (["class", "role"], {"header"}) if tag in _HEADING_TAGS else (["class", "id", "role"], set())
+    names = " ".join(values.get(attribute, "") for attribute in naming).split()
+    spelled = ("-".join(_WORD_OF_NAME.findall(name)).lower() for name in [*names, tag * ("-" in tag)])
+    words = {word for name in spelled if not name.startswith(_DESCRIBING_PREFIXES) for word in name.split("-")}
+    # A short number in a class tells columns apart, as in col-8. Any other counts pages or records.
+    serial_number = "[0-9]{3,}" if values.get("class") else "[0-9]"
+    return _Attributes(
+        name=re.sub(f"{serial_number}|[^a-z0-9_-]", "", "".join(names[:1]).lower())[:_MAX_NAME_LENGTH],
+        words=frozenset({*words, values.get("aria-label", "").lower()} - harmless),
+        is_hidden="hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""),
+    )

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from xxhash import xxh64_hexdigest
 
-from firmpulse.llm.markup import FURNITURE, Block, Element, tokens
+from firmpulse.llm.markup import FURNITURE, HEADLINE, Block, Element, tokens
 
 TEXT = "#text"
 _MAX_GROUP_WIDTH = 4
@@ -51,6 +51,15 @@ class Part:
     def is_furniture(self) -> bool:
         return self.label[0] == FURNITURE
 
+    @property
+    def has_headline(self) -> bool:
+        return self.label[-1] == HEADLINE
+
+    @property
+    def kind(self) -> str:
+        """The tag, and after a dot any name."""
+        return self.label.removeprefix(FURNITURE).removesuffix(HEADLINE).rstrip(".")
+
     @property
     def tag(self) -> str:
         return self.label.removeprefix(FURNITURE).partition(".")[0]
@@ -59,7 +68,7 @@ class Part:
         """The expression as it is usually written."""
         inner = TEXT if self.label == TEXT else "".join(map(str, self.parts))
         if self.label != TEXT and not self.is_group:
-            inner = f"<{self.label.removeprefix(FURNITURE).rstrip('.')}>{inner}</{self.tag}>"
+            inner = f"<{self.kind}>{inner}</{self.tag}>"
         quantifier = ["", "?", "+", "*"][self.optional + 2 * self.repeated]
         return f"({inner}){quantifier}" if quantifier else inner
 

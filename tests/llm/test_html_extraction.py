@@ -14,7 +14,46 @@ from firmpulse.llm.html_extraction import extract_main_text, infer_wrappers, mai
 from firmpulse.llm.wrappers import from_json, generalise, page_expression, pruned, to_json
 from tests.llm.corpora import in_any_order, prose, with_clashing_columns
 
-BITS_OF_MARKUP = "<p> </p> <div> </div> <h1> <h2> </h2> <li> <nav> < a b".split()
+BITS_OF_MARKUP = "<p> </p> <div> </div> <h1> <h2> </h2> <li> <nav> <article> <section> <ad-slot> < a b".split()
+# The article is always the title, the lead and the body.
+LAYOUTS = {
+    "layout named after its sidebar": (
+        '<div class="layout sidebar-left"><div class=story><h1>{title}</h1><p>{lead}<p>{body}</div>'
+        "<div class=sidebar><p>{other}</div></div>"
+    ),
+    "category as a class": '<article class="post category-social"><h1>{title}</h1><p>{lead}<p>{body}</article>',
+    "anchor of a heading": '<article><h1>{title}</h1><h2 id="related-work">{lead}</h2><p>{body}</article>',
+    "headline called header": '<div class=post><h1 class="post-header">{title}</h1><p>{lead}<p>{body}</div>',
+    "second-level headline": "<div class=post><h2>{title}</h2><div class=body><p>{lead}<p>{body}</div></div>",
+    "inline adverts": (
+        '<article><h1>{title}</h1><p>{lead}<span class="ad"><span>{other}</span>{other}</span></p>'
+        '<ins class="advert">{other}</ins><p><span hidden>{other}</span>{body}<a href=x class=promo>{other}</article>'
+    ),
+    "custom elements and players": (
+        "<article><h1>{title}</h1><p><my-text>{lead}</my-text></p><cookie-banner><p>{other}</cookie-banner>"
+        "<video src=x><p>{other}</video><p>{body}</article>"
+    ),
+    "other ways to name furniture": (
+        "<article><h1>{title}</h1><p>{lead}<div class=adSlot>{other}</div><div aria-label=Advertisement>{other}</div>"
+        "<p>{body}<div class=userComments><p>{other}</div></article>"
+    ),
+    "lead outside the body": "<div><h1>{title}</h1><div class=lead>{lead}</div><div class=text><p>{body}</div></div>",
+    "long table": "<article><h1>{title}</h1><p>{lead}</p><table><tr><td>{body}</td></tr></table></article>",
+    "deeply nested body": "<article><h1>{title}</h1><p>{lead}<div class=x><div class=y><div><p>{body}</article>",
+    "sections": "<div><section><h1>{title}</h1><p>{lead}</section><section><p>{body}</section></div>",
+    "unnamed columns": "<div><p>{other}</div><div><h1>{title}</h1><p>{lead}<p>{body}</div><div><p>{other}</div>",
+    "numbered columns": "<div class=c1><p>{other}</div><div class=c2><h1>{title}</h1><p>{lead}<p>{body}</div>",
+    "table as layout": "<table><tr><td><p>{other}<td><h1>{title}</h1><p>{lead}<p>{body}</table>",
+    "grid": "<div class=col-8><h2>{title}</h2><p>{lead}<p>{body}</div><div class=col-4><h4>More</h4><p>{other}</div>",
+    "site name as headline": (
+        "<div><h1>Site</h1><div class=ticker>{other}</div><div class=post><h1>{title}</h1><p>{lead}<p>{body}</div>"
+        "<p>{other}</div>"
+    ),
+    "long comments with a headline": (
+        "<div class=post><h1>{title}</h1><p>{lead}<p>{body}</div>"
+        "<div id=comments><h1>Comments</h1><p>{other}<p>{body} {body} {body}</div>"
+    ),
+}
 
 
 def wrapper_of(pages):
@@ -69,13 +108,38 @@ def test_only_the_wrapper_finds_the_article_in_anonymous_markup(spark, as_if_lar
         ("<nav>menu</nav><article></article><footer>imprint</footer>", ""),
         (f"{'<div>' * 5000}deep{'</div>' * 9000}", "deep"),
         (f"just text &#{'9' * 5000};", "just text �"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre><p><b hidden>no<p>yes', "x = 1 # one yes"),
+        ("<div class=header><h1>Site</h1></div><div class=post></div>", ""),
     ],
-    ids=["inline", "scripts", "furniture", "split", "headline", "empty", "deep", "plain"],
+    ids=["inline", "scripts", "furniture", "split", "headline", "empty", "deep", "plain", "code", "only a header"],
 )
 def test_single_pages(page, text):
     assert main_text(page) == main_text(page, to_json(wrapper_of([page] * 6))) == text
 
 
+@pytest.mark.parametrize("n_pages", [1, 12])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_common_layouts_give_the_whole_article_and_nothing_else(layout, n_pages):
+    chance, sizes = random.Random(12), {"title": 5, "lead": 30, "body": 150, "other": 20}
+    contents = [{name: prose(chance, size) for name, size in sizes.items()} for _ in range(n_pages)]
+    pages = [LAYOUTS[layout].format(**content) for content in contents]
+    wrapper = to_json(wrapper_of(pages))
+    assert [main_text(page, wrapper) for page in pages] == list(map("{title} {lead} {body}".format_map, contents))
+
+
+@pytest.mark.parametrize("opening, is_article", [("<b>Reader {n}</b>", False), ("<h2>Chapter {n}</h2>", True)])
+def test_unnamed_records_that_end_an_article_are_comments_unless_they_have_headings(opening, is_article):
+    chance, pages, expected = random.Random(13), [], []
+    for number in range(12):
+        title, body = prose(chance, 5), prose(chance, 150)
+        records = [(opening.format(n=chance.random()), prose(chance, 40)) for _ in range(number % 4)]
+        listed = "".join(f"<div class=r>{first}<p>{text}</div>" for first, text in records)
+        pages.append(f"<article><h1>{title}</h1><p>{body}<div class=e>{listed}</div></article>")
+        expected.append(" ".join([title, body, *re.sub("<[^>]*>", " ", listed * is_article).split()]))
+    wrapper = to_json(wrapper_of(pages))
+    assert [main_text(page, wrapper) for page in pages] == expected
+
+
 def test_parts_beyond_a_pruned_wrapper_are_still_extracted():
     pages = [f"<article><p class={'x' * n}>only here {n}<p>common {n}</article>" for n in range(1, 20)]
     assert main_text(pages[-1], to_json(pruned(wrapper_of(pages), 5))) == "only here 19 common 19"
