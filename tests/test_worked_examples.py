@@ -1,5 +1,6 @@
 """Small cases whose results were worked out by hand, so that a job and its statement cannot share a mistake."""
 
+import math
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -7,10 +8,19 @@ import pytest
 
 from firmpulse.catalog import all_queries
 from firmpulse.plans.news.search import NewsSearch
-from tests.building import NOON, article, bar, day, response, results, series, write_tables
+from tests.building import NOON, article, bar, day, match, matches, response, results, series, write_tables
 from tests.comparing import assert_same_rows
 
 ACME = {"company_aliases": [("Acme",)], "tracked_symbols": [("1", "Acme", "Acme", "ACM", "North", "EUR")]}
+# Two articles link Acme to Bolt and two link Bolt to Core. Only Acme has three with a sentiment.
+CHAIN = {
+    "company_aliases": [("Acme",), ("Bolt",), ("Core",), ("Dyn",)],
+    "articles": [
+        *(article(number, "Acme sues Bolt", sentiment="-0.5") for number in (1, 1, 2)),
+        *(article(number, "Bolt buys Core") for number in (3, 4)),
+        article(5, "Acme meets Dyn", sentiment="0.1"),
+    ],
+}
 
 
 @pytest.fixture
@@ -180,3 +190,226 @@ def test_a_scraper_copies_half_of_its_output(run):
     ]
     found = run("source_copy_flows", articles=[article(1, "x"), *scraped, *scraped])
     assert_same_rows(found, [("copy.example", "daily.example", 2, 180.0, 0.5)])
+
+
+def test_exponential_averages_start_at_the_first_price_and_pass_over_zero(run):
+    trend = 12 / (296 / 27)
+    expected = [("ACM", day(0), 10.0, 10.0, 1.0, 1.0), ("ACM", day(2), 12.0, 296 / 27, trend, 0.8 + 0.2 * trend)]
+    assert_same_rows(run("exponential_price_trend", daily_bars=bars(10, 0, -23)), expected)
+
+
+def test_a_month_has_a_return_only_after_a_month_with_bars(run):
+    stored = [bar("ACM", -2, 10), bar("ACM", -1, -20, 300), bar("ACM", 0, 30, -5), bar("ACM", 60, 5, 1)]
+    expected = [
+        ("ACM", date(2024, 1, 1), 2, 10.0, 20.0, 20.0, 10.0, 400, 17.5, None),
+        ("ACM", date(2024, 2, 1), 1, 30.0, 30.0, 30.0, 30.0, 0, None, 0.5),
+        ("ACM", date(2024, 4, 1), 1, 5.0, 5.0, 5.0, 5.0, 1, 5.0, None),
+    ]
+    assert_same_rows(run("monthly_price_summary", daily_bars=stored), expected)
+
+
+def test_a_weekend_neither_counts_in_a_gap_nor_splits_it(run):
+    stored = [*(bar("ALL", number, 1) for number in (0, 1, 4, 5, 6)), *bars(10, 0), bar("ACM", 5, 12)]
+    expected = [("ACM", day(1), day(4), 2, 10.0, False), ("ACM", day(6), day(6), 1, 12.0, True)]
+    assert_same_rows(run("quote_history_gaps", daily_bars=stored), expected)
+
+
+def test_a_change_of_sign_is_no_restatement(run):
+    stored = [bar("ACM", 0, price, version=number) for number, price in enumerate([10, -10, 11, 11])]
+    expected = [(stored[2]["bar_id"], "ACM", day(0), later(minutes=2), 10, 11, 100, 100, False)]
+    assert_same_rows(run("quote_restatements", daily_bars=stored * 2), expected)
+
+
+def test_a_filled_day_has_the_last_price_and_no_volume(run):
+    found = run("quotes_on_every_day", daily_bars=[bar("ACM", 0, 10, None), bar("ACM", 1, 0), bar("ACM", 2, 12)])
+    days = [(day(0), day(0), 10, None, False), (day(1), day(0), 10, 0, True), (day(2), day(2), 12, 100, False)]
+    assert_same_rows(found, [("ACM", *row) for row in days])
+
+
+def test_movers_stop_at_five_and_an_unchanged_price_is_on_neither_side(run):
+    prices = dict(zip("ABCDEFGH", [11, 11, 12, 13, 14, 15, 10, 9], strict=True))
+    stored = [row for symbol, price in prices.items() for row in bars(10, price, symbol=symbol)]
+    listed = [("1", "Acme", "Acme", symbol, "North", "EUR") for symbol in prices] * 2
+    gains = [("gain", rank, symbol, (6 - rank) / 10) for rank, symbol in enumerate("FEDCA", 1)]
+    expected = [("North", day(1), *row) for row in [*gains, ("loss", 1, "H", -0.1)]]
+    assert_same_rows(run("top_movers_by_region", daily_bars=stored, tracked_symbols=listed), expected)
+
+
+def test_sentiment_that_moves_with_a_seesaw_price_moves_against_its_next_day(run):
+    news = [article(n, "Acme", later(days=n), sentiment="0.5" if n % 2 else "-0.5") for n in range(11)]
+    found = run("sentiment_return_correlation", **ACME, articles=news, daily_bars=bars(*[10, 20] * 6))
+    assert_same_rows(found, [("Acme", "ACM", 0, 10, 1.0), ("Acme", "ACM", 1, 11, -1.0)])
+
+
+def test_the_overview_ignores_what_lies_ahead_and_lists_companies_without_anything(run):
+    news = [article(1, "Acme, first", sentiment="0.4"), article(2, "Acme; last", later(hours=1))]
+    news += [article(3, "Acme ahead", later(days=10)), article(4, "Acme", lang="fra", sentiment="1")]
+    stored = [bar("ACM", 9, -7), bar("ACM", 10, 8)]
+    found = run("company_overview", **ACME, companies=[("1", "Acme"), ("2", "Bolt")], articles=news, daily_bars=stored)
+    acme = ("Acme", 1, "ACM", day(9), 7.0, 2, 0.4, "Acme; last")
+    assert_same_rows(found, [acme, ("Bolt", 0, None, None, None, 0, None, None)])
+
+
+def test_the_trailing_sentiment_reaches_back_exactly_thirty_days(run):
+    news = [article(1, "Acme", sentiment="0.2", wgt=3), article(2, "Acme", sentiment="0.6", wgt=1)]
+    news += [article(3, "Acme", later(days=30), sentiment="-0.5", wgt=0), article(4, "Acme", later(days=31))]
+    expected = [
+        ("Acme", day(0), 2, 2, 0.4, 0.3, 2, 0.4),
+        ("Acme", day(30), 1, 1, -0.5, None, 3, 0.1),
+        ("Acme", day(31), 1, 0, None, None, 2, -0.5),
+    ]
+    assert_same_rows(run("company_daily_sentiment", **ACME, articles=news * 2), expected)
+
+
+def test_only_wanted_articles_count_beyond_the_page(run):
+    news = [*(article(n, "Acme") for n in range(102)), article(200, "Acme", later(days=1), source_uri=None)]
+    news += [article(201, "Acme", data_type="blog"), article(202, "Acme", source_uri="spam.example")]
+    found = run("news_count_per_company", **ACME, articles=news, source_blacklist=[(" spam.example",)])
+    assert_same_rows(found, [("Acme", 103, 3, 1, day(1))])
+
+
+def test_a_blacklist_entry_blocks_only_its_own_spelling(run):
+    news = [article(1, ""), article(2, "", later(days=-22)), article(3, "", source_uri="Daily.example")]
+    entries = [("daily.example",), ("\u00a0daily.example\t",), ("gone.example",), (" ",)]
+    expected = [("daily.example", 2, 2, 1, 1, day(0)), ("gone.example", 1, 0, 0, 0, None)]
+    assert_same_rows(run("blacklist_impact", articles=news * 2, source_blacklist=entries), expected)
+
+
+def test_phrases_are_whole_words_whatever_their_punctuation(run):
+    aliases = [("Acme", "The Group", "-"), ("Bolt", None, " THE-GROUP ")]
+    news = [article(1, "the group!", body="Acme"), article(2, "Bolts of the", body="group")]
+    expected = [("acme", 1, "Acme", 1, 0), ("bolt", 1, "Bolt", 0, 0), ("the group", 2, "Acme", 1, 1)]
+    assert_same_rows(run("alias_quality_report", company_aliases=aliases, articles=news), expected)
+
+
+def test_a_keyword_recurs_and_is_not_the_name_of_its_company(run):
+    news = [article(1, "Acme anvil anvil news day once"), article(2, "Acme anvil news day"), article(3, "news")]
+    expected = [("Acme", 1, "anvil", 2, 2 * math.log(3 / 2)), ("Acme", 2, "news", 2, 0.0)]
+    assert_same_rows(run("company_keywords", **ACME, articles=news), expected)
+
+
+def test_a_headline_term_needs_two_titles_in_a_hundred(run):
+    titles = ["Merger merger", "MERGER rumour", *["a b"] * 98, None]
+    found = run("approx_headline_terms", articles=[article(*numbered) for numbered in enumerate(titles)])
+    assert_same_rows(found, [("eng", date(2024, 1, 29), "merger", 100, 2)])
+
+
+def test_the_median_delay_of_a_source_lies_between_its_middle_two(run):
+    news = [article(n, "", ingested_at=later(seconds=n), is_duplicate=n == 1 or None) for n in (1, 10, 21, 900)]
+    found = run("source_scorecard", articles=[*news, news[0], article(0, "", None, sentiment="0.3")])
+    assert_same_rows(found, [("daily.example", None, None, 5, 0.2, 0.3, 15.5, False)])
+
+
+def test_shares_of_voice_overlap(run):
+    shares = [("Bolt", 4, 0.8, 1), ("Acme", 3, 0.6, 2), ("Core", 2, 0.4, 3), ("Dyn", 1, 0.2, 4)]
+    assert_same_rows(run("share_of_voice", **CHAIN), [("", day(0), *row) for row in shares])
+
+
+def test_one_joint_article_makes_no_pair(run):
+    expected = [("Acme", "Bolt", 2, 2 / 5, day(0)), ("Bolt", "Core", 2, 2 / 4, day(0))]
+    assert_same_rows(run("co_mention_pairs", **CHAIN), expected)
+
+
+def test_bad_news_reaches_along_repeated_joint_mentions(run):
+    assert_same_rows(run("bad_news_exposure", **CHAIN), [("Acme", 0, "Acme"), ("Bolt", 1, "Acme"), ("Core", 2, "Acme")])
+
+
+def test_tied_votes_carry_the_smallest_label_through_a_circle(run):
+    assert_same_rows(run("company_peer_circles", **CHAIN), [(name, "Acme", 3) for name in ("Acme", "Bolt", "Core")])
+
+
+def test_the_influence_of_a_hub_after_exactly_twenty_steps(run):
+    # Each step takes the hub from h to 0.05 + 0.85 * (1 - h).
+    hub = 18 / 37 + (1 / 3 - 18 / 37) * 0.85**20
+    found = run("company_influence", **CHAIN | {"articles": CHAIN["articles"][:-1]})
+    assert_same_rows(found, [("Acme", 1, (1 - hub) / 2), ("Bolt", 2, hub), ("Core", 1, (1 - hub) / 2)])
+
+
+def test_an_id_a_symbol_and_an_alternative_link_one_group(run):
+    found = run(
+        "company_groups",
+        companies=[("1", "Acme"), ("1", "Bolt"), ("N/A", "Bolt"), ("N/A", "Solo")],
+        tracked_symbols=[("2", "Bolt", "", "B"), ("3", "Core", "", "B")],
+        company_aliases=[("Core", "The Group"), ("Dyn", "-", "the-group!"), ("Solo", "Acme", "-")],
+    )
+    assert_same_rows(found, [*((name, "Acme", 4) for name in ("Acme", "Bolt", "Core", "Dyn")), ("Solo", "Solo", 1)])
+
+
+def test_chains_of_copies_end_are_lost_or_lead_into_a_cycle(run):
+    originals = {1: None, 2: 1, 3: 2, 4: 99, 5: 6, 6: 5, 7: 5}
+    found = run("original_articles", articles=[article(n, "", original_article_id=o) for n, o in originals.items()])
+    complete = [(number, "complete", 1, "daily.example", number - 1, 3) for number in (1, 2, 3)]
+    cyclic = [(number, "cycle", None, None, None, None) for number in (5, 6, 7)]
+    assert_same_rows(found, [*complete, (4, "lost", 4, "daily.example", 0, 1), *cyclic])
+
+
+def test_a_name_is_encoded_byte_by_byte(run):
+    found = run("symbol_requests", companies=[("1", "A & Bé*~"), ("2", "A & Bé*~"), ("3", "N/A")])
+    url = "https://quotes.example/query?function=SYMBOL_SEARCH&keywords=A%20%26%20B%C3%A9*%7E&datatype=json"
+    assert_same_rows(found, [("A & Bé*~", url, 2)])
+
+
+def test_companies_that_share_a_symbol_share_its_request(run):
+    listed = [("1", name, "", "NA") for name in ("Acme", "Acme", "Bolt", None)] + [("2", "Core", "", "N/A")]
+    url = "https://quotes.example/query?function=TIME_SERIES_DAILY_ADJUSTED&symbol=NA&outputsize=compact&datatype=json"
+    assert_same_rows(run("quote_requests", tracked_symbols=listed), [("NA", url, 4, 2)])
+
+
+def test_a_name_leads_to_the_prices_of_its_accepted_symbols(run):
+    found = run(
+        "quotes_from_company_names",
+        companies=[("007", "Acme")],
+        symbol_responses=[response("Acme", matches(match("LOW", "0.2990"), match("ACM", "0.3")))],
+        quote_responses=[fresh("ACM", -1.5), fresh("LOW", 2)],
+    )
+    assert_same_rows(found, [("Acme", "007", "ACM", day(0), Decimal("1.5"), 7, "North", "EUR")])
+
+
+def test_tracked_symbols_are_confirmed_proposed_or_unconfirmed(run):
+    offered = matches(match("OLD", "junk"), match("ACM", "0.4"), match("ACM", "0.8"), match("ABC", "0.8"))
+    listed = [("1", "Acme", "", "ACM"), ("1", "Acme", "", "OLD")]
+    found = run("reconcile_tracked_symbols", tracked_symbols=listed, symbol_responses=[response("Acme", offered)])
+    expected = [("ABC", "proposed", 0.8, True), ("ACM", "confirmed", 0.8, False), ("OLD", "unconfirmed", None, False)]
+    assert_same_rows(found, [("Acme", *row) for row in expected])
+
+
+def test_values_after_a_bad_day_are_checked_too(run):
+    stored = response("ACM", series(("2024-02-02", None, "12.0"), ("2024-02-30", "", "12.7"), ("2024-02-01", "-1", "")))
+    faults = [("2024-02-02", "price", "ACM", "missing", None), ("2024-02-30", "volume", "ACM", "unreadable", "12.7")]
+    faults.append(("2024-02-30", "day", "ACM", "unreadable", "2024-02-30"))
+    found = run("quote_value_rejects", quote_responses=[stored] * 2)
+    assert_same_rows(found, [(stored["response_id"], *fault) for fault in faults])
+
+
+def test_symbols_never_loaded_fill_the_first_minute(run):
+    responses = [fresh("A", 1), response("A", None, fetched_at=later(days=1)), response("B", "[]")]
+    responses.append(fresh("G", 1) | {"fetched_at": later(days=9)})
+    listed = [("1", "Acme", "", symbol) for symbol in "ABCDEFG"]
+    never = [(symbol, None, int(symbol == "B"), place, 0) for place, symbol in enumerate("BCDEF", 1)]
+    found = run("quote_refetch_backlog", tracked_symbols=listed, quote_responses=responses)
+    assert_same_rows(found, [*never, ("A", NOON, 1, 6, 1)])
+
+
+def test_each_way_of_ignoring_a_request_is_counted_by_itself(run):
+    good = {"title": "Acme", "lang": "eng", "date": str(day(-30))}
+    delivered = [good, good | {"lang": "ENG", "date": str(day(-31))}, good | {"source": {"uri": "spam.example"}}, None]
+    responses = [response("Acme", results(*delivered, good | {"title": "Acmes", "date": str(day(1))}))]
+    found = run("audit_provider_news", **ACME, source_blacklist=[("spam.example ",)], news_responses=responses)
+    assert_same_rows(found, [("Acme", 5, 2, 3, 1, 2)])
+
+
+def test_an_outage_needs_five_responses_in_its_hour(run):
+    searches = [response("Acme", payload) for payload in (matches(), matches(), matches(), "[]", {"Note": "wait"})]
+    found = run("stream_fetch_health", symbol_responses=searches * 2, quote_responses=[response("ACM", None)])
+    assert_same_rows(found, [("symbols", NOON, 5, 1, 1, True), ("quotes", NOON, 1, 1, 0, False)])
+
+
+def test_scrubbing_makes_two_names_one(run):
+    lines = ["Company_Name,Title", "Acme Inc,a", "Acme Inc,a", "", "Bolt,b", "bolt,c", "nan,d"]
+    found = run(
+        "link_news_to_company_ids",
+        news_file_lines=[("news.csv", *numbered) for numbered in enumerate(lines, 1)],
+        companies=[("2", "Acme, Inc"), ("1", "Acme; Inc"), ("3", "Bolt"), ("", "Bolt")],
+    )
+    expected = [("Acme Inc", 2, ["1", "2"], "ambiguous"), ("Bolt", 1, ["3"], "matched"), ("bolt", 1, [], "unmatched")]
+    assert_same_rows(found, expected)
