@@ -1,12 +1,14 @@
 """Finding the licence of every file: from its own notice, or else from the nearest licence file above it.
 
 Sentences, paragraphs and whole texts are compared with licence templates by the cosine of their sparse
-TF-IDF vectors, so a header counts wherever it stands. Document frequencies come from all files, over hashed
-words. Inheritance is worked out once per directory, by joining its ancestors' paths to the licence files.
+TF-IDF vectors. So are all runs of sentences up to the length of the longest template, so a header counts
+wherever it stands and however it is divided. Document frequencies come from all files, over hashed words.
+Inheritance is worked out once per directory, by joining its ancestors' paths to the licence files.
 """
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from firmpulse.llm.batches import as_bytes, as_struct, bounds_of, enumerate_runs, map_texts, portions, run_starts
 from firmpulse.llm.counting import count_slots
 from firmpulse.llm.license_templates import TEMPLATES, Template
+from firmpulse.llm.sentence_runs import ROUNDING, SentenceRuns
 from firmpulse.llm.words import SPACE, Words, count_within, slot_of
 from firmpulse.operators.joins import lookup_join
 from firmpulse.operators.partitions import for_python
@@ -44,7 +47,7 @@ def scan_licenses(
     null path inherits nothing.
     """
     files = for_python(files.select("doc_id", "path", "text"))
-    frequencies = count_slots(files, lambda texts: _terms(Words(texts), None)[1], _TERM_BITS)
+    frequencies = count_slots(files, _distinct_terms, _TERM_BITS)
     index = _TemplateIndex(templates, 1 + np.log((1 + files.count()) / (1 + frequencies)))
     shared = files.sparkSession.sparkContext.broadcast(index)
     own = map_texts("text", lambda some: shared.value.match(some, min_similarity), "license string, similarity double")
@@ -75,9 +78,9 @@ def _nearest_grants(scanned: DataFrame, grants: DataFrame) -> DataFrame:
     return covered.groupBy("directory").agg(F.max_by("grant", F.size("ancestor")).alias("grant"))
 
 
-def _terms(words: Words, passage: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms of each passage, by default of each text, with their counts."""
-    return count_within(words.text if passage is None else passage, slot_of(words.hashes, _TERM_BITS), _TERM_BITS)
+def _distinct_terms(texts: list[bytes]) -> np.ndarray:
+    words = Words(texts)
+    return count_within(words.text, slot_of(words.hashes, _TERM_BITS), _TERM_BITS)[1]
 
 
 def _passage_starts(words: Words) -> Iterator[np.ndarray]:
@@ -102,47 +105,87 @@ class _TemplateIndex:
         if sum(map(len, texts)) > _MAX_TEMPLATE_BYTES:
             raise ValueError("These templates are too large to send to every task")
         self._idf, self._licenses = idf, pa.array([template.license for template in templates], pa.string())
-        template, term, weight = self._vectors(Words(texts), None)
+        words = Words(texts)
+        template, term, weight = self._vectors(slot_of(words.hashes, _TERM_BITS), words.text)
         order = np.argsort(term, kind="stable")
         self._templates, self._terms, self._weights = template[order], term[order], weight[order]
         self._n_terms = np.bincount(template, minlength=len(texts))
+        self._by_template = [(term[a:b], weight[a:b]) for a, b in pairwise(bounds_of(self._n_terms))]
+        self._max_words = words.counts.max(initial=0)
         self._is_known = np.zeros(len(idf), bool)
         self._is_known[term] = True
 
     def match(self, texts: pa.Array, min_similarity: float) -> pa.StructArray:
         words, best = Words(as_bytes(texts)), {}
-        for opens in _passage_starts(words):
+        terms, divisions = slot_of(words.hashes, _TERM_BITS), list(_passage_starts(words))
+
+        def weigh(text: int, template: int, similarity: float) -> None:
+            evidence = (similarity * self._n_terms[template], similarity, -template)
+            best[text] = max(evidence, best.get(text, evidence))
+
+        for opens in divisions:
             text_of = words.text[opens]
-            for passage, template, similarity in self._similar(words, np.cumsum(opens) - 1, min_similarity):
-                evidence = (similarity * self._n_terms[template], similarity, -template)
-                best[text_of[passage]] = max(evidence, best.get(text_of[passage], evidence))
+            for passage, *found in self._similar(terms, np.cumsum(opens) - 1, min_similarity):
+                weigh(text_of[passage], *found)
+        for text, templates in self._contained(terms, words.text, min_similarity):
+            own, runs = slice(*words.bounds[text : text + 2]), None
+            for template in templates:
+                if text in best and self._n_terms[template] < best[text][0]:
+                    break
+                runs = runs or SentenceRuns(terms[own], divisions[0][own], self._idf, self._max_words)
+                if run := runs.most_similar(self._weights_on(runs.terms, template), min_similarity):
+                    for _, *found in self._similar(terms[own][run], np.zeros_like(terms[own][run]), min_similarity):
+                        weigh(text, *found)
         chosen = [best.get(text) for text in range(len(texts))]
         return as_struct(
             license=self._licenses.take(pa.array([found and -found[2] for found in chosen], pa.int64())),
             similarity=pa.array([found and found[1] for found in chosen], pa.float64()),
         )
 
-    def _vectors(self, words: Words, passage: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        passage, term, count = _terms(words, passage)
+    def _vectors(self, terms: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        passage, term, count = count_within(passage, terms, _TERM_BITS)
         weight = (1 + np.log(count, dtype=np.float32)) * self._idf[term]
         return passage, term, weight / np.sqrt(np.bincount(passage, weight * weight))[passage]
 
-    def _similar(self, words: Words, passage: np.ndarray, min_similarity: float) -> Iterator[tuple[int, int, float]]:
+    def _weights_on(self, terms: np.ndarray, template: int) -> np.ndarray:
+        its_terms, weights = self._by_template[template]
+        at = np.searchsorted(its_terms, terms).clip(max=len(its_terms) - 1)
+        return np.where(its_terms[at] == terms, weights[at], 0)
+
+    def _contained(self, terms: np.ndarray, text: np.ndarray, min_similarity: float) -> Iterator[tuple[int, list[int]]]:
+        """The texts that hold enough of some templates' terms for a passage to match, with those, longest first."""
+        text, term, _ = count_within(text[self._is_known[terms]], terms[self._is_known[terms]], _TERM_BITS)
+        longest_first = np.argsort(-self._n_terms, kind="stable")
+        for texts, squares in self._products(text, term, np.ones(len(term)), self._weights**2):
+            is_enough = np.sqrt(squares[:, longest_first]) >= max(min_similarity - ROUNDING, ROUNDING)
+            for row in np.flatnonzero(is_enough.any(axis=1)):
+                yield texts[row], longest_first[is_enough[row]].tolist()
+
+    def _similar(
+        self, terms: np.ndarray, passage: np.ndarray, min_similarity: float
+    ) -> Iterator[tuple[int, int, float]]:
         """The passages that reach ``min_similarity``, each with its best template and their cosine."""
-        passage, term, weight = self._vectors(words, passage)
+        passage, term, weight = self._vectors(terms, passage)
         known = np.flatnonzero(self._is_known[term])
         # No cosine exceeds the length of the part of a vector that lies on the templates' terms.
         at_most = np.sqrt(np.bincount(passage[known], weight[known] ** 2)).round(6)
         known = known[at_most[passage[known]] >= min_similarity]
-        candidates, sizes = np.unique(passage[known], return_counts=True)
+        for passages, cosines in self._products(passage[known], term[known], weight[known], self._weights):
+            cosines = cosines.round(6)
+            found = zip(passages.tolist(), cosines.argmax(axis=1).tolist(), cosines.max(axis=1).tolist())
+            yield from (match for match in found if match[2] >= min_similarity)
+
+    def _products(
+        self, passage: np.ndarray, term: np.ndarray, weight: np.ndarray, listed_weights: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some passages at a time, with the dot product of each with every template."""
+        passages, sizes = np.unique(passage, return_counts=True)
         n_templates, bounds = len(self._n_terms), bounds_of(sizes)
         for part in portions(sizes * n_templates, _PRODUCTS_AT_ONCE):
-            own, (row, _) = known[bounds[part.start] : bounds[part.stop]], enumerate_runs(sizes[part])
+            own, (row, _) = slice(bounds[part.start], bounds[part.stop]), enumerate_runs(sizes[part])
             first = np.searchsorted(self._terms, term[own])
             entry, step = enumerate_runs(np.searchsorted(self._terms, term[own], "right") - first)
             listed = first[entry] + step
-            cosines = np.zeros((len(sizes[part]), n_templates))
-            np.add.at(cosines, (row[entry], self._templates[listed]), weight[own][entry] * self._weights[listed])
-            cosines = cosines.round(6)
-            found = zip(candidates[part].tolist(), cosines.argmax(axis=1).tolist(), cosines.max(axis=1).tolist())
-            yield from (match for match in found if match[2] >= min_similarity)
+            products = np.zeros((len(sizes[part]), n_templates))
+            np.add.at(products, (row[entry], self._templates[listed]), weight[own][entry] * listed_weights[listed])
+            yield passages[part], products

@@ -5,12 +5,15 @@ import random
 import re
 import textwrap
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from firmpulse.llm import queries
 from firmpulse.llm.license_templates import WORDINGS, Template
 from firmpulse.llm.licenses import scan_licenses
+from firmpulse.llm.sentence_runs import SentenceRuns
 from tests.llm.corpora import in_any_order, prose, with_clashing_columns
 
 TEXTS = dict(WORDINGS)
@@ -29,6 +32,38 @@ def test_every_wording_is_recognised_as_a_rewrapped_comment(spark):
     assert {row.path: row.license for row in found} == {name: name for name in TEXTS}
 
 
+def test_headers_of_several_paragraphs_are_found_in_long_files(spark):
+    chance, rows = random.Random(14), [(None, "LICENSE", TEXTS["ISC"])]
+    openings = r"\s(?=The above|THE SOFTWARE IS|THIS SOFTWARE IS|Redistributions|Neither|This program is d|You should)"
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1"):
+        header = "\n\n".join(textwrap.fill(paragraph, 72) for paragraph in re.split(openings, TEXTS[name]))
+        for prefix, n_before in [("", 0), (" * ", 0), ("# ", 90)]:
+            lines = [prose(chance, 10) for _ in range(200)]
+            lines.insert(n_before, textwrap.indent(header, prefix, lambda _: True))
+            rows.append((1, name, "\n".join(lines)))
+    found = scan_licenses(files(spark, rows)).where("doc_id = 1").collect()
+    assert len(found) == 18
+    assert [row[2:5] for row in found] == [(row.path, pytest.approx(1, abs=1e-5), False) for row in found]
+
+
+def test_the_most_similar_run_is_the_best_of_all_runs():
+    chance = np.random.default_rng(15)
+
+    def vector(terms, idf):
+        counts = np.bincount(terms, minlength=len(idf))
+        weights = (1 + np.log(counts.clip(1))) * (counts > 0) * idf
+        return weights / np.linalg.norm(weights)
+
+    for least in (0.3, 0.5, 0.7, 0.8) * 25:
+        terms, idf = chance.zipf(1.3, 120) % 50, chance.uniform(1, 8, 50)
+        opens, wanted = np.append(True, chance.random(119) < 0.3), vector(chance.zipf(1.3, 8) % 50, idf)
+        spans = combinations([*np.flatnonzero(opens), 120], 2)
+        best = max(vector(terms[start:end], idf) @ wanted for start, end in spans if end - start <= 40)
+        runs = SentenceRuns(terms, opens, idf, 40)
+        run = runs.most_similar(wanted[runs.terms], least)
+        assert (run and vector(terms[run], idf) @ wanted) == (pytest.approx(best) if best >= least else None)
+
+
 def test_the_nearest_licence_file_is_inherited_unless_a_file_has_its_own(spark, as_if_large):
     tree = {
         "r/LICENSE": (TEXTS["MIT"], "MIT", False, "r/LICENSE"),
