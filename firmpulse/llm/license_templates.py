@@ -1,5 +1,6 @@
 """What common licences say, and the short notices by which files refer to them, under their SPDX ids."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -111,7 +112,79 @@ WORDINGS = (
     Template("MPL-2.0", _MPL_HEADER),
 )
 
-# The long licences are known by the lines with which their full texts open.
+# What the AGPL says in place of the GPL's preamble, section 13 and advice on interactive programs.
+_AFFERO_PREAMBLE = """The GNU Affero General Public License is a free, copyleft license for software and other kinds of
+works, specifically designed to ensure cooperation with the community in the case of network server software. The
+licenses for most software and other practical works are designed to take away your freedom to share and change the
+works. By contrast, our General Public Licenses are intended to guarantee your freedom to share and change all versions
+of a program--to make sure it remains free software for all its users. {} Developers that use our General Public
+Licenses protect your rights with two steps: (1) assert copyright on the software, and (2) offer you this License which
+gives you legal permission to copy, distribute and/or modify the software. A secondary benefit of defending all users'
+freedom is that improvements made in alternate versions of the program, if they receive widespread use, become available
+for other developers to incorporate. Many developers of free software are heartened and encouraged by the resulting
+cooperation. However, in the case of software used on network servers, this result may fail to come about. The GNU
+General Public License permits making a modified version and letting the public access it on a server without ever
+releasing its source code to the public. The GNU Affero General Public License is designed specifically to ensure that,
+in such cases, the modified source code becomes available to the community. It requires the operator of a network server
+to provide the source code of the modified version running there to the users of that server. Therefore, public use of a
+modified version, on a publicly accessible server, gives the public access to the source code of the modified version.
+An older license, called the Affero General Public License and published by Affero, was designed to accomplish similar
+goals. This is a different license, not a version of the Affero GPL, but Affero has released a new version of the Affero
+GPL which permits relicensing under this license."""
+
+_AFFERO_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other
+provision of this License, if you modify the Program, your modified version must prominently offer all users interacting
+with it remotely through a computer network (if your version supports such interaction) an opportunity to receive the
+Corresponding Source of your version by providing access to the Corresponding Source from a network server at no charge,
+through some standard or customary means of facilitating copying of software. This Corresponding Source shall include
+the Corresponding Source for any work covered by version 3 of the GNU General Public License that is incorporated
+pursuant to the following paragraph. Notwithstanding any other provision of this License, you have permission to link or
+combine any covered work with a work licensed under version 3 of the GNU General Public License into a single combined
+work, and to convey the resulting work. The terms of this License will continue to apply to the part which is the
+covered work, but the work with which it is combined will remain governed by version 3 of the GNU General Public
+License."""
+
+_AFFERO_ADVICE = """If your software can interact with users remotely through a computer network, you should also make
+sure that it provides a way for users to get its source. For example, if your program is a web application, its
+interface could display a "Source" link that leads users to an archive of the code. There are many ways you could offer
+source, and different solutions will be better for different programs; see section 13 for the specific requirements."""
+
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _affero_text(gpl: str) -> str:
+    """The wording of the AGPL, which shares all other sections with version 3 of the GPL."""
+
+    def shared(start: str, end: str) -> str:
+        return gpl[gpl.index(start) : gpl.index(end)].replace("GNU General", "GNU Affero General")
+
+    passages = [
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+        shared("Copyright (C) 2007", "The GNU General Public License is a free"),
+        _AFFERO_PREAMBLE.format(shared("When we speak of free software", "To protect your rights")),
+        shared("The precise terms and conditions", "13. Use with"),
+        _AFFERO_SECTION,
+        shared("14. Revised Versions", "If the program does terminal interaction"),
+        _AFFERO_ADVICE,
+        shared("You should also get your employer", "The GNU General Public License does not").replace("GPL", "AGPL"),
+    ]
+    return "\n\n".join(passages)
+
+
+def _full_texts() -> list[Template]:
+    """The long licences, with and without their appendix. Older versions are there so as not to pass for newer."""
+    stored = sorted((files("firmpulse.llm") / "license_texts").iterdir(), key=lambda file: file.name)
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in stored}
+    texts["AGPL-3.0"] = _affero_text(texts["GPL-3.0"])
+    return [
+        *(Template(name, text) for name, text in texts.items()),
+        *(Template(name, text.partition(_END_OF_TERMS)[0]) for name, text in texts.items() if _END_OF_TERMS in text),
+        # Version 3 of the LGPL only adds permissions to the GPL, and often comes in one file with it.
+        Template("LGPL-3.0", f"{texts['LGPL-3.0']}\n{texts['GPL-3.0']}"),
+    ]
+
+
+# A file may also name a long licence by no more than the lines with which it opens.
 _TITLES = (
     Template("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     *(
@@ -124,6 +197,7 @@ _TITLES = (
 
 TEMPLATES = (
     *WORDINGS,
+    *_full_texts(),
     *_TITLES,
     *(Template(name, f"SPDX-License-Identifier: {name}") for name in _NAMES),
     *(Template(name, phrasing.format(cited)) for name in _NAMES for cited in _NAMES[name] for phrasing in _PHRASINGS),

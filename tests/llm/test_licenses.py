@@ -6,12 +6,13 @@ import re
 import textwrap
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from firmpulse.llm import queries
-from firmpulse.llm.license_templates import WORDINGS, Template
+from firmpulse.llm.license_templates import TEMPLATES, WORDINGS, Template
 from firmpulse.llm.licenses import scan_licenses
 from firmpulse.llm.sentence_runs import SentenceRuns
 from tests.llm.corpora import in_any_order, prose, with_clashing_columns
@@ -46,6 +47,25 @@ def test_headers_of_several_paragraphs_are_found_in_long_files(spark):
     assert [row[2:5] for row in found] == [(row.path, pytest.approx(1, abs=1e-5), False) for row in found]
 
 
+def test_full_licence_files_are_told_from_the_siblings_that_they_mention(spark):
+    package = Path(queries.__file__).parent
+    stored = {file.stem: file.read_text() for file in (package / "license_texts").iterdir()}
+    assert {"Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "MPL-1.1", "MPL-2.0"} <= set(stored)
+    cases = [
+        *stored.items(),
+        ("GPL-3.0", stored["GPL-3.0"].partition("How to Apply These Terms")[0]),
+        ("LGPL-3.0", stored["LGPL-3.0"] + stored["GPL-3.0"]),
+        ("AGPL-3.0", max((text for name, text in TEMPLATES if name == "AGPL-3.0"), key=len)),
+        ("Apache-2.0", f"{stored['Apache-2.0']}\n{prose(random.Random(16), 3000)}\n\n{TEXTS['BSD-3-Clause']}"),
+    ]
+    rows = [(None, f"src/{file.name}", file.read_text(encoding="utf-8")) for file in package.parent.rglob("*.py")]
+    for number, (_, text) in enumerate(cases):
+        rows += [(number, f"{number}/COPYING", text), (number, f"{number}/lib/a.c", "code")]
+    found = scan_licenses(files(spark, rows)).dropna(subset="doc_id").select("doc_id", "license", "inherited")
+    expected = [(number, name, inherited) for number, (name, _) in enumerate(cases) for inherited in (False, True)]
+    assert in_any_order(found.collect()) == in_any_order(expected)
+
+
 def test_the_most_similar_run_is_the_best_of_all_runs():
     chance = np.random.default_rng(15)
 
