@@ -26,6 +26,7 @@ _BLOCK_TAGS = _FURNITURE_TAGS.union(
     """address article blockquote caption center dd details div dl dt fieldset figcaption figure hgroup li main ol p
     pre section summary table tbody td tfoot th thead tr ul""".split(),
 )
+_CONTENT_TAGS = frozenset(["article", "h1", "main"])
 _DIVIDING_TAGS = frozenset(["body", "head", "hr", "html"])
 _INLINE_CONTAINERS = frozenset("a b em i ins label small span strong".split())
 
@@ -84,6 +85,10 @@ class Element:
     has_headline: bool = False
     # The characters within it that are neither in a link nor in a headline.
     n_prose: int = 0
+    # How many levels of elements lie within it.
+    height: int = 0
+    # What it and all elements around it are already known to enclose.
+    encloses: frozenset[tuple[str, bool]] = frozenset()
 
     @property
     def label(self) -> str:
@@ -92,28 +97,46 @@ class Element:
 
 
 def tokens(page: str) -> list[Block | Element]:
-    """The blocks and elements of a page in order. Elements nested absurdly deep only divide the text."""
+    """The blocks and elements of a page in order. Neutral elements amid absurdly deep nesting only divide the text."""
     stream, stack, n_prose = list(_balanced(page)), [], 0
     for token in stream:
         if type(token) is Block:
             n_prose += 0 if stack and stack[-1][0].tag == "h1" else len(token.text) - token.n_linked
         elif stack and token is stack[-1][0]:
             token.n_prose = n_prose - stack.pop()[1]
+            if stack:
+                stack[-1][0].height = max(stack[-1][0].height, token.height + 1)
         else:
             stack.append((token, n_prose))
     for token in stream:
         if type(token) is Element and token.is_furniture and _is_layout(token, n_prose):
             token.is_furniture = False
-    return stream
+    is_deep = any(type(token) is Element and token.height >= 2 * _MAX_DEPTH for token in stream)
+    return list(_flattened(stream)) if is_deep else stream
+
+
+def _flattened(stream: list[Block | Element]) -> Iterator[Block | Element]:
+    """Keep the outermost and innermost levels, and between them what opens furniture, an article or its headline."""
+    stack: list[tuple[Element | None, bool, frozenset[str]]] = [(None, True, frozenset())]
+    for token in stream:
+        parent, is_kept, roles = stack[-1]
+        if token is parent:
+            stack.pop()
+        elif type(token) is Element:
+            own = {FURNITURE} if token.is_furniture else _CONTENT_TAGS & {token.tag}
+            is_kept = len(stack) <= _MAX_DEPTH or token.height < _MAX_DEPTH or not own <= roles
+            stack.append((token, is_kept, roles | own))
+        if is_kept or type(token) is Block:
+            yield token
 
 
 def _balanced(page: str) -> Iterator[Block | Element]:
     stack: list[Element] = []
     n_open: Counter[str] = Counter()
 
-    def pop() -> list[Element]:
+    def pop() -> Element:
         n_open[stack[-1].tag] -= 1
-        return [stack.pop()][: len(stack) < _MAX_DEPTH]
+        return stack.pop()
 
     for token in _blocks_and_tags(page):
         if type(token) is Block:
@@ -123,21 +146,20 @@ def _balanced(page: str) -> Iterator[Block | Element]:
         if is_end:
             n_left = max(0, n_open[tag] - 1)
             while n_open[tag] > n_left:
-                yield from pop()
+                yield pop()
             continue
         while stack and (stack[-1].tag == "p" or stack[-1].tag in _ENDED_BY.get(tag, ())):
-            yield from pop()
+            yield pop()
         attributes = _read_attributes(tag, written)
         is_declared = attributes.is_hidden or not attributes.words.isdisjoint(_FURNITURE_NAMES)
         is_comment = tag == "article" and n_open[tag] > 0
         stack.append(Element(tag, attributes, is_declared or is_comment or tag in _FURNITURE_TAGS))
         n_open[tag] += 1
-        if len(stack) <= _MAX_DEPTH:
-            if tag in ("main", "h1"):
-                _mark_frames(stack)
-            yield stack[-1]
+        if tag in ("main", "h1"):
+            _mark_frames(stack)
+        yield stack[-1]
     while stack:
-        yield from pop()
+        yield pop()
 
 
 def _mark_frames(stack: list[Element]) -> None:
@@ -148,6 +170,9 @@ def _mark_frames(stack: list[Element]) -> None:
         frames_content |= element.tag == "main" or (element.tag == "article" and not element.is_furniture)
         if element.tag == "form" or (frames_content and element.tag not in _FURNITURE_TAGS):
             element.is_furniture = False
+        if (enclosed := (stack[-1].tag, frames_content)) in element.encloses:
+            break
+        element.encloses |= {enclosed}
 
 
 def _is_layout(element: Element, n_prose_of_page: int) -> bool:

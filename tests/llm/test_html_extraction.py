@@ -117,6 +117,20 @@ def test_single_pages(page, text):
     assert main_text(page) == main_text(page, to_json(wrapper_of([page] * 6))) == text
 
 
+@pytest.mark.parametrize("outer, inner", [(48, 0), (60, 0), (5000, 0), (200, 200)])
+def test_furniture_and_links_are_left_out_at_any_depth(outer, inner):
+    nesting, links = "<div>" * inner, '<li><a href="/">another story</a>' * 30
+    page = f"""{"<div>" * outer}<nav>{nesting}menu</nav><div class=sidebar-left><main><article><h1>Title</h1>{nesting}
+        <p>the story<div class=ad>{nesting}buy{"</div>" * inner}</div><ul>{links}</ul><p>its end</article></main></div>
+        <section id=comments>{nesting}so what</section><footer>{nesting}imprint</footer>"""
+    assert main_text(page) == main_text(page, to_json(wrapper_of([page] * 6))) == "Title the story its end"
+
+
+def test_no_text_is_lost_where_every_level_repeats_a_group():
+    page = "<p>a</p><div>b</div><p>c</p><div>" * 300
+    assert main_text(f"<article>{page}", to_json(wrapper_of([f"<article>{page}"] * 2))) == " ".join("abc" * 300)
+
+
 @pytest.mark.parametrize("n_pages", [1, 12])
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_common_layouts_give_the_whole_article_and_nothing_else(layout, n_pages):
