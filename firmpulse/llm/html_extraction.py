@@ -24,7 +24,6 @@ from firmpulse.llm.wrappers import (
     from_json,
     generalise,
     page_expression,
-    pruned,
     to_json,
 )
 from firmpulse.operators.joins import lookup_join
@@ -32,7 +31,6 @@ from firmpulse.operators.partitions import for_python
 
 # A host's pages are dealt into this many groups, whose wrappers are merged level by level.
 _GROUPS_PER_HOST = (4096, 64, 1)
-_MAX_WRAPPER_PARTS = 1024
 
 # Elements whose text counts in full for the one around them. Any other passes on only a share.
 _PROSE_TAGS = frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
@@ -50,12 +48,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One ``wrapper``, as JSON, for each ``host`` of the pages' ``url``, from the ``html`` of all its pages.
 
     Only the pages' skeletons are shuffled, and the order in which they are merged depends on their content
-    alone. Pages without a host count as one site.
+    alone. Pages without a host count as one site. A wrapper keeps every part, so it grows with a host's layouts.
     """
 
     def skeletons(some: pa.Array) -> pa.Array:
         expressions = (page_expression(page.decode(errors="replace")) for page in as_bytes(some))
-        return pa.array([to_json(pruned(expression, _MAX_WRAPPER_PARTS)) for expression in expressions], pa.string())
+        return pa.array([to_json(expression) for expression in expressions], pa.string())
 
     wrappers = for_python(pages.select("page_id", "url", "html")).select(
         host_of("url").alias("host"),
@@ -171,10 +169,9 @@ def _merge_groups(batches: Batches) -> Batches:
     def merged(rows: Iterator[dict]) -> Iterator[dict]:
         for _, group in groupby(rows, itemgetter("host", "group")):
             first, wrapper = next(group), None
-            for number, row in enumerate(group, 1):
+            for row in group:
                 wrapper = generalise(wrapper or from_json(first["wrapper"]), from_json(row["wrapper"]))
-                wrapper = wrapper if number % 8 else pruned(wrapper, _MAX_WRAPPER_PARTS)
-            yield first | {"wrapper": to_json(pruned(wrapper, _MAX_WRAPPER_PARTS))} if wrapper else first
+            yield first | {"wrapper": to_json(wrapper)} if wrapper else first
 
     results = merged(row for batch in batches for row in batch.to_pylist())
     while some := list(islice(results, 256)):

@@ -7,6 +7,7 @@ several times in a row becomes a repeated group. Since any two can be aligned, p
 
 import heapq
 import json
+from collections import Counter
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import count
@@ -128,7 +129,21 @@ def align(ours: list[Part], theirs: list[Part]) -> list[tuple[Part | None, Part
     for change, start, end, their_start, their_end in matcher.get_opcodes():
         left, right = ours[start:end], theirs[their_start:their_end]
         pairs += zip(left, right) if change == "equal" else [(part, None) for part in left] + [(None, p) for p in right]
-    return pairs
+    return _with_crossed_pairs(pairs)
+
+
+def _with_crossed_pairs(pairs: list[tuple[Part | None, Part | None]]) -> list[tuple[Part | None, Part | None]]:
+    """Also pair optional elements whose name is unique on both sides: their order only tells which page came first."""
+
+    def unique(side: int) -> dict[str, Part]:
+        n_uses = Counter(pair[side].label for pair in pairs if pair[side])
+        single = (pair[side] for pair in pairs if not pair[1 - side])
+        return {p.label: p for p in single if n_uses[p.label] == 1 and not p.is_group and p.kind != p.tag}
+
+    ours = unique(0)
+    theirs = unique(1) if ours else {}
+    crossed = {label: p for label, p in theirs.items() if label in ours and (p.optional or ours[label].optional)}
+    return [(left, right or crossed.get(left.label)) for left, right in pairs if left or right.label not in crossed]
 
 
 def pruned(wrapper: Part, max_parts: int) -> Part:

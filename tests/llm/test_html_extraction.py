@@ -154,6 +154,17 @@ def test_unnamed_records_that_end_an_article_are_comments_unless_they_have_headi
     assert [main_text(page, wrapper) for page in pages] == expected
 
 
+def test_a_host_with_many_layouts_has_the_fixed_texts_of_each_left_out(spark):
+    site = [anonymous_page(number) for number in range(6)]
+    rows = [
+        (6 * layout + number, "http://site.test/", f"<div class=layout{layout}>{page}</div>")
+        for layout in range(80)
+        for number, (page, _) in enumerate(site)
+    ]
+    found = sorted(extract_main_text(pages_table(spark, rows)).collect())
+    assert sum(row.text == text for row, (_, text) in zip(found, site * 80, strict=True)) == len(rows)
+
+
 def test_parts_beyond_a_pruned_wrapper_are_still_extracted():
     pages = [f"<article><p class={'x' * n}>only here {n}<p>common {n}</article>" for n in range(1, 20)]
     assert main_text(pages[-1], to_json(pruned(wrapper_of(pages), 5))) == "only here 19 common 19"
