@@ -30,7 +30,7 @@ GOOD, SILENT, BAD = 1, 0, -1
 
 # A word is abusive if at least so many texts have it and this share of them is marked as toxic.
 _MIN_TOXIC_TEXTS, _MIN_TOXIC_SHARE = 3, 0.95
-# A text is abusive if it has at least so many such words, and they make up this share of it.
+# A text is abusive if it, or any passage of it, has at least so many such words, and they make up this share.
 _MIN_INSULTS, _MIN_INSULT_SHARE = 2, 0.004
 
 _FEATURE_BITS = 16
@@ -175,8 +175,8 @@ def score_quality(
     """For every row, also repeated ones and those without id: ``doc_id`` and the verdict on its ``text``.
 
     ``weak_label`` is the labellers' probability that it is good, and ``score`` the scorer's; both are zero for
-    null and for a text without words. ``abusive`` marks a text in which ``abusive_words`` recur, however well
-    it is written. ``keep`` is true from ``min_score`` on, unless the text is abusive.
+    null and for a text without words. ``abusive`` marks a text with a passage in which ``abusive_words`` recur,
+    however long and well written it is. ``keep`` is true from ``min_score`` on, unless the text is abusive.
     """
     verdict = _verdict(docs, model, min_score, abusive_words)
     return texts_of(docs).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -277,6 +277,18 @@ def _examples(batches: Batches, labellers: Sequence[Labeller], model: LabelModel
         yield pa.record_batch({"features": vectors, "good": good})
 
 
+def _has_abusive_passage(words: Words, insults: np.ndarray) -> np.ndarray:
+    """For each text, whether insults are dense enough in all of it, or in any run of its words."""
+    hits = np.flatnonzero(np.isin(words.hashes, insults))
+    n_insults = np.bincount(words.text[hits], minlength=len(words.counts))
+    abusive = n_insults >= np.maximum(_MIN_INSULTS, _MIN_INSULT_SHARE * words.counts)
+    last = hits[_MIN_INSULTS - 1 :]
+    first = hits[: len(last)]
+    is_dense = (words.text[first] == words.text[last]) & (_MIN_INSULT_SHARE * (last - first + 1) <= _MIN_INSULTS)
+    abusive[words.text[first[is_dense]]] = True
+    return abusive
+
+
 def _verdict(docs: DataFrame, model: QualityModel, min_score: float, abusive_words: Sequence[str]) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     insults = Words([word.encode() for word in abusive_words]).hashes
@@ -289,8 +301,7 @@ def _verdict(docs: DataFrame, model: QualityModel, min_score: float, abusive_wor
         weight = np.bincount(words.text, fitted.weights[_features(words)].sum(0), len(raw))
         evidence = fitted.intercept * words.counts + weight + _PRIOR_WORDS * fitted.label_model.prior_log_odds
         score = _sigmoid(evidence / (words.counts + _PRIOR_WORDS)) * has_words
-        n_insults = np.bincount(bare.text[np.isin(bare.hashes, insults)], minlength=len(raw))
-        abusive = n_insults >= np.maximum(_MIN_INSULTS, _MIN_INSULT_SHARE * bare.counts)
+        abusive = _has_abusive_passage(bare, insults)
         return as_struct(weak_label=weak_label, score=score, abusive=abusive, keep=(score >= min_score) & ~abusive)
 
     return map_texts("text", judge, "weak_label double, score double, abusive boolean, keep boolean")

@@ -67,6 +67,14 @@ def test_abuse_is_recognised_in_documents_whose_labels_were_held_out(spark, data
     assert np.mean([row.keep for row in judged if row.quality and not row.toxic]) >= 0.99
 
 
+def test_an_abusive_passage_is_not_diluted_by_a_long_text(spark, model):
+    # Insults made up for the test, at these positions among 20,000 words.
+    cases = {range(9000, 9079): True, (499, 998): True, (499, 999): False, (0, 19_999): False, (1, 19_998): False}
+    texts = [" ".join("idiot" if at in hits else "word" for at in range(20_000)) for hits in cases]
+    judged = score_quality(documents(spark, list(enumerate(texts)), 1), model, 0, ["idiot"]).collect()
+    assert [(row.abusive, row.keep) for row in sorted(judged)] == [(abusive, not abusive) for abusive in cases.values()]
+
+
 def test_odd_rows(spark, model):
     # Junk and insults made up for the test.
     junk = ["buy " * 200, "FREE!! OFFER!! NOW!! " * 9, "home | news | shop | help | " * 5, f"{PLAIN} Stupid idiot."]
