@@ -56,19 +56,27 @@ class Location:
         return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
 
     def joined_parts(self) -> "Location":
-        """One file with what Spark's writers left anywhere in this folder. The store joins several, by path."""
+        """One file with what Spark's writers left anywhere in this folder. Several are joined in order of path."""
         listing, paths = self._fs.listFiles(self._path, True), []
         while listing.hasNext():
             paths.append(listing.next().getPath().toString())
         parts = [Location(self.spark, path) for path in sorted(paths) if path.rpartition("/")[2].startswith("part-")]
         if len(parts) == 1:
             return parts[0]
+        joined = self / "joined"
+        if not self.can_concatenate:
+            # The bytes stream through a small buffer in the JVM, and never reach Python.
+            with closing(self._fs.create(joined._path, False)) as whole:
+                for part in parts:
+                    with closing(self._fs.open(part._path)) as piece:
+                        piece.transferTo(whole)
+            return joined
         # HDFS joins only files of one folder, onto one that exists.
         sources = self.spark.sparkContext._gateway.new_array(_hadoop(self.spark, "Path"), len(parts))
         for number, part in enumerate(parts):
             part.move_to(beside := self / f"piece-{number}")
             sources[number] = beside._path
-        (joined := self / "joined").touch()
+        joined.touch()
         self._fs.concat(joined._path, sources)
         return joined
 

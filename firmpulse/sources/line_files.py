@@ -93,8 +93,8 @@ def publish_files(headers: DataFrame, records: DataFrame, folder: str) -> list[s
     Both tables hold ``file_name`` and ``line_text``. A name that would leave the folder, or that the store cannot
     hold, stops no other file; such names are logged and returned. Endings such as ``.gz`` compress the file.
 
-    All writing goes through Hadoop, with the cluster's credentials. Where the store can concatenate, any number
-    of tasks write a file's parts. Elsewhere they compute its records, and one task streams them into the file.
+    All writing goes through Hadoop, with the cluster's credentials. Any number of tasks write and compress a
+    file's parts. Only joining their bytes is serial, and left to the store where it can concatenate.
     """
     target, name, refused = Location(headers.sparkSession, folder), F.col("file_name"), []
     by_ending = F.create_map(*(F.lit(value) for pair in _CODECS.items() for value in pair))
@@ -109,11 +109,7 @@ def publish_files(headers: DataFrame, records: DataFrame, folder: str) -> list[s
     with TemporaryFolder(target, "_staging") as staging:
         for compression in {file.codec for file in files}:
             staged = lines.where(codec == compression).select(file_key, "section", "line_text")
-            if target.can_concatenate:
-                writer = staged.write.partitionBy("file_key", "section")
-            else:
-                gathered = staged.repartition("file_key").sortWithinPartitions("file_key", "section")
-                writer = gathered.drop("section").write.partitionBy("file_key").option("maxRecordsPerFile", 0)
+            writer = staged.write.partitionBy("file_key", "section")
             writer.text(f"{staging.path}/{compression}", compression=compression)
         for file in files:
             parts = staging / f"{file.codec}/file_key={file.file_key}"

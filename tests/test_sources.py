@@ -1,5 +1,6 @@
 """Files, snapshots, stored tables and fetching."""
 
+import bz2
 import gzip
 from collections import Counter
 from datetime import date
@@ -100,6 +101,26 @@ def test_published_files_replace_older_ones_and_leave_others_alone(spark, tmp_pa
     assert published == {"a.csv": "x\n" + "1\n" * 20, "b.csv": "y\n", "other.csv": "kept"}
 
 
+def test_many_tasks_write_a_file_even_if_the_store_cannot_concatenate(spark, tmp_path, monkeypatch):
+    n_parts, join = [], Location.joined_parts
+
+    def counted_join(folder):
+        n_parts.append(len(list(Path(folder.path).rglob("part-*"))))
+        return join(folder)
+
+    monkeypatch.setattr(Location, "joined_parts", counted_join)
+    assert not Location(spark, str(tmp_path)).can_concatenate
+    readers = {"a.csv": bytes, "a.csv.gz": gzip.decompress, "a.csv.bz2": bz2.decompress}
+    name = F.explode(F.lit(list(readers))).alias("file_name")
+    records = spark.range(0, 100, 1, 4).select(name, F.col("id").cast("string").alias("line_text"))
+    publish_files(table(spark, LINES, [(name, "id") for name in readers]), records, str(tmp_path))
+    assert n_parts == [1 + 4] * 3
+    for name, read in readers.items():
+        header, *lines = read((tmp_path / name).read_bytes()).splitlines()
+        assert (header, sorted(map(int, lines))) == (b"id", list(range(100)))
+    assert spark.read.text(str(tmp_path)).count() == 3 * 101
+
+
 def test_no_file_name_leads_out_of_the_folder_or_stops_the_others(spark, tmp_path, caplog):
     refused = ["../escape.csv", f"{tmp_path}/escape.csv", "..", "", "x" * 300]
     odd = ["export 12:00.csv", "_hidden.csv", ".profile", "100% [new]#1.csv"]
