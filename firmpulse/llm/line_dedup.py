@@ -1,8 +1,12 @@
 """Removing every line whose words are nearly those of an earlier line, by an exact set-similarity join.
 
 Exact copies of a line are merged first. Each distinct line then orders its words from rare to common, and
-is indexed under a prefix so long that similar lines must share a word of it (Xiao et al., WWW 2008). Lines
-that do are held against the length and positional filters and a bitmap of their words, and then verified.
+is indexed under a prefix so long that similar lines must share two words of it (Xiao et al., WWW 2008; Wang
+et al., SIGMOD 2016). Lines that do are held against the length and positional filters and a bitmap of their
+words, and then verified.
+
+One shared word would say too little: in a large corpus even rare words are in thousands of lines. Still, the
+index has only one entry per word. It lists the ``followers`` that the word may be paired with, as short tags.
 
 A line needs only one earlier match, so groups of similar lines are never expanded into pairs:
 
@@ -13,6 +17,7 @@ A line needs only one earlier match, so groups of similar lines are never expand
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased, known by their hash.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -44,7 +49,7 @@ from firmpulse.llm.batches import (
 from firmpulse.llm.counting import count_slots
 from firmpulse.llm.documents import DOCUMENT_KEY, join_documents, keyed, restored, shielded, texts_of
 from firmpulse.llm.words import Words, slot_of
-from firmpulse.operators.joins import join_stored, sieved
+from firmpulse.operators.joins import frequent_keys, join_stored, sieved
 from firmpulse.sources.scratch import materialize, materialize_steps
 
 MIN_SIMILARITY = 0.8
@@ -54,8 +59,13 @@ _COUNT_BITS = 22
 _RARITY_BITS = 6
 # A line's number in its slice, a word's rarity and its hash share 64 bits, so that one sort orders them all.
 _TOKEN_BITS = 64 - _RARITY_BITS - (MAX_SLICE_ROWS - 1).bit_length()
-_ENTRIES_AT_ONCE = 2**18
+_ENTRIES_AT_ONCE = 2**16
+_MAX_ENTRIES_OF_WORD = 2**18
 _PAIRS_AT_ONCE = 2**18
+_ENTRY_BITS = 23
+_TAG = np.dtype("<u2")
+_WORDS_PER_CLASS = 4
+_LINES_PER_ESTIMATE = 32
 
 _LINE = [*DOCUMENT_KEY, "line_no"]
 _BITMAP = ["bitmap_0", "bitmap_1"]
@@ -91,12 +101,16 @@ class _Threshold:
     num: int
     den: int
 
-    def in_prefix(self, rest: Values, size: Values) -> Values:
-        """Whether a word with ``rest`` words from it on can be the first that its line shares with a match."""
-        return self.den * rest >= self.num * size
+    def least_overlap(self, size: np.ndarray) -> np.ndarray:
+        return -(-self.num * size // self.den)
+
+    def n_classes(self, overlap: np.ndarray) -> np.ndarray:
+        """Into how many classes, a power of two, words are hashed for lines that share so many of them."""
+        wanted = (self.den - self.num) * overlap // (self.den * _WORDS_PER_CLASS)
+        return 1 << np.log2(wanted.clip(1)).astype(np.int64)
 
     def longest_match(self, rest: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """The length filter, tightened by the position of that first shared word."""
+        """The length filter, tightened by the ``rest``: the most words that can be shared, given a position."""
         return rest * (self.num + self.den) // self.num - size
 
     def reached(self, overlap: Values, both_sizes: Values) -> Values:
@@ -127,14 +141,22 @@ def _cleaned(docs: DataFrame, min_similarity: float, neighbours: int) -> DataFra
 def _kept_lines(texts: DataFrame, threshold: _Threshold, neighbours: int) -> DataFrame:
     """For each document that has any, the numbers of its lines with words that are ``kept``."""
     lines = _distinct_lines(texts, threshold)
-    entries = lines.select(*_LINE, "size", *_BITMAP, "first_rest", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.withColumn("rest", F.col("first_rest") - F.col("position")).drop("first_rest", "position")
+    entries = _entries(lines)
 
-    # Ranges split the entries of a frequent word over as many tasks as its share calls for.
-    index = entries.repartitionByRange("token", *_LINE).sortWithinPartitions("token")
+    # The entries of a frequent word are split over as many tasks as its share calls for. All others stay together.
+    # An estimate of the shares will do, since they decide only where an entry is worked on.
+    some_lines = lines.where(F.xxhash64(*_LINE) % _LINES_PER_ESTIMATE == 0)
+    frequent = F.broadcast(materialize(frequent_keys(_entries(some_lines), ["token"])))
     earlier_columns = ", ".join(f"earlier_{name} {kind}" for name, kind in entries.select(_LINE).dtypes)
     try_neighbours = partial(_try_neighbours, threshold=threshold, neighbours=neighbours)
-    tries = materialize(index.mapInArrow(try_neighbours, f"{entries.schema.toDDL()}, {earlier_columns}, more boolean"))
+
+    def tried(some: DataFrame) -> DataFrame:
+        index = some.join(frequent, "token", "left").repartition("token", F.pmod(F.xxhash64("token", *_LINE), "_salts"))
+        index = index.select(*some.columns, F.isnotnull("_salts").alias("is_split")).sortWithinPartitions("token")
+        return materialize(index.mapInArrow(try_neighbours, f"{some.schema.toDDL()}, {earlier_columns}, more boolean"))
+
+    # The index is larger than the texts, so only half of it is on disk at a time.
+    tries = tried(entries.where("token < 0")).union(tried(entries.where("token >= 0")))
 
     pairs = tries.select(*_LINE, *_earlier(_LINE)).dropna().distinct()
     matched = materialize_steps(texts.sparkSession, lambda: _verified(materialize(pairs), texts, threshold))
@@ -145,6 +167,22 @@ def _kept_lines(texts: DataFrame, threshold: _Threshold, neighbours: int) -> Dat
     return kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
 
 
+def _entries(lines: DataFrame) -> DataFrame:
+    """One row for each line and ``token`` of its prefix that has ``followers``."""
+    position = F.col("position")
+    words = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    n_followers, rest = F.get("n_followers", position), F.get("rests", position).cast("long").alias("rest")
+    followers = F.substring("tags", (position + 1) * _TAG.itemsize + 1, n_followers * _TAG.itemsize)
+    return words.where(n_followers > 0).select(*_LINE, "size", *_BITMAP, "token", rest, followers.alias("followers"))
+
+
+def _by_word_pair(entries: DataFrame) -> DataFrame:
+    """Each entry once per follower, with a ``token`` that stands for both words."""
+    starts = F.sequence(F.lit(1), F.length("followers"), F.lit(_TAG.itemsize))
+    both = F.xxhash64("token", F.substring("followers", F.col("start"), _TAG.itemsize))
+    return entries.withColumn("start", F.explode(starts)).withColumn("token", both).drop("followers", "start")
+
+
 def _earlier(names: list[str]) -> list[str]:
     return [f"earlier_{name}" for name in names]
 
@@ -163,7 +201,8 @@ def _distinct_lines(texts: DataFrame, threshold: _Threshold) -> DataFrame:
         digest_0 long, digest_1 long,
         line struct<
             doc_order: long, doc_hash: long, line_no: int,
-            size: long, bitmap_0: long, bitmap_1: long, first_rest: long, prefix: array<long>>"""
+            size: long, bitmap_0: long, bitmap_1: long,
+            prefix: array<int>, rests: array<int>, n_followers: array<int>, tags: binary>"""
     described = keyed(texts).drop("doc_id").mapInArrow(describe, schema)
     return materialize(described.groupBy("digest_0", "digest_1").agg(F.min("line").alias("line")).select("line.*"))
 
@@ -201,66 +240,118 @@ def _signatures(words: Words, rarity: np.ndarray, threshold: _Threshold) -> dict
     # A word that the whole corpus holds once comes first in its line, and cannot be shared.
     is_shared = (ordered >> _TOKEN_BITS & 2**_RARITY_BITS - 1) > 0
     rest = bounds_of(size)[line + 1] - np.arange(len(line))
-    indexed = is_shared & threshold.in_prefix(rest, size[line])
+    prefixes = _prefixes(line[is_shared], token[is_shared], rest[is_shared], size, threshold)
+    return {"size": size, "bitmap_0": bitmaps[0::2], "bitmap_1": bitmaps[1::2], **prefixes}
+
+
+def _prefixes(
+    line: np.ndarray, token: np.ndarray, rest: np.ndarray, size: np.ndarray, threshold: _Threshold
+) -> dict[str, pa.Array]:
+    """Each line's prefix, class by class. The followers of a word are the later ones of its class.
+
+    With ``n`` classes, two of the first ``n + 1`` shared words are of one class, so the prefix is ``n`` words
+    longer than one shared word would need. ``n`` depends on the overlap, which is not known yet: a line takes
+    the longest prefix and the coarsest classes that any match may call for.
+    """
+    least = threshold.least_overlap(size)
+    rest = rest + threshold.n_classes(size)[line] - 1
+    indexed = np.flatnonzero(rest + 1 >= least[line])
+    # Where one shared word can be enough, each word also follows itself.
+    indexed = np.repeat(indexed, 1 + (least[line[indexed]] == 1))
+    line = line[indexed]
+    word_class = line << 32 | token[indexed] & threshold.n_classes(least)[line] - 1
+    order = np.argsort(word_class, kind="stable")
+    token, rest = token[indexed[order]], rest[indexed[order]]
+
+    class_sizes = np.diff(np.flatnonzero(run_starts(word_class[order])), append=len(line))
+    which, place = enumerate_runs(class_sizes)
+    lengths = np.bincount(line, minlength=len(size))
+    tags = (token >> _TOKEN_BITS - 8 * _TAG.itemsize).astype(_TAG)
+    tag_bounds = (bounds_of(lengths) * _TAG.itemsize).astype(np.int32)
     return {
-        "size": size,
-        "bitmap_0": bitmaps[0::2],
-        "bitmap_1": bitmaps[1::2],
-        "first_rest": size - np.bincount(line[~is_shared], minlength=n_lines),
-        "prefix": as_lists(np.bincount(line[indexed], minlength=n_lines), token[indexed]),
+        "prefix": as_lists(lengths, token.astype(np.int32)),
+        "rests": as_lists(lengths, np.minimum(rest, size[line]).astype(np.int32)),
+        "n_followers": as_lists(lengths, (class_sizes[which] - place - 1).astype(np.int32)),
+        "tags": pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(tag_bounds), pa.py_buffer(tags)]),
     }
 
 
+def _whole_words(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Entries sorted by token in batches that end with a word, and the tokens that had too many entries for that."""
+    held, oversized = [], []
+    for batch in regrouped(batches, _ENTRIES_AT_ONCE):
+        batch = pa.concat_batches([*held, batch])
+        tokens = batch["token"].to_numpy()
+        end = int(np.searchsorted(tokens, tokens[-1]))
+        if len(batch) - end > _MAX_ENTRIES_OF_WORD:
+            end, oversized = len(batch), [*oversized[-1:], tokens[-1]]
+        held = [batch[end:]] if end < len(batch) else []
+        if end:
+            yield batch[:end], oversized
+    for batch in held:
+        yield batch, oversized
+
+
+def _shared_word_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of several entries with the same token and follower: each member's group and row, by size."""
+    by_size = np.argsort(batch["size"].to_numpy())
+    word = np.cumsum(run_starts(batch["token"].to_numpy()))[by_size] - 1
+    followers = batch["followers"].take(by_size)
+    rank = np.repeat(np.arange(len(batch)), pc.binary_length(followers).to_numpy() // _TAG.itemsize)
+    tags = np.frombuffer(followers.buffers()[2], _TAG, len(rank))
+    members = np.sort((word[rank] << 8 * _TAG.itemsize | tags) << _ENTRY_BITS | rank)
+    is_first = run_starts(members >> _ENTRY_BITS)
+    has_company = ~(is_first & np.roll(is_first, -1))
+    return np.cumsum(is_first[has_company]), by_size[members[has_company] & 2**_ENTRY_BITS - 1]
+
+
 def _try_neighbours(batches: Batches, threshold: _Threshold, neighbours: int) -> Batches:
     """For entries sorted by token: the best earlier line nearby, and whether there may be ``more`` to try."""
-    for batch in regrouped(batches, _ENTRIES_AT_ONCE):
-        group = np.cumsum(run_starts(batch["token"].to_numpy())) - 1
-        place = group << 32 | batch["size"].to_numpy()
-        order = np.argsort(place, kind="stable")
-        batch, place = batch.take(order), place[order]
-        entries = {name: batch[name].to_numpy() for name in batch.schema.names}
-
-        longest = threshold.longest_match(entries["rest"], entries["size"]).clip(0, 2**32 - 1)
-        n_partners = (np.searchsorted(place, group << 32 | longest, "right") - np.arange(len(batch)) - 1).clip(0)
-        # The first and the last word may have further entries in other batches.
-        is_cut = np.zeros(group[-1] + 1, bool)
-        is_cut[[0, -1]] = is_cut[group[n_partners > neighbours]] = True
-
-        best, n_plausible = _best_earlier(entries, n_partners.clip(0, neighbours), threshold)
-        partner = pa.array(best, mask=n_plausible == 0)
+    for batch, oversized in _whole_words(batches):
+        entries = {name: batch[name].to_numpy() for name in [*_LINE, *_BITMAP, "token", "size", "rest"]}
+        group, members = _shared_word_pairs(batch)
+        place = group << 32 | entries["size"][members]
+        longest = threshold.longest_match(entries["rest"], entries["size"]).clip(0, 2**32 - 1)[members]
+        n_partners = (np.searchsorted(place, group << 32 | longest, "right") - np.arange(len(place)) - 1).clip(0)
+
+        best, has_any, more = _best_earlier(entries, members, n_partners.clip(0, neighbours), threshold)
+        more |= batch["is_split"].to_numpy(zero_copy_only=False) | np.isin(entries["token"], oversized)
+        more[members[np.isin(group, group[n_partners > neighbours])]] = True
+
+        partner = pa.array(best, mask=~has_any)
         for name, earlier_name in zip(_LINE, _earlier(_LINE)):
             batch = batch.append_column(earlier_name, batch[name].take(partner))
-        more = is_cut[group] | (n_plausible > 1)
-        yield batch.append_column("more", pa.array(more)).filter(more | (n_plausible > 0))
+        yield batch.drop_columns("is_split").append_column("more", pa.array(more)).filter(more | has_any)
 
 
 def _best_earlier(
-    entries: dict[str, np.ndarray], n_partners: np.ndarray, threshold: _Threshold
-) -> tuple[np.ndarray, np.ndarray]:
-    """Filter the pairs of each entry with the next ``n_partners``, on behalf of the later line of each pair.
+    entries: dict[str, np.ndarray], members: np.ndarray, n_partners: np.ndarray, threshold: _Threshold
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Filter the pairs of each of the ``members`` with the next ``n_partners``, on behalf of each pair's later line.
 
-    Gives for every entry the one whose bitmap differs least, and how many passed.
+    Gives for every entry the one whose bitmap differs least, whether any passed, and whether several did.
     """
-    size, n_entries = entries["size"], len(n_partners)
-    best, n_plausible = np.full(n_entries, np.iinfo(np.int64).max), np.zeros(n_entries, np.int64)
+    size, n_entries = entries["size"], len(entries["size"])
+    best, worst = np.full(n_entries, np.iinfo(np.int64).max), np.full(n_entries, -1)
     for part in portions(n_partners, _PAIRS_AT_ONCE):
         which, step = enumerate_runs(n_partners[part])
-        shorter = part.start + which
-        longer = shorter + step + 1
+        shorter, longer = members[part.start + which], members[part.start + which + step + 1]
         both_sizes = size[shorter] + size[longer]
         differing = sum(np.bitwise_count((entries[b][shorter] ^ entries[b][longer]).view(np.uint64)) for b in _BITMAP)
         differing = differing.astype(np.int64)
         passed = threshold.reached(entries["rest"][longer], both_sizes) & threshold.tolerates(differing, both_sizes)
         shorter, longer, differing = shorter[passed], longer[passed], differing[passed]
 
-        shorter_is_later = np.zeros(len(shorter), bool)
-        for name in reversed(_LINE):
-            left, right = entries[name][shorter], entries[name][longer]
-            shorter_is_later = (left > right) | ((left == right) & shorter_is_later)
-        later = np.where(shorter_is_later, shorter, longer)
-        np.minimum.at(best, later, differing * n_entries + (shorter + longer - later))
-        np.add.at(n_plausible, later, 1)
-    return best % n_entries, n_plausible
+        # A line may be in a group twice, and is not earlier than itself.
+        for later, earlier in ((shorter, longer), (longer, shorter)):
+            is_later = np.zeros(len(later), bool)
+            for name in reversed(_LINE):
+                left, right = entries[name][later], entries[name][earlier]
+                is_later = (left > right) | ((left == right) & is_later)
+            candidate = (differing * n_entries + earlier)[is_later]
+            np.minimum.at(best, later[is_later], candidate)
+            np.maximum.at(worst, later[is_later], candidate)
+    return best % n_entries, worst >= 0, worst > best
 
 
 def _word_sets(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -290,7 +381,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: _Threshold) -> Data
 
 
 def _matched_in_full(unsettled: DataFrame, entries: DataFrame, texts: DataFrame, threshold: _Threshold) -> DataFrame:
-    """The lines of ``unsettled`` entries that match any earlier line in the index under the same word."""
+    """The lines of ``unsettled`` entries that match any earlier line in the index under the same two words."""
     both_sizes = F.col("size") + F.col("earlier_size")
     differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"earlier_{name}"))) for name in _BITMAP)
     is_plausible = (
@@ -298,7 +389,10 @@ def _matched_in_full(unsettled: DataFrame, entries: DataFrame, texts: DataFrame,
         & threshold.tolerates(differing, both_sizes)
         & (F.array(_earlier(_LINE)) < F.array(_LINE))
     )
-    nearby = _as_earlier(sieved(entries, unsettled, ["token"]))
+    if unsettled.isEmpty():
+        return unsettled.select(_LINE)
+    nearby, unsettled = _by_word_pair(sieved(entries, unsettled, ["token"])), materialize(_by_word_pair(unsettled))
+    nearby = _as_earlier(sieved(nearby, unsettled, ["token"]))
     rivals = materialize(join_stored(nearby, unsettled, ["token"], "left_semi", condition=is_plausible))
     if rivals.isEmpty():
         return unsettled.select(_LINE).limit(0)

@@ -5,9 +5,10 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
-from firmpulse.llm import queries
+from firmpulse.llm import line_dedup, queries
 from firmpulse.llm.line_dedup import deduplicate_lines, remove_repeated_lines
 from tests.llm.corpora import CLASHING_NAMES, documents, edited, in_any_order, prose, with_clashing_columns
 
@@ -43,6 +44,32 @@ def test_families_of_similar_lines_equal_brute_force(spark, as_if_large, similar
     assert in_any_order(found.collect()) == brute_force(rows, similarity)
 
 
+def test_lines_that_share_single_words_are_not_joined_with_each_other(spark, monkeypatch):
+    # Made-up lines over so few words that even the rarest is in hundreds of them.
+    chance, joined, in_full = random.Random(5), [], line_dedup._matched_in_full
+    lines = [" ".join(f"w{word}" for word in chance.sample(range(300), 20)) for _ in range(4000)]
+    lines.append(f"{lines[0]} again")
+
+    def counted(unsettled, *others):
+        joined.append(unsettled.count())
+        return in_full(unsettled, *others)
+
+    monkeypatch.setattr(line_dedup, "_matched_in_full", counted)
+    found = deduplicate_lines(documents(spark, list(enumerate(lines))))
+    assert [row.doc_id for row in found.collect() if row.removed_lines] == [4000]
+    assert joined == [0]
+
+
+def test_a_word_is_cut_between_batches_only_if_it_is_reported_as_oversized(monkeypatch):
+    monkeypatch.setattr(line_dedup, "_ENTRIES_AT_ONCE", 2)
+    monkeypatch.setattr(line_dedup, "_MAX_ENTRIES_OF_WORD", 4)
+    tokens = [1] * 3 + [2] * 9 + [3] * 8 + [4] * 4 + [5]
+    batches = pa.table({"token": tokens}).to_batches(2)
+    parts = [(batch["token"].to_pylist(), oversized) for batch, oversized in line_dedup._whole_words(batches)]
+    assert [token for part, _ in parts for token in part] == tokens
+    assert all(token in cut or part.count(token) == tokens.count(token) for part, cut in parts for token in part)
+
+
 def test_a_line_goes_at_exactly_the_threshold_and_also_for_a_removed_line(spark):
     rows = [(1, "a b c d\nA, b c d e!\n\n* * *\n\nb c d e\nc d e f"), (2, "* * *\nd c b a a"), (3, None), (4, "")]
     assert in_any_order(deduplicate_lines(documents(spark, rows)).collect()) == [
