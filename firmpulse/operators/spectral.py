@@ -1,56 +1,169 @@
 """Placing the columns of a huge sparse matrix by how they vary together, without ever forming that matrix.
 
 Subspace iteration (Halko, Martinsson and Tropp, 2011): every column holds a short vector, and a step sums
-those along the rows and back along the columns, which takes two joins. Only matrices as wide as these short
-vectors leave the cluster, so neither the rows nor the columns are limited in number.
+those along the rows and back along the columns. The rows are stored in blocks, and a vector travels once to each
+block that has its column, not once to each entry. Only matrices as wide as these short vectors leave the cluster,
+so neither the rows nor the columns are limited in number.
 """
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from firmpulse.operators.joins import SaltedRows, lookup_join
+from firmpulse.operators.joins import lookup_join
+from firmpulse.operators.partitions import for_python
 from firmpulse.sources.scratch import materialize, materialize_steps
 
 STEPS = 4
+BLOCK_ENTRIES = 2**22
 _NEGLIGIBLE = 1e-10
 
 
-def column_positions(entries: DataFrame, n_dimensions: int, steps: int = STEPS) -> DataFrame:
+def column_positions(
+    entries: DataFrame,
+    n_dimensions: int,
+    steps: int = STEPS,
+    weights: DataFrame | None = None,
+    block_entries: int = BLOCK_ENTRIES,
+) -> DataFrame:
     """The ``position`` of each ``column``, such that inner products approximate how two columns occur together.
 
     ``entries`` holds a positive ``value`` per ``row`` and ``column``, and each row's ``stratum``. What all rows
     of a stratum have in common, in proportion to their sums, is left out; so is what a column shares with itself.
+
+    ``column`` may be an array of columns that all get the value. Values for the same place add up. ``weights``,
+    if given, has for every ``column`` the ``weight`` by which its values are multiplied.
     """
     spark, width = entries.sparkSession, 2 * n_dimensions
-    entries = materialize(entries)
-    by_column, by_row = (SaltedRows(entries, [key], for_many_joins=True) for key in ("column", "row"))
+    matrix = _BlockMatrix(entries, block_entries)
+    if weights is None:
+        weights = matrix.slots.select("column").distinct().withColumn("weight", F.lit(1.0))
+    weights = weights.select("column", "weight")
+    schema = f"{matrix.column_field}, stratum {dict(entries.dtypes)['stratum']}, mass double, own double"
+    totals = matrix.map_blocks(weights, _block_totals, schema).groupBy("column", "stratum")
+    totals = materialize(totals.agg(F.sum("mass").alias("mass"), F.sum("own").alias("own")))
     noise = F.array(*(F.xxhash64(F.lit(number), "column") / 2.0**63 for number in range(width)))
-    columns = entries.groupBy("column").agg(F.sum(F.pow("value", 2)).alias("own")).withColumn("probe", noise)
+    columns = totals.groupBy("column").agg(F.sum("own").alias("own")).join(weights, "column").withColumn("probe", noise)
 
     for step in range(steps):
         if step:
             orthonormal = _main_axes(_inner_products(columns, "image", width), width)
             columns = columns.withColumn("probe", _times("image", orthonormal)).drop("image")
-        columns = materialize_steps(spark, partial(_with_images, columns, by_column, by_row, width))
+        columns = materialize_steps(spark, partial(_with_images, columns, matrix, totals, width))
     axes = _main_axes(_inner_products(columns, "probe", width), n_dimensions)
     return columns.select("column", _times("image", axes).alias("position"))
 
 
-def _with_images(columns: DataFrame, by_column: SaltedRows, by_row: SaltedRows, width: int) -> DataFrame:
+class _BlockMatrix:
+    """A sparse matrix stored in blocks of whole rows. Within a block, each column is known by its ``slot``."""
+
+    def __init__(self, entries: DataFrame, block_entries: int):
+        if not isinstance(entries.schema["column"].dataType, ArrayType):
+            entries = entries.withColumn("column", F.array("column"))
+        entries = entries.where(F.size("column") > 0).select("row", "stratum", "column", F.col("value").cast("double"))
+        types = dict(entries.dtypes)
+        self.column_field = f"column {entries.schema['column'].dataType.elementType.simpleString()}"
+        schema = f"""
+            block {types["row"]}, row_no int, stratum {types["stratum"]}, value double, slots binary,
+            slot int, {self.column_field}"""
+        by_row = for_python(entries).repartition("row").sortWithinPartitions("row")
+        stored = materialize(by_row.mapInArrow(partial(_in_blocks, block_entries=block_entries), schema))
+        self._parts = stored.where(F.isnull("slot")).drop("slot", "column")
+        self.slots = stored.where(F.isnotnull("slot")).select("block", "slot", "column")
+
+    def map_blocks(self, columns: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The result of ``work`` on the parts of each block and its ``columns``, in the order of their slots."""
+
+        def in_order(parts: pa.Table, wanted: pa.Table) -> pa.Table:
+            return work(parts, wanted.sort_by("slot"))
+
+        wanted = self.slots.join(columns, "column").withColumnRenamed("block", "for_block")
+        return self._parts.groupBy("block").cogroup(wanted.groupBy("for_block")).applyInArrow(in_order, schema)
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_entries: int) -> Iterator[pa.RecordBatch]:
+    """Cut entries sorted by row into blocks, between two rows, whenever ``block_entries`` have come together."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        last_row = pc.index(batch["row"], batch["row"][-1]).as_py()
+        if last_row and n_waiting + len(batch["column"].flatten()) >= block_entries:
+            yield from _packed(pa.Table.from_batches([*waiting, batch[:last_row]]))
+            waiting, n_waiting, batch = [], 0, batch[last_row:]
+        waiting.append(batch)
+        n_waiting += len(batch["column"].flatten())
+    if waiting:
+        yield from _packed(pa.Table.from_batches(waiting))
+
+
+def _packed(entries: pa.Table) -> list[pa.RecordBatch]:
+    """A block, named after its first row: the parts of its rows, then the column of each slot."""
+    coded = pc.list_flatten(entries["column"]).combine_chunks().dictionary_encode()
+    n_slots = len(coded.dictionary)
+    slots = coded.indices.to_numpy().astype(np.min_scalar_type(n_slots))
+    bounds = np.append(0, np.cumsum(pc.list_value_length(entries["column"]).to_numpy())) * slots.itemsize
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(slots)]
+    parts = {
+        "row_no": entries["row"].combine_chunks().dictionary_encode().indices,
+        "stratum": entries["stratum"].combine_chunks(),
+        "value": entries["value"].combine_chunks(),
+        "slots": pa.Array.from_buffers(pa.binary(), len(entries), buffers),
+    }
+    columns = {"slot": np.arange(n_slots, dtype=np.int32), "column": coded.dictionary}
+    block = pa.concat_tables([pa.table(parts), pa.table(columns)], promote_options="default")
+    return block.add_column(0, "block", pa.repeat(entries["row"][0], len(block))).to_batches()
+
+
+def _unpacked(parts: pa.Table, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of all parts, end to end, and how many each part has."""
+    slot_type = np.min_scalar_type(n_slots)
+    slots = np.frombuffer(b"".join(parts["slots"].to_pylist()), slot_type).astype(np.int64)
+    return slots, pc.binary_length(parts["slots"]).to_numpy() // slot_type.itemsize
+
+
+def _block_totals(parts: pa.Table, columns: pa.Table) -> pa.Table:
+    """Per column and stratum, the sums of its values times those of their rows (``mass``) and squared (``own``)."""
+    n_slots, part_row = len(columns), parts["row_no"].to_numpy().astype(np.int64)
+    slots, lengths = _unpacked(parts, n_slots)
+    places, which = np.unique(np.repeat(part_row, lengths) * n_slots + slots, return_inverse=True)
+    row, slot = np.divmod(places, n_slots)
+    value = np.bincount(which, np.repeat(parts["value"].to_numpy(), lengths)) * columns["weight"].to_numpy()[slot]
+
+    strata = parts["stratum"].combine_chunks().dictionary_encode()
+    stratum_of_row = np.zeros(len(parts), np.int64)
+    stratum_of_row[part_row] = strata.indices.to_numpy()
+    groups = pa.array(stratum_of_row[row] * n_slots + slot).dictionary_encode()
+    group, (stratum, slot) = groups.indices.to_numpy(), np.divmod(groups.dictionary.to_numpy(), n_slots)
+    sums = {"mass": np.bincount(group, value * np.bincount(row, value)[row]), "own": np.bincount(group, value**2)}
+    return pa.table({"column": columns["column"].take(slot), "stratum": strata.dictionary.take(stratum), **sums})
+
+
+def _block_images(parts: pa.Table, columns: pa.Table) -> pa.Table:
+    """The ``probe`` vectors summed along the rows of a block, and back along its columns."""
+    slots, lengths = _unpacked(parts, len(columns))
+    row, value, starts = parts["row_no"].to_numpy(), parts["value"].to_numpy(), np.cumsum(lengths) - lengths
+    weight = columns["weight"].to_numpy()
+    images = []
+    for probe in pc.list_flatten(columns["probe"]).to_numpy().reshape(len(columns), -1).T:
+        row_sums = np.bincount(row, value * np.add.reduceat((weight * probe)[slots], starts))
+        images.append(weight * np.bincount(slots, np.repeat(value * row_sums[row], lengths)))
+    return pa.table({"column": columns["column"].combine_chunks(), "vector": _as_vectors(np.column_stack(images))})
+
+
+def _with_images(columns: DataFrame, matrix: _BlockMatrix, totals: DataFrame, width: int) -> DataFrame:
     """Add ``image``: the matrix of products between different columns, applied to their ``probe`` vectors."""
     columns = materialize(columns)
-    rows = by_column.join(columns.select("column", "probe")).groupBy("row", "stratum")
-    rows = materialize(rows.agg(F.sum("value").alias("mass"), _weighted_sum("value", "probe", width).alias("sum")))
-    usual = rows.groupBy("stratum").agg(
-        _weighted_sum("mass", "sum", width).alias("usual"), F.sum(F.pow("mass", 2)).alias("all_mass")
-    )
-    unusual = _less("sum", F.col("mass") / F.col("all_mass"), "usual", width).alias("unusual")
-    back = by_row.join(lookup_join(rows, usual, ["stratum"]).select("row", unusual))
-    images = back.groupBy("column").agg(_weighted_sum("value", "unusual", width).alias("image"))
+    products = matrix.map_blocks(columns.drop("own"), _block_images, f"{matrix.column_field}, vector array<double>")
+    strata = totals.drop("own").join(columns, "column").groupBy("stratum")
+    usual = strata.agg(_weighted_sum("mass", "probe", width).alias("vector"), F.sum("mass").alias("all_mass"))
+    usual = lookup_join(totals, usual, ["stratum"]).withColumn("factor", -F.col("mass") / F.col("all_mass"))
+    shares = products.withColumn("factor", F.lit(1.0)).unionByName(usual.select("column", "vector", "factor"))
+    images = shares.groupBy("column").agg(_weighted_sum("factor", "vector", width).alias("image"))
     return images.join(columns, "column").withColumn("image", _less("image", F.col("own"), "probe", width))
 
 
@@ -80,7 +193,10 @@ def _main_axes(products: np.ndarray, n_axes: int) -> np.ndarray:
 
 def _times(vector: str, matrix: np.ndarray) -> Column:
     def multiply(vectors: pa.Array) -> pa.Array:
-        products = vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
-        return pa.FixedSizeListArray.from_arrays(products.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
+        return _as_vectors(vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix)
 
     return F.arrow_udf(multiply, "array<double>")(vector)
+
+
+def _as_vectors(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]).cast(pa.list_(pa.float64()))

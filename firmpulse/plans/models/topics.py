@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmpulse.functions.columns import ColumnOrName, array_literal
-from firmpulse.operators.joins import join_stored, lookup_join
+from firmpulse.operators.joins import join_stored, lookup_join, sieved
 from firmpulse.operators.ranking import top_k
 from firmpulse.operators.spectral import column_positions
 from firmpulse.plans.models.vocabulary import wording
@@ -26,6 +26,8 @@ NO_THEME = -1
 _DOUBT_ARTICLES = 20
 # Between covariance (0) and correlation (0.5), neither common nor rare terms prevail.
 _RARITY_POWER = 0.3
+# The terms of a day with more articles are summed up first, so that no task has to hold all its articles.
+_BUSY_ARTICLES = 2**12
 
 
 def _weighted_terms(texts: DataFrame) -> DataFrame:
@@ -36,30 +38,29 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
     return uses.groupBy("term").agg(weight.alias("weight"), F.count("*").alias("n_articles"))
 
 
-def _company_days(found: DataFrame, texts: DataFrame, terms: DataFrame) -> DataFrame:
+def _company_days(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Each company's day as a row of a sparse matrix, with the languages of that day as its stratum.
 
     Long articles count no more than short ones, and busy days by the root of their number of articles.
     A story's weight is shared among its copies and among the companies it names.
     """
     told = lookup_join(found, found.groupBy("story").agg(F.count("*").alias("n_sharing")), ["story"])
-    told = told.join(texts, "article_id").select(
-        F.xxhash64("company_name", "pub_date").alias("row"),
-        "lang",
-        "n_sharing",
-        F.array_union("headline", "body").alias("terms"),
-    )
-    told = materialize(told)
+    told = told.select("article_id", F.xxhash64("company_name", "pub_date").alias("row"), "n_sharing")
+    told = materialize(told.join(texts.select("article_id", "lang"), "article_id"))
     days = told.groupBy("row").agg(F.count("*").alias("n_told"), F.hash(F.sort_array(F.collect_set("lang"))))
-    uses = lookup_join(told, days.toDF("row", "n_told", "stratum"), ["row"]).select(
-        "row",
-        "stratum",
-        (F.sqrt(F.size("terms") * F.col("n_told")) * F.col("n_sharing")).alias("divisor"),
-        F.explode("terms").alias("term"),
-    )
-    cells = uses.groupBy("row", "stratum", "term").agg(F.sum(1 / F.col("divisor")).alias("share"))
-    weighted = join_stored(cells, terms, ["term"], costly=True).withColumn("value", F.col("share") * F.col("weight"))
-    return weighted.select("row", "stratum", F.col("term").alias("column"), "value")
+    told = materialize(lookup_join(told.drop("lang"), days.toDF("row", "n_told", "stratum"), ["row"]))
+
+    def with_terms(some: DataFrame, wordings: DataFrame) -> DataFrame:
+        terms = wordings.select("article_id", F.array_union("headline", "body").alias("column"))
+        worded = some.join(terms, "article_id")
+        divisor = F.sqrt(F.size("column") * F.col("n_told")) * F.col("n_sharing")
+        return worded.select("row", "stratum", "column", F.try_divide(F.lit(1.0), divisor).alias("value"))
+
+    is_busy = F.col("n_told") > _BUSY_ARTICLES
+    busy = with_terms(told.where(is_busy), sieved(texts, told.where(is_busy), ["article_id"]))
+    busy = busy.withColumn("column", F.explode("column")).groupBy("row", "stratum", "column")
+    busy = busy.agg(F.sum("value").alias("value")).withColumn("column", F.array("column"))
+    return with_terms(told.where(~is_busy), texts).unionByName(busy)
 
 
 def _dot(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -92,7 +93,8 @@ def monthly_topic_mix(aliases: DataFrame, articles: DataFrame, n_topics: int) ->
     hits = materialize(name_hits(aliases, dated, ["pub_date", "story"]).drop("field", "word_no").distinct())
     found, texts = hits.drop("phrase").distinct(), materialize(wording(hits, dated))
     terms = materialize(_weighted_terms(texts))
-    themes = _themes(column_positions(_company_days(found, texts, terms), n_topics), terms, n_topics)
+    weights = terms.withColumnRenamed("term", "column")
+    themes = _themes(column_positions(_company_days(found, texts), n_topics, weights=weights), terms, n_topics)
 
     uses = texts.select("article_id", F.explode(F.array_union("headline", "body")).alias("term"))
     said = join_stored(uses, themes, ["term"])

@@ -23,7 +23,9 @@ def wording(hits: DataFrame, articles: DataFrame) -> DataFrame:
     """
     names = hits.groupBy("article_id").agg(F.flatten(F.collect_set(F.split("phrase", " "))).alias("names"))
     parts = F.lower(or_empty("lang")).alias("lang"), terms("title").alias("headline"), terms("body").alias("body")
-    texts = each_article(sieved(articles, hits, ["article_id"]), *parts).join(names, "article_id")
+    # One shuffle by id serves both to merge an article's copies and to join its names.
+    texts = sieved(articles, hits, ["article_id"]).select("article_id", *parts).repartition("article_id")
+    texts = each_article(texts, "lang", "headline", "body").join(names, "article_id")
     return texts.withColumns({part: F.array_except(part, "names") for part in ("headline", "body")}).drop("names")
 
 

@@ -261,6 +261,32 @@ def test_positions_of_columns_give_the_leading_part_of_their_products(spark):
     np.testing.assert_allclose(positions @ positions.T, axes * strengths.clip(0) @ axes.T, atol=1e-6)
 
 
+def test_positions_hold_for_weighted_rows_that_come_in_parts_and_fill_many_blocks(spark):
+    generator = np.random.default_rng(1)
+    matrix, weights, parts = np.zeros((90, 6)), 0.5 + generator.random(6), []
+    for row in [*range(90)] * 3:
+        columns = sorted({row % 3, row % 3 + 3, int(generator.integers(6))}) if row else []
+        value = 0.1 + generator.random()
+        matrix[row, columns] += value * weights[columns]
+        parts.append((row, row % 2, columns, value))
+    products = matrix.T @ matrix - np.diag((matrix**2).sum(axis=0))
+    for stratum in (matrix[0::2], matrix[1::2]):
+        usual = stratum.sum(axis=1) @ stratum
+        products -= np.outer(usual, usual) / usual.sum()
+    strengths, axes = np.linalg.eigh(products)
+    assert strengths.max() > 1
+
+    entries = table(spark, "row int, stratum int, column array<int>, value double", parts)
+    weighted = table(spark, "column int, weight double", enumerate(weights))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        found = column_positions(entries, 3, steps=2, weights=weighted, block_entries=12).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    positions = np.array([position for _, position in sorted(found)])
+    np.testing.assert_allclose(positions @ positions.T, axes * strengths.clip(0) @ axes.T, atol=1e-6)
+
+
 def test_hidden_articles_are_counted_alike_across_blocks(spark, chance):
     rows = [("A", *(NOON + timedelta(hours=chance.randrange(12)) for _ in range(2))) for _ in range(150)]
     n_hidden = sum(sum(at > row[1] and arrival <= row[2] for _, at, arrival in rows) >= 20 for row in rows)
