@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from firmpulse.sources.filesystem import files_fit, input_files
 
+ROWS_PER_TASK = 2**20
+
 
 def byte_setting(spark: SparkSession, name: str) -> int:
     """A session setting such as ``10MB`` or ``-1``, in bytes."""
@@ -30,6 +32,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if len(input_files(rows)) < cores and files_fit(rows, one_wave) else rows
 
 
+def shared_out(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
+    """Partition by ``keys`` for work on about ``n_rows``, such as the rows will be once they are exploded.
+
+    Adaptive execution sizes tasks by the bytes that they read, and would leave all that work to a few.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, -(-n_rows // ROWS_PER_TASK)), *keys)
+
+
 def for_python(rows: DataFrame) -> DataFrame:
     """Like :func:`spread`, for rows that this library's own Python functions will work on.
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from firmpulse.functions.columns import array_literal
 from firmpulse.functions.numbers import exact_ratio
 from firmpulse.operators.joins import lookup_join
+from firmpulse.operators.partitions import shared_out
 from firmpulse.operators.ranking import latest
 from firmpulse.plans.impact.alignment import company_symbols
 from firmpulse.plans.news.mentions import mentions
 from firmpulse.plans.prices.bars import bar_versions
+from firmpulse.sources.scratch import materialize
 
 
 def known_signals(
@@ -26,9 +28,12 @@ def known_signals(
     load_days = sorted(day for (day,) in daily_bars.select(F.col("fetched_at").cast("date")).distinct().collect())
     each_day = F.explode(array_literal([day.isoformat() for day in load_days], "date"))
     last_day, pairs = max(load_days, default=date.min), company_symbols(tracked)
-    calendar = pairs.select("symbol").distinct().withColumn("as_of", each_day)
-    prices = _known_prices(calendar, bar_versions(daily_bars), last_day)
-    news = _known_news(aliases, wanted_articles, look_back_days)
+    symbols = pairs.select("symbol").distinct()
+    n_asked = symbols.count() * len(load_days)
+    calendar = shared_out(symbols, n_asked, "symbol").withColumn("as_of", each_day)
+    prices = _known_prices(calendar, n_asked, bar_versions(daily_bars), last_day)
+    # The planner judges the news by their size before they were spread over the days, and might broadcast them.
+    news = _known_news(aliases, wanted_articles, look_back_days).hint("merge")
     return (
         lookup_join(pairs, prices, ["symbol"])
         .join(news, ["company_name", "as_of"], "left")
@@ -41,7 +46,7 @@ def _days(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
-def _known_prices(calendar: DataFrame, versions: DataFrame, last_day: date) -> DataFrame:
+def _known_prices(calendar: DataFrame, n_asked: int, versions: DataFrame, last_day: date) -> DataFrame:
     """The newest priced bar known on each ``as_of`` of each ``symbol``.
 
     A version yields to a later one of its day by being smaller in a running maximum. Only one that a
@@ -63,6 +68,7 @@ def _known_prices(calendar: DataFrame, versions: DataFrame, last_day: date) -> D
         F.when(~lasts, bar).alias("passing"),
     )
     days = events.unionByName(calendar.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
+    days = shared_out(days, n_asked + versions.count(), "symbol")
     days = days.groupBy("symbol", "as_of").agg(*(F.max(c).alias(c) for c in ("lasting", "passing", "is_asked")))
     newest = F.greatest(F.max("lasting").over(Window.partitionBy("symbol").orderBy("as_of")), "passing")
     shown = F.col("newest.trade_date").alias("last_date"), F.col("newest.price").cast("double").alias("last_price")
@@ -73,9 +79,12 @@ def _known_news(aliases: DataFrame, articles: DataFrame, look_back_days: int) ->
     """Each company's articles count from their arrival until they are too old. They are summed up before that."""
     arrived = articles.withColumn("known_on", F.greatest("pub_date", F.col("ingested_at").cast("date")))
     found = mentions(aliases, arrived, ["pub_date", "known_on", "sentiment"])
+    arrivals = found.groupBy("company_name", "pub_date", "known_on").agg(
+        F.count("*").alias("n"), F.count("sentiment").alias("n_scored"), F.sum("sentiment").alias("total")
+    )
+    arrivals = materialize(arrivals)
     return (
-        found.groupBy("company_name", "pub_date", "known_on")
-        .agg(F.count("*").alias("n"), F.count("sentiment").alias("n_scored"), F.sum("sentiment").alias("total"))
+        shared_out(arrivals, arrivals.count() * (look_back_days + 1), "company_name")
         .withColumn("as_of", _days(F.col("known_on"), F.date_add("pub_date", look_back_days)))
         .groupBy("company_name", "as_of")
         .agg(F.sum("n").alias("n_articles"), exact_ratio(F.sum("total"), F.sum("n_scored")).alias("mean_sentiment"))
