@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmpulse.functions.dates import hours
 from firmpulse.operators.components import connected_components
-from firmpulse.operators.joins import join_stored, lookup_join
+from firmpulse.operators.joins import join_stored, lookup_join, sieved
 from firmpulse.plans.models.article_labels import predict_category
 from firmpulse.plans.models.vocabulary import wording
 from firmpulse.plans.networks.copies import copy_roots
@@ -69,6 +69,24 @@ def _peak_days(reports: DataFrame) -> DataFrame:
     )
 
 
+def _likely_uses(told: DataFrame, texts: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each ``story`` with every ``term`` by which another story of its ``occasion`` leads, and with few others.
+
+    Most terms of a text are in no headline. A small Bloom filter per occasion drops them before they are shuffled.
+    """
+    one = F.lit(1).cast("bigint")
+    bits = {f"bits_{n}": F.call_function("shiftleft", one, F.pmod(F.hash(F.lit(n), "term"), F.lit(64))) for n in (0, 1)}
+    sole_leader = F.when(F.min("leader") == F.max("leader"), F.min("leader")).alias("sole_leader")
+    filters = leaders.groupBy("occasion").agg(sole_leader, *(F.bit_or(bit).alias(name) for name, bit in bits.items()))
+    following = lookup_join(told, filters, ["occasion"]).where(~F.col("story").eqNullSafe(F.col("sole_leader")))
+    following = materialize(following)
+    uses = following.join(sieved(texts, following, ["article_id"]), "article_id")
+    uses = uses.withColumn("term", F.explode(F.array_union("headline", "body")))
+    for name, bit in bits.items():
+        uses = uses.where(bit.bitwiseAND(F.col(name)) != 0)
+    return uses.select("occasion", "story", "term")
+
+
 def _same_matter(reports: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the stories, known as ``node``, of an ``occasion`` that tell of the same thing.
 
@@ -80,17 +98,18 @@ def _same_matter(reports: DataFrame, texts: DataFrame) -> DataFrame:
     usage = texts.select(term.alias("term")).groupBy("term").count()
     common = usage.where(F.col("count") > max(COMMON_REPORTS, COMMON_SHARE * texts.count())).select("term")
     story = F.struct("told_at", "story_id", "node", "lang").alias("story")
-    worded = materialize(reports.join(texts, "article_id").select("occasion", story, "headline", "body"))
+    told = materialize(reports.join(texts, "article_id").select("article_id", "occasion", story, "headline"))
 
-    uses = worded.withColumn("term", term).withColumn("leads", F.array_contains("headline", F.col("term")))
-    uses = uses.drop("headline", "body")
-    leaders = uses.where("leads").groupBy("occasion", "term").agg(F.min("story").alias("leader"))
-    links = lookup_join(uses, lookup_join(leaders, common, ["term"], "left_anti", costly=True), ["occasion", "term"])
+    leaders = told.withColumn("term", F.explode("headline")).groupBy("occasion", "term")
+    leaders = leaders.agg(F.min("story").alias("leader"))
+    leaders = materialize(lookup_join(leaders, common, ["term"], "left_anti", costly=True))
+    uses = _likely_uses(told.drop("headline"), texts, leaders)
+    links = join_stored(uses, leaders, ["occasion", "term"], costly=True)
     links = materialize(links.select("occasion", "story", "leader").distinct())
 
     across = links.where(F.col("story.lang") != F.col("leader.lang"))
     bridged = across.select("occasion", F.explode(F.array("story.lang", "leader.lang")).alias("lang")).distinct()
-    firsts = worded.groupBy("occasion", F.col("story.lang").alias("lang")).agg(F.min("story").alias("story"))
+    firsts = told.groupBy("occasion", F.col("story.lang").alias("lang")).agg(F.min("story").alias("story"))
     firsts = firsts.withColumn("leader", F.min("story").over(Window.partitionBy("occasion")))
     versions = firsts.join(bridged, ["occasion", "lang"], "left_anti").drop("lang")
     return links.unionByName(versions).select("story.node", F.col("leader.node").alias("neighbour"))
