@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from firmpulse.functions.text import terms
 from firmpulse.operators.joins import lookup_join
+from firmpulse.operators.partitions import shared_out
 from firmpulse.operators.ranking import top_k
 from firmpulse.plans.news.corpus import each_article
 from firmpulse.plans.news.mentions import TEXT_FIELDS, company_names, mentions
 from firmpulse.plans.news.search import LANGUAGES
 from firmpulse.sources.scratch import materialize
 
+# A company whose articles hold more terms than this is counted in several pieces.
+_TERMS_PER_PIECE = 2**18
+
 
 def article_terms(articles: DataFrame) -> DataFrame:
     """Each article once, with the ``terms`` of its title and body."""
@@ -27,10 +31,27 @@ def terms_in_corpus(corpus: DataFrame) -> DataFrame:
     return corpus.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_corpus"))
 
 
-def terms_per_company(found: DataFrame, corpus: DataFrame) -> DataFrame:
-    """In how many of a company's articles each ``term`` occurs, as ``n_articles``."""
-    exploded = found.join(corpus, "article_id").select("company_name", F.explode("terms").alias("term"))
-    return exploded.groupBy("company_name", "term").agg(F.count("*").alias("n_articles"))
+def terms_per_company(found: DataFrame, corpus: DataFrame, min_articles: int = 1) -> DataFrame:
+    """In how many of a company's articles each ``term`` occurs, as ``n_articles``, if in at least ``min_articles``.
+
+    Whole articles are dealt out by company, to as many tasks as their terms call for, and are counted there.
+    """
+    covered = materialize(found.join(corpus, "article_id").select("company_name", "article_id", "terms"))
+    sizes = materialize(covered.groupBy("company_name").agg(F.sum(F.size("terms")).alias("n_terms")))
+    large = sizes.where(F.col("n_terms") > _TERMS_PER_PIECE)
+    piece = F.pmod(F.xxhash64("article_id"), F.ceil(F.col("n_terms") / _TERMS_PER_PIECE))
+    pieces = lookup_join(covered, large, ["company_name"], "left")
+    pieces = pieces.select("company_name", piece.alias("piece"), "terms")
+    return (
+        shared_out(pieces, sizes.agg(F.sum("n_terms")).first()[0] or 0, "company_name", "piece")
+        .select("company_name", "piece", F.explode("terms").alias("term"))
+        .groupBy("company_name", "piece", "term")
+        .count()
+        .where(F.isnotnull("piece") | (F.col("count") >= min_articles))
+        .groupBy("company_name", "term")
+        .agg(F.sum("count").alias("n_articles"))
+        .where(F.col("n_articles") >= min_articles)
+    )
 
 
 def distinctive_terms(
@@ -39,11 +60,8 @@ def distinctive_terms(
     """Each company's best terms by TF-IDF, counting articles, and leaving out its own names."""
     corpus = materialize(article_terms(articles))
     in_corpus = terms_in_corpus(corpus)
-    in_coverage = (
-        terms_per_company(mentions(aliases, articles), corpus)
-        .where(F.col("n_articles") >= min_articles)
-        .join(name_terms(aliases), ["company_name", "term"], "left_anti")
-    )
+    in_coverage = terms_per_company(mentions(aliases, articles), corpus, min_articles)
+    in_coverage = in_coverage.join(name_terms(aliases), ["company_name", "term"], "left_anti")
     scored = lookup_join(in_coverage, in_corpus.where(F.col("n_corpus") >= min_articles), ["term"], costly=True)
     scored = scored.withColumn("score", F.col("n_articles") * F.log(corpus.count() / F.col("n_corpus")))
     # Rounding lets scores that are equal but for floating-point noise tie.
