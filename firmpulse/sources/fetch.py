@@ -8,6 +8,7 @@ never enter a table. Spark may retry a task, so asking twice must do no harm.
 import logging
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -24,6 +25,7 @@ Transport = Callable[[dict[str, Any]], str | bytes | None]
 log = logging.getLogger(__name__)
 
 _RESPONSES_IN_MEMORY = 200
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 # HTTP clients like to quote the failed address, credentials and all, in their error text.
 _CREDENTIAL = re.compile(
@@ -63,6 +65,17 @@ def fetch(requests: DataFrame, transport: Transport, concurrency: int) -> DataFr
     return responses.withColumn("response_id", F.xxhash64("kind", "request_key", "fetched_at"))
 
 
+@contextmanager
+def _few_requests_at_once(spark: SparkSession) -> Iterator[None]:
+    """Requests may be as large as responses, so Python is handed no more of them than it answers at once."""
+    before = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, before if 0 < int(before) < _RESPONSES_IN_MEMORY else _RESPONSES_IN_MEMORY)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
+
+
 class ResponseStore:
     """The raw responses of all fetch runs, partitioned by run."""
 
@@ -93,5 +106,6 @@ class ResponseStore:
         pending = materialize(self._table.without_stored(requests, [run_id]))
         for number in range(instalments)[:stop_after]:
             responses = fetch(pending.where(instalment == number), transport, concurrency)
-            self._table.append(responses.withColumn("run_id", F.lit(run_id)))
+            with _few_requests_at_once(requests.sparkSession):
+                self._table.append(responses.withColumn("run_id", F.lit(run_id)))
             log.info("Run %s stored instalment %d of %d", run_id, number + 1, instalments)

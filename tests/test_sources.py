@@ -284,3 +284,17 @@ def test_only_credentials_are_taken_out_of_an_error(spark, complaint, stored):
 
     requests = table(spark, "kind string, request_key string", [("quotes", "A")])
     assert fetch(requests, transport, 1).first().fetch_error == stored
+
+
+def test_python_is_handed_only_a_few_requests_at_once(spark, tmp_path, monkeypatch):
+    requests = table(spark, "kind string, request_key string", [("quotes", str(number)) for number in range(450)])
+    map_in_pandas, setting = type(requests).mapInPandas, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def with_batch_sizes(rows, work, schema):
+        return map_in_pandas(rows, lambda batches: work(batch.assign(n_held=len(batch)) for batch in batches), schema)
+
+    monkeypatch.setattr(type(requests), "mapInPandas", with_batch_sizes)
+    store, before = ResponseStore(spark, str(tmp_path / "responses")), spark.conf.get(setting)
+    store.fetch_missing(requests, lambda request: str(request["n_held"]), "monday", instalments=1)
+    assert Counter(row.payload for row in store.read().collect()) == {"200": 400, "50": 50}
+    assert spark.conf.get(setting) == before
