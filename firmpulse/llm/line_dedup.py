@@ -12,7 +12,8 @@ A line needs only one earlier match, so groups of similar lines are never expand
 
 1. Each line tries the most promising of its neighbours in the index. That settles nearly every line, at a
    cost that does not depend on the size of its group.
-2. The lines that have no match yet, but may have untried partners, are joined with all of those.
+2. The lines that have no match yet, but may have untried partners, are joined with all of those. The first
+   step has marked every entry that can be such a partner, so the index is not searched again.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased, known by their hash.
 """
@@ -153,7 +154,8 @@ def _kept_lines(texts: DataFrame, threshold: _Threshold, neighbours: int) -> Dat
     def tried(some: DataFrame) -> DataFrame:
         index = some.join(frequent, "token", "left").repartition("token", F.pmod(F.xxhash64("token", *_LINE), "_salts"))
         index = index.select(*some.columns, F.isnotnull("_salts").alias("is_split")).sortWithinPartitions("token")
-        return materialize(index.mapInArrow(try_neighbours, f"{some.schema.toDDL()}, {earlier_columns}, more boolean"))
+        schema = f"{some.schema.toDDL()}, {earlier_columns}, more boolean, is_candidate boolean"
+        return materialize(index.mapInArrow(try_neighbours, schema))
 
     # The index is larger than the texts, so only half of it is on disk at a time.
     tries = tried(entries.where("token < 0")).union(tried(entries.where("token >= 0")))
@@ -161,7 +163,8 @@ def _kept_lines(texts: DataFrame, threshold: _Threshold, neighbours: int) -> Dat
     pairs = tries.select(*_LINE, *_earlier(_LINE)).dropna().distinct()
     matched = materialize_steps(texts.sparkSession, lambda: _verified(materialize(pairs), texts, threshold))
     unsettled = materialize(tries.where("more").select(entries.columns).join(matched, _LINE, "left_anti"))
-    matched = matched.unionByName(_matched_in_full(unsettled, entries, texts, threshold))
+    candidates = tries.where("is_candidate").select(entries.columns)
+    matched = matched.unionByName(_matched_in_full(unsettled, candidates, texts, threshold))
 
     kept = lines.select(_LINE).join(matched, _LINE, "left_anti")
     return kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
@@ -306,7 +309,11 @@ def _shared_word_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _try_neighbours(batches: Batches, threshold: _Threshold, neighbours: int) -> Batches:
-    """For entries sorted by token: the best earlier line nearby, and whether there may be ``more`` to try."""
+    """For entries sorted by token: the best earlier line nearby, and whether there may be ``more`` to try.
+
+    An entry ``is_candidate`` for those further tries if it passed the filters as the earlier line of a pair, or
+    if its group is too crowded for all of its pairs to be filtered here.
+    """
     for batch, oversized in _whole_words(batches):
         entries = {name: batch[name].to_numpy() for name in [*_LINE, *_BITMAP, "token", "size", "rest"]}
         group, members = _shared_word_pairs(batch)
@@ -314,25 +321,29 @@ def _try_neighbours(batches: Batches, threshold: _Threshold, neighbours: int) ->
         longest = threshold.longest_match(entries["rest"], entries["size"]).clip(0, 2**32 - 1)[members]
         n_partners = (np.searchsorted(place, group << 32 | longest, "right") - np.arange(len(place)) - 1).clip(0)
 
-        best, has_any, more = _best_earlier(entries, members, n_partners.clip(0, neighbours), threshold)
-        more |= batch["is_split"].to_numpy(zero_copy_only=False) | np.isin(entries["token"], oversized)
-        more[members[np.isin(group, group[n_partners > neighbours])]] = True
+        best, has_any, more, is_candidate = _best_earlier(entries, members, n_partners.clip(0, neighbours), threshold)
+        is_crowded = batch["is_split"].to_numpy(zero_copy_only=False) | np.isin(entries["token"], oversized)
+        is_crowded[members[np.isin(group, group[n_partners > neighbours])]] = True
+        more, is_candidate = more | is_crowded, is_candidate | is_crowded
 
         partner = pa.array(best, mask=~has_any)
         for name, earlier_name in zip(_LINE, _earlier(_LINE)):
             batch = batch.append_column(earlier_name, batch[name].take(partner))
-        yield batch.drop_columns("is_split").append_column("more", pa.array(more)).filter(more | has_any)
+        batch = batch.append_column("more", pa.array(more)).append_column("is_candidate", pa.array(is_candidate))
+        yield batch.drop_columns("is_split").filter(has_any | more | is_candidate)
 
 
 def _best_earlier(
     entries: dict[str, np.ndarray], members: np.ndarray, n_partners: np.ndarray, threshold: _Threshold
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Filter the pairs of each of the ``members`` with the next ``n_partners``, on behalf of each pair's later line.
 
-    Gives for every entry the one whose bitmap differs least, whether any passed, and whether several did.
+    Gives for every entry the one whose bitmap differs least, whether any passed, whether several did, and whether
+    it passed for a later line itself.
     """
     size, n_entries = entries["size"], len(entries["size"])
     best, worst = np.full(n_entries, np.iinfo(np.int64).max), np.full(n_entries, -1)
+    is_candidate = np.zeros(n_entries, bool)
     for part in portions(n_partners, _PAIRS_AT_ONCE):
         which, step = enumerate_runs(n_partners[part])
         shorter, longer = members[part.start + which], members[part.start + which + step + 1]
@@ -351,7 +362,8 @@ def _best_earlier(
             candidate = (differing * n_entries + earlier)[is_later]
             np.minimum.at(best, later[is_later], candidate)
             np.maximum.at(worst, later[is_later], candidate)
-    return best % n_entries, worst >= 0, worst > best
+            is_candidate[earlier[is_later]] = True
+    return best % n_entries, worst >= 0, worst > best, is_candidate
 
 
 def _word_sets(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -380,8 +392,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: _Threshold) -> Data
     return both.where(_is_similar(threshold)).select(_LINE).distinct()
 
 
-def _matched_in_full(unsettled: DataFrame, entries: DataFrame, texts: DataFrame, threshold: _Threshold) -> DataFrame:
-    """The lines of ``unsettled`` entries that match any earlier line in the index under the same two words."""
+def _matched_in_full(unsettled: DataFrame, candidates: DataFrame, texts: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The lines of ``unsettled`` entries that match any earlier line of the ``candidates`` under the same two words."""
     both_sizes = F.col("size") + F.col("earlier_size")
     differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"earlier_{name}"))) for name in _BITMAP)
     is_plausible = (
@@ -391,9 +403,9 @@ def _matched_in_full(unsettled: DataFrame, entries: DataFrame, texts: DataFrame,
     )
     if unsettled.isEmpty():
         return unsettled.select(_LINE)
-    nearby, unsettled = _by_word_pair(sieved(entries, unsettled, ["token"])), materialize(_by_word_pair(unsettled))
-    nearby = _as_earlier(sieved(nearby, unsettled, ["token"]))
-    rivals = materialize(join_stored(nearby, unsettled, ["token"], "left_semi", condition=is_plausible))
+    unsettled = materialize(_by_word_pair(unsettled))
+    nearby = _as_earlier(sieved(_by_word_pair(candidates), unsettled, ["token"]))
+    rivals = materialize(join_stored(nearby, unsettled, ["token"], "left_semi", costly=True, condition=is_plausible))
     if rivals.isEmpty():
         return unsettled.select(_LINE).limit(0)
     words = _word_sets(unsettled.select(_LINE).union(rivals.select(_earlier(_LINE))), texts).hint("merge")

@@ -31,5 +31,13 @@ def edited(chance: random.Random, text: str, n_edits: int, vocabulary: int = 500
     return " ".join(words)
 
 
+def family_among_strangers(n_members: int, n_strangers: int) -> list[tuple]:
+    """Near copies of one line, then lines that each hold one of its words, among commoner ones."""
+    words = [f"kin{i}" for i in range(20)]
+    family = [" ".join([*words, f"member{i}"]) for i in range(n_members)]
+    strangers = [f"{words[i % 20]} {prose(random.Random(i), 30, 100)}" for i in range(n_strangers)]
+    return list(enumerate(family + strangers))
+
+
 def in_any_order(rows) -> list[tuple]:
     return sorted((tuple(row) for row in rows), key=repr)

@@ -10,7 +10,16 @@ import pytest
 
 from firmpulse.llm import line_dedup, queries
 from firmpulse.llm.line_dedup import deduplicate_lines, remove_repeated_lines
-from tests.llm.corpora import CLASHING_NAMES, documents, edited, in_any_order, prose, with_clashing_columns
+from firmpulse.llm.words import Words
+from tests.llm.corpora import (
+    CLASHING_NAMES,
+    documents,
+    edited,
+    family_among_strangers,
+    in_any_order,
+    prose,
+    with_clashing_columns,
+)
 
 
 def brute_force(rows, similarity=0.8):
@@ -60,6 +69,35 @@ def test_lines_that_share_single_words_are_not_joined_with_each_other(spark, mon
     assert joined == [0]
 
 
+def test_an_unsettled_line_does_not_fetch_the_lines_that_share_one_word_with_it(spark, monkeypatch):
+    looked_up, sieved = set(), line_dedup.sieved
+
+    def watched(rows, wanted, on):
+        passed = sieved(rows, wanted, on)
+        if on == ["token"]:
+            looked_up.update(row.doc_order for row in passed.collect())
+        return passed
+
+    monkeypatch.setattr(line_dedup, "sieved", watched)
+    rows = family_among_strangers(150, 1000)
+    assert in_any_order(deduplicate_lines(documents(spark, rows)).collect()) == brute_force(rows)
+    assert looked_up == set(range(150))
+
+
+def test_a_line_goes_for_its_second_best_candidate_if_the_best_only_looked_similar(spark, as_if_large):
+    # Made-up lines. Words that flip the same bit cancel out, so the first and the last line have equal bitmaps.
+    words = [f"w{i}" for i in range(3000)]
+    bits = Words([" ".join(words).encode()]).hashes % 128
+    alike = [word for word, bit in zip(words, bits) if bit == 0]
+    shared = [f"shared{i}" for i in range(20)]
+    lines = [[*shared, *alike[:4]], [*shared, "own", "words"], [*shared, *alike[4:6]]]
+    # Repeats make the cancelling words common, which keeps them out of the prefixes.
+    rows = [*enumerate(map(" ".join, lines)), (3, " ".join(alike[:6] * 20))]
+    found = in_any_order(deduplicate_lines(documents(spark, rows)).collect())
+    assert found == brute_force(rows)
+    assert [doc_id for doc_id, _, _, removed in found if removed] == [2]
+
+
 def test_a_word_is_cut_between_batches_only_if_it_is_reported_as_oversized(monkeypatch):
     monkeypatch.setattr(line_dedup, "_ENTRIES_AT_ONCE", 2)
     monkeypatch.setattr(line_dedup, "_MAX_ENTRIES_OF_WORD", 4)
