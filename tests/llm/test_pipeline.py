@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from firmpulse.llm import line_dedup
 from firmpulse.llm.queries import read_table
 from firmpulse.sources.scratch import materialize
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import documents, family_among_strangers, with_clashing_columns
 
 STORY = "The committee met on Tuesday, and agreed to repair the bridge before the first snow of the winter."
 
@@ -42,6 +43,27 @@ def test_each_stage_removes_its_own_kind_of_document(spark, data_dir):
     assert pieces.where("start = 0").count() == docs.count()
 
 
+def test_partners_of_lines_are_looked_up_once_when_nothing_fits_a_broadcast(spark, as_if_large, monkeypatch):
+    made, sizes, sieved = spark.sparkContext.accumulator(0), [], line_dedup.sieved
+
+    def counted(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    def watched(rows, wanted, on):
+        passed = sieved(rows, wanted, on)
+        if on != ["token"]:
+            return passed
+        sizes.append(passed.count())
+        return passed.mapInArrow(counted, passed.schema)
+
+    monkeypatch.setattr(line_dedup, "sieved", watched)
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, family_among_strangers(150, 100)), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(150, 250)]
+    assert made.value == sum(sizes) > 0
+
+
 @pytest.mark.parametrize("rows, expected", [([], []), ([(1, STORY), (2, STORY), (3, None)], [1])])
 def test_run_reads_the_folder(spark, tmp_path, rows, expected):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
